@@ -1,0 +1,70 @@
+"""Scoring a whole grid of random forests from one fit.
+
+Trees are grown independently and from the top down. The first trees of a forest, cut off at a lower depth, are
+therefore themselves a forest of that size and depth. Tuning both settings needs only the largest forest.
+"""
+
+from collections import defaultdict
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.storage import scratch_folder
+
+
+def nested_probabilities(
+    vectors: DataFrame, model: RandomForestClassificationModel, trees: Sequence[int], depths: Sequence[int], out: str
+) -> DataFrame:
+    """Add an array with the probability of class 1 under each tree count and, within it, each depth."""
+    forest = _read_trees(vectors.sparkSession, model)
+    per_tree = [np.array([_leaf_shares(nodes, 0, depth)[0] for depth in depths]).T for nodes in forest]
+    shares, first_leaf = np.vstack(per_tree), np.cumsum([0, *map(len, per_tree[:-1])])
+    sizes = np.array(trees)
+
+    @F.pandas_udf("array<double>")
+    def average(leaves: pd.Series) -> pd.Series:
+        votes = shares[np.stack(leaves).astype(int) + first_leaf].cumsum(axis=1)
+        return pd.Series(list((votes[:, sizes - 1] / sizes[:, None]).reshape(len(leaves), -1)))
+
+    placed = model.transform(vectors, {model.leafCol: "_leaves"})
+    added = [name for name in placed.columns if name not in vectors.columns]
+    return placed.withColumn(out, average(vector_to_array(F.col("_leaves")))).drop(*added)
+
+
+def _read_trees(spark: SparkSession, model: RandomForestClassificationModel) -> list[dict[int, dict]]:
+    """Each tree's nodes by id. MLlib shows them to Python only in its stored form."""
+    with scratch_folder(spark, "forest") as folder:
+        model.save(folder)
+        nodes = spark.read.parquet(f"{folder}/data").selectExpr(
+            "treeID AS tree",
+            "nodeData.id",
+            "nodeData.leftChild AS left",
+            "nodeData.rightChild AS right",
+            "nodeData.prediction",
+            "zeroifnull(try_divide(nodeData.impurityStats[1], nodeData.impurityStats[0] + nodeData.impurityStats[1]))"
+            " AS share",
+        )
+        forest = defaultdict(dict)
+        for node in nodes.toArrow().to_pylist():
+            forest[node["tree"]][node["id"]] = node
+    return [forest[number] for number in sorted(forest)]
+
+
+def _leaf_shares(nodes: dict[int, dict], top: int, depth: int) -> tuple[list[float], float | None]:
+    """For each leaf under ``top``, left to right, the share of class 1 where its rows end if ``depth`` levels remain.
+
+    Also returns the predicted class if the subtree ends up as one leaf. MLlib merges two leaves that agree.
+    """
+    node = nodes[top]
+    if node["left"] < 0:
+        return [node["share"]], node["prediction"]
+    left, left_class = _leaf_shares(nodes, node["left"], depth - 1)
+    right, right_class = _leaf_shares(nodes, node["right"], depth - 1)
+    if depth > 0 and (left_class is None or left_class != right_class):
+        return left + right, None
+    return [node["share"]] * (len(left) + len(right)), node["prediction"]
