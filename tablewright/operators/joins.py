@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import add, and_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +22,8 @@ def table_bytes(table: DataFrame) -> Column:
     """An aggregate that measures rows as they are held in memory."""
     flat = [column(name) for name in columns_of_type(table, (StringType, BinaryType))]
     nested = [F.to_json(column(name)) for name in columns_of_type(table, (ArrayType, MapType, StructType))]
-    row_bytes = reduce(add, map(F.octet_length, flat + nested), F.lit(16 + 8 * len(table.columns)))
-    return F.coalesce(F.sum(row_bytes), F.lit(0))
+    lengths = [F.zeroifnull(F.octet_length(cell)) for cell in flat + nested]
+    return F.zeroifnull(F.sum(sum(lengths, F.lit(16 + 8 * len(table.columns)))))
 
 
 def fits_broadcast(table: DataFrame, size: int | None = None) -> bool:

@@ -16,7 +16,6 @@ from tablewright.operators.frequencies import (
     QUARTILES,
     Distribution,
     frequency_table,
-    melt,
     modal_value,
     quantile,
 )
@@ -166,10 +165,10 @@ def fill_by_skew(distribution: Distribution, limit: float = SYMMETRIC_BELOW, dig
     })
 
 
-def approximate_quartiles(value: Column | str) -> list[Column]:
+def approximate_quartiles(value: Column | str) -> dict[str, Column]:
     """Aggregates ``q1``, ``median`` and ``q3`` from one mergeable sketch. Each is a value that occurs."""
     sketch = F.percentile_approx(as_double(value), list(QUARTILES.values()), QUANTILE_ACCURACY)
-    return [sketch[position].alias(name) for position, name in enumerate(QUARTILES)]
+    return {name: F.get(sketch, position) for position, name in enumerate(QUARTILES)}
 
 
 def approximate_distinct(value: Column | str) -> Column:
@@ -181,16 +180,17 @@ def approximate_distinct(value: Column | str) -> Column:
 
 def approximate_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A profile that shuffles one small sketch per task and column. Quartiles and distinct counts are approximate."""
-    return (
-        melt(df, columns)
-        .groupBy("column_name")
-        .agg(
-            F.count("value").alias("n"),
-            (F.count_if(F.col("value").isNull()) / F.count("*")).alias("missing_share"),
-            F.avg("value").alias("mean"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            *approximate_quartiles("value"),
-            approximate_distinct(F.col("value") + 0.0).alias("distinct_values"),
-        )
-    )
+
+    def figures(name: str) -> dict[str, Column]:
+        value = as_double(name)
+        return {
+            "n": F.count(value),
+            "missing_share": F.try_divide(F.count_if(F.isnull(value)), F.count("*")),
+            "mean": F.avg(value),
+            "min_value": F.min(value),
+            "max_value": F.max(value),
+            **approximate_quartiles(name),
+            "distinct_values": approximate_distinct(value),
+        }
+
+    return aggregate_columns(df, columns, figures)

@@ -56,7 +56,7 @@ def flights_approx_origin_quartiles(spark: SparkSession, data_dir: str) -> DataF
         .groupBy(*MONTH, "origin")
         .agg(
             F.count(as_double("arr_delay")).alias("n"),
-            *approximate_quartiles("arr_delay"),
+            *[quartile.alias(name) for name, quartile in approximate_quartiles("arr_delay").items()],
             approximate_distinct("tail_number").alias("aircraft"),
         )
     )

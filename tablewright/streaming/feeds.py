@@ -14,6 +14,8 @@ from tablewright.storage import fresh_folder
 
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
+# By default Spark ignores a file that is a week older than the newest it has seen.
+MAX_FILE_AGE = "36500d"
 
 
 def open_stream(
@@ -22,7 +24,7 @@ def open_stream(
     """A streaming DataFrame as it is, or the files that arrive in a landing folder as ``read`` reads them."""
     if isinstance(source, DataFrame):
         return source
-    return read(spark.readStream.option("maxFilesPerTrigger", files_per_batch), source)
+    return read(spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE), source)
 
 
 def replay(table: DataFrame, batches: int = REPLAY_BATCHES, time: str | None = None) -> DataFrame:
