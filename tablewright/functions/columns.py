@@ -1,6 +1,13 @@
-"""Column names, types and the one rule for missing values: null, or NaN in a floating-point column."""
+"""Column names, types and the one rule for missing values: null, or NaN in a floating-point column.
 
+Every operation on a ``Column`` is a call into the JVM. Operators that repeat an expression for each column of a wide
+table therefore write it as SQL text, with the ``*_sql`` helpers here, and hand it over in one piece.
+"""
+
+import re
 from collections.abc import Collection, Iterable
+from numbers import Integral, Real
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +21,29 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal_sql(value: Any) -> str:
+    """A null, number, text or list of those as a SQL constant."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, Integral):
+        return str(value)
+    if isinstance(value, Real):
+        return f"double('{float(value)}')"
+    if isinstance(value, (list, tuple, range)):
+        return f"array({', '.join(map(literal_sql, value))})"
+    text = str(value)
+    # How quotes, backslashes and ${...} are read depends on session settings; bytes are always read alike.
+    return f"'{text}'" if re.fullmatch(r"[\w .-]*", text) else f"string(X'{text.encode().hex()}')"
+
+
+def literal(value: Any) -> Column:
+    return F.expr(literal_sql(value))
+
+
+def one_of_sql(expression: str, values: Collection) -> str:
+    return f"{expression} IN ({', '.join(map(literal_sql, values))})" if values else "false"
+
+
 def column(name: Column | str) -> Column:
     """The column with exactly this name. Expressions pass through."""
     return F.expr(quote(name)) if isinstance(name, str) else name

@@ -4,13 +4,17 @@
 the row's key instead. Draws with different purposes are independent of each other, even under one seed.
 """
 
-import math
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column
 
+# The step and the (shift, factor) mixing stages of the SplitMix64 generator (Steele, Lea and Flood, 2014).
+SPLITMIX_STEP = 0x9E3779B97F4A7C15
+SPLITMIX_MIXING = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
+
 
 def random_bits(key: Column | str, seed: int, purpose: str) -> Column:
     """64 random bits. The key counts as text, so an id draws alike whether it was read as a number or not."""
@@ -27,7 +31,20 @@ def bernoulli(probability: Column | float, key: Column | str, seed: int, purpose
     return (uniform(key, seed, purpose) < probability).cast("int")
 
 
-def standard_normal(bits: Column) -> Column:
-    """A standard normal draw from the two halves of 64 random bits (Box and Muller, 1958)."""
-    radius = F.sqrt(-2.0 * F.log((F.shiftrightunsigned(bits, 32) + 0.5) / float(2**32)))
-    return radius * F.cos(bits.bitwiseAND(2**32 - 1) * (2 * math.pi / 2**32))
+def standard_normals(bits: Column, count: int) -> Column:
+    """An array of ``count`` independent standard normal draws that depend only on a row's 64 random bits.
+
+    NumPy takes logarithms a batch at a time, three times as fast as a column expression per draw.
+    """
+
+    @F.arrow_udf("array<double>")
+    def draw(seeds: pa.Array) -> pa.Array:
+        state = seeds.to_numpy().view(np.uint64)[:, None] + np.arange(1, count + 1, dtype=np.uint64) * SPLITMIX_STEP
+        for shift, factor in SPLITMIX_MIXING:
+            state = (state ^ (state >> shift)) * factor
+        # Box and Muller (1958), on the two halves of each 64-bit number.
+        radius = np.sqrt(-2 * np.log(((state >> 32) + 0.5) / 2**32))
+        normals = radius * np.cos((state & (2**32 - 1)) * (2 * np.pi / 2**32))
+        return pa.ListArray.from_arrays(np.arange(len(seeds) + 1) * count, normals.ravel())
+
+    return draw(bits)

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import literal_sql, quote
+
 # Numerators and denominators, highest power first, of the three rational approximations in Wichura (1988),
 # "Algorithm AS 241: The percentage points of the normal distribution". They are good to about 16 digits.
 CENTRE = (
@@ -28,13 +30,15 @@ FAR_TAIL = (
 )
 
 
-def normal_quantile(probability: Column) -> Column:
-    """The value that a standard normal variable stays below with a probability strictly between 0 and 1."""
-    offset = probability - 0.5
-    depth = F.sqrt(-F.log(F.least(probability, 1.0 - probability)))
-    tail = F.when(depth <= 5.0, _ratio(NEAR_TAIL, depth - 1.6)).otherwise(_ratio(FAR_TAIL, depth - 5.0))
-    centre = offset * _ratio(CENTRE, 0.180625 - offset * offset)
-    return F.when(F.abs(offset) <= 0.425, centre).otherwise(F.signum(offset) * tail)
+def normal_quantile(name: str) -> Column:
+    """The standard normal quantile of a column of probabilities, each strictly between 0 and 1."""
+    offset = f"({quote(name)} - 0.5D)"
+    depth = f"sqrt(-ln(least({quote(name)}, 1 - {quote(name)})))"
+    return F.expr(
+        f"CASE WHEN abs({offset}) <= 0.425D THEN {offset} * {_ratio(CENTRE, f'(0.180625D - {offset} * {offset})')} "
+        f"WHEN {depth} <= 5 THEN signum({offset}) * {_ratio(NEAR_TAIL, f'({depth} - 1.6D)')} "
+        f"ELSE signum({offset}) * {_ratio(FAR_TAIL, f'({depth} - 5)')} END"
+    )
 
 
 def plotting_position(rank: Column, count: Column) -> Column:
@@ -43,6 +47,8 @@ def plotting_position(rank: Column, count: Column) -> Column:
     return F.when(rank == count, last).when(rank == 1, 1.0 - last).otherwise((rank - 0.3175) / (count + 0.365))
 
 
-def _ratio(polynomials: Sequence[Sequence[float]], x: Column) -> Column:
-    numerator, denominator = (reduce(lambda total, term: total * x + term, terms) for terms in polynomials)
-    return numerator / denominator
+def _ratio(polynomials: Sequence[Sequence[float]], x: str) -> str:
+    numerator, denominator = (
+        reduce(lambda total, term: f"({total} * {x} + {term})", map(literal_sql, terms)) for terms in polynomials
+    )
+    return f"{numerator} / {denominator}"

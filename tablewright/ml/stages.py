@@ -1,5 +1,6 @@
 """Feature preparation as MLlib stages, so that it is fitted, stored and reloaded together with a classifier."""
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 
@@ -18,6 +19,7 @@ from tablewright.functions.columns import column
 from tablewright.operators.encoding import Extent, Vocabulary, index_by_frequency
 from tablewright.operators.features import pairwise_max, pairwise_products, square_features
 from tablewright.operators.repair import ANY_VALUE, Repair, apply_repairs, fit_means
+from tablewright.storage import write_marker
 
 
 def param(name: str, doc: str) -> Param:
@@ -31,6 +33,24 @@ class Stage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         super().__init__()
         self._set(**values)
 
+    def write(self) -> DefaultParamsWriter:
+        return _StageWriter(self)
+
+
+class _StageWriter(DefaultParamsWriter):
+    """Writes MLlib's one line of metadata directly. The default writer runs a job on Python workers for it."""
+
+    def saveImpl(self, path: str) -> None:
+        stage = self.instance
+        metadata = {
+            "class": f"{stage.__module__}.{type(stage).__name__}",
+            "sparkVersion": self.sparkSession.version,
+            "uid": stage.uid,
+            "paramMap": {parameter.name: value for parameter, value in stage.extractParamMap().items()},
+            "defaultParamMap": {},
+        }
+        write_marker(self.sparkSession, f"{path}/metadata/part-00000", json.dumps(metadata))
+
 
 class ColumnStage(Stage):
     """Adds columns given as SQL expressions."""
@@ -106,7 +126,7 @@ class FrequencyIndexerModel(Stage, Model):
         return _VocabularyReader(cls)
 
 
-class _VocabularyWriter(DefaultParamsWriter):
+class _VocabularyWriter(_StageWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
         self.instance.entries.write.parquet(f"{path}/entries")

@@ -94,7 +94,7 @@ def qq_line(distribution: Distribution) -> DataFrame:
         pieces.repartition(pieces.sparkSession.sparkContext.defaultParallelism, *groups, "first")
         .withColumn("rank", F.expr(f"explode(sequence(first, least(first + {RANKS_PER_PIECE - 1}, last)))"))
         .withColumn("probability", plotting_position(F.col("rank"), F.col("present_total")))
-        .withColumn("normal_quantile", normal_quantile(F.col("probability")))
+        .withColumn("normal_quantile", normal_quantile("probability"))
     )
     return linear_trend(points, "normal_quantile", "value", distribution.keys)
 
@@ -117,7 +117,7 @@ def qq_normal(distribution: Distribution, points: int = 100) -> DataFrame:
         .withColumn("point_no", F.expr("explode(if(first < beyond, sequence(int(first), int(beyond) - 1), NULL))"))
         .withColumn("value_rank", F.expr(f"1 + point_no * (present_total - 1) DIV {steps}"))
         .withColumn("probability", plotting_position(F.col("value_rank"), F.col("present_total")))
-        .withColumn("normal_quantile", normal_quantile(F.col("probability")))
+        .withColumn("normal_quantile", normal_quantile("probability"))
     )
     fitted = F.expr("intercept + slope * normal_quantile").alias("fitted")
     return join_on(shown, qq_line(distribution), distribution.keys).select(

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, DataType, IntegerType, ShortType
 
-from tablewright.functions.columns import as_double, as_double_sql, columns_of_type, present, quote
-from tablewright.functions.draws import random_bits, standard_normal
+from tablewright.functions.columns import as_double, as_double_sql, columns_of_type, literal_sql, present, quote
+from tablewright.functions.draws import random_bits, standard_normals
 from tablewright.operators.profile import all_positive
 
 
@@ -54,14 +54,16 @@ def log_positive_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def perturb_features(df: DataFrame, columns: Sequence[str], sd: float, trials: int, key: str, seed: int) -> DataFrame:
     """Repeat each row for every ``trial`` from 1, adding independent Gaussian noise to each of its cells."""
-    copies = df.withColumn("_bits", random_bits(key, seed, "noise")).withColumn(
-        "trial", F.explode(F.sequence(F.lit(1), F.lit(trials)))
+    copies = (
+        df.withColumn("_bits", random_bits(key, seed, "noise"))
+        .withColumn("trial", F.expr(f"explode(sequence(1, {trials}))"))
+        .withColumn("_noise", standard_normals(F.xxhash64("_bits", "trial"), len(columns)))
     )
     noisy = {
-        name: as_double(name) + sd * standard_normal(F.expr(f"xxhash64(_bits, trial * {len(columns)} + {position})"))
+        name: F.expr(f"{as_double_sql(name)} + {literal_sql(sd)} * _noise[{position}]")
         for position, name in enumerate(columns)
     }
-    return copies.withColumns(noisy).drop("_bits")
+    return copies.withColumns(noisy).drop("_bits", "_noise")
 
 
 def apply_function(

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import column, present_sql
+from tablewright.functions.columns import column, literal_sql, one_of_sql, present_sql
 from tablewright.operators.ranks import SLICE, range_slices, running_totals
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -31,8 +31,10 @@ def frequency_table(
     if not by:
         # One weightless cell per column keeps every column in the reports of an empty table.
         cells = cells.union(df.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id)", "NULL", "0"))
-    counts = cells.groupBy(*map(column, by), "_position", "value").agg(F.sum("n").alias("n"))
-    return counts.select(*map(column, by), _name_of(columns), "value", "n")
+    # Spark's fast hash map takes no null keys, so missing numbers are counted as NaN, which halves the time.
+    key, value = ("ifnull(value, double('NaN'))", "nanvl(_key, NULL)") if value_type == "double" else ("value", "_key")
+    counts = cells.groupBy(*map(column, by), "_position", F.expr(f"{key} AS _key")).agg(F.sum("n").alias("n"))
+    return counts.select(*map(column, by), _name_of(columns), F.expr(f"{value} AS value"), "n")
 
 
 def mean_value() -> Column:
@@ -75,7 +77,7 @@ class Distribution:
         return self.sliced.drop(SLICE)
 
     def only(self, columns: Sequence[str]) -> "Distribution":
-        return Distribution(self.sliced.where(F.col("column_name").isin(list(columns))), self.keys)
+        return Distribution(self.sliced.where(one_of_sql("column_name", columns)), self.keys)
 
     def ranked(self) -> DataFrame:
         """Each value with its count ``present``, the count ``present_before`` below it and ``present_total``."""
@@ -119,4 +121,4 @@ def _cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str], value_typ
 
 
 def _name_of(columns: Sequence[str]) -> Column:
-    return F.lit(list(columns)).cast("array<string>")[F.col("_position")].alias("column_name")
+    return F.expr(f"string({literal_sql(list(columns))}[_position]) AS column_name")

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tablewright.functions.columns import as_double, column, columns_of_type
+from tablewright.functions.columns import as_double, column, columns_of_type, literal, literal_sql, quote
 from tablewright.storage import checkpoint
 
 BROADCAST_BYTES = 64 * 2**20
@@ -95,26 +95,27 @@ def join_band(
         F.coalesce(as_double("hi"), F.lit(float("inf"))).alias("_hi"),
         F.struct(column(priority).alias("priority"), column(take).alias("result")).alias("_choice"),
     )
+    rows = df.withColumn("_value", as_double(value))
     few = usable.orderBy("_choice").take(INLINE_BANDS + 1)
     if len(few) > INLINE_BANDS:
-        return _join_many_bands(df, value, usable, out, keys)
+        return _join_many_bands(rows, usable, out, keys)
+
+    def choice(band: Row) -> str:
+        covers = f"_value BETWEEN {literal_sql(band['_lo'])} AND {literal_sql(band['_hi'])}"
+        applies = "".join(f" AND {quote(name)} = {literal_sql(band[name])}" for name in keys)
+        return f"WHEN {covers}{applies} THEN {literal_sql(band['_choice']['result'])}"
 
-    number = as_double(value)
-    result = F.when(F.lit(False), None)
-    for band in few:
-        covers = reduce(and_, [column(name) == band[name] for name in keys], number.between(band["_lo"], band["_hi"]))
-        result = result.when(covers, band["_choice"]["result"])
-    return df.withColumn(out, result.cast(bands.schema[take].dataType))
+    result = F.expr(f"CASE {' '.join(map(choice, few))} END" if few else "NULL")
+    return rows.withColumn(out, result.cast(bands.schema[take].dataType)).drop("_value")
 
 
-def _join_many_bands(df: DataFrame, value: str, bands: DataFrame, out: str, keys: list[str]) -> DataFrame:
+def _join_many_bands(rows: DataFrame, bands: DataFrame, out: str, keys: list[str]) -> DataFrame:
     """Match each distinct value with the bands of its stretch of the axis, then look the winners up."""
     edges = sorted(set(bands.approxQuantile("_lo", [step / BAND_BUCKETS for step in range(BAND_BUCKETS)], 0.001)))
 
     def bucket(number: str) -> Column:
-        return F.size(F.filter(F.lit(edges), lambda edge: edge <= F.col(number)))
+        return F.size(F.filter(literal(edges), lambda edge: edge <= F.col(number)))
 
-    rows = df.withColumn("_value", as_double(value))
     values = rows.select(*map(column, keys), "_value").distinct().withColumn("_bucket", bucket("_value"))
     stretches = bands.withColumn("_bucket", F.explode(F.sequence(bucket("_lo"), bucket("_hi"))))
     winners = (

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.execution import collect_bounded
-from tablewright.functions.columns import column, present
+from tablewright.functions.columns import column, literal, present, quote
 from tablewright.operators.frequencies import melt
 from tablewright.operators.profile import aggregate_columns
 from tablewright.operators.ranks import range_slices, running_totals
@@ -20,7 +20,7 @@ MAX_MATRIX_CLASSES = 10_000
 def accuracy(df: DataFrame, label: str, predictions: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per ``candidate`` prediction column: the rows ``n``, those ``correct``, and ``accuracy``. Null is wrong."""
     counts = aggregate_columns(
-        df, predictions, lambda name: {"n": F.count("*"), "correct": F.count_if(column(name) == column(label))}, by
+        df, predictions, lambda name: {"n": "count(*)", "correct": f"count_if({quote(name)} = {quote(label)})"}, by
     )
     return counts.withColumnRenamed("column_name", "candidate").withColumn("accuracy", F.try_divide("correct", "n"))
 
@@ -58,7 +58,7 @@ def confusion_matrix(df: DataFrame, label: str, prediction: str) -> DataFrame:
     counts = checkpoint(_outcomes(df, label, prediction))
     classes = counts.selectExpr("explode(array(actual, predicted)) AS actual").distinct()
     known = [row.actual for row in collect_bounded(classes, MAX_MATRIX_CLASSES, "classes in a confusion matrix")]
-    zeros = classes.select("actual", F.explode(F.lit(known)).alias("predicted"), F.lit(0).alias("n"))
+    zeros = classes.select("actual", F.explode(literal(known)).alias("predicted"), F.lit(0).alias("n"))
     return counts.unionByName(zeros).groupBy("actual", "predicted").agg(F.sum("n").alias("n"))
 
 

@@ -8,7 +8,17 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import as_double, column, numeric_columns, present, present_sql
+from tablewright.functions.columns import (
+    as_double,
+    as_double_sql,
+    column,
+    literal,
+    literal_sql,
+    numeric_columns,
+    present,
+    present_sql,
+    quote,
+)
 from tablewright.functions.scalars import round_half_even
 from tablewright.functions.text import tokenize
 from tablewright.operators.frequencies import (
@@ -22,22 +32,24 @@ from tablewright.operators.frequencies import (
 
 CONTINUOUS_FROM = 100
 SYMMETRIC_BELOW = 0.5
-# The rank error of approximate quantiles is at most one over this.
-QUANTILE_ACCURACY = 2000
+# Quantile sketches of this size have a rank error below 0.02% in 99 cases of 100 (Karnin, Lang and Liberty, 2016).
+QUANTILE_SKETCH_SIZE = 2**14
 # Distinct-count sketches with 2**14 registers have a relative standard error of 0.8%.
 SKETCH_BITS = 14
 
 
 def aggregate_columns(
-    df: DataFrame, columns: Sequence[str], statistics: Callable[[str], Mapping[str, Column]], by: Sequence[str] = ()
+    df: DataFrame, columns: Sequence[str], statistics: Callable[[str], Mapping[str, str]], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Compute the named aggregates ``statistics(column)`` for all columns side by side, then list them by column."""
-    per_column = [
-        F.struct(F.lit(name).alias("column_name"), *[value.alias(label) for label, value in statistics(name).items()])
-        for name in columns
-    ]
+    """Compute the named SQL aggregates ``statistics(column)`` for all columns at once, and list them by column."""
+
+    def figures(name: str) -> str:
+        named = ", ".join(f"{aggregate} AS {quote(label)}" for label, aggregate in statistics(name).items())
+        return f"struct({literal_sql(name)} AS column_name, {named})"
+
     groups = [column(name) for name in by]
-    return df.groupBy(*groups).agg(F.array(*per_column).alias("_columns")).select(*groups, F.inline("_columns"))
+    side_by_side = df.groupBy(*groups).agg(F.expr(f"array({', '.join(map(figures, columns))}) AS _columns"))
+    return side_by_side.select(*groups, F.inline("_columns"))
 
 
 def missing_counts(df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
@@ -48,7 +60,7 @@ def missing_counts(df: DataFrame, columns: Sequence[str] | None = None, by: Sequ
     missing = F.col("n_rows") - F.col("present")
     return (
         df.groupBy(*groups)
-        .agg(F.count("*").alias("n_rows"), F.map_from_arrays(F.lit(columns), counts).alias("_counts"))
+        .agg(F.count("*").alias("n_rows"), F.map_from_arrays(literal(columns), counts).alias("_counts"))
         .select(*groups, "n_rows", F.explode("_counts").alias("column_name", "present"))
         .select(
             *groups,
@@ -72,16 +84,16 @@ def missing_shares(df: DataFrame, by: Sequence[str] = (), digits: int = 2) -> Da
 def column_moments(df: DataFrame, columns: Sequence[str], where: Column | None = None) -> DataFrame:
     """Count, mean, sample sd, extremes and bias-corrected skewness, over all rows or those meeting ``where``."""
 
-    def moments(name: str) -> dict[str, Column]:
-        value = as_double(name)
-        n, varies = F.count(value).cast("double"), F.min(value) < F.max(value)
+    def moments(name: str) -> dict[str, str]:
+        value = as_double_sql(name)
+        n, varies = f"double(count({value}))", f"min({value}) < max({value})"
         return {
-            "n": F.count(value),
-            "mean": F.avg(value),
-            "sd": F.when(varies, F.stddev_samp(value)).when(n > 1, 0.0),
-            "min_value": F.min(value),
-            "max_value": F.max(value),
-            "skewness": F.when(varies & (n > 2), F.skewness(value) * F.sqrt(n * (n - 1)) / (n - 2)),
+            "n": f"count({value})",
+            "mean": f"avg({value})",
+            "sd": f"CASE WHEN {varies} THEN stddev_samp({value}) WHEN {n} > 1 THEN 0 END",
+            "min_value": f"min({value})",
+            "max_value": f"max({value})",
+            "skewness": f"if({varies} AND {n} > 2, skewness({value}) * sqrt({n} * ({n} - 1)) / ({n} - 2), NULL)",
         }
 
     return aggregate_columns(df if where is None else df.where(where), columns, moments)
@@ -89,7 +101,7 @@ def column_moments(df: DataFrame, columns: Sequence[str], where: Column | None =
 
 def all_positive(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Whether every cell of a column is present and above 0."""
-    return aggregate_columns(df, columns, lambda name: {"all_positive": F.bool_and(F.zeroifnull(as_double(name)) > 0)})
+    return aggregate_columns(df, columns, lambda name: {"all_positive": f"every(({as_double_sql(name)} > 0) IS TRUE)"})
 
 
 def group_mean(df: DataFrame, keys: Sequence[str], value: str, count: str = "n", mean: str = "mean") -> DataFrame:
@@ -165,32 +177,34 @@ def fill_by_skew(distribution: Distribution, limit: float = SYMMETRIC_BELOW, dig
     })
 
 
-def approximate_quartiles(value: Column | str) -> dict[str, Column]:
-    """Aggregates ``q1``, ``median`` and ``q3`` from one mergeable sketch. Each is a value that occurs."""
-    sketch = F.percentile_approx(as_double(value), list(QUARTILES.values()), QUANTILE_ACCURACY)
-    return {name: F.get(sketch, position) for position, name in enumerate(QUARTILES)}
+def approximate_quartiles_sql(value: str) -> dict[str, str]:
+    """The aggregates ``q1``, ``median`` and ``q3`` of a double, from one mergeable sketch. Each is a value it has."""
+    sketch = f"kll_sketch_agg_double({value}, {QUANTILE_SKETCH_SIZE})"
+    return {
+        name: f"if(count({value}) > 0, kll_sketch_get_quantile_double({sketch}, {literal_sql(probability)}), NULL)"
+        for name, probability in QUARTILES.items()
+    }
 
 
-def approximate_distinct(value: Column | str) -> Column:
-    """Aggregate: about how many different non-null values there are."""
-    value = column(value)
+def approximate_distinct_sql(value: str) -> str:
+    """The aggregate that says about how many different non-null values there are."""
     # The sketch takes no doubles and would skip empty text, so it is given hashes.
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS))
+    return f"hll_sketch_estimate(hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {SKETCH_BITS}))"
 
 
 def approximate_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A profile that shuffles one small sketch per task and column. Quartiles and distinct counts are approximate."""
 
-    def figures(name: str) -> dict[str, Column]:
-        value = as_double(name)
+    def figures(name: str) -> dict[str, str]:
+        value = quote(name)
         return {
-            "n": F.count(value),
-            "missing_share": F.try_divide(F.count_if(F.isnull(value)), F.count("*")),
-            "mean": F.avg(value),
-            "min_value": F.min(value),
-            "max_value": F.max(value),
-            **approximate_quartiles(name),
-            "distinct_values": approximate_distinct(value),
+            "n": f"count({value})",
+            "missing_share": f"try_divide(count(*) - count({value}), count(*))",
+            "mean": f"avg({value})",
+            "min_value": f"min({value})",
+            "max_value": f"max({value})",
+            **approximate_quartiles_sql(value),
+            "distinct_values": approximate_distinct_sql(value),
         }
 
-    return aggregate_columns(df, columns, figures)
+    return aggregate_columns(df.withColumns({name: as_double(name) for name in columns}), columns, figures)

@@ -10,9 +10,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import column
+from tablewright.functions.columns import column, literal
 from tablewright.operators.joins import join_on
-from tablewright.sources.tables import inline_table
 from tablewright.storage import checkpoint
 
 SLICE = "_slice"
@@ -21,8 +20,14 @@ POSITION_BITS = 33
 
 
 def range_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add each row's slice. The checkpoint fixes the sampled boundaries for every later use and every retry."""
-    return checkpoint(df.repartitionByRange(*map(column, order)).withColumn(SLICE, F.spark_partition_id()))
+    """Checkpoint a table and, unless it turns out to fill only one partition, add each row's slice.
+
+    The second checkpoint fixes the sampled boundaries for every later use and every retry.
+    """
+    stored = checkpoint(df)
+    if stored.rdd.getNumPartitions() <= 1:
+        return stored
+    return checkpoint(stored.repartitionByRange(*map(column, order)).withColumn(SLICE, F.spark_partition_id()))
 
 
 def running_totals(sliced: DataFrame, by: Sequence[str], order: Column | str, weights: Sequence[str]) -> DataFrame:
@@ -30,29 +35,23 @@ def running_totals(sliced: DataFrame, by: Sequence[str], order: Column | str, we
 
     ``sliced`` comes from :func:`range_slices` on ``by`` and then ``order``.
     """
-    groups = [column(name) for name in by]
-    across = Window.partitionBy(*groups)
-    earlier_slices = across.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    within = Window.partitionBy(*groups, SLICE).orderBy(column(order))
-    earlier_rows = within.rowsBetween(Window.unboundedPreceding, -1)
-    all_rows = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    carried, totals = {"_slices": F.count("*").over(across)}, {}
-    for name in weights:
-        total, offset, whole = F.sum(column(name)), f"_{name}_offset", f"_{name}_whole"
-        carried |= {offset: total.over(earlier_slices), whole: total.over(across)}
-        totals[f"{name}_before"] = F.zeroifnull(column(offset)) + F.zeroifnull(total.over(earlier_rows))
-        totals[f"{name}_total"] = F.coalesce(column(whole), total.over(all_rows))
+    if SLICE not in sliced.columns:
+        return sliced.withColumns(_window_totals(by, order, weights))
 
+    across = {f"_{name}": total for name, total in _window_totals(by, SLICE, weights).items()}
     # Only the first and last group of a slice can reach beyond it, so this has at most two rows per slice.
     spanning = (
-        sliced.groupBy(*groups, SLICE)
+        sliced.groupBy(*map(column, by), SLICE)
         .agg(*[F.sum(column(name)).alias(name) for name in weights])
-        .withColumns(carried)
+        .withColumns({**across, "_slices": F.count("*").over(Window.partitionBy(*map(column, by)))})
         .where("_slices > 1")
-        .drop(*weights)
+        .drop("_slices", *weights)
     )
-    return join_on(sliced, F.broadcast(spanning), [*by, SLICE], "left").withColumns(totals).drop(SLICE, *carried)
+    totals = _window_totals([*by, SLICE], order, weights)
+    for name in weights:
+        totals[f"{name}_before"] += F.zeroifnull(column(f"_{name}_before"))
+        totals[f"{name}_total"] = F.coalesce(column(f"_{name}_total"), totals[f"{name}_total"])
+    return join_on(sliced, F.broadcast(spanning), [*by, SLICE], "left").withColumns(totals).drop(SLICE, *across)
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], out: str) -> DataFrame:
@@ -62,8 +61,20 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], out: str) -> DataF
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     sliced = checkpoint(ordered.withColumns({SLICE: F.spark_partition_id(), out: position}))
 
-    sizes = dict(sorted(sliced.groupBy(SLICE).count().collect()))
-    starts = zip(sizes, accumulate(sizes.values(), initial=0))
-    offsets = inline_table(df.sparkSession, starts, f"{SLICE} INT, _offset BIGINT")
-    numbered = sliced.join(F.broadcast(offsets), SLICE).withColumn(out, column(out) + F.col("_offset"))
-    return numbered.drop(SLICE, "_offset")
+    slices = sliced.rdd.getNumPartitions()
+    sizes = dict(sliced.groupBy(SLICE).count().collect()) if slices > 1 else {}
+    offsets = list(accumulate((sizes.get(number, 0) for number in range(slices)), initial=0))
+    return sliced.withColumn(out, column(out) + literal(offsets)[F.col(SLICE)]).drop(SLICE)
+
+
+def _window_totals(by: Sequence[str], order: Column | str, weights: Sequence[str]) -> dict[str, Column]:
+    ordered = Window.partitionBy(*map(column, by)).orderBy(column(order))
+    frames = {
+        "before": ordered.rowsBetween(Window.unboundedPreceding, -1),
+        "total": ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    return {
+        f"{name}_{part}": F.zeroifnull(F.sum(column(name)).over(frame))
+        for name in weights
+        for part, frame in frames.items()
+    }

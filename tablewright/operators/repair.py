@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import as_double, column, present
+from tablewright.functions.columns import as_double_sql, literal_sql, one_of_sql, present_sql, quote
 from tablewright.functions.scalars import clamp, round_half_even
 from tablewright.operators.frequencies import Distribution, frequency_table, mean_value, melt, modal_value, quantile
 from tablewright.operators.profile import SYMMETRIC_BELOW, fill_by_skew
@@ -33,14 +33,20 @@ class Valid:
     lo: float | None = None
     hi: float | None = None
 
-    def keep(self, value: Column) -> Column:
-        """``value`` where it is valid, else null."""
-        accepted = F.lit(True) if self.codes is None else value.isin(list(self.codes))
+    def accepts(self, value: str) -> str:
+        """A SQL condition that is true where a SQL expression is present and valid."""
+        conditions = []
+        if self.codes is not None:
+            conditions.append(one_of_sql(value, self.codes))
         if self.lo is not None:
-            accepted &= value >= self.lo
+            conditions.append(f"{value} >= {literal_sql(self.lo)}")
         if self.hi is not None:
-            accepted &= value <= self.hi
-        return F.when(accepted, value)
+            conditions.append(f"{value} <= {literal_sql(self.hi)}")
+        return " AND ".join(conditions) or f"{value} IS NOT NULL"
+
+    def kept(self, value: str) -> str:
+        """The SQL for a SQL expression where it is valid, and null elsewhere."""
+        return f"if({self.accepts(value)}, {value}, NULL)"
 
     def strictly(self) -> "Valid":
         """The same range without its bounds."""
@@ -61,12 +67,16 @@ class Repair:
     fill: Any = None
     widen: bool = False
 
+    def applied_to(self, value: str, data_type: str = "double") -> str:
+        """The SQL for the repaired value of a SQL expression."""
+        return f"if({self.valid.accepts(value)}, {value}, CAST({literal_sql(self.fill)} AS {data_type}))"
+
 
 def apply_repairs(df: DataFrame, repairs: Iterable[Repair]) -> DataFrame:
     def repaired(repair: Repair) -> Column:
-        value = as_double(repair.name) if repair.widen else present(df, repair.name)
+        value = as_double_sql(repair.name) if repair.widen else present_sql(df, repair.name)
         data_type = "double" if repair.widen else df.schema[repair.name].dataType.simpleString()
-        return F.coalesce(repair.valid.keep(value), F.lit(repair.fill).cast(data_type))
+        return F.expr(repair.applied_to(value, data_type))
 
     return df.withColumns({repair.name: repaired(repair) for repair in repairs})
 
@@ -95,7 +105,7 @@ def fit_means(
     """Fill with the mean of all present values, valid or not, or of those that ``averaged`` admits."""
     if not valid:
         return []
-    means = [F.avg((averaged or {}).get(name, ANY_VALUE).keep(as_double(name))) for name in valid]
+    means = [F.expr(f"avg({(averaged or {}).get(name, ANY_VALUE).kept(as_double_sql(name))})") for name in valid]
     if digits is not None:
         means = [round_half_even(mean, digits) for mean in means]
     return [Repair(name, valid[name], mean, widen=True) for name, mean in zip(valid, df.agg(*means).first())]
@@ -170,22 +180,29 @@ def clip(df: DataFrame, bounds: Mapping[str, Valid]) -> DataFrame:
 
 def repaired_cells(df: DataFrame, key: str, repairs: Sequence[Repair]) -> DataFrame:
     """The audit trail of numeric repairs: each cell they change, with its ``reason``, old and new value."""
-    cells = _judge(melt(df, [repair.name for repair in repairs], [key]), repairs).where(~F.col("is_valid"))
-    reason = F.expr("CASE WHEN value IS NULL THEN 'missing' WHEN codes IS NULL THEN 'outlier' ELSE 'invalid' END")
-    return cells.withColumn("reason", reason).select(
-        column(key), "column_name", "reason", F.col("value").alias("old_value"), F.col("fill").alias("new_value")
+    rules = F.broadcast(_as_table(df.sparkSession, repairs))
+    reason = F.expr(
+        "CASE WHEN value IS NULL THEN 'missing' WHEN NOT array_contains(codes, value) THEN 'invalid' "
+        "WHEN value < lo OR value > hi THEN 'outlier' END"
+    )
+    return (
+        melt(df, [repair.name for repair in repairs], keep=[key])
+        .join(rules, "column_name")
+        .withColumn("reason", reason)
+        .where("reason IS NOT NULL")
+        .selectExpr(quote(key), "column_name", "reason", "value AS old_value", "fill AS new_value")
     )
 
 
 def repaired_frequencies(frequencies: DataFrame, repairs: Sequence[Repair]) -> DataFrame:
     """The frequency table that the repaired table has, without reading that table."""
-    value = F.expr("if(is_valid, value, fill)").alias("value")
-    return _judge(frequencies, repairs).groupBy("column_name", value).agg(F.sum("n").alias("n"))
+    value = _by_column({repair.name: repair.applied_to("value") for repair in repairs}, otherwise="value")
+    return frequencies.withColumn("value", value).groupBy("column_name", "value").agg(F.sum("n").alias("n"))
 
 
 def save_repairs(spark: SparkSession, repairs: Sequence[Repair], path: str) -> DataFrame:
-    """Store numeric repairs as a Parquet table with one row per column, and return that table."""
-    return sink_parquet(_as_table(spark, repairs, "double"), path)
+    """Store numeric repairs as a Parquet table, and return that table."""
+    return sink_parquet(_as_table(spark, repairs), path)
 
 
 def load_repairs(spark: SparkSession, path: str) -> list[Repair]:
@@ -195,24 +212,19 @@ def load_repairs(spark: SparkSession, path: str) -> list[Repair]:
     ]
 
 
-def _as_table(spark: SparkSession, repairs: Sequence[Repair], value_type: str) -> DataFrame:
-    schema = f"column_name STRING, codes ARRAY<{value_type}>, lo DOUBLE, hi DOUBLE, fill {value_type}, widen BOOLEAN"
+def _as_table(spark: SparkSession, repairs: Sequence[Repair]) -> DataFrame:
+    """Numeric repairs as a table with one row per column."""
+    schema = "column_name STRING, codes ARRAY<DOUBLE>, lo DOUBLE, hi DOUBLE, fill DOUBLE, widen BOOLEAN"
     rows = [(each.name, each.valid.codes, each.valid.lo, each.valid.hi, each.fill, each.widen) for each in repairs]
     return inline_table(spark, rows, schema)
 
 
-def _judge(cells: DataFrame, repairs: Sequence[Repair]) -> DataFrame:
-    """Put each column's repair beside its long-form values, with ``is_valid``. The broadcast has a row per column."""
-    rules = _as_table(cells.sparkSession, repairs, cells.schema["value"].dataType.simpleString())
-    is_valid = F.expr(
-        "value IS NOT NULL AND (codes IS NULL OR array_contains(codes, value)) "
-        "AND (lo IS NULL OR value >= lo) AND (hi IS NULL OR value <= hi)"
-        if any(repair.valid.lo is not None or repair.valid.hi is not None for repair in repairs)
-        else "value IS NOT NULL AND (codes IS NULL OR array_contains(codes, value))"
-    )
-    return cells.join(F.broadcast(rules), "column_name", "left").withColumn("is_valid", is_valid)
+def _by_column(expressions: Mapping[str, str], otherwise: str) -> Column:
+    """In a frequency table, the SQL expression that belongs to each row's column."""
+    cases = " ".join(f"WHEN {literal_sql(name)} THEN {expression}" for name, expression in expressions.items())
+    return F.expr(f"CASE column_name {cases} ELSE {otherwise} END" if cases else otherwise)
 
 
 def _over_valid_values(frequencies: DataFrame, valid: Mapping[str, Valid], statistic: Column) -> dict[str, Any]:
-    judged = _judge(frequencies, [Repair(name, rule) for name, rule in valid.items()])
-    return dict(judged.where("is_valid").groupBy("column_name").agg(statistic).collect())
+    value = _by_column({name: rule.kept("value") for name, rule in valid.items()}, otherwise="NULL")
+    return dict(frequencies.withColumn("value", value).groupBy("column_name").agg(statistic).collect())

@@ -5,16 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import as_double
+from tablewright.functions.columns import as_double_sql, literal_sql
 from tablewright.operators.profile import aggregate_columns
 
 
 def minmax_fit(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The scaling table: ``name``, ``min``, ``max`` and ``scale``, which is 1 for a constant column."""
-    extremes = aggregate_columns(train, columns, lambda name: {"min": F.min(as_double(name)), "max": F.max(as_double(name))})
+    extremes = aggregate_columns(
+        train, columns, lambda name: {end: f"{end}({as_double_sql(name)})" for end in ("min", "max")}
+    )
     return extremes.selectExpr("column_name AS name", "min", "max", "1 / if(max = min, 1, max - min) AS scale")
 
 
 def minmax_scale(df: DataFrame, scaling: DataFrame) -> DataFrame:
     """Replace each column of a scaling table by ``(x - min) * scale``. Values beyond its range are not clipped."""
-    return df.withColumns({row["name"]: (as_double(row["name"]) - row["min"]) * row["scale"] for row in scaling.collect()})
+    return df.withColumns({
+        name: F.expr(f"({as_double_sql(name)} - {literal_sql(least)}) * {literal_sql(scale)}")
+        for name, least, scale in scaling.select("name", "min", "scale").collect()
+    })

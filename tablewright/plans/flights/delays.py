@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import as_double
+from tablewright.functions.columns import as_double_sql
 from tablewright.functions.scalars import clamp, hhmm_to_minutes, log1p_nonnegative
 from tablewright.operators.charts import qq_normal
 from tablewright.operators.frequencies import Distribution
 from tablewright.operators.ordering import sort_rows
-from tablewright.operators.profile import approximate_distinct, approximate_quartiles, group_mean, quantiles
+from tablewright.operators.profile import approximate_distinct_sql, approximate_quartiles_sql, group_mean, quantiles
 from tablewright.operators.trends import linear_trend, lowess_trend
 from tablewright.plans.flights.reports import DELAYS, MONTH, read_flights, with_speed
 
@@ -50,16 +50,10 @@ def flights_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flights_approx_origin_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate arrival delay quartiles and aircraft counts per month and airport, from sketches."""
-    return (
-        read_flights(spark, data_dir)
-        .where("origin IS NOT NULL")
-        .groupBy(*MONTH, "origin")
-        .agg(
-            F.count(as_double("arr_delay")).alias("n"),
-            *[quartile.alias(name) for name, quartile in approximate_quartiles("arr_delay").items()],
-            approximate_distinct("tail_number").alias("aircraft"),
-        )
-    )
+    delay = as_double_sql("arr_delay")
+    figures = {"n": f"count({delay})", **approximate_quartiles_sql(delay), "aircraft": approximate_distinct_sql("tail_number")}
+    airports = read_flights(spark, data_dir).where("origin IS NOT NULL").groupBy(*MONTH, "origin")
+    return airports.agg(*[F.expr(aggregate).alias(name) for name, aggregate in figures.items()])
 
 
 def flights_delay_qq_points(spark: SparkSession, data_dir: str) -> DataFrame:

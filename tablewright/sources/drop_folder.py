@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from tablewright.functions.columns import as_schema, column
+from tablewright.functions.columns import as_schema, column, literal_sql, quote
 from tablewright.functions.text import parse_field
 
 FORMATS = ("csv", "json", "xml")
@@ -77,7 +77,7 @@ def split_records(files: DataFrame, schema: StructType | str, row_tag: str = "ro
     def readable_first(left: Column, right: Column) -> Column:
         return left["parsed"].isNull().cast("int") - right["parsed"].isNull().cast("int")
 
-    header = F.when(is_csv, F.transform(_csv_cells(F.get("pieces", 0)), _unquote))
+    header = F.when(is_csv, _csv_cells(F.get("pieces", 0)))
     records = F.slice("pieces", F.when(is_csv, 2).otherwise(1), F.size("pieces"))
     entries = cut.withColumn("header", header).select(
         *carried,
@@ -114,7 +114,7 @@ def _decoded(binary_files: DataFrame) -> DataFrame:
 
 
 def _csv_cells(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({CSV_FIELD}),"))
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({CSV_FIELD}),")), _unquote)
 
 
 def _unquote(cell: Column) -> Column:
@@ -123,8 +123,8 @@ def _unquote(cell: Column) -> Column:
 
 
 def _csv_fields(texts: StructType) -> Column:
-    cells = {name: F.get("cells", (F.array_position("header", name) - 1).cast("int")) for name in texts.names}
-    return F.struct(*[_unquote(cell).alias(name) for name, cell in cells.items()])
+    picked = [f"get(cells, int(array_position(header, {literal_sql(name)})) - 1) AS {quote(name)}" for name in texts.names]
+    return F.expr(f"struct({', '.join(picked)})")
 
 
 def _json_fields(line: Column, texts: StructType) -> Column:

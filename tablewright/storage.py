@@ -108,5 +108,5 @@ def _qualified(spark: SparkSession, location: str) -> str:
 
 def _resolve(spark: SparkSession, location: str):
     context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path

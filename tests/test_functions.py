@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType
 
 from tablewright.functions import scalars
-from tablewright.functions.draws import random_bits, standard_normal, uniform
+from tablewright.functions.draws import random_bits, standard_normals, uniform
 from tablewright.functions.normal import normal_quantile
 from tablewright.functions.text import extract_percent, parse_field, tokenize
 
@@ -86,7 +86,7 @@ def test_fields_are_parsed_strictly(evaluate):
 def test_normal_quantiles_equal_the_standard_library(evaluate):
     probabilities = [1e-14, 1e-10, 0.001, 0.074, 0.076, 0.5, 0.8, 0.99, 1 - 1e-13]
     expected = [NormalDist().inv_cdf(probability) for probability in probabilities]
-    assert evaluate(normal_quantile(F.col("`a.b`")), "double", probabilities) == pytest.approx(expected, rel=1e-13)
+    assert evaluate(normal_quantile("a.b"), "double", probabilities) == pytest.approx(expected, rel=1e-13)
 
 
 def test_draws_depend_on_key_seed_and_purpose_only(spark):
@@ -95,7 +95,7 @@ def test_draws_depend_on_key_seed_and_purpose_only(spark):
         uniform(F.col("id").cast("string"), 1, "a").alias("from_text"),
         uniform("id", 2, "a").alias("other_seed"),
         uniform("id", 1, "b").alias("other_purpose"),
-        standard_normal(random_bits("id", 1, "c")).alias("normal"),
+        standard_normals(random_bits("id", 1, "c"), 2)[1].alias("normal"),
     ).toPandas()
     assert draws.draw.equals(draws.from_text)
     assert np.abs(np.sort(draws.draw) - np.linspace(0, 1, len(draws))).max() < 0.02
