@@ -81,6 +81,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _parsing(annotation: Any) -> dict[str, Any] | None:
     """How to read a parameter from the command line; None for one that only Python callers can give."""
+    if annotation is bool:
+        return {"action": argparse.BooleanOptionalAction}
     if get_origin(annotation) is Mapping:
         return {"type": json.loads, "metavar": "JSON"}
     if get_origin(annotation) is Sequence:

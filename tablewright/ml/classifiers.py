@@ -40,6 +40,8 @@ PROBABILITY_COLUMNS = {**MARGIN_COLUMNS, "probabilityCol": SHARES}
 
 # A forest is held and broadcast whole. Left to grow freely, a deep one would be as large as its training data.
 MAX_LEAVES_PER_TREE = 512
+# Every partition reports statistics for every open node of a forest, which only pays off with this many rows.
+FOREST_ROWS_PER_PARTITION = 12_000
 
 
 @dataclass(frozen=True)

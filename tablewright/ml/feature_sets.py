@@ -1,10 +1,10 @@
 """Comparing one classifier on different sets of features."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from functools import partial
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +18,14 @@ from tablewright.operators.metrics import accuracy
 def interaction_sets(base: Task) -> dict[str, Task]:
     """The task as it is ('base'), with its features' pairwise maxima ('max') and with their products ('product')."""
     columns = list(base.features)
-    additions = {"max": (maximum_names, PairwiseMaxima), "product": (product_names, PairwiseProducts)}
-    return {"base": base} | {
-        name: replace(base, features=[*columns, *names(columns)], preparation=[*base.preparation, stage(inputCols=columns)])
-        for name, (names, stage) in additions.items()
+
+    def extended(added: Iterable[str], stage: Transformer) -> Task:
+        return replace(base, features=[*columns, *added], preparation=[*base.preparation, stage])
+
+    return {
+        "base": base,
+        "max": extended(maximum_names(columns), PairwiseMaxima(inputCols=columns)),
+        "product": extended(product_names(columns), PairwiseProducts(inputCols=columns)),
     }
 
 

@@ -20,7 +20,10 @@ from tablewright.storage import scratch_folder
 def nested_probabilities(
     vectors: DataFrame, model: RandomForestClassificationModel, trees: Sequence[int], depths: Sequence[int], out: str
 ) -> DataFrame:
-    """Add an array with the probability of class 1 under each tree count and, within it, each depth."""
+    """Add an array with the probability of class 1 under each tree count and, within it, each depth.
+
+    The model must have a ``leafCol``.
+    """
     forest = _read_trees(vectors.sparkSession, model)
     per_tree = [np.array([_leaf_shares(nodes, 0, depth)[0] for depth in depths]).T for nodes in forest]
     shares, first_leaf = np.vstack(per_tree), np.cumsum([0, *map(len, per_tree[:-1])])
@@ -31,9 +34,9 @@ def nested_probabilities(
         votes = shares[np.stack(leaves).astype(int) + first_leaf].cumsum(axis=1)
         return pd.Series(list((votes[:, sizes - 1] / sizes[:, None]).reshape(len(leaves), -1)))
 
-    placed = model.transform(vectors, {model.leafCol: "_leaves"})
+    placed = model.transform(vectors)
     added = [name for name in placed.columns if name not in vectors.columns]
-    return placed.withColumn(out, average(vector_to_array(F.col("_leaves")))).drop(*added)
+    return placed.withColumn(out, average(vector_to_array(F.col(model.getLeafCol())))).drop(*added)
 
 
 def _read_trees(spark: SparkSession, model: RandomForestClassificationModel) -> list[dict[int, dict]]:

@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasLabelCol, HasOutputCol, HasSeed
@@ -15,7 +14,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultP
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import column
+from tablewright.functions.columns import column, quote
 from tablewright.operators.encoding import Extent, Vocabulary, index_by_frequency
 from tablewright.operators.features import pairwise_max, pairwise_products, square_features
 from tablewright.operators.repair import ANY_VALUE, Repair, apply_repairs, fit_means
@@ -154,12 +153,18 @@ class FrequencyIndexer(Estimator):
 
 
 def assemble_features(df: DataFrame, features: Sequence[str], label: str, out: str = "features") -> DataFrame:
-    """Add the vector of some numeric columns. A missing value fails the job, and the label is refused at once."""
+    """Add the vector of some numeric columns. A missing value fails the job, and the label is refused at once.
+
+    Unlike MLlib's ``VectorAssembler``, this accepts names with dots and does not box every cell.
+    """
     if label in features:
         raise ValueError(f"The label {label} cannot be a feature")
-    # MLlib takes a dot in a name for a nested field, so it sees the columns under plain names.
-    plain = {f"_feature_{position}": column(name) for position, name in enumerate(features)}
-    return VectorAssembler(inputCols=list(plain), outputCol=out).transform(df.withColumns(plain)).drop(*plain)
+    values = F.expr(f"array({', '.join(f'double({quote(name)})' for name in features)})")
+    # array_contains is null, and so not false, for an array that holds a null.
+    complete = F.expr("array_contains(_values, double('NaN')) IS FALSE")
+    vector = array_to_vector(F.when(complete, F.col("_values")).otherwise(F.raise_error("A feature is missing")))
+    assembled = df.withColumn("_values", values).withColumn(out, vector).drop("_values")
+    return assembled.withMetadata(out, {"ml_attr": {"num_attrs": len(features)}})
 
 
 class FeatureAssembler(Stage, HasInputCols, HasLabelCol, HasOutputCol):

@@ -49,12 +49,14 @@ class Vocabulary:
 
     def encode(self, df: DataFrame, suffix: str) -> DataFrame:
         """Add ``<column><suffix>``, the code of each cell; null for a null or unknown value."""
+        encoded = df.drop(*[name + suffix for name in self.extents])
         for name, extent in self.extents.items():
             codes = self.entries.where(F.col("column_name") == name)
             codes = codes.select(F.col("value").alias("_value"), F.col("code").alias(name + suffix))
-            keyed = df.drop(name + suffix).withColumn("_value", column(name).cast("string"))
-            df = lookup(keyed, codes, ["_value"], extent.size_in_bytes).drop("_value")
-        return df
+            value = column(name).cast("string").alias("_value")
+            encoded = lookup(encoded.select("*", value), codes, ["_value"], extent.size_in_bytes, df.select(value))
+            encoded = encoded.drop("_value")
+        return encoded
 
 
 def label_encode(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

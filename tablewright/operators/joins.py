@@ -34,22 +34,25 @@ def fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which nulls equal each other, as they do in ``groupBy``. Keeps the left side's keys."""
     aliases = {name: f"_right_{position}" for position, name in enumerate(keys)}
-    same_keys = reduce(and_, [column(name).eqNullSafe(column(alias)) for name, alias in aliases.items()])
-    return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
+    matching = reduce(and_, [column(name).eqNullSafe(column(alias)) for name, alias in aliases.items()])
+    return left.join(right.withColumnsRenamed(aliases), matching, how).drop(*aliases.values())
 
 
-def lookup(df: DataFrame, table: DataFrame, keys: Sequence[str], size: int | None = None) -> DataFrame:
+def lookup(
+    df: DataFrame, table: DataFrame, keys: Sequence[str], size: int | None = None, same_keys: DataFrame | None = None
+) -> DataFrame:
     """Left-join ``table`` on ``keys``, nulls matching each other.
 
     A table that fits is broadcast. Otherwise the rows of each frequent key are spread over many tasks, and the
-    table's rows for that key are copied to all of them. ``table`` is read twice, so checkpoint a costly one.
+    table's rows for that key are copied to all of them. Deciding this reads both sides, so checkpoint a costly
+    ``table`` or give its ``size``, and for a costly ``df`` give a cheaper table with the ``same_keys``.
     """
     if fits_broadcast(table, size):
         return join_on(df, F.broadcast(table), keys, "left")
 
     fingerprint = F.xxhash64(*[column(name).try_cast(df.schema[name].dataType) for name in keys])
-    frequent = df.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    is_hot = fingerprint.isin(frequent)
+    fingerprints = (df if same_keys is None else same_keys).select(fingerprint.alias("key"))
+    is_hot = fingerprint.isin(fingerprints.freqItems(["key"], HOT_KEY_SHARE).first()[0])
     # The partition number is the same when a task is retried, and it also separates rows that are identical.
     salted = df.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))

@@ -1,4 +1,4 @@
-"""Judging predictions and choosing among predictors. All figures are exact and take plain columns."""
+"""Scoring predictions and choosing among predictors. All figures are exact and take plain columns."""
 
 from collections.abc import Sequence
 from fractions import Fraction
@@ -100,7 +100,7 @@ def promote_challenger(
     """Name the ``winner`` in a table from :func:`accuracy`.
 
     The most accurate challenger, the later one on ties, replaces the champion unless it trails by more than
-    ``tolerance``. That is judged on whole numbers, so a shortfall of exactly the tolerance still wins.
+    ``tolerance``. That is decided on whole numbers, so a shortfall of exactly the tolerance still wins.
     """
     allowed = Fraction(str(tolerance))
     place = F.array_position(F.lit(list(challengers)), F.col("candidate"))

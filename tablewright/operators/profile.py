@@ -115,6 +115,12 @@ def value_counts(df: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
     return counted.groupBy(*map(column, [*by, name])).agg(F.count("*").alias("n"))
 
 
+def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The exact number of different present values in columns of any types."""
+    counted = frequency_table(df, columns, value_type="string").groupBy("column_name")
+    return counted.agg(F.count("value").alias("distinct_values"))
+
+
 def word_count(df: DataFrame, line: str, min_count: int = 3) -> DataFrame:
     """The ``occurrences`` of each ``word`` that has at least ``min_count``; see :func:`tokenize`."""
     counts = df.select(F.explode(tokenize(line)).alias("word")).groupBy("word").agg(F.count("*").alias("occurrences"))

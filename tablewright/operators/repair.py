@@ -197,7 +197,7 @@ def repaired_cells(df: DataFrame, key: str, repairs: Sequence[Repair]) -> DataFr
 def repaired_frequencies(frequencies: DataFrame, repairs: Sequence[Repair]) -> DataFrame:
     """The frequency table that the repaired table has, without reading that table."""
     value = _by_column({repair.name: repair.applied_to("value") for repair in repairs}, otherwise="value")
-    return frequencies.withColumn("value", value).groupBy("column_name", "value").agg(F.sum("n").alias("n"))
+    return frequencies.groupBy("column_name", F.when(F.col("n") > 0, value).alias("value")).agg(F.sum("n").alias("n"))
 
 
 def save_repairs(spark: SparkSession, repairs: Sequence[Repair], path: str) -> DataFrame:

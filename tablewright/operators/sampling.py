@@ -126,7 +126,8 @@ def _deal(df: DataFrame, draw: Column, parts: Mapping[Any, Sequence[int]], label
         F.coalesce(draw > F.col("_cuts")[position], F.lit(True)).cast("int")
         for position in range(max(map(len, ranks.values()), default=0))
     ]
-    return _per_class(df, label, cuts, "_cuts", "ARRAY<BIGINT>").withColumn("_part", sum(beyond, F.lit(0))).drop("_cuts")
+    with_cuts = _per_class(df, label, cuts, "_cuts", "ARRAY<BIGINT>")
+    return with_cuts.withColumn("_part", sum(beyond, F.lit(0))).drop("_cuts")
 
 
 def _draws_at(

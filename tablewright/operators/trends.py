@@ -113,7 +113,8 @@ def _local_lines(x, counts, plain_means, weights, weighted_sums, span) -> np.nda
         if np.count_nonzero(inside) < 2:
             continue
         kernel = (1 - (distance[inside] / radius) ** 3) ** 3
-        local_weights, local_sums, offsets = kernel * weights[inside], kernel * weighted_sums[inside], x[inside] - centre
+        local_weights, local_sums = kernel * weights[inside], kernel * weighted_sums[inside]
+        offsets = x[inside] - centre
         mean_offset, mean_y = local_weights @ offsets / local_weights.sum(), local_sums.sum() / local_weights.sum()
         spread = offsets - mean_offset
         slope = spread @ (local_sums - local_weights * mean_y) / (local_weights @ spread**2)

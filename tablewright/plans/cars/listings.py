@@ -31,7 +31,8 @@ def consolidate_files(spark: SparkSession, source: Source, staging: str) -> Outc
     """Keep the first record of every car model in a drop folder and stage the result as Parquet."""
     require_apart(spark, source, staging)
     listings = priced_listings(open_input(spark, source, list_folder).select("file_name", "body"))
-    models = checkpoint(dedupe_first(listings, ["car_model"], folder_order(), copies="copies").select(*FIELDS, "copies"))
+    firsts = dedupe_first(listings, ["car_model"], folder_order(), copies="copies")
+    models = checkpoint(firsts.select(*FIELDS, "copies"))
     before, after = models.agg(F.zeroifnull(F.sum("copies")), F.count("*")).first()
     sink_parquet(models.drop("copies"), staging)
     return Outcome(scan_parquet(spark, staging), {"rows_before": before, "rows_after": after})

@@ -9,7 +9,7 @@ from tablewright.plans.outcome import Outcome
 from tablewright.sources.drop_folder import folder_order, list_folder
 from tablewright.sources.merge_table import MergeTable
 from tablewright.sources.tables import Source, open_input
-from tablewright.storage import checkpoint, fresh_folder, require_apart
+from tablewright.storage import fresh_folder, list_names, require_apart, scratch_folder
 
 CATALOG = f"{LISTING}, listings BIGINT, first_month STRING, last_month STRING"
 
@@ -35,17 +35,15 @@ def merge_new_months(spark: SparkSession, source: Source, catalog: str, through:
     if through is not None:
         files = files.where(F.col("arrived_at") < _end_of(*map(int, through.split("-"))))
 
-    listings = priced_listings(files.selectExpr("file_name", "body", "100 * year(arrived_at) + month(arrived_at) AS batch"))
-    month = F.expr("format_string('%04d-%02d', batch DIV 100, batch % 100)")
-    batches = checkpoint(
-        dedupe_first(listings, ["batch", "car_model"], folder_order(), copies="listings").select(
-            "batch", *FIELDS, "listings", month.alias("first_month"), month.alias("last_month")
-        )
-    )
-    pending = sorted(batches.select("batch", "last_month").distinct().collect())
-    for batch, _ in pending:
-        table.upsert(batches.where(F.col("batch") == batch), batch, compact=batch == pending[-1].batch)
-    return Outcome(table.read(), {"months_applied": [row.last_month for row in pending]})
+    batches = _monthly_batches(files)
+    # All new files are parsed in one pass, into one folder per month.
+    with scratch_folder(spark, "car-batches") as folder:
+        batches.write.partitionBy("batch").parquet(folder)
+        pending = [name.removeprefix("batch=") for name in list_names(spark, folder) if name.startswith("batch=")]
+        for month in pending:
+            batch = spark.read.schema(CATALOG).parquet(f"{folder}/batch={month}")
+            table.upsert(batch, int(month.replace("-", "")), compact=month == pending[-1])
+    return Outcome(table.read(), {"months_applied": pending})
 
 
 def cars_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,5 +51,13 @@ def cars_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_new_months(spark, read_car_files(spark, data_dir), fresh_folder(spark, "car-catalog")).table
 
 
+def _monthly_batches(files: DataFrame) -> DataFrame:
+    """Per ``batch`` and model, the catalog row that the month's files alone would give."""
+    month = F.format_string("%04d-%02d", F.year("arrived_at"), F.month("arrived_at"))
+    listings = priced_listings(files.select("file_name", "body", month.alias("batch")))
+    firsts = dedupe_first(listings, ["batch", "car_model"], folder_order(), copies="listings")
+    return firsts.selectExpr("batch", *FIELDS, "listings", "batch AS first_month", "batch AS last_month")
+
+
 def _end_of(year: int, month: int) -> Column:
     return F.expr(f"make_timestamp_ntz({year}, {month}, 1, 0, 0, 0) + INTERVAL 1 MONTH")

@@ -51,7 +51,11 @@ def flights_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def flights_approx_origin_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate arrival delay quartiles and aircraft counts per month and airport, from sketches."""
     delay = as_double_sql("arr_delay")
-    figures = {"n": f"count({delay})", **approximate_quartiles_sql(delay), "aircraft": approximate_distinct_sql("tail_number")}
+    figures = {
+        "n": f"count({delay})",
+        **approximate_quartiles_sql(delay),
+        "aircraft": approximate_distinct_sql("tail_number"),
+    }
     airports = read_flights(spark, data_dir).where("origin IS NOT NULL").groupBy(*MONTH, "origin")
     return airports.agg(*[F.expr(aggregate).alias(name) for name, aggregate in figures.items()])
 

@@ -4,8 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tablewright.functions.columns import quote
 from tablewright.operators.ordering import sort_rows
 from tablewright.operators.projection import nan_to_null, rename_columns
 from tablewright.operators.sampling import sample_fraction, sample_n
@@ -31,18 +31,26 @@ SHORT_NAMES = {"reporting_airline": "unique_carrier", "flight_number": "flight_n
 
 
 def export_sample(
-    spark: SparkSession, source: Source, output: str, fraction: float = 0.01, seed: int = 42, key: str = KEY
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    fraction: float = 0.01,
+    seed: int = 42,
+    key: str = KEY,
+    single_file: bool = True,
 ) -> Outcome:
     """Draw a repeatable sample and export it as headerless CSV and as one CSV file with a header.
 
-    The headerless folder ``<output>/sample`` must not exist yet. The single file, in ``<output>/single_file``, is
-    made from it, so the input is read once. CSV input is passed through as text.
+    The headerless folder ``<output>/sample`` must not exist yet. The file in ``<output>/single_file`` is made from
+    it by one task; leave it out for a sample too large to open by hand. CSV input is passed through as text.
     """
     require_apart(spark, source, output)
     sample = sample_fraction(open_input(spark, source, partial(scan_csv, infer=False)), fraction, key, seed)
-    sink_csv(sample, f"{output}/sample", header=False, mode="errorifexists")
+    # Without the rebalance, every input split would leave its own tiny file.
+    sink_csv(sample.hint("rebalance", quote(key)), f"{output}/sample", header=False, mode="errorifexists")
     exported = scan_csv_typed(spark, f"{output}/sample", sample.schema, multiline=True)
-    sink_csv(exported, f"{output}/single_file", files=1)
+    if single_file:
+        sink_csv(exported, f"{output}/single_file", files=1)
     return Outcome(exported)
 
 
@@ -60,15 +68,17 @@ def export_months(flights: DataFrame, folder: str) -> None:
     sink_csv(flights.withColumn("delivery", month), folder, folders=["delivery"])
 
 
-def scan_months(spark: SparkSession, folder: str, columns: StructType | str = STUDY_COLUMNS) -> DataFrame:
-    """The wanted columns of all monthly deliveries in a folder. Each is one CSV file or a subfolder of them."""
+def scan_months(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
+    """The study's columns from all monthly deliveries in a folder. Each is one CSV file or a subfolder of them."""
     deliveries = [name for name in list_names(spark, folder) if not name.startswith(("_", "."))]
-    return scan_csv_columns(spark, [f"{folder}/{name}" for name in deliveries], columns)
+    if not deliveries:
+        raise FileNotFoundError(f"There are no deliveries in {folder}")
+    return scan_csv_columns(spark, [f"{folder}/{name}" for name in deliveries], STUDY_COLUMNS, multiline)
 
 
-def load_months(spark: SparkSession, folder: str) -> Outcome:
+def load_months(spark: SparkSession, folder: str, multiline: bool = False) -> Outcome:
     """Load the study's columns from monthly CSV deliveries under shorter names, and report each month's rows."""
-    flights = rename_columns(scan_months(spark, folder), SHORT_NAMES)
+    flights = rename_columns(scan_months(spark, folder, multiline), SHORT_NAMES)
     return Outcome(flights, {"rows_per_month": as_records(flights.groupBy(*MONTH).count())})
 
 
@@ -76,7 +86,7 @@ def flights_csv_column_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study's columns of every report, after an export to monthly CSV files and :func:`load_months`."""
     folder = fresh_folder(spark, "monthly-flights")
     export_months(read_flights(spark, data_dir), folder)
-    return load_months(spark, folder).table
+    return load_months(spark, folder, multiline=True).table
 
 
 def flights_sample_export(spark: SparkSession, data_dir: str) -> DataFrame:

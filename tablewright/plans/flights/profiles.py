@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tablewright.operators.charts import box_stats, histogram, joint_density
 from tablewright.operators.frequencies import Distribution, frequency_table
@@ -9,11 +10,24 @@ from tablewright.operators.profile import (
     CONTINUOUS_FROM,
     approximate_profile,
     category_counts,
+    column_moments,
+    distinct_counts,
     fill_by_skew,
     missing_shares,
     profile,
+    value_counts,
+)
+from tablewright.operators.projection import filter_rows, select_by_type
+from tablewright.plans.flights.reports import (
+    DELAYS,
+    DERIVED_NUMBERS,
+    MONTH,
+    TOP_SPEED,
+    measured_columns,
+    read_flights,
+    with_derived_features,
+    with_speed,
 )
-from tablewright.plans.flights.reports import DELAYS, MONTH, measured_columns, read_flights, with_speed
 
 BINS = 25
 HISTOGRAM_COLUMNS = ("crs_dep_time", *DELAYS)
@@ -59,6 +73,23 @@ def flights_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_counts(frequency_table(flights, measured_columns(flights), by=MONTH), by=MONTH)
 
 
+def flights_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many different airlines, aircraft, airports, cities and cancellation codes there are, exactly."""
+    names = select_by_type(read_flights(spark, data_dir), StringType)
+    return distinct_counts(names, names.columns)
+
+
+def flights_weekday_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of reports per month and named weekday."""
+    return value_counts(with_derived_features(read_flights(spark, data_dir)), "weekday", by=MONTH)
+
+
+def flights_feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moments of the derived features among reports with a plausible speed; shows how far logarithms cure skew."""
+    plausible = filter_rows(with_derived_features(read_flights(spark, data_dir)), f"speed <= {TOP_SPEED}")
+    return column_moments(plausible, DERIVED_NUMBERS)
+
+
 def flights_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly histograms of the scheduled departure time and of both delays."""
     return histogram(read_flights(spark, data_dir), HISTOGRAM_COLUMNS, BINS, by=MONTH)

@@ -15,6 +15,7 @@ MONTH = ("flight_year", "flight_month")
 FLIGHT = (*MONTH, "day_of_month", "reporting_airline", "flight_number", "origin")
 DELIVERY_ORDER = ("loaded_at", KEY)
 DELAYS = ("dep_delay", "arr_delay")
+DERIVED_NUMBERS = (*DELAYS, "log_dep_delay", "log_arr_delay", "decimal_dep_time", "speed")
 
 WEEKDAYS = dict(enumerate(("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"), start=1))
 # Air times in minutes and speeds in miles per hour above which a report deserves a look.
@@ -55,9 +56,7 @@ def suspect_records(flights: DataFrame) -> DataFrame:
 
 def flights_derived_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report's features from :func:`with_derived_features`."""
-    return with_derived_features(read_flights(spark, data_dir)).select(
-        KEY, "weekday", *DELAYS, *[f"log_{name}" for name in DELAYS], "decimal_dep_time", "speed"
-    )
+    return with_derived_features(read_flights(spark, data_dir)).select(KEY, "weekday", *DERIVED_NUMBERS)
 
 
 def flights_suspect_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,9 +31,10 @@ def route_report(flights: DataFrame) -> DataFrame:
             *[extreme.alias(name) for name, extreme in extremes.items()],
         )
     )
+    bins = [equal_width_bin(name, f"min_{name}", f"max_{name}", BINS).alias(name) for name in DELAYS]
     histograms = (
         lookup(flown, traffic.select(*ROUTE_MONTH, *extremes), ROUTE_MONTH)
-        .select(*ROUTE_MONTH, *[equal_width_bin(name, f"min_{name}", f"max_{name}", BINS).alias(name) for name in DELAYS])
+        .select(*ROUTE_MONTH, *bins)
         .groupBy(*ROUTE_MONTH)
         .agg(*[F.when(F.count(name) > 0, _tally(name, range(BINS))).alias(f"{name}_bins") for name in DELAYS])
     )

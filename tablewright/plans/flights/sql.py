@@ -2,8 +2,18 @@
 
 from tablewright.plans.flights.exports import SHORT_NAMES, STUDY_COLUMNS
 from tablewright.plans.flights.profiles import HISTOGRAM_COLUMNS, SCATTER_PAIRS
-from tablewright.plans.flights.reports import FLIGHT, MONTH, WEEKDAYS
-from tablewright.plans.sql_parts import DESCRIPTION, QUARTILES, bin_of, cells, half_even, numbers
+from tablewright.plans.flights.reports import DERIVED_NUMBERS, FLIGHT, MONTH, WEEKDAYS
+from tablewright.plans.sql_parts import (
+    DESCRIPTION,
+    QUARTILES,
+    bin_of,
+    box_plots,
+    cells,
+    half_even,
+    histograms,
+    numbers,
+    tally,
+)
 
 _TYPES = dict(field.split() for field in STUDY_COLUMNS.split(", "))
 _NUMERIC = [name for name, kind in _TYPES.items() if kind in ("INT", "DOUBLE")]
@@ -23,11 +33,6 @@ SELECT * REPLACE (if(dep_delay < 0, 0, dep_delay) AS dep_delay, if(arr_delay < 0
 FROM reports
 """
 
-
-def _tally(value: str, values: range) -> str:
-    return f"[{', '.join(f'count(*) FILTER ({value} = {each})' for each in values)}]"
-
-
 FLIGHTS_DERIVED_FEATURES = f"""
 WITH {REPORTS}
 SELECT row_id, if(day_of_week BETWEEN 1 AND 7, {list(WEEKDAYS.values())}[day_of_week], day_of_week::TEXT) AS weekday,
@@ -83,31 +88,31 @@ FROM ({cells("flights", _NUMERIC, MONTH)}) WHERE v IS NOT NULL GROUP BY 1, 2, 3,
 QUALIFY count(*) OVER (PARTITION BY flight_year, flight_month, column_name) < 100
 """
 
-FLIGHTS_HISTOGRAMS = f"""
-WITH spans AS (
-  SELECT *, min(v) OVER w AS least_v, max(v) OVER w AS most_v FROM ({cells("flights", HISTOGRAM_COLUMNS, MONTH)})
-  WHERE v IS NOT NULL WINDOW w AS (PARTITION BY flight_year, flight_month, column_name)),
-tallies AS (
-  SELECT flight_year, flight_month, column_name, least_v, most_v, {_tally("b", range(25))} AS counts
-  FROM (SELECT *, {bin_of("v", "least_v", "most_v")} AS b FROM spans) GROUP BY ALL)
-SELECT flight_year, flight_month, column_name, bin::INTEGER AS bin, least_v + bin * (most_v - least_v) / 25 AS lo,
-       least_v + (bin + 1) * (most_v - least_v) / 25 AS hi, counts[bin + 1] AS n
-FROM (SELECT *, unnest(range(if(most_v > least_v, 25, 1))) AS bin FROM tallies)
+FLIGHTS_DISTINCT_COUNTS = " UNION ALL ".join(
+    f"SELECT '{name}' AS column_name, count(DISTINCT {name}) AS distinct_values FROM flights"
+    for name in [*_TEXT, "origin_city"]
+)
+
+FLIGHTS_WEEKDAY_COUNTS = f"""
+SELECT flight_year, flight_month, weekday, count(*) AS n
+FROM flights JOIN ({FLIGHTS_DERIVED_FEATURES}) USING (row_id) WHERE weekday IS NOT NULL GROUP BY ALL
 """
 
-FLIGHTS_BOX_STATS = f"""
-WITH {REPORTS},
-present AS (SELECT * FROM ({cells("reports", [*_NUMERIC, "speed"], MONTH)}) WHERE v IS NOT NULL),
-boxes AS (
-  SELECT flight_year, flight_month, column_name, count(*) AS n, {QUARTILES} FROM present GROUP BY 1, 2, 3
-  HAVING count(DISTINCT v) >= 100 OR column_name = 'speed')
-SELECT flight_year, flight_month, column_name, n, q1, median, q3, min(v) FILTER (NOT outlying) AS whisker_lo,
-       max(v) FILTER (NOT outlying) AS whisker_hi, count(*) FILTER (outlying) AS outliers
-FROM (SELECT *, greatest(q1 - v, v - q3) - 1.5 * (q3 - q1) > 1e-9 AS outlying
-      FROM present JOIN boxes USING (flight_year, flight_month, column_name))
-GROUP BY ALL
+FLIGHTS_FEATURE_MOMENTS = f"""
+WITH plausible AS (SELECT * FROM ({FLIGHTS_DERIVED_FEATURES}) WHERE speed <= 650)
+SELECT column_name, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS sd, min(v) AS min_value, max(v) AS max_value,
+       skewness(v) AS skewness
+FROM ({cells("plausible", DERIVED_NUMBERS)}) GROUP BY 1
 """
 
+FLIGHTS_HISTOGRAMS = histograms(cells("flights", HISTOGRAM_COLUMNS, MONTH), [*MONTH, "column_name"], bins=25)
+
+FLIGHTS_BOX_STATS = box_plots(
+    f"WITH {REPORTS} {cells('reports', [*_NUMERIC, 'speed'], MONTH)}",
+    [*MONTH, "column_name"],
+    having="count(DISTINCT v) >= 100 OR column_name = 'speed'",
+)
+
 _POINTS = " UNION ALL ".join(
     f"SELECT '{x}' AS x_column, '{y}' AS y_column, {x}::DOUBLE AS x, {y} AS y FROM reports" for x, y in SCATTER_PAIRS
 )
@@ -154,10 +159,10 @@ binned AS (
   FROM ({_ON_TIME_IF_EARLY}) WHERE origin IS NOT NULL AND dest IS NOT NULL
   WINDOW w AS (PARTITION BY flight_year, flight_month, origin, dest))
 SELECT flight_year, flight_month, origin, dest, count(*) AS n_flights,
-       {_tally("day_of_week", range(1, 8))} AS weekday_counts, {_tally("day_of_month", range(1, 32))} AS day_counts,
+       {tally("day_of_week", range(1, 8))} AS weekday_counts, {tally("day_of_month", range(1, 32))} AS day_counts,
        avg(dep_delay) AS mean_dep_delay, avg(arr_delay) AS mean_arr_delay,
-       CASE WHEN count(dep_bin) > 0 THEN {_tally("dep_bin", range(25))} END AS dep_delay_bins,
-       CASE WHEN count(arr_bin) > 0 THEN {_tally("arr_bin", range(25))} END AS arr_delay_bins,
+       CASE WHEN count(dep_bin) > 0 THEN {tally("dep_bin", range(25))} END AS dep_delay_bins,
+       CASE WHEN count(arr_bin) > 0 THEN {tally("arr_bin", range(25))} END AS arr_delay_bins,
        count(*) FILTER (arr_delay > dep_delay) AS lost_time
 FROM binned GROUP BY 1, 2, 3, 4
 """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.execution import concurrently
 from tablewright.functions.columns import column, numeric_columns, require_columns
-from tablewright.operators.charts import box_stats, histogram_from, qq_line
+from tablewright.operators.charts import box_stats, histogram_from, qq_line, qq_normal
 from tablewright.operators.features import log_columns
 from tablewright.operators.frequencies import QUARTILES, Distribution
 from tablewright.operators.ordering import first_rows
@@ -29,6 +29,7 @@ from tablewright.sources.tables import Source, inline_table, open_input
 from tablewright.storage import fresh_folder, require_apart
 
 PREVIEW_ROWS = 899
+HISTOGRAM_BINS = 10
 
 
 def clean_and_profile(
@@ -70,7 +71,9 @@ def clean_and_profile(
     return Outcome(repaired.describe(), {"dropped_columns": sorted(set(table.columns) - set(cleaned.columns))})
 
 
-def log_normality_report(spark: SparkSession, source: Source, output: str, measures: Sequence[str] = MEASURES) -> Outcome:
+def log_normality_report(
+    spark: SparkSession, source: Source, output: str, measures: Sequence[str] = MEASURES
+) -> Outcome:
     """Repair outliers, write the table with the logarithms it allows, and say how normal those look.
 
     A measure allows a logarithm if all its repaired values are above 0. The result gives the quartiles of the
@@ -81,8 +84,8 @@ def log_normality_report(spark: SparkSession, source: Source, output: str, measu
     raw = Distribution.of(table, measures)
     repairs = fit_fences(raw)
     repaired = repaired_frequencies(raw.frequencies, repairs)
-    signs = repaired.groupBy("column_name").agg(F.expr("bool_and(zeroifnull(value) > 0)")).collect()
-    positive = [name for name in measures if dict(signs)[name]]
+    signs = dict(repaired.groupBy("column_name").agg(F.expr("every(n = 0 OR zeroifnull(value) > 0)")).collect())
+    positive = [name for name in measures if signs[name]]
     logs = Distribution.from_frequencies(
         repaired.where(F.col("column_name").isin(positive))
         .groupBy("column_name", F.log("value").alias("value"))
@@ -92,7 +95,7 @@ def log_normality_report(spark: SparkSession, source: Source, output: str, measu
         spark,
         [
             lambda: sink_csv(log_columns(apply_repairs(table, repairs), positive), output),
-            lambda: as_records(histogram_from(logs.frequencies, bins=10)),
+            lambda: as_records(histogram_from(logs.frequencies, HISTOGRAM_BINS)),
             lambda: as_records(box_stats(logs)),
         ],
     )
@@ -118,6 +121,21 @@ def heart_log_normality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_normality_report(spark, read_exams(spark, data_dir), fresh_folder(spark, "log-exams")).table
 
 
+def heart_measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten-bin histogram of every measure after outlier repair."""
+    return histogram_from(_repaired_measures(read_exams(spark, data_dir)).frequencies, HISTOGRAM_BINS)
+
+
+def heart_measure_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The box plot of every measure after outlier repair, which narrows the box and so exposes new outliers."""
+    return box_stats(_repaired_measures(read_exams(spark, data_dir))).drop("distinct_values")
+
+
+def heart_measure_qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The normal probability plot of every measure after outlier repair, thinned to a hundred points."""
+    return qq_normal(_repaired_measures(read_exams(spark, data_dir)))
+
+
 def heart_repaired_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell that code and outlier repair changes, with the reason and its old and new value."""
     exams = read_exams(spark, data_dir)
@@ -136,6 +154,11 @@ def heart_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_rows(preview, PREVIEW_ROWS, [KEY]).select(KEY, "row_no", *preview.columns[1:])
 
 
+def _repaired_measures(exams: DataFrame) -> Distribution:
+    raw = Distribution.of(exams, MEASURES)
+    return Distribution.from_frequencies(repaired_frequencies(raw.frequencies, fit_fences(raw)))
+
+
 def _fit(raw: Distribution, domains: Mapping[str, Collection[int]], measures: Sequence[str]) -> list[Repair]:
     valid = {name: Valid(tuple(codes)) for name, codes in domains.items()}
     modes, fences = concurrently(

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from tablewright.plans.heart.exams import DOMAINS, FLAGS, MEASURES, MODEL_FEATURES
-from tablewright.plans.sql_parts import DESCRIPTION, QUARTILES, cells, half_even, numbers
+from tablewright.plans.sql_parts import DESCRIPTION, QUARTILES, box_plots, cells, half_even, histograms, numbers
 
 _RARELY_FILLED = ("restwm", "exerwm", "restef", "exeref")
 _CAPPED = ("fbs", "prop", "nitr", "pro", "diuretic")
@@ -14,8 +14,8 @@ _WITHOUT_TRAILERS = f"{ALL_EXAMS} QUALIFY row_number() OVER (PARTITION BY file_i
 
 def mode_filled(names: Sequence[str], valid: str = "IS NOT NULL") -> str:
     """Columns of ``exams`` in which whatever fails the test ``valid`` takes the mode of what passes it."""
-    modes = {name: f"SELECT {name} FROM exams WHERE {name} {valid} GROUP BY 1 ORDER BY count(*) DESC, 1" for name in names}
-    return ", ".join(f"if({name} {valid}, {name}, ({mode} LIMIT 1)) AS {name}" for name, mode in modes.items())
+    mode = f"SELECT {{0}} FROM exams WHERE {{0}} {valid} GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1"
+    return ", ".join(f"if({name} {valid}, {name}, ({mode.format(name)})) AS {name}" for name in names)
 
 
 def domain_filled(names: Sequence[str]) -> str:
@@ -37,11 +37,11 @@ _RATE_BY_AGE = _steps((15, 18, 25, 45, 55, 65, 75), (0.016, 0.073, 0.109, 0.138,
 _RATE_BY_SEX_AGE = f"""CASE sex WHEN 0 THEN {_steps(_ADULT_AGES, (0.053, 0.126, 0.149, 0.083))}
                                 WHEN 1 THEN {_steps(_ADULT_AGES, (0.069, 0.163, 0.193, 0.108))} END"""
 
-_VERDICTS = f"""
+_FINDINGS = f"""
 exam_cells AS ({cells("heart_exams", [*DOMAINS, *MEASURES, *_RARELY_FILLED], ["row_id"])}),
 boxes AS (SELECT column_name, {QUARTILES} FROM exam_cells WHERE column_name IN {MEASURES} GROUP BY 1),
 domains(column_name, codes) AS (VALUES {", ".join(f"('{name}', {list(codes)})" for name, codes in DOMAINS.items())}),
-judged AS (
+checked AS (
   SELECT *, CASE WHEN codes IS NULL AND column_name NOT IN {MEASURES} THEN NULL
                  WHEN v IS NULL THEN 'missing'
                  WHEN NOT list_contains(codes, v) THEN 'invalid'
@@ -49,22 +49,30 @@ judged AS (
   FROM exam_cells LEFT JOIN boxes USING (column_name) LEFT JOIN domains USING (column_name)),
 fills AS (
   SELECT column_name, if(column_name IN {MEASURES}, avg(v), first(v ORDER BY n DESC, v)) AS fill
-  FROM (SELECT *, count(*) OVER (PARTITION BY column_name, v) AS n FROM judged WHERE reason IS NULL) GROUP BY 1),
-verdicts AS (SELECT row_id, column_name, reason, v, fill FROM judged LEFT JOIN fills USING (column_name))
+  FROM (SELECT *, count(*) OVER (PARTITION BY column_name, v) AS n FROM checked WHERE reason IS NULL) GROUP BY 1),
+findings AS (SELECT row_id, column_name, reason, v, fill FROM checked LEFT JOIN fills USING (column_name))
 """
 
 HEART_CLEAN_AND_PROFILE = f"""
-WITH {_VERDICTS}
+WITH {_FINDINGS}
 SELECT column_name, {DESCRIPTION}
-FROM (SELECT column_name, v AS raw, if(reason IS NULL, v, fill) AS v FROM verdicts)
+FROM (SELECT column_name, v AS raw, if(reason IS NULL, v, fill) AS v FROM findings)
 GROUP BY 1 HAVING 20 * count(raw) >= count(*)
 """
 
 HEART_REPAIRED_CELLS = f"""
-WITH {_VERDICTS}
-SELECT row_id, column_name, reason, v AS old_value, fill AS new_value FROM verdicts WHERE reason IS NOT NULL
+WITH {_FINDINGS}
+SELECT row_id, column_name, reason, v AS old_value, fill AS new_value FROM findings WHERE reason IS NOT NULL
 """
 
+REPAIRED_MEASURES = f"""
+WITH {_FINDINGS} SELECT column_name, if(reason IS NULL, v, fill) AS v FROM findings WHERE column_name IN {MEASURES}
+"""
+
+HEART_MEASURE_HISTOGRAMS = histograms(REPAIRED_MEASURES, ["column_name"], bins=10)
+
+HEART_MEASURE_BOX_STATS = box_plots(REPAIRED_MEASURES, ["column_name"])
+
 HEART_MISSING_AUDIT = f"""
 SELECT column_name, count(*) AS n_rows, count(*) OVER ()::INTEGER AS n_columns, count(v) AS present,
        n_rows - present AS missing, missing / n_rows AS missing_share, missing > 0 AS any_missing,

@@ -39,7 +39,8 @@ def daily_workflow(
     def stage_features(added: str) -> DataFrame:
         return run.table(f"features_{added}", lambda: with_power_features(cleaned, [added]), as_csv=True)
 
-    staged = dict(zip(POWER_FEATURES, concurrently(spark, [partial(stage_features, added) for added in POWER_FEATURES])))
+    feature_tables = concurrently(spark, [partial(stage_features, added) for added in POWER_FEATURES])
+    staged = dict(zip(POWER_FEATURES, feature_tables))
 
     def predict(name: str) -> DataFrame:
         added, classifier = models[name]

@@ -7,8 +7,12 @@ from typing import Any
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
+from tablewright.execution import collect_bounded
+
 log = logging.getLogger(__name__)
 
+MAX_REPORT_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -25,4 +29,4 @@ class Outcome:
 
 def as_records(summary: DataFrame) -> list[dict[str, Any]]:
     """A summary with one row per column, class or bin, in a form that a report can hold."""
-    return [row.asDict() for row in summary.collect()]
+    return [row.asDict() for row in collect_bounded(summary, MAX_REPORT_ROWS, "rows in a report")]

@@ -32,3 +32,36 @@ def half_even(expression: str, digits: int) -> str:
 def bin_of(value: str, lo: str, hi: str, bins: int = 25) -> str:
     position = f"least({bins - 1}, floor({bins} * ({value} - {lo}) / ({hi} - {lo})))"
     return f"CAST(CASE WHEN {value} IS NULL THEN NULL WHEN {hi} = {lo} THEN 0 ELSE {position} END AS INTEGER)"
+
+
+def tally(value: str, values: range) -> str:
+    """An aggregate: the list of how many rows have each of the values."""
+    return f"[{', '.join(f'count(*) FILTER ({value} = {each})' for each in values)}]"
+
+
+def histograms(cell_query: str, keys: Sequence[str], bins: int) -> str:
+    group = ", ".join(keys)
+    return f"""
+    WITH spans AS (
+      SELECT *, min(v) OVER w AS least_v, max(v) OVER w AS most_v FROM ({cell_query})
+      WHERE v IS NOT NULL WINDOW w AS (PARTITION BY {group})),
+    tallies AS (
+      SELECT {group}, least_v, most_v, {tally("b", range(bins))} AS counts
+      FROM (SELECT *, {bin_of("v", "least_v", "most_v", bins)} AS b FROM spans) GROUP BY ALL)
+    SELECT {group}, bin::INTEGER AS bin, least_v + bin * (most_v - least_v) / {bins} AS lo,
+           least_v + (bin + 1) * (most_v - least_v) / {bins} AS hi, counts[bin + 1] AS n
+    FROM (SELECT *, unnest(range(if(most_v > least_v, {bins}, 1))) AS bin FROM tallies)
+    """
+
+
+def box_plots(cell_query: str, keys: Sequence[str], having: str = "true") -> str:
+    group = ", ".join(keys)
+    return f"""
+    WITH present AS (SELECT * FROM ({cell_query}) WHERE v IS NOT NULL),
+    plots AS (SELECT {group}, count(*) AS n, {QUARTILES} FROM present GROUP BY {group} HAVING {having})
+    SELECT {group}, n, q1, median, q3, min(v) FILTER (NOT outlying) AS whisker_lo,
+           max(v) FILTER (NOT outlying) AS whisker_hi, count(*) FILTER (outlying) AS outliers
+    FROM (SELECT *, greatest(q1 - v, v - q3) - 1.5 * (q3 - q1) > 1e-9 AS outlying
+          FROM present JOIN plots USING ({group}))
+    GROUP BY ALL
+    """

@@ -1,6 +1,8 @@
 """The wine queries with a fixed result, in DuckDB's SQL."""
 
-from tablewright.plans.sql_parts import cells, number, numbers
+from itertools import combinations
+
+from tablewright.plans.sql_parts import DESCRIPTION, cells, number, numbers
 
 _MEASURES = (
     "alcohol", "malic_acid", "ash", "acl", "mg", "phenols", "flavanoids", "nonflavanoid_phenols",
@@ -28,6 +30,16 @@ WITH step0 AS (SELECT * FROM wine_samples WHERE wine IS NOT NULL AND {_FULLY_MEA
 SELECT * FROM step{len(_MEASURES)}
 """
 
+WINE_SUMMARY_BY_CLASS = f"""
+SELECT wine, column_name, {DESCRIPTION} FROM ({cells("wine_samples", _MEASURES, ["wine"])}) GROUP BY 1, 2
+"""
+
+WINE_PAIRWISE_FEATURES = f"""
+SELECT row_id, wine, {", ".join(f"greatest({a}, {b}) AS max_{a}_{b}" for a, b in combinations(_MEASURES, 2))},
+       {", ".join(f"{a} * {b} AS {a}_x_{b}" for a, b in combinations(_MEASURES, 2))}
+FROM (SELECT row_id, wine, {numbers(*_MEASURES)} FROM wine_samples)
+"""
+
 WINE_MINMAX_SCALE = f"SELECT row_id, wine, {', '.join(map(_scaled, _MEASURES))} FROM wine_samples"
 
 WINE_LOG_POSITIVE_COLUMNS = f"""

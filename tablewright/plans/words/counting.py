@@ -11,7 +11,9 @@ from tablewright.storage import checkpoint, fresh_folder, require_apart
 MIN_COUNT = 3
 
 
-def count_words(spark: SparkSession, source: Source, output: str, min_count: int = MIN_COUNT, files: int = 1) -> Outcome:
+def count_words(
+    spark: SparkSession, source: Source, output: str, min_count: int = MIN_COUNT, files: int = 1
+) -> Outcome:
     """Count the words of text files and write those seen often enough, one "word count" line each.
 
     A word holds no space, so the line can be read back. Raise ``files`` for a vocabulary too large for one file.

@@ -54,7 +54,7 @@ def read_records(files: DataFrame, schema: StructType | str, row_tag: str = "row
 
 
 def split_records(files: DataFrame, schema: StructType | str, row_tag: str = "row") -> DataFrame:
-    """Cut files into records without judging them.
+    """Cut files into records without dropping any.
 
     Adds ``file_format``, ``record_no``, ``raw`` (the record as written), ``broken`` (it is malformed) and ``fields``
     (a struct of texts). Readable records are numbered from 1 in file order and broken ones follow them. A file
@@ -123,8 +123,10 @@ def _unquote(cell: Column) -> Column:
 
 
 def _csv_fields(texts: StructType) -> Column:
-    picked = [f"get(cells, int(array_position(header, {literal_sql(name)})) - 1) AS {quote(name)}" for name in texts.names]
-    return F.expr(f"struct({', '.join(picked)})")
+    def field(name: str) -> str:
+        return f"get(cells, int(array_position(header, {literal_sql(name)})) - 1) AS {quote(name)}"
+
+    return F.expr(f"struct({', '.join(map(field, texts.names))})")
 
 
 def _json_fields(line: Column, texts: StructType) -> Column:

@@ -38,7 +38,9 @@ def scan_csv(
     return df.select(*map(column, columns))
 
 
-def scan_csv_columns(spark: SparkSession, deliveries: Sequence[str], schema: StructType | str) -> DataFrame:
+def scan_csv_columns(
+    spark: SparkSession, deliveries: Sequence[str], schema: StructType | str, multiline: bool = False
+) -> DataFrame:
     """The columns of ``schema``, picked by header name from deliveries that may each order them differently.
 
     Deliveries with the same header are scanned together, and only the wanted columns are parsed.
@@ -52,11 +54,10 @@ def scan_csv_columns(spark: SparkSession, deliveries: Sequence[str], schema: Str
 
     def read(header: Sequence[str], paths: list[str]) -> DataFrame:
         fields = [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
-        reader = spark.read.options(**CSV_DIALECT, header=True, enforceSchema=False).schema(StructType(fields))
-        return reader.csv(paths).select(*map(column, schema.names))
+        reader = spark.read.options(**CSV_DIALECT, header=True, enforceSchema=False, multiLine=multiline)
+        return reader.schema(StructType(fields)).csv(paths).select(*map(column, schema.names))
 
-    tables = [read(header, paths) for header, paths in paths_by_header.items()]
-    return reduce(DataFrame.unionByName, tables) if tables else spark.createDataFrame([], schema)
+    return reduce(DataFrame.unionByName, [read(header, paths) for header, paths in paths_by_header.items()])
 
 
 def scan_csv_typed(

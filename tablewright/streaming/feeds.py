@@ -44,7 +44,8 @@ def replay(table: DataFrame, batches: int = REPLAY_BATCHES, time: str | None = N
         for start, end in pairwise([-math.inf, *cuts, math.inf]):
             table.where((moment > start) & (moment <= end)).write.parquet(landing, mode="append")
     files = len(spark.read.schema(table.schema).parquet(landing).inputFiles())
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(landing)
+    reader = spark.readStream.option("maxFilesPerTrigger", math.ceil(files / batches))
+    return reader.schema(table.schema).parquet(landing)
 
 
 def drain(writer: DataStreamWriter, output: str) -> dict[str, int]:

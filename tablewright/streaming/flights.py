@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.execution import concurrently
+from tablewright.execution import collect_bounded, concurrently
 from tablewright.functions.columns import as_double, as_schema
 from tablewright.operators.joins import lookup
 from tablewright.operators.ordering import dedupe_first
@@ -18,6 +18,7 @@ REPORT = (
     "row_id BIGINT, loaded_at TIMESTAMP_NTZ, flight_year INT, flight_month INT, day_of_month INT, "
     "reporting_airline STRING, flight_number INT, origin STRING, cancelled DOUBLE, dep_delay DOUBLE"
 )
+MAX_MONTHS = 12_000
 AIRPORT_DAY = (*MONTH, "day_of_month", "origin")
 DAILY_FIGURES = (
     "flight_year INT, flight_month INT, day_of_month INT, origin STRING, "
@@ -38,7 +39,9 @@ def daily_delays(reports: DataFrame) -> DataFrame:
     )
 
 
-def keep_daily_delays(spark: SparkSession, source: Source, output: str, files_per_batch: int = FILES_PER_BATCH) -> Outcome:
+def keep_daily_delays(
+    spark: SparkSession, source: Source, output: str, files_per_batch: int = FILES_PER_BATCH
+) -> Outcome:
     """Keep daily figures per airport current from Parquet files of reports, however late those come.
 
     A watermark would drop late reports, and remembering every flight in streaming state would grow without end. So
@@ -58,7 +61,7 @@ def keep_daily_delays(spark: SparkSession, source: Source, output: str, files_pe
                 lambda: batch.write.partitionBy(*MONTH).parquet(archive, mode="append"),
             ],
         )
-        months = touched.select(*MONTH).distinct().collect()
+        months = collect_bounded(touched.select(*MONTH).distinct(), MAX_MONTHS, "flight months in one batch")
         folders = [f"{archive}/flight_year={year}/flight_month={month}" for year, month in months]
         if folders:
             known = spark.read.schema(batch.schema).option("basePath", archive).parquet(*folders)

@@ -39,5 +39,7 @@ def score_arrivals(
 def stream_passenger_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored passengers after :func:`score_arrivals`, with a model fitted to the labelled ones beforehand."""
     passengers, folder = read_passengers(spark, data_dir), fresh_folder(spark, "passenger-stream")
-    _, arrivals = concurrently(spark, [lambda: fit_and_store(passengers, f"{folder}/model"), lambda: replay(passengers)])
+    _, arrivals = concurrently(
+        spark, [lambda: fit_and_store(passengers, f"{folder}/model"), lambda: replay(passengers)]
+    )
     return score_arrivals(spark, arrivals, f"{folder}/model", folder).table

@@ -105,7 +105,11 @@ def test_monthly_merge_resumes_with_the_first_unfinished_month(spark, tmp_path,
         assert outcome.report == {"months_applied": applied}
         assert_rows(
             outcome.table.drop("year_of_manufacture", "fuel"),
-            [("a", None, 2, "2023-01", "2023-02"), ("b", 2.0, 3, "2023-02", "2023-12"), ("c", 3.0, 1, "2023-12", "2023-12")],
+            [
+                ("a", None, 2, "2023-01", "2023-02"),
+                ("b", 2.0, 3, "2023-02", "2023-12"),
+                ("c", 3.0, 1, "2023-12", "2023-12"),
+            ],
         )
 
 
@@ -116,5 +120,7 @@ def test_a_late_file_with_a_much_earlier_arrival_replaces_the_stored_record(spar
     drop(source, "january.json", '{"car_model": "a"}', month=1)
     drop(source, "july.json", '{"car_model": "b", "price": 7}', month=7)
     outcome = keep_catalog(spark, str(source), output, files_per_batch=1)
-    assert_rows(outcome.table.select("car_model", "price", "file_name"), [("a", None, "january.json"), ("b", 6.0, "june.csv")])
+    assert_rows(
+        outcome.table.select("car_model", "price", "file_name"), [("a", None, "january.json"), ("b", 6.0, "june.csv")]
+    )
     assert outcome.report == {"batches": 2}

@@ -64,6 +64,8 @@ def test_lowess_equals_regressions_over_single_points(table, many_slices):
         None: (np.array([3]), np.array([2.0])),
     }
     rows = [(name, *point) for name, (xs, ys) in groups.items() for point in zip(xs.tolist(), ys)]
-    found = trends.lowess_trend(table("g STRING, x INT, y DOUBLE", *rows, ("noisy", 99, NAN), ("noisy", None, 1)), "x", ["y"], ["g"])
+    found = trends.lowess_trend(
+        table("g STRING, x INT, y DOUBLE", *rows, ("noisy", 99, NAN), ("noisy", None, 1)), "x", ["y"], ["g"]
+    )
     expected = [(name, "y", *point) for name in groups for point in brute_force.lowess(*groups[name]).items()]
     assert_rows(found, expected, tolerance=1e-7)

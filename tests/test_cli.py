@@ -31,10 +31,18 @@ def test_counting_words(spark, tmp_path):
 def test_enriching_census_files(spark, tmp_path, capsys):
     # People made up for the test.
     person = "{}, Company, 77516.9, Diploma, 13, {}, ?, Alone, Group-A, Male, 2174, 0, 40, Nowhere, <=50K"
-    lines = [person.format(39, "Widowed"), person.format(50, "widowed"), person.format(39.5, "Divorced"), "| remark", ""]
+    lines = [
+        person.format(39, "Widowed"),
+        person.format(50, "widowed"),
+        person.format(39.5, "Divorced"),
+        "| remark",
+        "",
+    ]
     (tmp_path / "in").mkdir()
     (tmp_path / "in/people.csv").write_text("\n".join(lines))
-    cli.main(["census-enrich", f"--source={tmp_path}/in", f"--output={tmp_path}/out", f"--save-result={tmp_path}/result"])
+    cli.main(
+        ["census-enrich", f"--source={tmp_path}/in", f"--output={tmp_path}/out", f"--save-result={tmp_path}/result"]
+    )
 
     report = json.loads(capsys.readouterr().out)
     assert (report["records"], report["missing"]["age"], report["missing"]["income"]) == (4, 2, 1)

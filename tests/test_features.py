@@ -38,12 +38,17 @@ def test_scaling_is_learned_from_training_rows_and_does_not_clip(table):
     schema = "`v.x` DOUBLE, flat INT, empty DOUBLE"
     learned = scaling.minmax_fit(table(schema, (2.0, 5, None), (6.0, 5, NAN), (NAN, 5, None)), ["v.x", "flat", "empty"])
     assert_rows(learned, [("v.x", 2.0, 6.0, 0.25), ("flat", 5.0, 5.0, 1.0), ("empty", None, None, None)])
-    assert_rows(scaling.minmax_scale(table(schema, (10.0, 5, 1.0), (NAN, 7, 1.0)), learned), [(2.0, 0.0, None), (None, 2.0, None)])
+    assert_rows(
+        scaling.minmax_scale(table(schema, (10.0, 5, 1.0), (NAN, 7, 1.0)), learned),
+        [(2.0, 0.0, None), (None, 2.0, None)],
+    )
 
 
 def test_labels_are_ranks_in_code_point_order(table, many_slices):
     values = ["", "10", "9", "Z", "a", "\uffff", "\U0001f600"]
-    encoded = encoding.label_encode(table("`t.x` STRING, none STRING", *[(value, None) for value in [*values, "a", None]]))
+    encoded = encoding.label_encode(
+        table("`t.x` STRING, none STRING", *[(value, None) for value in [*values, "a", None]])
+    )
     expected = [(value, None, values.index(value), None) for value in [*values, "a"]]
     assert_rows(encoded, [*expected, (None,) * 4])
 

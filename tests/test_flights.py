@@ -62,7 +62,9 @@ def test_delay_curves(spark, odd_data, flights):
     points = flights.dropna(subset=["crs_dep_time", "arr_delay"])
     minutes = (60 * (points.crs_dep_time // 100) + points.crs_dep_time % 100).to_numpy(int)
     series = {"delay": points.arr_delay.clip(0).to_numpy(), "log_delay": np.log1p(points.arr_delay.clip(0).to_numpy())}
-    expected = [(name, *point) for name, values in series.items() for point in brute_force.lowess(minutes, values).items()]
+    expected = [
+        (name, *point) for name, values in series.items() for point in brute_force.lowess(minutes, values).items()
+    ]
     assert_rows(delays.flights_delay_lowess(spark, odd_data), expected)
 
 
@@ -98,7 +100,9 @@ def test_sorted_files_follow_their_names(spark, odd_data, flights, tmp_path, man
 def test_the_study_publishes_every_chart_from_monthly_files(spark, odd_data, flights, tmp_path):
     exports.export_months(read_flights(spark, odd_data), f"{tmp_path}/months")
     per_month = exports.load_months(spark, f"{tmp_path}/months").report["rows_per_month"]
-    assert {month["flight_month"]: month["count"] for month in per_month} == flights.flight_month.value_counts().to_dict()
+    assert {
+        month["flight_month"]: month["count"] for month in per_month
+    } == flights.flight_month.value_counts().to_dict()
 
     outcome = study.run_study(spark, f"{tmp_path}/months", f"{tmp_path}/study", sample_rows=50)
     assert sorted(path.name for path in (tmp_path / "study").iterdir()) == sorted(outcome.report["published"])

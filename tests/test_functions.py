@@ -19,7 +19,9 @@ def evaluate(table):
     """The results of an expression of the column ``a.b``, whose name needs quoting."""
 
     def run(expression, data_type, values):
-        return [row[0] for row in table(f"`a.b` {data_type}", *[[value] for value in values]).select(expression).collect()]
+        return [
+            row[0] for row in table(f"`a.b` {data_type}", *[[value] for value in values]).select(expression).collect()
+        ]
 
     return run
 
@@ -60,7 +62,12 @@ def test_bins_include_only_their_lower_edge(evaluate):
 
 
 @pytest.mark.parametrize(
-    "arguments", [{"edges": [1]}, {"edges": [2, 1]}, {"edges": [1, 2], "labels": "ab"}, {"edges": [1, 2], "outside": "?"}]
+    "arguments", [
+        {"edges": [1]},
+        {"edges": [2, 1]},
+        {"edges": [1, 2], "labels": "ab"},
+        {"edges": [1, 2], "outside": "?"},
+    ]
 )
 def test_bad_bins_are_refused(spark, arguments):
     with pytest.raises(ValueError):

@@ -8,8 +8,9 @@ import pytest
 
 from tablewright.plans.heart import cleaning, models, selection, smoking, splits, workflow
 from tablewright.plans.heart.exams import MEASURES, MODEL_FEATURES, read_exams
+from tablewright.plans.heart.sql import REPAIRED_MEASURES
 from tests import brute_force
-from tests.support import assert_rows, rows_of, stored
+from tests.support import assert_rows, rows_of, run_sql, stored
 
 
 def diagnosed_ids(data_dir: str, without_trailers: bool = False) -> list[int]:
@@ -28,7 +29,15 @@ def accuracy_on_test_rows(scored: pd.DataFrame, prediction: str = "prediction")
 
 
 def test_cleaning_reads_csv_with_any_roles_and_replaces_its_output(spark, tmp_path):
-    lines = ["id,flag,size (cm),note,unused", "1,1,10,a,", "2,7,11,b,", "3,,12,,", "4,0,900,d,", "5,1,oops,e,", "6,1,13,f,"]
+    lines = [
+        "id,flag,size (cm),note,unused",
+        "1,1,10,a,",
+        "2,7,11,b,",
+        "3,,12,,",
+        "4,0,900,d,",
+        "5,1,oops,e,",
+        "6,1,13,f,",
+    ]
     (tmp_path / "in.csv").write_text("\n".join(lines))
     roles = {"domains": {"flag": [0, 1]}, "measures": ["size (cm)"], "ids": ["id"]}
     for _ in range(2):
@@ -65,6 +74,12 @@ def test_log_normality_equals_numpy(spark, odd_data, tmp_path):
     assert list(written) == [f"log_{name}" for name in histograms]
 
 
+def test_probability_plots_of_all_measures(spark, odd_data):
+    repaired = run_sql(REPAIRED_MEASURES, odd_data).to_pandas().dropna().groupby("column_name").v
+    expected = [(name, *point) for name, values in repaired for point in brute_force.probability_plot(values)]
+    assert_rows(cleaning.heart_measure_qq_points(spark, odd_data), expected)
+
+
 def test_splits_and_flips_cover_their_rows(spark, odd_data):
     exams = stored(odd_data, "heart_exams")
     labelled = exams.target.count()
@@ -168,4 +183,6 @@ def test_a_resumed_daily_run_skips_finished_stages_and_equals_an_unbroken_one(sp
     scored = resumed.table.toPandas()
     assert sorted(scored.row_id) == diagnosed_ids(small_data, without_trailers=True)
     names = ("linear_svm", "kernel_svm", "logistic")
-    assert resumed.report["test_accuracy"] == {name: accuracy_on_test_rows(scored, f"{name}_prediction") for name in names}
+    assert resumed.report["test_accuracy"] == {
+        name: accuracy_on_test_rows(scored, f"{name}_prediction") for name in names
+    }

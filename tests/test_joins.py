@@ -45,7 +45,9 @@ def test_full_outer_join_equals_sparks_own(table, strategy):
 
 
 def test_attached_columns_keep_rows_of_either_side(table):
-    attached = joins.attach_columns(table("id INT, a INT", (1, 1), (2, 2)), table("id INT, b INT", (3, 3), (2, 4)), "id")
+    attached = joins.attach_columns(
+        table("id INT, a INT", (1, 1), (2, 2)), table("id INT, b INT", (3, 3), (2, 4)), "id"
+    )
     assert_rows(attached, [(1, 1, None), (2, 2, 4), (3, None, 3)])
 
 
@@ -55,7 +57,9 @@ def test_band_lookup_equals_a_search_of_all_bands(table, band_count, key):
     random = np.random.default_rng(band_count)
     bands = [
         (number, [0, 1, None][number % 3], lo, None if number % 11 == 5 else lo + int(width), number / 1000)
-        for number, (lo, width) in enumerate(zip(random.integers(15, 90, band_count).tolist(), random.integers(-1, 9, 999)))
+        for number, (lo, width) in enumerate(
+            zip(random.integers(15, 90, band_count).tolist(), random.integers(-1, 9, 999))
+        )
     ]
     people = [(sex, age) for sex in (0, 1, 9, None) for age in [*np.arange(10, 100, 1.5).tolist(), math.nan, None]]
 

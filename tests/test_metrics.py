@@ -28,7 +28,14 @@ def test_classes_that_are_never_true_or_never_predicted(table):
         metrics.confusion_matrix(rows, "label", "guess"),
         [(actual, guess, cells.get((actual, guess), 0)) for actual in "abc" for guess in "abc"],
     )
-    lines = {"a": (2 / 3, 3), "b": (0.0, 1), "c": (0.0, 0), "macro avg": (2 / 9, 4), "weighted avg": (0.5, 4), "accuracy": (0.5, 4)}
+    lines = {
+        "a": (2 / 3, 3),
+        "b": (0.0, 1),
+        "c": (0.0, 0),
+        "macro avg": (2 / 9, 4),
+        "weighted avg": (0.5, 4),
+        "accuracy": (0.5, 4),
+    }
     assert_rows(
         metrics.classification_report(rows, "label", "guess"),
         [(name, score, score, score, support) for name, (score, support) in lines.items()],
@@ -50,7 +57,9 @@ def test_the_first_name_wins_a_tie(table):
 
 def test_a_challenger_may_trail_by_exactly_the_tolerance(table):
     correct = {"exactly": (80, 79, 70), "further": (80, 70, 78), "tied": (50, 60, 60)}
-    rows = [(case, name, 100, hits, hits / 100) for case in correct for name, hits in zip(["old", "z", "a"], correct[case])]
+    rows = [
+        (case, name, 100, hits, hits / 100) for case in correct for name, hits in zip(["old", "z", "a"], correct[case])
+    ]
     scores = table("case STRING, candidate STRING, n BIGINT, correct BIGINT, accuracy DOUBLE", *rows)
     decisions = metrics.promote_challenger(scores, "old", ["z", "a"], by=["case"])
     assert_rows(decisions.select("case", "winner"), [("exactly", "z"), ("further", "old"), ("tied", "a")])

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -37,7 +38,7 @@ def test_assembly_refuses_the_label_and_missing_values(table):
     with pytest.raises(ValueError, match="cannot be a feature"):
         Task(["a", "label"], "label")
     for name in "ab":
-        with pytest.raises(Exception, match="Encountered (NaN|null)"):
+        with pytest.raises(SparkRuntimeException, match="feature is missing"):
             assemble_features(rows, [name], "label").collect()
 
 
@@ -69,7 +70,9 @@ def test_a_stored_model_scores_unseen_and_missing_values_as_the_original(table,
     schema = "id INT, `size.x` DOUBLE, count INT, colour STRING, label INT"
     train = table(schema, *[(i, float(i % 7), i % 3, "red" if i % 3 else "blue", int(i % 3 > 0)) for i in range(60)])
     derived = Task.from_schema(train, "label", exclude=["id"])
-    task = Task([*derived.features, "odd"], "label", preparation=[*derived.preparation, column_stage({"odd": "count % 2"})])
+    task = Task(
+        [*derived.features, "odd"], "label", preparation=[*derived.preparation, column_stage({"odd": "count % 2"})]
+    )
     model = train_classifier(train, task, classifiers.forest(trees=5))
     model.save(str(tmp_path / "model"))
 
@@ -81,7 +84,9 @@ def test_a_stored_model_scores_unseen_and_missing_values_as_the_original(table,
 
 def test_cut_off_trees_equal_trees_grown_to_that_depth(disc):
     vectors = assemble_features(disc, POSITION.features, "inside")
-    plain = RandomForestClassifier(labelCol="inside", numTrees=1, bootstrap=False, featureSubsetStrategy="all")
+    plain = RandomForestClassifier(
+        labelCol="inside", leafCol="leaves", numTrees=1, bootstrap=False, featureSubsetStrategy="all"
+    )
     depths = [0, 1, 2, 4, 7]
     nested = nested_probabilities(vectors, plain.setMaxDepth(7).fit(vectors), [1], depths, "nested")
     for position, depth in enumerate(depths):
@@ -91,7 +96,7 @@ def test_cut_off_trees_equal_trees_grown_to_that_depth(disc):
 
 def test_smaller_forests_are_the_first_trees_of_the_largest(disc):
     vectors = assemble_features(disc, POSITION.features, "inside")
-    model = RandomForestClassifier(labelCol="inside", numTrees=4, maxDepth=6, seed=1).fit(vectors)
+    model = RandomForestClassifier(labelCol="inside", leafCol="leaves", numTrees=4, maxDepth=6, seed=1).fit(vectors)
     votes = np.array([[row.probability[1] for row in tree.transform(vectors).collect()] for tree in model.trees])
     nested = [row.nested for row in nested_probabilities(vectors, model, [4, 2], [6], "nested").collect()]
     np.testing.assert_allclose(nested, np.c_[votes.mean(axis=0), votes[:2].mean(axis=0)])
@@ -115,7 +120,9 @@ def test_forest_search_agrees_with_a_plain_search_on_the_largest_forest(disc):
 
 def test_noise_lowers_accuracy_as_theory_says(spark):
     rule = column_stage({"prediction": "int(v > 0)"})
-    result = noise_robustness(rule, spark.range(500).selectExpr("id", "2D AS v", "1 AS label"), ["v"], "label", "id", sd=2)
+    result = noise_robustness(
+        rule, spark.range(500).selectExpr("id", "2D AS v", "1 AS label"), ["v"], "label", "id", sd=2
+    )
     assert (result.test_rows, result.clean_accuracy, len(result.trial_accuracies)) == (500, 1, 50)
     assert result.mean_accuracy == pytest.approx(0.8413, abs=0.01)
     assert result.std_error == pytest.approx(math.sqrt(0.8413 * 0.1587 / 500 / 50), rel=0.3)

@@ -53,7 +53,9 @@ def test_any_quantile_per_group(spark, numbers, many_slices):
 def test_moments_equal_pandas(spark, numbers):
     chosen = numbers[numbers["hot (value"] > 0].drop(columns="far*off")
     found = profile.column_moments(spark.createDataFrame(numbers), list(chosen), where=F.col("`hot (value`") > 0)
-    expected = chosen.agg(["count", "mean", "std", "min", "max"]).T.assign(skew=chosen.skew().where(chosen.nunique() > 1))
+    expected = chosen.agg(["count", "mean", "std", "min", "max"]).T.assign(
+        skew=chosen.skew().where(chosen.nunique() > 1)
+    )
     np.testing.assert_allclose(found.drop("column_name").toPandas().to_numpy(float), expected.to_numpy(), atol=1e-9)
 
 

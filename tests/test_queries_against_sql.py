@@ -1,6 +1,7 @@
 """Every query that has SQL beside it returns what that SQL returns, on ordinary and on awkward tables."""
 
 import importlib
+import inspect
 import pkgutil
 
 import pytest
@@ -11,21 +12,24 @@ from tests.support import assert_matches_sql
 
 def queries_with_sql():
     """A query's SQL is the constant of the same name, in capitals, in the ``sql`` module of its package."""
-    modules = [importlib.import_module(found.name) for found in pkgutil.walk_packages(tablewright.__path__, "tablewright.")]
+    packages = pkgutil.walk_packages(tablewright.__path__, "tablewright.")
+    modules = [importlib.import_module(found.name) for found in packages]
     statements = {module.__package__: vars(module) for module in modules if module.__name__.endswith(".sql")}
-    return [
-        pytest.param(query, statements[module.__package__][name.upper()], id=name)
-        for module in modules
-        for name, query in vars(module).items()
-        if callable(query) and query.__module__ == module.__name__ and name.upper() in statements.get(module.__package__, ())
-    ]
+    for module in modules:
+        for name, query in inspect.getmembers(module, inspect.isfunction):
+            sql = statements.get(module.__package__, {}).get(name.upper())
+            if sql and query.__module__ == module.__name__:
+                yield pytest.param(query, sql, id=name)
 
 
-@pytest.mark.parametrize(("query", "sql"), queries_with_sql())
+QUERIES_WITH_SQL = list(queries_with_sql())
+
+
+@pytest.mark.parametrize(("query", "sql"), QUERIES_WITH_SQL)
 def test_on_given_tables(spark, small_data, query, sql):
     assert_matches_sql(query(spark, small_data), sql, small_data)
 
 
-@pytest.mark.parametrize(("query", "sql"), queries_with_sql())
+@pytest.mark.parametrize(("query", "sql"), QUERIES_WITH_SQL)
 def test_on_odd_tables_in_many_slices(spark, odd_data, many_slices, query, sql):
     assert_matches_sql(query(spark, odd_data), sql, odd_data)

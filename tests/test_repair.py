@@ -64,7 +64,9 @@ def test_skewness_chooses_between_mean_and_median(repaired):
 
 def test_stored_repairs_apply_to_other_rows(spark, table, tmp_path):
     train = table("code INT, v DOUBLE", (2, 1.0), (2, 9.0), (1, NAN))
-    fitted = repair.fit_modes(train, {"code": repair.Valid((1, 2))}) + repair.fit_means(train, {"v": repair.Valid(hi=6)})
+    fitted = repair.fit_modes(
+        train, {"code": repair.Valid((1, 2))}
+    ) + repair.fit_means(train, {"v": repair.Valid(hi=6)})
     repair.save_repairs(spark, fitted, str(tmp_path))
     new = table("code INT, v DOUBLE", (7, 7.0), (1, 6.0))
     assert_rows(repair.apply_repairs(new, repair.load_repairs(spark, str(tmp_path))), [(2, 5.0), (1, 6.0)])

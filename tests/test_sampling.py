@@ -38,7 +38,9 @@ def test_an_exact_split_does_not_shuffle_the_table(rows):
     assert "Exchange" not in plan_of(sampling.split_exact(rows, 0.2, "id", 1))
 
 
-@pytest.mark.parametrize(("size", "share", "held_out"), [(0, 0.2, 0), (1, 0.2, 1), (100, 0.07, 7), (9, 0, 0), (9, 1, 9)])
+@pytest.mark.parametrize(
+    ("size", "share", "held_out"), [(0, 0.2, 0), (1, 0.2, 1), (100, 0.07, 7), (9, 0, 0), (9, 1, 9)]
+)
 def test_exact_splits_round_up_without_floating_point_error(spark, size, share, held_out):
     splits = [row.split for row in sampling.split_exact(spark.range(size), share, "id", 1).collect()]
     assert (splits.count("test"), splits.count("train")) == (held_out, size - held_out)

@@ -11,7 +11,20 @@ from tests.support import assert_rows, settings
 
 
 def test_awkward_text_survives_csv(spark, table, tmp_path):
-    texts = ['a, "b"', "back\\slash\\", '\\"', "two\nlines", "cr\ronly", "cr\r\nlf", " padded ", "#hash", "é😀", '"', "\n", "x" * 9000]
+    texts = [
+        'a, "b"',
+        "back\\slash\\",
+        '\\"',
+        "two\nlines",
+        "cr\ronly",
+        "cr\r\nlf",
+        " padded ",
+        "#hash",
+        "é😀",
+        '"',
+        "\n",
+        "x" * 9000,
+    ]
     rows = table("id INT, t STRING, v DOUBLE", *[(at, text, 0.1) for at, text in enumerate(texts)], (99, "", math.nan))
     files.sink_csv(rows, str(tmp_path), files=3)
     read = files.scan_csv(spark, f"{tmp_path}/*.csv", multiline=True)
@@ -63,7 +76,9 @@ def test_a_database_table_is_replaced_and_read_in_ranges(spark, table):
         database = jdbc.Database.from_settings(spark)
     assert database == jdbc.Database(url, {"numPartitions": "3"}) and url not in repr(database)
     jdbc.sink_jdbc(table("old INT", [1]), database, "t")
-    jdbc.sink_jdbc(table("id INT, v DOUBLE, t STRING", (1, math.nan, None), (50, 0.1, "é"), (None, 2.0, "")), database, "t")
+    jdbc.sink_jdbc(
+        table("id INT, v DOUBLE, t STRING", (1, math.nan, None), (50, 0.1, "é"), (None, 2.0, "")), database, "t"
+    )
     read = jdbc.scan_jdbc(spark, database, "t", split_by="id")
     assert read.rdd.getNumPartitions() == 3
     assert_rows(read, [(1, None, None), (50, 0.1, "é"), (None, 2.0, "")])

@@ -79,7 +79,9 @@ def test_a_winning_challenger_is_stress_tested_and_a_finished_run_is_not_redone(
     found = outcome.table.toPandas().set_index("feature_set")
 
     assert set(found.clean_rows) == {run_sql(WINE_CLEAN_OUTLIERS, odd_data).num_rows}
-    assert set(found.test_rows) == {len(pd.read_parquet(tmp_path / "test"))} == {math.ceil(found.clean_rows["base"] / 5)}
+    assert set(found.test_rows) == {
+        len(pd.read_parquet(tmp_path / "test"))
+    } == {math.ceil(found.clean_rows["base"] / 5)}
     winner = found.validation_accuracy[["product", "max"]].idxmax()
     assert list(found.index[found.chosen]) == list(found.dropna().index) == [winner]
     assert found.test_accuracy[winner] > 0.6 > found.noisy_accuracy[winner]
@@ -87,7 +89,9 @@ def test_a_winning_challenger_is_stress_tested_and_a_finished_run_is_not_redone(
     assert not any(name.startswith("features-") for name in set(list_names(spark, shared_folder(spark))) - before)
 
     written = set(tmp_path.glob("*/*.parquet"))
-    resumed = challenge.challenge_workflow(spark, "/input/is/not/read/again", str(tmp_path), "first", allowed_shortfall=1)
+    resumed = challenge.challenge_workflow(
+        spark, "/input/is/not/read/again", str(tmp_path), "first", allowed_shortfall=1
+    )
     assert_rows(resumed.table, rows_of(outcome.table))
     assert set(tmp_path.glob("*/*.parquet")) == written
 
