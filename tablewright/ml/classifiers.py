@@ -13,7 +13,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    LinearSVC,
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -122,9 +128,7 @@ def tree(depth: int = 5, seed: int = 0) -> Estimator:
 
 def forest(trees: int = 20, depth: int = 5, seed: int = 0) -> Estimator:
     """A random forest."""
-    return RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, seed=seed, **_growth_limits(depth), **PROBABILITY_COLUMNS
-    )
+    return _Forest(numTrees=trees, maxDepth=depth, seed=seed, **_growth_limits(depth), **PROBABILITY_COLUMNS)
 
 
 def linear_svm(c: float | None = None, max_iter: int = 100) -> Estimator:
@@ -187,6 +191,19 @@ class PlainScores(Stage):
         return dataset.withColumns(scores).drop(VECTOR, STANDARDISED, MAPPED, RAW, SHARES, CHOICE)
 
 
+class _ForestModel(RandomForestClassificationModel):
+    """Wraps its trees for Python only on request. PySpark does so after every fit, in 65 JVM calls per tree."""
+
+    @property
+    def trees(self):
+        return super().trees
+
+
+class _Forest(RandomForestClassifier):
+    def _create_model(self, java_model) -> _ForestModel:
+        return _ForestModel(java_model)
+
+
 def _growth_limits(depth: int) -> dict:
     """Bound the leaves of a deep tree by giving each a minimum share of the rows."""
     if 2**depth <= MAX_LEAVES_PER_TREE:

@@ -11,11 +11,10 @@ from tablewright.functions.scalars import equal_width_bin
 from tablewright.operators.frequencies import QUARTILES, Distribution, melt
 from tablewright.operators.joins import join_on, lookup
 from tablewright.operators.repair import FENCE_TOLERANCE
-from tablewright.operators.trends import linear_trend
 from tablewright.storage import checkpoint
 
-# A run of equal values is cut into pieces of this many ranks, so that a very frequent value occupies many tasks.
-RANKS_PER_PIECE = 2**18
+# From this many ranks inward, the first term that qq_line's summation formula leaves out is about 1e-12.
+OUTER_RANKS = 1000
 
 
 def histogram(df: DataFrame, columns: Sequence[str], bins: int = 10, by: Sequence[str] = ()) -> DataFrame:
@@ -81,22 +80,50 @@ def joint_density(df: DataFrame, pairs: Sequence[tuple[str, str]], bins: int = 2
 
 
 def qq_line(distribution: Distribution) -> DataFrame:
-    """The least-squares line of each column's sorted values on their normal quantiles, over every single rank."""
+    """The least-squares line, with correlation ``r``, of each column's sorted values on the quantiles of all ranks.
+
+    Equal values take a run of ranks, and the line needs only the sum of each run's quantiles and of their squares.
+    In the outermost ranks, where quantiles change fast, these are added up one by one. Elsewhere the
+    Euler-Maclaurin formula gives them from the two ends of the run, to within rounding error. So the work follows
+    the number of distinct values, and a value that fills a third of the table costs no more than any other.
+    """
     groups = [column(name) for name in distribution.keys]
-    pieces = (
-        distribution.ranked()
-        .where("present > 0")
-        .withColumn("last", F.col("present_before") + F.col("present"))
-        .withColumn("first", F.expr(f"explode(sequence(present_before + 1, last, {RANKS_PER_PIECE}))"))
-        .select(*groups, "value", "present_total", "first", "last")
+    runs = distribution.ranked().where("present > 0").withColumns({
+        "first": F.expr("present_before + 1"),
+        "last": F.expr("present_before + present"),
+        "inner_first": F.expr(f"greatest(present_before, {OUTER_RANKS}) + 1"),
+        "inner_last": F.expr(f"least(present_before + present, present_total - {OUTER_RANKS})"),
+        "deviation": F.expr("value - mass_total / present_total"),
+    })
+
+    def single_ranks(first: str, last: str) -> str:
+        return f"transform(if({first} <= {last}, sequence({first}, {last}), array()), rank -> array(double(rank), 0))"
+
+    # Each term is a rank and a sign: 0 for a single rank, -1 and 1 for the ends of a run's inner part.
+    terms = (
+        single_ranks("first", f"least(last, {OUTER_RANKS})"),
+        "if(inner_first <= inner_last, array(array(inner_first - 0.5D, -1), array(inner_last + 0.5D, 1)), array())",
+        single_ranks("greatest(inner_first, inner_last + 1)", "last"),
     )
-    points = (
-        pieces.repartition(pieces.sparkSession.sparkContext.defaultParallelism, *groups, "first")
-        .withColumn("rank", F.expr(f"explode(sequence(first, least(first + {RANKS_PER_PIECE - 1}, last)))"))
-        .withColumn("probability", plotting_position(F.col("rank"), F.col("present_total")))
-        .withColumn("normal_quantile", normal_quantile("probability"))
+    sums = (
+        runs.selectExpr("*", f"posexplode(concat({', '.join(terms)})) AS (term_no, term)")
+        .withColumn("p", plotting_position(F.col("term")[0], F.col("present_total")))
+        .withColumn("z", normal_quantile("p"))
+        .withColumn("density", F.expr("(present_total + 0.365D) * exp(-z * z / 2) / sqrt(2 * pi())"))
+        .withColumns({
+            "z_sum": F.expr("if(term[1] = 0, z, -term[1] * (density + 1 / (24 * density)))"),
+            "square_sum": F.expr("if(term[1] = 0, z * z, term[1] * (term[0] - z * density - z / (12 * density)))"),
+        })
+        .groupBy(*groups)
+        .agg(
+            F.expr("max(mass_total / present_total) AS intercept"),
+            F.expr("nullif(sum(square_sum), 0) AS szz"),
+            F.expr("if(min(value) < max(value), sum(deviation * z_sum), 0) AS szy"),
+            F.expr("if(min(value) < max(value), sum(if(term_no = 0, present, 0) * pow(deviation, 2)), NULL) AS syy"),
+        )
     )
-    return linear_trend(points, "normal_quantile", "value", distribution.keys)
+    # The quantiles are symmetric about 0, which makes the mean value the intercept.
+    return sums.select(*groups, F.expr("szy / szz AS slope"), "intercept", F.expr("szy / sqrt(szz * syy) AS r"))
 
 
 def qq_normal(distribution: Distribution, points: int = 100) -> DataFrame:

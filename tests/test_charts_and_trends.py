@@ -29,12 +29,19 @@ def test_a_grid_spans_only_the_complete_points(table):
     assert_rows(charts.joint_density(rows, [("x", "y")], bins=2), [("x", "y", 0, 0, 2, 2), ("x", "y", 1, 0, 2, 0)])
 
 
-@pytest.mark.parametrize("size", [1, 2, 7, 700])
-def test_probability_plot_uses_every_rank_of_a_hot_value(table, monkeypatch, many_slices, size):
-    monkeypatch.setattr(charts, "RANKS_PER_PIECE", 16)
+@pytest.mark.parametrize("size", [1, 2, 7, charts.OUTER_RANKS + 500, 2 * charts.OUTER_RANKS + 1, 60_000])
+def test_probability_plot_equals_a_fit_to_every_single_rank(table, many_slices, size):
     values = np.where(np.arange(size) % 3 == 0, 1.0, np.random.default_rng(3).exponential(2, size).round(1))
-    plot = charts.qq_normal(Distribution.of(table("v DOUBLE", *[[value] for value in [*values, NAN]]), ["v"]))
-    assert_rows(plot.drop("column_name"), brute_force.probability_plot(values) if size > 1 else [])
+    distribution = Distribution.of(table("v DOUBLE", *[[value] for value in [*values, NAN]]), ["v"])
+    plot = charts.qq_normal(distribution).drop("column_name")
+    assert_rows(plot, brute_force.probability_plot(values) if size > 1 else [], tolerance=1e-11)
+    correlation = np.corrcoef(np.sort(values), brute_force.normal_scores(size))[0, 1] if size > 1 else None
+    assert_rows(charts.qq_line(distribution).select("r"), [(correlation,)], tolerance=1e-11)
+
+
+def test_a_constant_column_has_a_flat_probability_plot(spark):
+    line = charts.qq_line(Distribution.of(spark.range(5000).selectExpr("0.1D AS v"), ["v"]))
+    assert_rows(line, [("v", 0.0, 0.1, None)])
 
 
 def test_degenerate_lines(table):

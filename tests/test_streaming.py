@@ -57,7 +57,8 @@ def test_words_are_counted_once_across_a_failure(spark, tmp_path, after_writing)
 def test_an_earlier_report_takes_over_even_if_it_comes_last(spark, table, tmp_path):
     def deliver(*reports):
         rows = [
-            (key, datetime(2023, 9, day), 2023, 1, None, "X", number, None, *rest) for key, day, number, *rest in reports
+            (key, datetime(2023, 9, day), 2023, 1, None, "X", number, None, *rest)
+            for key, day, number, *rest in reports
         ]
         table(flights.REPORT, *rows).write.parquet(f"{tmp_path}/in", mode="append")
 
