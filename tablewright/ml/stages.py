@@ -162,7 +162,7 @@ def assemble_features(df: DataFrame, features: Sequence[str], label: str, out: s
     values = F.expr(f"array({', '.join(f'double({quote(name)})' for name in features)})")
     # array_contains is null, and so not false, for an array that holds a null.
     complete = F.expr("array_contains(_values, double('NaN')) IS FALSE")
-    vector = array_to_vector(F.when(complete, F.col("_values")).otherwise(F.raise_error("A feature is missing")))
+    vector = F.when(complete, array_to_vector(F.col("_values"))).otherwise(F.raise_error("A feature is missing"))
     assembled = df.withColumn("_values", values).withColumn(out, vector).drop("_values")
     return assembled.withMetadata(out, {"ml_attr": {"num_attrs": len(features)}})
 

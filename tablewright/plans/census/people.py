@@ -31,12 +31,14 @@ MIN_PARTITIONS = 8
 SUMMARY_AGES = (30, 50)
 
 
-def read_people(spark: SparkSession, source: Source, partitions: int = MIN_PARTITIONS) -> DataFrame:
+def read_people(spark: SparkSession, source: Source, partitions: int | None = None) -> DataFrame:
     """One row per non-blank line, with decimals truncated to integers and text trimmed.
 
-    The rows are spread over ``partitions`` partitions, unless the input has more already.
+    The rows are spread over ``partitions`` partitions. The default is 8, or as many as a larger input has already.
     """
-    people = parse_csv_lines(spread(open_input(spark, source, scan_text), partitions), "line_text", FIELDS)
+    lines = open_input(spark, source, scan_text)
+    lines = spread(lines, MIN_PARTITIONS) if partitions is None else lines.repartition(partitions)
+    people = parse_csv_lines(lines, "line_text", FIELDS)
     return trim_strings(cast_by_type(people, DoubleType, "int"), exclude=["file_name"])
 
 
@@ -52,7 +54,7 @@ def gain_by_marital_status(complete: DataFrame) -> DataFrame:
     return group_mean(complete, ["marital_status"], "capital_gain", count="people", mean="average_capital_gain")
 
 
-def expand_and_enrich(spark: SparkSession, source: Source, output: str, partitions: int = MIN_PARTITIONS) -> Outcome:
+def expand_and_enrich(spark: SparkSession, source: Source, output: str, partitions: int | None = None) -> Outcome:
     """Drop incomplete people, add the products of their numbers, join marital statistics and write CSV.
 
     The result goes to ``<output>/people`` and the mean capital gain per marital status to ``<output>/capital_gain``.

@@ -13,7 +13,7 @@ from tablewright.plans.flights.reports import KEY, MONTH, read_flights
 from tablewright.plans.outcome import Outcome, as_records
 from tablewright.sources.files import scan_csv, scan_csv_columns, scan_csv_typed, sink_csv
 from tablewright.sources.tables import Source, open_input
-from tablewright.storage import fresh_folder, list_names, require_apart
+from tablewright.storage import exists, fresh_folder, list_names, require_apart
 
 EXPLORATION_ROWS = 100_000
 EXPLORATION_SEED = 1
@@ -70,9 +70,9 @@ def export_months(flights: DataFrame, folder: str) -> None:
 
 def scan_months(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
     """The study's columns from all monthly deliveries in a folder. Each is one CSV file or a subfolder of them."""
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}")
     deliveries = [name for name in list_names(spark, folder) if not name.startswith(("_", "."))]
-    if not deliveries:
-        raise FileNotFoundError(f"There are no deliveries in {folder}")
     return scan_csv_columns(spark, [f"{folder}/{name}" for name in deliveries], STUDY_COLUMNS, multiline)
 
 

@@ -7,13 +7,15 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tablewright.execution import concurrently
 from tablewright.functions.columns import as_schema, column, present_sql, quote, require_columns
 from tablewright.functions.text import parse_field
+from tablewright.sources.tables import inline_table
+from tablewright.storage import require_replaceable
 
 # CSV as in RFC 4180: inner quotes are doubled, and backslashes and outer spaces are ordinary characters.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -57,7 +59,8 @@ def scan_csv_columns(
         reader = spark.read.options(**CSV_DIALECT, header=True, enforceSchema=False, multiLine=multiline)
         return reader.schema(StructType(fields)).csv(paths).select(*map(column, schema.names))
 
-    return reduce(DataFrame.unionByName, [read(header, paths) for header, paths in paths_by_header.items()])
+    tables = [read(header, paths) for header, paths in paths_by_header.items()]
+    return reduce(DataFrame.unionByName, tables, inline_table(spark, [], schema))
 
 
 def scan_csv_typed(
@@ -116,20 +119,22 @@ def sink_csv(
     values become subfolders.
     """
     plain = df.selectExpr(*[f"{present_sql(df, name)} AS {quote(name)}" for name in df.columns])
-    writer = _in_files(plain, files).write.options(**CSV_DIALECT, header=header, emptyValue="")
-    writer.partitionBy(*folders).csv(path, mode=mode)
+    writer = _writer(plain, path, mode, files).options(**CSV_DIALECT, header=header, emptyValue="")
+    writer.partitionBy(*folders).csv(path)
 
 
 def sink_text(df: DataFrame, path: str, template: str, files: int | None = None, mode: str = "overwrite") -> None:
     """Write one line per row by filling a ``printf`` template with the columns in order."""
-    _in_files(df.select(F.format_string(template, *map(column, df.columns))), files).write.mode(mode).text(path)
+    _writer(df.select(F.format_string(template, *map(column, df.columns))), path, mode, files).text(path)
 
 
 def sink_parquet(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored, so that later steps do not compute it again."""
-    df.write.parquet(path, mode="overwrite")
+    _writer(df, path, "overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _in_files(df: DataFrame, files: int | None) -> DataFrame:
-    return df if files is None else df.repartition(files)
+def _writer(df: DataFrame, path: str, mode: str, files: int | None = None) -> DataFrameWriter:
+    if mode == "overwrite":
+        require_replaceable(df.sparkSession, path)
+    return (df if files is None else df.repartition(files)).write.mode(mode)

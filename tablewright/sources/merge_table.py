@@ -8,6 +8,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tablewright import storage
 from tablewright.functions.columns import as_schema, column
+from tablewright.sources.tables import inline_table
 
 VERSION = "version"
 CHANGES_MARKER = "_CHANGES"
@@ -66,7 +67,7 @@ class MergeTable:
     def _scan(self, versions: list[int]) -> DataFrame:
         schema = StructType([*self.schema, StructField(VERSION, LongType())])
         if not versions:
-            return self.spark.createDataFrame([], schema)
+            return inline_table(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, versions))
 
     def _live_versions(self) -> list[int]:

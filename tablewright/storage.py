@@ -13,6 +13,8 @@ from contextlib import closing, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# What a write leaves in its folder, finished or not: data files, work folders and partition folders.
+SPARK_OUTPUT_NAME = re.compile(r"part-.*|_temporary|\.spark-staging.*|.+=.*")
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -101,6 +103,15 @@ def require_apart(spark: SparkSession, source: DataFrame | str, target: str) ->
         raise ValueError(f"The output {target} and the input {source} must not contain each other")
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to replace anything but earlier output. Overwriting a mistyped path would delete all that is in it."""
+    if exists(spark, f"{folder}/_SUCCESS"):
+        return
+    foreign = [name for name in list_names(spark, folder) if not SPARK_OUTPUT_NAME.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"{folder} is not the output of an earlier run: it holds {foreign[0]}")
+
+
 def _qualified(spark: SparkSession, location: str) -> str:
     file_system, path = _resolve(spark, location)
     return file_system.makeQualified(path).toString().rstrip("/")

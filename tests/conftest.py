@@ -10,6 +10,8 @@ from tests.support import settings, write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark():
+    # Tests run thousands of tiny jobs, on which the JVM's optimising compiler costs more than it gains.
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     session = start_session(
         "tablewright tests",
         {

@@ -35,6 +35,18 @@ def test_awkward_text_survives_csv(spark, table, tmp_path):
         files.sink_csv(rows, str(tmp_path), mode="errorifexists")
 
 
+def test_only_earlier_output_is_ever_replaced(table, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            files.sink_parquet(table("a INT", [1]), str(target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+    (tmp_path / "stopped/_temporary").mkdir(parents=True)
+    for value in (1, 2):
+        assert_rows(files.sink_parquet(table("a INT", [value]), f"{tmp_path}/stopped"), [(value,)])
+
+
 def test_columns_are_picked_by_each_deliverys_own_header(spark, tmp_path):
     deliveries = {"a.csv": "x,extra,y\n1,?,one\n", "b.csv": "y,x\ntwo,2\n", "c.csv": "y,x\nthree,\n"}
     paths = [str(tmp_path / name) for name in deliveries]
