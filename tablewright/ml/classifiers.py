@@ -131,13 +131,18 @@ def forest(trees: int = 20, depth: int = 5, seed: int = 0) -> Estimator:
     return _Forest(numTrees=trees, maxDepth=depth, seed=seed, **_growth_limits(depth), **PROBABILITY_COLUMNS)
 
 
-def linear_svm(c: float | None = None, max_iter: int = 100) -> Estimator:
-    """A linear classifier fitted by hinge loss."""
-    return Penalised(LinearSVC(maxIter=max_iter, **MARGIN_COLUMNS), c)
+def linear_svm(c: float | None = None, max_iter: int = 100, tolerance: float = 1e-3) -> Estimator:
+    """A linear classifier fitted by hinge loss. Every iteration is a pass over the rows, hence the wide tolerance."""
+    return Penalised(LinearSVC(maxIter=max_iter, tol=tolerance, **MARGIN_COLUMNS), c)
 
 
 def kernel_svm(
-    c: float = 1.0, gamma: float | None = None, waves: int = 128, max_iter: int = 100, seed: int = 0
+    c: float = 1.0,
+    gamma: float | None = None,
+    waves: int = 128,
+    max_iter: int = 100,
+    tolerance: float = 1e-3,
+    seed: int = 0,
 ) -> Estimator:
     """A Gaussian-kernel support vector classifier on standardised inputs.
 
@@ -148,7 +153,7 @@ def kernel_svm(
         stages=[
             StandardScaler(withMean=True, inputCol=VECTOR, outputCol=STANDARDISED),
             FourierFeatures(inputCol=STANDARDISED, outputCol=MAPPED, waves=waves, gamma=gamma, seed=seed),
-            Penalised(LinearSVC(maxIter=max_iter, **{**MARGIN_COLUMNS, "featuresCol": MAPPED}), c),
+            Penalised(LinearSVC(maxIter=max_iter, tol=tolerance, **{**MARGIN_COLUMNS, "featuresCol": MAPPED}), c),
         ]
     )
 

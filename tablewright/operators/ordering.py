@@ -37,7 +37,8 @@ def top_k(df: DataFrame, by: str, k: int, tiebreak: str, position: str = "sort_p
 def drop_last_rows(df: DataFrame, n: int, order: str, by: Sequence[str] = ()) -> DataFrame:
     """Remove the ``n`` rows with the highest ``order``, a unique column, from the table or from each group.
 
-    Only the keys of those rows are shuffled; the table is too only if they are too many to broadcast.
+    Only the keys of those rows are shuffled. If they are too many to broadcast, the table is shuffled once and
+    checkpointed, so that later passes do not repeat that; select the columns you need first.
     """
     keys = df.select(*map(column, [*by, order]))
     descending = column(order).desc()
@@ -48,7 +49,9 @@ def drop_last_rows(df: DataFrame, n: int, order: str, by: Sequence[str] = ()) ->
         from_end = F.row_number().over(Window.partitionBy(*map(column, by)).orderBy(descending))
         last = keys.withColumn("_from_end", from_end).where(F.col("_from_end") <= n)
     last = checkpoint(last.select(*map(column, keys.columns)))
-    return join_on(df, F.broadcast(last) if fits_broadcast(last) else last, keys.columns, "left_anti")
+    if fits_broadcast(last):
+        return join_on(df, F.broadcast(last), keys.columns, "left_anti")
+    return checkpoint(join_on(df, last.hint("merge"), keys.columns, "left_anti"))
 
 
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:

@@ -2,12 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
-from tablewright.execution import cached
-from tablewright.functions.columns import as_double
-from tablewright.operators.projection import select_columns
+from tablewright.functions.columns import as_double_sql, literal_sql
 
 
 def filter_zscore(df: DataFrame, columns: Sequence[str], k: float = 3, tolerance: float = 0.01) -> DataFrame:
@@ -15,14 +12,34 @@ def filter_zscore(df: DataFrame, columns: Sequence[str], k: float = 3, tolerance
 
     The mean and sample sd of a column are those of the rows that survived the columns before it, so the order
     matters. A constant column removes nothing; any other also removes the rows in which it is missing.
+
+    Done literally, that takes one pass per column. Here every pass renews the statistics of all columns, from the
+    survivors under the previous ones. Each pass makes at least one more column exact, and once no row's fate changes
+    they all are. A dozen columns usually settle in four to six passes.
     """
-    survives = F.lit(True)
-    with cached(select_columns(df, columns)) as values:
-        for name in columns:
-            value = as_double(name)
-            mean, sd, varies = (
-                values.where(survives).agg(F.avg(value), F.stddev_samp(value), F.min(value) < F.max(value)).first()
-            )
-            if varies:
-                survives &= F.abs(value - mean) / sd - k < tolerance
-    return df.where(survives)
+    values = [as_double_sql(name) for name in columns]
+    moments = [
+        f"struct(avg({x}) AS mean, stddev_samp({x}) AS sd, min({x}) < max({x}) AS varies)"
+        for x in (f"if(_passed >= {step}, {value}, NULL)" for step, value in enumerate(values))
+    ]
+
+    def inlier_test(value: str, found: Row) -> str:
+        z_score = f"abs({value} - {literal_sql(found.mean)}) / {literal_sql(found.sd)}"
+        return f"{z_score} - {literal_sql(k)} < {literal_sql(tolerance)}" if found.varies else "true"
+
+    previous, tests = None, ["true"] * len(columns)
+    for _ in columns:
+        fates = df.selectExpr(
+            "*", f"{_tests_passed(tests)} AS _passed", f"{_tests_passed(previous or tests)} AS _before"
+        )
+        changed, *statistics = fates.selectExpr("any(_passed <> _before)", *moments).first()
+        if previous and not changed:
+            break
+        previous, tests = tests, list(map(inlier_test, values, statistics))
+    return df.where(" AND ".join(tests) or "true")
+
+
+def _tests_passed(tests: Sequence[str]) -> str:
+    """The SQL for how many tests a row passes before it first fails one."""
+    failures = " ".join(f"WHEN ({test}) IS NOT TRUE THEN {step}" for step, test in enumerate(tests))
+    return f"CASE {failures} ELSE {len(tests)} END"

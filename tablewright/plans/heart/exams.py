@@ -49,7 +49,8 @@ def read_exams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_rows(exams: DataFrame) -> DataFrame:
     """The key, model features and label of all exams but the trailer rows that end each export file."""
-    return select_columns(drop_last_rows(exams, TRAILER_ROWS, KEY, by=[FILE]), [KEY, *MODEL_FEATURES, LABEL])
+    wanted = select_columns(exams, [KEY, FILE, *MODEL_FEATURES, LABEL])
+    return drop_last_rows(wanted, TRAILER_ROWS, KEY, by=[FILE]).drop(FILE)
 
 
 def diagnosed(exams: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators import ordering
+from tablewright.operators import joins, ordering
 from tablewright.operators.ranks import SLICE, range_slices, running_totals
 from tests.support import assert_rows, plan_of
 
@@ -38,6 +38,12 @@ def test_first_and_last_rows_for_small_and_large_limits(spark, many_slices, n):
     assert ordering.drop_last_rows(rows, n, "id").agg(F.max("id"), F.count("*")).first() == (2999 - n, 3000 - n)
 
 
+def test_last_rows_that_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    kept = ordering.drop_last_rows(spark.range(9).selectExpr("id", "id DIV 4 AS file"), 2, "id", by=["file"])
+    assert_rows(kept, [(0, 0), (1, 0), (4, 1), (5, 1)])
+
+
 def test_top_k_skips_missing_values_and_breaks_ties(table):
     rows = table("id INT, v DOUBLE", (1, math.nan), (3, 7.0), (2, 7.0), (4, None), (5, 9.0))
     assert_rows(ordering.top_k(rows, "v", 2, "id"), [(5, 9.0, 1), (2, 7.0, 2)])
