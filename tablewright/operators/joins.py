@@ -12,8 +12,10 @@ from tablewright.functions.columns import as_double, column, columns_of_type, li
 from tablewright.storage import checkpoint
 
 BROADCAST_BYTES = 64 * 2**20
+# A key with more than this share of the rows is spread over this many tasks.
 HOT_KEY_SHARE = 0.001
 SALTS = 512
+# Up to this many bands become one CASE expression. More are joined, on this many stretches of the axis.
 INLINE_BANDS = 128
 BAND_BUCKETS = 1024
 

@@ -32,8 +32,8 @@ from tablewright.operators.frequencies import (
 
 CONTINUOUS_FROM = 100
 SYMMETRIC_BELOW = 0.5
-# Quantile sketches of this size have a rank error below 0.02% in 99 cases of 100 (Karnin, Lang and Liberty, 2016).
-QUANTILE_SKETCH_SIZE = 2**14
+# Quantile sketches of this size have a rank error below 0.04% in 99 cases of 100 (Karnin, Lang and Liberty, 2016).
+QUANTILE_SKETCH_SIZE = 2**13
 # Distinct-count sketches with 2**14 registers have a relative standard error of 0.8%.
 SKETCH_BITS = 14
 

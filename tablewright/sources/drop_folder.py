@@ -18,6 +18,7 @@ from tablewright.functions.text import parse_field
 FORMATS = ("csv", "json", "xml")
 BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
+# A field is quoted only if its closing quote ends it, so one stray quote cannot swallow the following records.
 CSV_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 CSV_FIELD = rf"(?:{CSV_QUOTED}(?![^,\r\n])|[^,\r\n]*+)"
 CSV_RECORD = rf"({CSV_FIELD}(?:,{CSV_FIELD})*+)"
@@ -27,7 +28,7 @@ CORRUPT = "_corrupt_record"
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty file: ``file_name``, ``body`` and, as ``arrived_at``, its modification time."""
+    """One row per non-empty file: ``file_name``, ``body`` and, as ``arrived_at``, its modification time in UTC."""
     return _decoded(spark.read.format("binaryFile").load(folder))
 
 
@@ -61,37 +62,22 @@ def split_records(files: DataFrame, schema: StructType | str, row_tag: str = "ro
     without records, or with an unknown ending, gives one row that is null from ``record_no`` on.
     """
     texts = StructType([StructField(name, StringType()) for name in as_schema(schema).names])
-    carried = [column(name) for name in files.columns if name != "body"]
-    is_csv, is_json, is_xml = (F.col("file_format") == name for name in FORMATS)
-
-    pattern = F.when(is_csv, CSV_RECORD).when(is_json, JSON_LINE).when(is_xml, _xml_row_pattern(row_tag))
-    pieces = F.regexp_extract_all(F.ltrim("body", F.lit(BYTE_ORDER_MARK)), pattern)
-    cut = files.withColumn("file_format", file_format("file_name")).select(
-        *carried, "file_format", F.filter(pieces, lambda piece: piece.rlike(r"\S")).alias("pieces")
-    )
-
-    def entry(raw: Column) -> Column:
-        parsed = F.when(is_json, _json_fields(raw, texts)).when(is_xml, _xml_fields(raw, texts))
-        return F.struct(raw.alias("raw"), parsed.alias("parsed"))
-
-    def readable_first(left: Column, right: Column) -> Column:
-        return left["parsed"].isNull().cast("int") - right["parsed"].isNull().cast("int")
-
-    header = F.when(is_csv, _csv_cells(F.get("pieces", 0)))
+    carried = [*[column(name) for name in files.columns if name != "body"], "file_format"]
+    is_csv = F.col("file_format") == "csv"
     records = F.slice("pieces", F.when(is_csv, 2).otherwise(1), F.size("pieces"))
-    entries = cut.withColumn("header", header).select(
-        *carried,
-        "file_format",
-        "header",
-        F.posexplode_outer(F.array_sort(F.transform(records, entry), readable_first)).alias("position", "entry"),
-    )
-    return entries.withColumn("cells", F.when(is_csv, _csv_cells(F.col("entry.raw")))).select(
-        *carried,
-        "file_format",
-        (F.col("position") + 1).alias("record_no"),
-        "entry.raw",
-        F.when(F.col("position").isNotNull(), ~is_csv & F.col("entry.parsed").isNull()).alias("broken"),
-        F.when(is_csv, _csv_fields(texts)).otherwise(F.col("entry.parsed")).alias("fields"),
+    return (
+        files.withColumn("file_format", file_format("file_name"))
+        .withColumn("pieces", _pieces(row_tag))
+        .withColumn("header", F.when(is_csv, _csv_cells(F.get("pieces", 0))))
+        .select(*carried, "header", F.posexplode_outer(_readable_first(records, texts)).alias("position", "entry"))
+        .withColumn("cells", F.when(is_csv, _csv_cells(F.col("entry.raw"))))
+        .select(
+            *carried,
+            (F.col("position") + 1).alias("record_no"),
+            "entry.raw",
+            F.when(F.col("position").isNotNull(), ~is_csv & F.col("entry.parsed").isNull()).alias("broken"),
+            F.when(is_csv, _csv_fields(texts)).otherwise(F.col("entry.parsed")).alias("fields"),
+        )
     )
 
 
@@ -108,11 +94,39 @@ def folder_order() -> list[Column]:
 def _decoded(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
+        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("arrived_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
 
 
+def _by_format(**choices: Column | str) -> Column:
+    """The choice for the row's ``file_format``, or null."""
+    return F.coalesce(*[F.when(F.col("file_format") == name, choice) for name, choice in choices.items()])
+
+
+def _pieces(row_tag: str) -> Column:
+    """The non-blank records of a file's body, as written. A CSV file's header is the first."""
+    pattern = _by_format(csv=CSV_RECORD, json=JSON_LINE, xml=_xml_row_pattern(row_tag))
+    pieces = F.regexp_extract_all(F.ltrim("body", F.lit(BYTE_ORDER_MARK)), pattern)
+    return F.filter(pieces, lambda piece: piece.rlike(r"\S"))
+
+
+def _readable_first(records: Column, texts: StructType) -> Column:
+    """Pair each ``raw`` JSON or XML record with its ``parsed`` fields and move the malformed ones to the end.
+
+    The sort is stable, so positions then number the readable records without a window over the file.
+    """
+
+    def entry(raw: Column) -> Column:
+        parsed = _by_format(json=_json_fields(raw, texts), xml=_xml_fields(raw, texts))
+        return F.struct(raw.alias("raw"), parsed.alias("parsed"))
+
+    def compare(left: Column, right: Column) -> Column:
+        return left["parsed"].isNull().cast("int") - right["parsed"].isNull().cast("int")
+
+    return F.array_sort(F.transform(records, entry), compare)
+
+
 def _csv_cells(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({CSV_FIELD}),")), _unquote)
 

@@ -48,11 +48,15 @@ def replay(table: DataFrame, batches: int = REPLAY_BATCHES, time: str | None = N
     return reader.schema(table.schema).parquet(landing)
 
 
-def drain(writer: DataStreamWriter, output: str) -> dict[str, int]:
-    """Process everything that has arrived, recording progress under ``output``. Reports the batches done so far."""
+def drain(writer: DataStreamWriter, output: str) -> dict[str, int | None]:
+    """Process everything that has arrived, recording progress under ``output``.
+
+    Reports the number, from 0, of the last batch that this call processed; None if nothing was new.
+    """
     query = writer.option("checkpointLocation", f"{output}/progress").trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    return {"batches": sum(progress.numInputRows > 0 for progress in query.recentProgress)}
+    done = [progress.batchId for progress in query.recentProgress if "addBatch" in progress.durationMs]
+    return {"last_batch": max(done, default=None)}

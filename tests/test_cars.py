@@ -123,4 +123,4 @@ def test_a_late_file_with_a_much_earlier_arrival_replaces_the_stored_record(spar
     assert_rows(
         outcome.table.select("car_model", "price", "file_name"), [("a", None, "january.json"), ("b", 6.0, "june.csv")]
     )
-    assert outcome.report == {"batches": 2}
+    assert outcome.report == {"last_batch": 2}

@@ -39,7 +39,7 @@ def test_a_replay_delivers_every_row_once_in_time_order(spark, tmp_path):
     rows = spark.range(90, numPartitions=1).selectExpr("id", "timestamp_seconds(1000 - id) AS at")
     batches = []
     writer = replay(rows, time="at").writeStream.foreachBatch(lambda batch, _: batches.append(sorted(batch.collect())))
-    assert drain(writer, str(tmp_path)) == {"batches": 3}
+    assert drain(writer, str(tmp_path)) == {"last_batch": 2}
     assert [row.id for batch in reversed(batches) for row in batch] == list(range(90))
 
 
@@ -52,6 +52,7 @@ def test_words_are_counted_once_across_a_failure(spark, tmp_path, after_writing)
     with failing_in_batch(1, after_writing):
         words.keep_word_counts(*arguments, files_per_batch=1)
     assert_rows(words.keep_word_counts(*arguments, files_per_batch=1).table, [("spread", 3), ("", 3)])
+    assert words.keep_word_counts(*arguments).report == {"last_batch": None}
 
 
 def test_an_earlier_report_takes_over_even_if_it_comes_last(spark, table, tmp_path):
@@ -84,8 +85,8 @@ def test_exams_are_repaired_once_with_the_stored_statistics(spark, table, tmp_pa
 def test_passengers_are_scored_once(spark, odd_data, tmp_path):
     expected = fit_save_score(spark, read_passengers(spark, odd_data), f"{tmp_path}/model", trees=2).table
     arguments = (spark, f"{odd_data}/passengers.parquet", f"{tmp_path}/model", f"{tmp_path}/out")
-    assert passengers.score_arrivals(*arguments, files_per_batch=2).report == {"batches": 2}
+    assert passengers.score_arrivals(*arguments, files_per_batch=2).report == {"last_batch": 1}
     forget_commit(tmp_path / "out", 1)
     resumed = passengers.score_arrivals(*arguments, files_per_batch=2)
-    assert resumed.report == {"batches": 1}
+    assert resumed.report == {"last_batch": 1}
     assert_rows(resumed.table, rows_of(expected))
