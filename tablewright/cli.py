@@ -7,6 +7,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import is_dataclass
 from typing import Any, get_args, get_origin
 
 from tablewright.plans.cars import listings, monthly_merge
@@ -58,25 +59,44 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        for parameter in inspect.signature(job).parameters.values():
-            if parsing := _parsing(parameter.annotation):
-                required = parameter.default is parameter.empty
-                note = {} if required else {"default": parameter.default, "help": "default: %(default)s"}
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", required=required, **parsing, **note)
+        _add_options(command, job)
         command.add_argument("--save-result", metavar="FOLDER", help="new folder for the result table, as Parquet")
         command.add_argument("--save-model", metavar="FOLDER", help="new folder for the model, if the job selects one")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    settings = vars(build_parser().parse_args(arguments))
-    name, result_folder, model_folder = (settings.pop(option) for option in ("job", "save_result", "save_model"))
-    outcome = JOBS[name](start_session(f"tablewright {name}"), **settings)
-    if result_folder:
-        outcome.table.write.parquet(result_folder)
-    if model_folder and outcome.model:
-        outcome.model.save(model_folder)
+def job_arguments(function: Callable, options: argparse.Namespace) -> dict[str, Any]:
+    """The arguments of a job, or of its settings class, from the parsed command line."""
+    arguments = {}
+    for name, parameter in inspect.signature(function).parameters.items():
+        if is_dataclass(parameter.annotation):
+            arguments[name] = parameter.annotation(**job_arguments(parameter.annotation, options))
+        elif name in options:
+            arguments[name] = getattr(options, name)
+    return arguments
+
+
+def main(command_line: Sequence[str] | None = None) -> None:
+    options = build_parser().parse_args(command_line)
+    job = JOBS[options.job]
+    outcome = job(start_session(f"tablewright {options.job}"), **job_arguments(job, options))
     print(json.dumps(outcome.report, indent=2))
+    if options.save_result:
+        outcome.table.write.parquet(options.save_result)
+    if options.save_model:
+        if outcome.model is None:
+            raise SystemExit(f"{options.job} selects no model to save")
+        outcome.model.save(options.save_model)
+
+
+def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
+    for name, parameter in inspect.signature(function).parameters.items():
+        if is_dataclass(parameter.annotation):
+            _add_options(command, parameter.annotation)
+        elif parsing := _parsing(parameter.annotation):
+            required = parameter.default is parameter.empty
+            note = {} if required else {"default": parameter.default, "help": "default: %(default)s"}
+            command.add_argument(f"--{name.replace('_', '-')}", required=required, **parsing, **note)
 
 
 def _parsing(annotation: Any) -> dict[str, Any] | None:

@@ -22,15 +22,15 @@ def quote(name: str) -> str:
 
 
 def literal_sql(value: Any) -> str:
-    """A null, number, text or list of those as a SQL constant."""
+    """A null, number or text as a SQL constant. A list of those becomes an array, and a tuple a struct."""
     if value is None:
         return "NULL"
     if isinstance(value, Integral):
         return str(value)
     if isinstance(value, Real):
         return f"double('{float(value)}')"
-    if isinstance(value, (list, tuple, range)):
-        return f"array({', '.join(map(literal_sql, value))})"
+    if isinstance(value, (list, tuple)):
+        return f"{'array' if isinstance(value, list) else 'struct'}({', '.join(map(literal_sql, value))})"
     text = str(value)
     # How quotes, backslashes and ${...} are read depends on session settings; bytes are always read alike.
     return f"'{text}'" if re.fullmatch(r"[\w .-]*", text) else f"string(X'{text.encode().hex()}')"

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablewright.functions.batches import from_matrix
 from tablewright.functions.columns import column
 
 # The step and the (shift, factor) mixing stages of the SplitMix64 generator (Steele, Lea and Flood, 2014).
@@ -44,7 +45,6 @@ def standard_normals(bits: Column, count: int) -> Column:
             state = (state ^ (state >> shift)) * factor
         # Box and Muller (1958), on the two halves of each 64-bit number.
         radius = np.sqrt(-2 * np.log(((state >> 32) + 0.5) / 2**32))
-        normals = radius * np.cos((state & (2**32 - 1)) * (2 * np.pi / 2**32))
-        return pa.ListArray.from_arrays(np.arange(len(seeds) + 1) * count, normals.ravel())
+        return from_matrix(radius * np.cos((state & (2**32 - 1)) * (2 * np.pi / 2**32)))
 
     return draw(bits)

@@ -8,12 +8,13 @@ from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.batches import from_matrix, to_matrix
 from tablewright.storage import scratch_folder
 
 
@@ -29,10 +30,10 @@ def nested_probabilities(
     shares, first_leaf = np.vstack(per_tree), np.cumsum([0, *map(len, per_tree[:-1])])
     sizes = np.array(trees)
 
-    @F.pandas_udf("array<double>")
-    def average(leaves: pd.Series) -> pd.Series:
-        votes = shares[np.stack(leaves).astype(int) + first_leaf].cumsum(axis=1)
-        return pd.Series(list((votes[:, sizes - 1] / sizes[:, None]).reshape(len(leaves), -1)))
+    @F.arrow_udf("array<double>")
+    def average(leaves: pa.Array) -> pa.Array:
+        votes = shares[to_matrix(leaves).astype(int) + first_leaf].cumsum(axis=1)
+        return from_matrix((votes[:, sizes - 1] / sizes[:, None]).reshape(len(leaves), -1))
 
     placed = model.transform(vectors)
     added = [name for name in placed.columns if name not in vectors.columns]

@@ -5,7 +5,7 @@ import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params
@@ -14,6 +14,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultP
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.batches import from_matrix, to_matrix
 from tablewright.functions.columns import column, quote
 from tablewright.operators.encoding import Extent, Vocabulary, index_by_frequency
 from tablewright.operators.features import pairwise_max, pairwise_products, square_features
@@ -155,15 +156,14 @@ class FrequencyIndexer(Estimator):
 def assemble_features(df: DataFrame, features: Sequence[str], label: str, out: str = "features") -> DataFrame:
     """Add the vector of some numeric columns. A missing value fails the job, and the label is refused at once.
 
-    Unlike MLlib's ``VectorAssembler``, this accepts names with dots and does not box every cell.
+    Unlike MLlib's ``VectorAssembler``, this accepts names with dots.
     """
     if label in features:
         raise ValueError(f"The label {label} cannot be a feature")
-    values = F.expr(f"array({', '.join(f'double({quote(name)})' for name in features)})")
-    # array_contains is null, and so not false, for an array that holds a null.
-    complete = F.expr("array_contains(_values, double('NaN')) IS FALSE")
-    vector = F.when(complete, array_to_vector(F.col("_values"))).otherwise(F.raise_error("A feature is missing"))
-    assembled = df.withColumn("_values", values).withColumn(out, vector).drop("_values")
+    values = ", ".join(f"double({quote(name)})" for name in features)
+    # transform() also keeps a hundred derived features out of one generated method, too long for the JVM to compile.
+    checked = F.expr(f"transform(array({values}), x -> ifnull(nanvl(x, NULL), raise_error('A feature is missing')))")
+    assembled = df.withColumn(out, array_to_vector(checked))
     return assembled.withMetadata(out, {"ml_attr": {"num_attrs": len(features)}})
 
 
@@ -183,14 +183,14 @@ class FourierFeatures(Stage, HasInputCol, HasOutputCol, HasSeed):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         waves, gamma, seed = self.getOrDefault("waves"), self.getOrDefault("gamma"), self.getSeed()
 
-        @F.pandas_udf("array<double>")
-        def project(vectors: pd.Series) -> pd.Series:
-            inputs = np.stack(vectors)
+        @F.arrow_udf("array<double>")
+        def project(vectors: pa.Array) -> pa.Array:
+            inputs = to_matrix(vectors)
             width = inputs.shape[1]
             # NumPy keeps the numbers of this generator the same in all versions, as a stored model needs.
             directions = np.random.RandomState(seed).normal(0, math.sqrt(2 * (gamma or 1 / width)), (width, waves))
             phases = np.einsum("ij,jk->ik", inputs, directions)
-            return pd.Series(list(np.hstack([np.cos(phases), np.sin(phases)]) / math.sqrt(waves)))
+            return from_matrix(np.hstack([np.cos(phases), np.sin(phases)]) / math.sqrt(waves))
 
         mapped = array_to_vector(project(vector_to_array(column(self.getInputCol()))))
         return dataset.withColumn(self.getOutputCol(), mapped)

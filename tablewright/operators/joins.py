@@ -52,9 +52,10 @@ def lookup(
     if fits_broadcast(table, size):
         return join_on(df, F.broadcast(table), keys, "left")
 
-    fingerprint = F.xxhash64(*[column(name).try_cast(df.schema[name].dataType) for name in keys])
-    fingerprints = (df if same_keys is None else same_keys).select(fingerprint.alias("key"))
-    is_hot = fingerprint.isin(fingerprints.freqItems(["key"], HOT_KEY_SHARE).first()[0])
+    alike = [f"try_cast({quote(name)} AS {df.schema[name].dataType.simpleString()})" for name in keys]
+    fingerprint = f"xxhash64({', '.join(alike)})"
+    fingerprints = (df if same_keys is None else same_keys).selectExpr(f"{fingerprint} AS key")
+    is_hot = F.expr(one_of_sql(fingerprint, fingerprints.freqItems(["key"], HOT_KEY_SHARE).first()[0]))
     # The partition number is the same when a task is retried, and it also separates rows that are identical.
     salted = df.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.execution import collect_bounded
-from tablewright.functions.columns import present
+from tablewright.functions.columns import literal, present
 from tablewright.functions.draws import random_bits, uniform
 from tablewright.operators.joins import join_on
 from tablewright.sources.tables import inline_table
@@ -111,7 +111,7 @@ def _named(dealt: DataFrame, held_out: str) -> DataFrame:
 def _per_class(df: DataFrame, label: str | None, values: Mapping[Any, Any], out: str, data_type: str) -> DataFrame:
     """Add each class's value. Without a label the whole table is the one class ``None``."""
     if label is None:
-        return df.withColumn(out, F.lit(values[None]).cast(data_type))
+        return df.withColumn(out, literal(values[None]).cast(data_type))
     schema = f"_class {df.schema[label].dataType.simpleString()}, {out} {data_type}"
     table = F.broadcast(inline_table(df.sparkSession, values.items(), schema))
     return join_on(df.drop(out).withColumn("_class", present(df, label)), table, ["_class"], "left").drop("_class")
@@ -122,6 +122,7 @@ def _deal(df: DataFrame, draw: Column, parts: Mapping[Any, Sequence[int]], label
     ranks = {name: list(accumulate(sizes[:-1])) for name, sizes in parts.items()}
     found = _draws_at(df, draw, label, ranks, {name: sum(sizes) for name, sizes in parts.items()})
     cuts = {name: [found[name].get(rank) for rank in wanted] for name, wanted in ranks.items()}
+    # A part that ends before the first row has no cut, and every row lies beyond it.
     beyond = [
         F.coalesce(draw > F.col("_cuts")[position], F.lit(True)).cast("int")
         for position in range(max(map(len, ranks.values()), default=0))
@@ -139,13 +140,13 @@ def _draws_at(
     Rows below the bracket are only counted, and just the ``8 * sqrt(rows)`` inside it are shuffled and sorted.
     """
     brackets = {name: [_bracket(rank, sizes[name]) for rank in set(wanted) if rank] for name, wanted in ranks.items()}
-    draws = df.select((F.lit(None) if label is None else present(df, label)).alias("label"), draw.alias("draw"))
+    class_of_row = F.lit(None) if label is None else present(df, label)
     upto = F.sum("count").over(Window.partitionBy("label", "rank").orderBy("draw"))
     matches = (
-        _per_class(draws, label and "label", brackets, "brackets", "ARRAY<ARRAY<BIGINT>>")
-        .selectExpr("label", "draw", "explode(brackets) AS bracket")
-        .where("draw <= bracket[2]")
-        .groupBy("label", F.expr("bracket[0] AS rank"), F.expr("if(draw >= bracket[1], draw, NULL) AS draw"))
+        _per_class(df, label, brackets, "_brackets", "ARRAY<STRUCT<rank: BIGINT, lo: BIGINT, hi: BIGINT>>")
+        .select(class_of_row.alias("label"), draw.alias("draw"), F.inline("_brackets"))
+        .where("draw <= hi")
+        .groupBy("label", "rank", F.expr("if(draw >= lo, draw, NULL) AS draw"))
         .count()
         .withColumn("upto", upto)
         .where("upto = rank AND draw IS NOT NULL")
@@ -159,7 +160,7 @@ def _draws_at(
     return found
 
 
-def _bracket(rank: int, rows: int) -> list[int]:
+def _bracket(rank: int, rows: int) -> tuple[int, int, int]:
     """The rank with bounds that miss its draw with a probability below 1e-13 (Dvoretzky, Kiefer and Wolfowitz)."""
     centre, margin = LOWEST_DRAW + 2**64 * rank // rows, math.ceil(2**64 * 4 / math.sqrt(rows))
-    return [rank, max(centre - margin, LOWEST_DRAW), min(centre + margin, HIGHEST_DRAW)]
+    return rank, max(centre - margin, LOWEST_DRAW), min(centre + margin, HIGHEST_DRAW)

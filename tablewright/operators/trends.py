@@ -17,6 +17,8 @@ from tablewright.sources.tables import inline_table
 from tablewright.storage import checkpoint
 
 MAX_CURVE_POINTS = 500_000
+# Local lines are solved in blocks of about this many weights, which fit a processor's cache.
+KERNEL_BLOCK_CELLS = 2**14
 
 
 def linear_trend(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
@@ -58,7 +60,7 @@ def lowess_trend(
 
     Every row takes part. Rows with equal ``x`` enter a local line only through their weighted sums, so the table is
     scanned once and each iteration works on its frequency table. The curves, one value per distinct ``x``, are the
-    model: they are solved from those sums and broadcast. Round a continuous ``x`` to the resolution of the chart.
+    model: they are solved from those sums and broadcast. Put a continuous ``x`` on a grid first.
     """
     keys = [*by, "column_name"]
     groups = [column(name) for name in keys]
@@ -91,32 +93,45 @@ def _fit_curves(cells: DataFrame, groups: list[Column], robustness: Column, span
     weight = F.col("n") * robustness
     sums = cells.groupBy(*groups, "_x").agg(F.sum("n"), mean_value(), F.sum(weight), F.sum(weight * F.col("value")))
     per_curve = defaultdict(list)
-    for row in collect_bounded(sums, MAX_CURVE_POINTS, "curve points; round x to a coarser grid"):
+    for row in collect_bounded(sums, MAX_CURVE_POINTS, "curve points; put x on a coarser grid"):
         per_curve[row[: len(groups)]].append(row[len(groups) :])
+
     curves = {}
     for key, rows in per_curve.items():
         rows.sort()
-        fitted = _local_lines(*np.array(rows, dtype=float).T, span)
-        curves[key] = [(row[0], value) for row, value in zip(rows, fitted.tolist())]
+        x, counts, plain_means, weights, weighted_sums = np.array(rows, dtype=float).T
+        radii = _radii(x, counts, max(math.floor(span * int(counts.sum())), 1))
+        blocks = np.array_split(np.arange(len(x)), min(len(x), math.ceil(len(x) ** 2 / KERNEL_BLOCK_CELLS)))
+        lines = np.concatenate(
+            [_local_lines(x - x[at, None], radii[at, None], weights, weighted_sums) for at in blocks]
+        )
+        curves[key] = list(zip([row[0] for row in rows], np.where(np.isnan(lines), plain_means, lines).tolist()))
     return curves
 
 
-def _local_lines(x, counts, plain_means, weights, weighted_sums, span) -> np.ndarray:
-    """The value at each ``x`` of the line through its tricube-weighted neighbourhood."""
-    neighbours = math.floor(span * int(counts.sum()))
-    fitted = plain_means.copy()
-    for index, centre in enumerate(x):
-        distance = np.abs(x - centre)
-        nearest = np.argsort(distance, kind="stable")
-        radius = distance[nearest[np.searchsorted(np.cumsum(counts[nearest]), neighbours)]]
-        inside = (distance < radius) & (weights > 0)
-        if np.count_nonzero(inside) < 2:
-            continue
-        kernel = (1 - (distance[inside] / radius) ** 3) ** 3
-        local_weights, local_sums = kernel * weights[inside], kernel * weighted_sums[inside]
-        offsets = x[inside] - centre
-        mean_offset, mean_y = local_weights @ offsets / local_weights.sum(), local_sums.sum() / local_weights.sum()
+def _radii(x: np.ndarray, counts: np.ndarray, neighbours: int) -> np.ndarray:
+    """The distance from each ``x`` to its ``neighbours``-th nearest row.
+
+    Of all stretches of the axis that hold so many rows, the nearest is one of the two centred closest to ``x``.
+    """
+    upto = np.cumsum(counts)
+    ends = np.searchsorted(upto, upto - counts + neighbours)
+    starts, ends = x[ends < len(x)], x[ends[ends < len(x)]]
+    following = np.searchsorted((starts + ends) / 2, x)
+    closest = np.clip([following - 1, following], 0, len(starts) - 1)
+    return np.maximum(x - starts[closest], ends[closest] - x).min(axis=0)
+
+
+def _local_lines(offsets: np.ndarray, radii: np.ndarray, weights: np.ndarray, weighted_sums: np.ndarray) -> np.ndarray:
+    """Per row of ``offsets``, the tricube-weighted line's value at offset 0; NaN if under two ``x`` have weight."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        reach = np.abs(offsets) / radii
+        nearness = np.where(reach < 1, 1 - reach * reach * reach, 0)
+        kernel = nearness * nearness * nearness
+        local_weights, local_sums = kernel * weights, kernel * weighted_sums
+        total = local_weights.sum(axis=1, keepdims=True)
+        mean_offset = (local_weights * offsets).sum(axis=1, keepdims=True) / total
+        mean_y = local_sums.sum(axis=1, keepdims=True) / total
         spread = offsets - mean_offset
-        slope = spread @ (local_sums - local_weights * mean_y) / (local_weights @ spread**2)
-        fitted[index] = mean_y - slope * mean_offset
-    return fitted
+        slope = (spread * (local_sums - local_weights * mean_y)).sum(axis=1) / (local_weights * spread**2).sum(axis=1)
+    return np.where(np.count_nonzero(local_weights, axis=1) > 1, mean_y[:, 0] - slope * mean_offset[:, 0], np.nan)

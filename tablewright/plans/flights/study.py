@@ -42,7 +42,7 @@ from tablewright.plans.flights.reports import (
 )
 from tablewright.plans.flights.routes import route_report
 from tablewright.plans.outcome import Outcome
-from tablewright.sources.files import sink_parquet
+from tablewright.sources.files import sink_parquet, staged
 from tablewright.sources.tables import Source, open_input
 from tablewright.storage import fresh_folder, require_apart
 
@@ -65,7 +65,7 @@ def run_study(
     charts' numbers in one long table.
     """
     require_apart(spark, source, output)
-    wanted = select_columns(open_input(spark, source, scan_months), as_schema(STUDY_COLUMNS).names)
+    wanted = select_columns(open_input(spark, source, staged(scan_months)), as_schema(STUDY_COLUMNS).names)
     flights = rename_columns(wanted, SHORT_NAMES)
     derived = {f"log_{name}": log1p_nonnegative(name) for name in DELAYS}
     derived["decimal_dep_time"] = hhmm_to_hours("crs_dep_time")

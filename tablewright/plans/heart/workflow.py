@@ -15,7 +15,7 @@ from tablewright.plans.heart.exams import KEY, LABEL, SEED, TEST_SHARE, diagnose
 from tablewright.plans.heart.preparation import POWER_FEATURES, clean_with_rates, with_power_features
 from tablewright.plans.outcome import Outcome
 from tablewright.plans.restartable import Run
-from tablewright.sources.files import scan_csv
+from tablewright.sources.files import scan_csv, staged
 from tablewright.sources.tables import Source, open_input
 from tablewright.storage import fresh_folder, require_apart
 
@@ -25,16 +25,17 @@ def daily_workflow(
 ) -> Outcome:
     """Clean the exams, stage two feature tables as CSV, and train two SVMs and a logistic regression from them.
 
-    The run id is today's date by default, so starting again on the same day resumes and the next day starts afresh.
+    A run that stopped resumes when it is started again on the same day, or at any time under its ``run_id``. Any
+    other start is a new run, which replaces all staged tables.
     """
     require_apart(spark, source, work_folder)
-    run = Run(spark, work_folder, run_id or date.today().isoformat())
+    run = Run.begin(spark, work_folder, run_id, settings=(date.today(), source, seed))
     models = {
         "linear_svm": ("age_squared", linear_svm()),
         "kernel_svm": ("age_squared", kernel_svm(seed=seed)),
         "logistic": ("trestbps_sqrt", logistic()),
     }
-    cleaned = run.table("cleaned", lambda: clean_with_rates(open_input(spark, source, scan_csv)), as_csv=True)
+    cleaned = run.table("cleaned", lambda: clean_with_rates(open_input(spark, source, staged(scan_csv))), as_csv=True)
 
     def stage_features(added: str) -> DataFrame:
         return run.table(f"features_{added}", lambda: with_power_features(cleaned, [added]), as_csv=True)
@@ -59,7 +60,9 @@ def daily_workflow(
         }
 
     predictions = reduce(lambda joined, table: joined.join(table.drop(LABEL, "split"), KEY), tables)
-    return Outcome(predictions, {"test_accuracy": run.stage("accuracy", test_accuracies)})
+    report = {"test_accuracy": run.stage("accuracy", test_accuracies)}
+    run.finish()
+    return Outcome(predictions, report)
 
 
 def heart_daily_workflow(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
@@ -14,6 +15,8 @@ from tablewright.storage import read_marker, write_marker
 
 log = logging.getLogger(__name__)
 
+UNFINISHED_MARKER = "_unfinished_run"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -28,10 +31,26 @@ class Run:
     run_id: str
     retries: int = 1
 
+    @classmethod
+    def begin(cls, spark: SparkSession, folder: str, run_id: str | None, settings: Any) -> "Run":
+        """Start or resume a run.
+
+        Without an id, the folder's last run is resumed if it did not :meth:`finish` and had the same ``settings``.
+        """
+        marker = f"{folder}/{UNFINISHED_MARKER}"
+        if run_id is None:
+            stopped = _read_record(spark, marker)
+            run_id = stopped["run_id"] if stopped.get("settings") == repr(settings) else uuid.uuid4().hex
+        write_marker(spark, marker, json.dumps({"run_id": run_id, "settings": repr(settings)}))
+        return cls(spark, folder, run_id)
+
+    def finish(self) -> None:
+        write_marker(self.spark, f"{self.folder}/{UNFINISHED_MARKER}")
+
     def stage(self, name: str, action: Callable[[], Any]) -> Any:
         """Do a stage unless this run has finished it. Its result, which must be JSON, is kept for a resumed run."""
         marker = f"{self.folder}/_stages/{name}"
-        record = self._record(marker)
+        record = _read_record(self.spark, marker)
         if record.get("run_id") != self.run_id:
             # From here on the stage's output is no longer that of any earlier run.
             write_marker(self.spark, marker)
@@ -62,8 +81,10 @@ class Run:
                 log.warning("Stage %s failed and is tried again", name, exc_info=True)
         return action()
 
-    def _record(self, marker: str) -> dict:
-        try:
-            return json.loads(read_marker(self.spark, marker) or "{}")
-        except json.JSONDecodeError:
-            return {}
+
+def _read_record(spark: SparkSession, marker: str) -> dict:
+    """A marker that is absent, empty or half written records nothing."""
+    try:
+        return json.loads(read_marker(spark, marker) or "{}")
+    except json.JSONDecodeError:
+        return {}

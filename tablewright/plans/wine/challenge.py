@@ -1,7 +1,6 @@
 """The workflow in which two richer feature sets challenge the production model."""
 
-import uuid
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -33,59 +32,61 @@ RESULT = (
 )
 
 
+@dataclass(frozen=True)
+class ChallengeSettings:
+    """The roles of columns, the held-out shares, the outlier rule, the promotion rule and the stress test."""
+
+    key: str = KEY
+    label: str = LABEL
+    test_share: float = TEST_SHARE
+    validation_share: float = TEST_SHARE
+    max_z: float = 3
+    z_tolerance: float = 0.01
+    allowed_shortfall: float = 0.01
+    noise_sd: float = NOISE_SD
+    trials: int = TRIALS
+    seed: int = SEED
+
+
 def challenge_workflow(
     spark: SparkSession,
     source: Source,
     work_folder: str,
     run_id: str | None = None,
-    key: str = KEY,
-    label: str = LABEL,
-    test_share: float = TEST_SHARE,
-    validation_share: float = TEST_SHARE,
-    max_z: float = 3,
-    z_tolerance: float = 0.01,
-    allowed_shortfall: float = 0.01,
-    noise_sd: float = NOISE_SD,
-    trials: int = TRIALS,
-    seed: int = SEED,
+    settings: ChallengeSettings = ChallengeSettings(),
 ) -> Outcome:
     """Load, clean and scale samples, let two feature sets challenge the plain one, and stress-test a new winner.
 
-    The work folder receives the tables raw, clean, train, test and scaling. Give a ``run_id`` to be able to resume.
+    The work folder receives the tables raw, clean, train, test and scaling. A run that stopped resumes when it is
+    started again with the same settings or ``run_id``. Any other start is a new run, which replaces the tables.
     """
     require_apart(spark, source, work_folder)
-    run = Run(spark, work_folder, run_id or uuid.uuid4().hex)
+    run = Run.begin(spark, work_folder, run_id, (source, settings))
+    key, label, seed = settings.key, settings.label, settings.seed
     raw = run.table("raw", lambda: open_input(spark, source, scan_csv))
-    measures = measures_of(raw, key, label)
-
-    def cleaned() -> DataFrame:
-        inliers = filter_zscore(drop_missing_rows(raw), measures, max_z, z_tolerance)
-        return label_encode(inliers, text_columns(raw, exclude=[key, label]))
-
-    clean = run.table("clean", cleaned)
+    clean = run.table("clean", lambda: _clean(raw, settings))
     stages = {
         "summary": lambda: as_records(describe(clean.drop(key))),
-        "split": lambda: split_and_scale(spark, clean, work_folder, test_share, seed, key, label).report,
+        "split": lambda: split_and_scale(spark, clean, work_folder, settings.test_share, seed, key, label).report,
     }
     summary, sizes = concurrently(spark, [partial(run.stage, *stage) for stage in stages.items()])
 
     train, test = (spark.read.parquet(f"{work_folder}/{part}") for part in ("train", "test"))
     classes = class_sizes(train, label)
     tasks = interaction_sets(Task(measures_of(clean, key, label), label, list(classes)))
-    contest = split_exact(train, validation_share, key, seed, held_out="validation", rows=sum(classes.values()))
+    contest = split_exact(train, settings.validation_share, key, seed, "validation", rows=sum(classes.values()))
     scores = concurrently(
         spark, [partial(run.stage, f"train_{name}", partial(_validate, contest, name, tasks[name])) for name in tasks]
     )
     challengers = [name for name in tasks if name != CHAMPION]
-    decision = promote_challenger(inline_table(spark, scores, SCORES), CHAMPION, challengers, allowed_shortfall)
+    decision = promote_challenger(
+        inline_table(spark, scores, SCORES), CHAMPION, challengers, settings.allowed_shortfall
+    )
     winner = decision.first().winner
-
-    def stress_test() -> dict:
-        model = train_classifier(train, tasks[winner], multinomial())
-        result = noise_robustness(model, spread(test), measures, label, key, noise_sd, trials, seed)
-        return {"clean": result.clean_accuracy, "noisy": result.mean_accuracy, "noisy_interval": result.interval()}
-
+    stress_test = partial(_stress_test, train, test, tasks[winner], measures_of(raw, key, label), settings)
     tested = {} if winner == CHAMPION else run.stage("stress_test", stress_test)
+    run.finish()
+
     rows = [
         (name, sizes["rows"], sizes["test_rows"], score, name == winner)
         + tuple(tested.get(figure) if name == winner else None for figure in ("clean", "noisy"))
@@ -99,6 +100,12 @@ def wine_challenge_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     return challenge_workflow(spark, read_samples(spark, data_dir), fresh_folder(spark, "wine-challenge")).table
 
 
+def _clean(raw: DataFrame, settings: ChallengeSettings) -> DataFrame:
+    measures = measures_of(raw, settings.key, settings.label)
+    inliers = filter_zscore(drop_missing_rows(raw), measures, settings.max_z, settings.z_tolerance)
+    return label_encode(inliers, text_columns(raw, exclude=[settings.key, settings.label]))
+
+
 def _validate(contest: DataFrame, name: str, task: Task) -> tuple:
     """One feature set's row of ``SCORES``. A table of added features is staged for its training and then dropped."""
     with scratch_folder(contest.sparkSession, f"features-{name}") as folder:
@@ -107,3 +114,13 @@ def _validate(contest: DataFrame, name: str, task: Task) -> tuple:
         model = train_classifier(contest.where("split = 'train'"), replace(task, preparation=()), multinomial())
         score = accuracy(model.transform(contest.where("split = 'validation'")), task.label, ["prediction"]).first()
     return name, score.n, score.correct, score.accuracy
+
+
+def _stress_test(
+    train: DataFrame, test: DataFrame, task: Task, measures: list[str], settings: ChallengeSettings
+) -> dict:
+    """Refit on all training rows, then score the test rows as they are and with noisy measures."""
+    model = train_classifier(train, task, multinomial())
+    noise = {"sd": settings.noise_sd, "trials": settings.trials, "seed": settings.seed}
+    result = noise_robustness(model, spread(test), measures, task.label, settings.key, **noise)
+    return {"clean": result.clean_accuracy, "noisy": result.mean_accuracy, "noisy_interval": result.interval()}

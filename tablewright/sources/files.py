@@ -4,7 +4,7 @@ Every path can be a file, a folder, a pattern or the address of an object store
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -15,7 +15,7 @@ from tablewright.execution import concurrently
 from tablewright.functions.columns import as_schema, column, present_sql, quote, require_columns
 from tablewright.functions.text import parse_field
 from tablewright.sources.tables import inline_table
-from tablewright.storage import require_replaceable
+from tablewright.storage import fresh_folder, require_replaceable
 
 # CSV as in RFC 4180: inner quotes are doubled, and backslashes and outer spaces are ordinary characters.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -134,6 +134,11 @@ def sink_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def staged(scan: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """A reader that parses raw files once, into Parquet on shared storage, for a job that makes many passes."""
+    return lambda spark, path: sink_parquet(scan(spark, path), fresh_folder(spark, "staged-input"))
+
+
 def _writer(df: DataFrame, path: str, mode: str, files: int | None = None) -> DataFrameWriter:
     if mode == "overwrite":
         require_replaceable(df.sparkSession, path)

@@ -4,13 +4,14 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tablewright.functions.columns import present
 from tablewright.storage import runs_in_one_process
 
 SETTINGS_PREFIX = "spark.tablewright.jdbc."
 DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
+LOAD_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -48,9 +49,18 @@ class Database:
 
 
 def sink_jdbc(df: DataFrame, database: Database, table: str) -> None:
-    """Create or replace a database table with matching column types. NaN is stored as null."""
+    """Create or replace a database table with matching column types. NaN is stored as null.
+
+    A task that is lost just after its commit is run again and inserts its rows twice. So the rows are counted
+    afterwards, and the load is repeated if they are too many.
+    """
     storable = df.withColumns({name: present(df, name) for name in df.columns})
-    storable.write.format("jdbc").options(**database.source_options(), dbtable=table).save(mode="overwrite")
+    rows = df.count()
+    for _ in range(LOAD_ATTEMPTS):
+        storable.write.format("jdbc").options(**database.source_options(), dbtable=table).save(mode="overwrite")
+        if _ask(df.sparkSession, database, f"SELECT COUNT(*) AS n FROM {table}")[0] == rows:
+            return
+    raise RuntimeError(f"{table} does not hold the {rows:,} rows that were written to it")
 
 
 def scan_jdbc(spark: SparkSession, database: Database, table: str, split_by: str | None = None) -> DataFrame:
@@ -60,6 +70,9 @@ def scan_jdbc(spark: SparkSession, database: Database, table: str, split_by: str
         return reader.load()
     dialect = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
     name = dialect.quoteIdentifier(split_by)
-    extent = f"SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {table}"
-    lo, hi = spark.read.format("jdbc").options(**database.source_options(), query=extent).load().first()
+    lo, hi = _ask(spark, database, f"SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {table}")
     return reader.options(partitionColumn=split_by, lowerBound=lo or 0, upperBound=hi or 0).load()
+
+
+def _ask(spark: SparkSession, database: Database, aggregate_query: str) -> Row:
+    return spark.read.format("jdbc").options(**database.source_options(), query=aggregate_query).load().first()

@@ -5,14 +5,20 @@ import pandas as pd
 import pytest
 
 from tablewright import cli
+from tablewright.plans.wine.challenge import ChallengeSettings, challenge_workflow
 
 
 @pytest.mark.parametrize("name", cli.JOBS)
 def test_the_options_of_every_job_fit_its_function(name):
     signature = inspect.signature(cli.JOBS[name])
     required = [each.name for each in signature.parameters.values() if each.default is each.empty][1:]
-    settings = vars(cli.build_parser().parse_args([name, *[f"--{option.replace('_', '-')}=x" for option in required]]))
-    signature.bind("session", **{option: settings[option] for option in settings.keys() & signature.parameters.keys()})
+    options = cli.build_parser().parse_args([name, *[f"--{option.replace('_', '-')}=x" for option in required]])
+    signature.bind("session", **cli.job_arguments(cli.JOBS[name], options))
+
+
+def test_the_fields_of_a_settings_class_are_options():
+    options = cli.build_parser().parse_args(["wine-challenge", "--source=a", "--work-folder=b", "--max-z=2.5"])
+    assert cli.job_arguments(challenge_workflow, options)["settings"] == ChallengeSettings(max_z=2.5)
 
 
 def test_lists_and_mappings_are_parsed():

@@ -22,3 +22,14 @@ def test_a_stage_that_another_run_began_to_replace_is_redone(spark, tmp_path):
     with pytest.raises(KeyboardInterrupt):
         Run(spark, str(tmp_path), "b").stage("count", Mock(side_effect=KeyboardInterrupt))
     assert Run(spark, str(tmp_path), "a").stage("count", lambda: 3) == 3
+
+
+def test_without_an_id_only_a_stopped_run_with_the_same_settings_is_resumed(spark, tmp_path):
+    def begin(settings):
+        return Run.begin(spark, str(tmp_path), None, settings)
+
+    stopped = begin("monday")
+    resumed = begin("monday")
+    resumed.finish()
+    assert resumed == stopped
+    assert len({stopped.run_id, begin("monday").run_id, begin("tuesday").run_id}) == 3

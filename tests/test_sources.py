@@ -2,6 +2,7 @@ import math
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tablewright import storage
@@ -96,6 +97,20 @@ def test_a_database_table_is_replaced_and_read_in_ranges(spark, table):
     assert_rows(read, [(1, None, None), (50, 0.1, "é"), (None, 2.0, "")])
 
 
+def test_a_load_that_inserted_rows_twice_is_repeated(spark, table, monkeypatch):
+    save = DataFrameWriter.save
+
+    def insert_twice(writer, mode):
+        monkeypatch.undo()
+        save(writer, mode=mode)
+        save(writer, mode="append")
+
+    monkeypatch.setattr(DataFrameWriter, "save", insert_twice)
+    database = jdbc.Database.embedded(spark)
+    jdbc.sink_jdbc(table("id INT", [1]), database, "t")
+    assert_rows(jdbc.scan_jdbc(spark, database, "t"), [(1,)])
+
+
 def test_merge_table_applies_each_complete_batch_once(spark, table, tmp_path):
     schema = "k STRING, total BIGINT, note STRING"
     counts = MergeTable(spark, str(tmp_path), schema, ["k"], {"total": F.sum("total")}, compact_every=2)

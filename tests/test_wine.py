@@ -75,7 +75,9 @@ def test_strong_noise_brings_accuracy_close_to_chance(spark, small_data):
 def test_a_winning_challenger_is_stress_tested_and_a_finished_run_is_not_redone(spark, odd_data, tmp_path):
     with_text = samples.read_samples(spark, odd_data).withColumn("cellar", F.expr("if(row_id % 2 = 0, 'west', 'east')"))
     before = set(list_names(spark, shared_folder(spark)))
-    outcome = challenge.challenge_workflow(spark, with_text, str(tmp_path), "first", allowed_shortfall=1)
+    outcome = challenge.challenge_workflow(
+        spark, with_text, str(tmp_path), "first", challenge.ChallengeSettings(allowed_shortfall=1)
+    )
     found = outcome.table.toPandas().set_index("feature_set")
 
     assert set(found.clean_rows) == {run_sql(WINE_CLEAN_OUTLIERS, odd_data).num_rows}
@@ -90,10 +92,12 @@ def test_a_winning_challenger_is_stress_tested_and_a_finished_run_is_not_redone(
 
     written = set(tmp_path.glob("*/*.parquet"))
     resumed = challenge.challenge_workflow(
-        spark, "/input/is/not/read/again", str(tmp_path), "first", allowed_shortfall=1
+        spark, "/input/is/not/read/again", str(tmp_path), "first", challenge.ChallengeSettings(allowed_shortfall=1)
     )
     assert_rows(resumed.table, rows_of(outcome.table))
     assert set(tmp_path.glob("*/*.parquet")) == written
 
-    defended = challenge.challenge_workflow(spark, with_text, str(tmp_path), "first", allowed_shortfall=-1).table
+    defended = challenge.challenge_workflow(
+        spark, with_text, str(tmp_path), "first", challenge.ChallengeSettings(allowed_shortfall=-1)
+    ).table
     assert_rows(defended.where("chosen OR test_accuracy > 0").select("feature_set", "noisy_accuracy"), [("base", None)])
