@@ -163,7 +163,7 @@ def assemble_features(df: DataFrame, features: Sequence[str], label: str, out: s
     values = ", ".join(f"double({quote(name)})" for name in features)
     # transform() also keeps a hundred derived features out of one generated method, too long for the JVM to compile.
     checked = F.expr(f"transform(array({values}), x -> ifnull(nanvl(x, NULL), raise_error('A feature is missing')))")
-    assembled = df.withColumn(out, array_to_vector(checked))
+    assembled = df.withColumn(out, checked).withColumn(out, array_to_vector(column(out)))
     return assembled.withMetadata(out, {"ml_attr": {"num_attrs": len(features)}})
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tablewright.functions.columns import as_double, column, columns_of_type, literal, literal_sql, quote
+from tablewright.functions.columns import as_double, column, columns_of_type, literal, literal_sql, one_of_sql, quote
 from tablewright.storage import checkpoint
 
 BROADCAST_BYTES = 64 * 2**20

@@ -40,13 +40,13 @@ def daily_workflow(
     def stage_features(added: str) -> DataFrame:
         return run.table(f"features_{added}", lambda: with_power_features(cleaned, [added]), as_csv=True)
 
-    feature_tables = concurrently(spark, [partial(stage_features, added) for added in POWER_FEATURES])
-    staged = dict(zip(POWER_FEATURES, feature_tables))
+    written = concurrently(spark, [partial(stage_features, added) for added in POWER_FEATURES])
+    feature_tables = dict(zip(POWER_FEATURES, written))
 
     def predict(name: str) -> DataFrame:
         added, classifier = models[name]
-        features = [feature for feature in staged[added].columns if feature not in (KEY, LABEL)]
-        rows = split_random(diagnosed(staged[added]), TEST_SHARE, KEY, seed)
+        features = [feature for feature in feature_tables[added].columns if feature not in (KEY, LABEL)]
+        rows = split_random(diagnosed(feature_tables[added]), TEST_SHARE, KEY, seed)
         task = Task(features, LABEL, preparation=[MeanImputer(features)])
         scored = train_classifier(rows.where("split = 'train'"), task, classifier).transform(rows)
         return scored.select(KEY, LABEL, "split", F.col("prediction").alias(f"{name}_prediction"))
