@@ -13,9 +13,13 @@ from tablewright.storage import holds_parquet
 Source = DataFrame | str
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table, as a Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table stored as ``<data_dir>/<name>.parquet``, which can be a file or a folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def open_input(spark: SparkSession, source: Source, scan_files: Callable[[SparkSession, str], DataFrame]) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.ordering import dedupe_first
-from tablewright.plans.cars.listings import FIELDS, LISTING, priced_listings, read_car_files
+from tablewright.plans.cars.listings import FIELDS, LISTING, priced_listings
 from tablewright.plans.outcome import Outcome
 from tablewright.sources.drop_folder import watch_folder
 from tablewright.sources.merge_table import MergeTable
-from tablewright.sources.tables import Source
+from tablewright.sources.tables import Source, table_path
 from tablewright.storage import fresh_folder, require_apart
 from tablewright.streaming.feeds import FILES_PER_BATCH, drain, open_stream, replay
 
@@ -36,4 +36,5 @@ def keep_catalog(spark: SparkSession, source: Source, output: str, files_per_bat
 
 def stream_cars_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after all stored price lists have passed through :func:`keep_catalog`."""
-    return keep_catalog(spark, replay(read_car_files(spark, data_dir)), fresh_folder(spark, "car-stream")).table
+    files = replay(spark, table_path(data_dir, "car_files"))
+    return keep_catalog(spark, files, fresh_folder(spark, "car-stream")).table

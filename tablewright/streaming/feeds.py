@@ -1,7 +1,7 @@
 """Starting and draining streams."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,25 +27,24 @@ def open_stream(
     return read(spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE), source)
 
 
-def replay(table: DataFrame, batches: int = REPLAY_BATCHES, time: str | None = None) -> DataFrame:
-    """A stored table as a stream of about that many batches, for backfilling a streaming job with history.
+def replay(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = ("*",),
+    batches: int = REPLAY_BATCHES,
+    time: str | None = None,
+) -> DataFrame:
+    """A Parquet table as a stream of about that many batches, for backfilling a streaming job with history.
 
-    With ``time``, a timestamp column, earlier rows come in earlier batches.
+    With ``time``, a timestamp column, earlier rows come in earlier batches. The table is copied into new files only
+    for that, or if it has fewer files than batches; otherwise it is read where it lies.
     """
-    spark = table.sparkSession
-    landing = fresh_folder(spark, "replay")
-    if time is None:
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(landing)
-    else:
-        moment = F.zeroifnull(F.unix_seconds(column(time).cast("timestamp")))
-        shares = [batch / batches for batch in range(1, batches)]
-        cuts = table.select(moment.alias("moment")).approxQuantile("moment", shares, 0.01)
-        # A file source takes files in the order in which they were written.
-        for start, end in pairwise([-math.inf, *cuts, math.inf]):
-            table.where((moment > start) & (moment <= end)).write.parquet(landing, mode="append")
-    files = len(spark.read.schema(table.schema).parquet(landing).inputFiles())
-    reader = spark.readStream.option("maxFilesPerTrigger", math.ceil(files / batches))
-    return reader.schema(table.schema).parquet(landing)
+    table = spark.read.parquet(path).select(*columns)
+    if time is not None or len(table.inputFiles()) < batches:
+        path = fresh_folder(spark, "replay")
+        _write_deliveries(table, path, batches, time)
+    files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
 
 
 def drain(writer: DataStreamWriter, output: str) -> dict[str, int | None]:
@@ -60,3 +59,15 @@ def drain(writer: DataStreamWriter, output: str) -> dict[str, int | None]:
         query.stop()
     done = [progress.batchId for progress in query.recentProgress if "addBatch" in progress.durationMs]
     return {"last_batch": max(done, default=None)}
+
+
+def _write_deliveries(table: DataFrame, folder: str, deliveries: int, time: str | None) -> None:
+    if time is None:
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / deliveries)).parquet(folder)
+        return
+    moment = F.zeroifnull(F.unix_seconds(column(time).cast("timestamp")))
+    shares = [delivery / deliveries for delivery in range(1, deliveries)]
+    cuts = table.select(moment.alias("moment")).approxQuantile("moment", shares, 0.01)
+    # A file source takes files in the order in which they were written.
+    for start, end in pairwise([-math.inf, *cuts, math.inf]):
+        table.where((moment > start) & (moment <= end)).write.parquet(folder, mode="append")

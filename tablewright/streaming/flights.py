@@ -7,10 +7,10 @@ from tablewright.execution import collect_bounded, concurrently
 from tablewright.functions.columns import as_double, as_schema
 from tablewright.operators.joins import lookup
 from tablewright.operators.ordering import dedupe_first
-from tablewright.plans.flights.reports import DELIVERY_ORDER, FLIGHT, MONTH, read_flights
+from tablewright.plans.flights.reports import DELIVERY_ORDER, FLIGHT, MONTH
 from tablewright.plans.outcome import Outcome
 from tablewright.sources.merge_table import MergeTable
-from tablewright.sources.tables import Source
+from tablewright.sources.tables import Source, table_path
 from tablewright.storage import checkpoint, fresh_folder, require_apart
 from tablewright.streaming.feeds import FILES_PER_BATCH, drain, open_stream, replay
 
@@ -73,5 +73,5 @@ def keep_daily_delays(
 
 def stream_flights_daily_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily figures after all stored reports have passed through :func:`keep_daily_delays` in delivery order."""
-    reports = replay(read_flights(spark, data_dir).select(*as_schema(REPORT).names), time="loaded_at")
+    reports = replay(spark, table_path(data_dir, "flights"), as_schema(REPORT).names, time="loaded_at")
     return keep_daily_delays(spark, reports, fresh_folder(spark, "flight-stream")).table

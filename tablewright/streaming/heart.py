@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.repair import apply_repairs, load_repairs, save_repairs
-from tablewright.plans.heart.exams import KEY, read_exams
+from tablewright.plans.heart.exams import KEY
 from tablewright.plans.heart.preparation import fit_feature_repairs
 from tablewright.plans.outcome import Outcome
 from tablewright.sources.files import scan_csv
-from tablewright.sources.tables import Source, open_input
+from tablewright.sources.tables import Source, open_input, table_path
 from tablewright.storage import fresh_folder, require_apart
 from tablewright.streaming.feeds import FILES_PER_BATCH, drain, open_stream, replay
 
@@ -35,6 +35,6 @@ def repair_arrivals(
 
 def stream_heart_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored exams after :func:`repair_arrivals`, with statistics learned from them beforehand."""
-    exams, folder = read_exams(spark, data_dir).select(KEY, *REPAIRED), fresh_folder(spark, "exam-stream")
+    exams, folder = table_path(data_dir, "heart_exams"), fresh_folder(spark, "exam-stream")
     learn_repairs(spark, exams, f"{folder}/statistics")
-    return repair_arrivals(spark, replay(exams), f"{folder}/statistics", folder).table
+    return repair_arrivals(spark, replay(spark, exams, [KEY, *REPAIRED]), f"{folder}/statistics", folder).table

@@ -3,11 +3,10 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.execution import concurrently
 from tablewright.plans.outcome import Outcome
 from tablewright.plans.passengers.features import read_passengers
 from tablewright.plans.passengers.survival import fit_and_store, score
-from tablewright.sources.tables import Source, inline_table
+from tablewright.sources.tables import Source, inline_table, table_path
 from tablewright.storage import exists, fresh_folder, require_apart
 from tablewright.streaming.feeds import FILES_PER_BATCH, drain, open_stream, replay
 
@@ -38,8 +37,6 @@ def score_arrivals(
 
 def stream_passenger_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored passengers after :func:`score_arrivals`, with a model fitted to the labelled ones beforehand."""
-    passengers, folder = read_passengers(spark, data_dir), fresh_folder(spark, "passenger-stream")
-    _, arrivals = concurrently(
-        spark, [lambda: fit_and_store(passengers, f"{folder}/model"), lambda: replay(passengers)]
-    )
-    return score_arrivals(spark, arrivals, f"{folder}/model", folder).table
+    folder = fresh_folder(spark, "passenger-stream")
+    fit_and_store(read_passengers(spark, data_dir), f"{folder}/model")
+    return score_arrivals(spark, replay(spark, table_path(data_dir, "passengers")), f"{folder}/model", folder).table

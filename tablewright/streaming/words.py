@@ -7,7 +7,7 @@ from tablewright.operators.profile import word_count
 from tablewright.plans.outcome import Outcome
 from tablewright.plans.words.counting import MIN_COUNT
 from tablewright.sources.merge_table import MergeTable
-from tablewright.sources.tables import Source, read_table
+from tablewright.sources.tables import Source, table_path
 from tablewright.storage import fresh_folder, require_apart
 from tablewright.streaming.feeds import FILES_PER_BATCH, drain, open_stream, replay
 
@@ -31,5 +31,5 @@ def keep_word_counts(
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words seen at least three times after all stored lines have passed through :func:`keep_word_counts`."""
-    lines = replay(read_table(spark, data_dir, "text_lines").select("line_text"))
+    lines = replay(spark, table_path(data_dir, "text_lines"), ["line_text"])
     return keep_word_counts(spark, lines, fresh_folder(spark, "word-stream")).table

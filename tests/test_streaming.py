@@ -37,8 +37,9 @@ def forget_commit(output, batch_id: int):
 
 def test_a_replay_delivers_every_row_once_in_time_order(spark, tmp_path):
     rows = spark.range(90, numPartitions=1).selectExpr("id", "timestamp_seconds(1000 - id) AS at")
-    batches = []
-    writer = replay(rows, time="at").writeStream.foreachBatch(lambda batch, _: batches.append(sorted(batch.collect())))
+    rows.write.parquet(f"{tmp_path}/table")
+    stream, batches = replay(spark, f"{tmp_path}/table", time="at"), []
+    writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(sorted(batch.collect())))
     assert drain(writer, str(tmp_path)) == {"last_batch": 2}
     assert [row.id for batch in reversed(batches) for row in batch] == list(range(90))
 
