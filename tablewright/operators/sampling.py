@@ -3,9 +3,13 @@
 A row's fate depends only on its unique ``key`` and the seed, never on how the table is ordered or divided. Exact
 sizes need no sort of the table either: they come from finding the draws at which the parts meet and comparing each
 row with those.
+
+The two operators that draw independently per row also work without a key. They then repeat only for the same order
+and partitioning.
 """
 
 import math
+import zlib
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
@@ -25,9 +29,9 @@ MAX_CLASSES = 100_000
 LOWEST_DRAW, HIGHEST_DRAW = -(2**63), 2**63 - 1
 
 
-def sample_fraction(df: DataFrame, fraction: float, key: str, seed: int) -> DataFrame:
+def sample_fraction(df: DataFrame, fraction: float, key: str | None, seed: int) -> DataFrame:
     """Keep each row independently with probability ``fraction``."""
-    return df.where(uniform(key, seed, "sample") < _share(fraction))
+    return df.where(_independent_draw(key, seed, "sample") < _share(fraction))
 
 
 def sample_n(df: DataFrame, n: int, key: str, seed: int) -> DataFrame:
@@ -38,9 +42,10 @@ def sample_n(df: DataFrame, n: int, key: str, seed: int) -> DataFrame:
     return _deal(df, random_bits(key, seed, "sample"), {None: [n, rows - n]}).where("_part = 0").drop("_part")
 
 
-def split_random(df: DataFrame, test: float, key: str, seed: int) -> DataFrame:
+def split_random(df: DataFrame, test: float, key: str | None, seed: int) -> DataFrame:
     """Add ``split``: 'test' with probability ``test``, independently per row, else 'train'."""
-    return df.withColumn("split", F.when(uniform(key, seed, "split") < _share(test), "test").otherwise("train"))
+    held_out = _independent_draw(key, seed, "split") < _share(test)
+    return df.withColumn("split", F.when(held_out, "test").otherwise("train"))
 
 
 def held_out_rows(rows: int, share: float) -> int:
@@ -98,6 +103,10 @@ def class_sizes(df: DataFrame, label: str) -> dict[Any, int]:
     return dict(sorted(rows, key=lambda row: (row[0] is not None, row[0])))
 
 
+def _independent_draw(key: str | None, seed: int, purpose: str) -> Column:
+    return uniform(key, seed, purpose) if key else F.rand(zlib.crc32(purpose.encode()) + seed)
+
+
 def _share(share: float) -> float:
     if not 0 <= share <= 1:
         raise ValueError(f"A share lies between 0 and 1, unlike {share}")

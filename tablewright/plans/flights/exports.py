@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import quote
 from tablewright.operators.ordering import sort_rows
 from tablewright.operators.projection import nan_to_null, rename_columns
 from tablewright.operators.sampling import sample_fraction, sample_n
@@ -42,12 +41,13 @@ def export_sample(
     """Draw a repeatable sample and export it as headerless CSV and as one CSV file with a header.
 
     The headerless folder ``<output>/sample`` must not exist yet. The file in ``<output>/single_file`` is made from
-    it by one task; leave it out for a sample too large to open by hand. CSV input is passed through as text.
+    it by one task; leave it out for a sample too large to open by hand. CSV input is passed through as text. Give
+    an empty ``key`` for input without a unique column.
     """
     require_apart(spark, source, output)
     sample = sample_fraction(open_input(spark, source, partial(scan_csv, infer=False)), fraction, key, seed)
     # Without the rebalance, every input split would leave its own tiny file.
-    sink_csv(sample.hint("rebalance", quote(key)), f"{output}/sample", header=False, mode="errorifexists")
+    sink_csv(sample.hint("rebalance"), f"{output}/sample", header=False, mode="errorifexists")
     exported = scan_csv_typed(spark, f"{output}/sample", sample.schema, multiline=True)
     if single_file:
         sink_csv(exported, f"{output}/single_file", files=1)

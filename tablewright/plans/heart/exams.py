@@ -1,12 +1,16 @@
 """The exam table: the roles of its columns, and the rows that jobs start from."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.ordering import drop_last_rows
 from tablewright.operators.projection import select_columns
 from tablewright.operators.repair import Valid
-from tablewright.sources.tables import read_table
+from tablewright.sources.files import staged
+from tablewright.sources.keyed import scan_csv_keyed
+from tablewright.sources.tables import Source, open_input, read_table
 
 KEY, FILE, LABEL = "row_id", "file_id", "target"
 TRAILER_ROWS = 2
@@ -47,6 +51,11 @@ def read_exams(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "heart_exams")
 
 
+def open_exams(spark: SparkSession, source: Source) -> DataFrame:
+    """Exams from a table or from CSV exports. Exports without ids get them from their files and row order."""
+    return open_input(spark, source, staged(partial(scan_csv_keyed, key=KEY, file_key=FILE)))
+
+
 def model_rows(exams: DataFrame) -> DataFrame:
     """The key, model features and label of all exams but the trailer rows that end each export file."""
     wanted = select_columns(exams, [KEY, FILE, *MODEL_FEATURES, LABEL])

@@ -11,12 +11,11 @@ from tablewright.ml.classifiers import Task, kernel_svm, linear_svm, logistic, t
 from tablewright.ml.stages import MeanImputer
 from tablewright.operators.metrics import accuracy
 from tablewright.operators.sampling import split_random
-from tablewright.plans.heart.exams import KEY, LABEL, SEED, TEST_SHARE, diagnosed, read_exams
+from tablewright.plans.heart.exams import KEY, LABEL, SEED, TEST_SHARE, diagnosed, open_exams, read_exams
 from tablewright.plans.heart.preparation import POWER_FEATURES, clean_with_rates, with_power_features
 from tablewright.plans.outcome import Outcome
 from tablewright.plans.restartable import Run
-from tablewright.sources.files import scan_csv, staged
-from tablewright.sources.tables import Source, open_input
+from tablewright.sources.tables import Source
 from tablewright.storage import fresh_folder, require_apart
 
 
@@ -35,7 +34,7 @@ def daily_workflow(
         "kernel_svm": ("age_squared", kernel_svm(seed=seed)),
         "logistic": ("trestbps_sqrt", logistic()),
     }
-    cleaned = run.table("cleaned", lambda: clean_with_rates(open_input(spark, source, staged(scan_csv))), as_csv=True)
+    cleaned = run.table("cleaned", lambda: clean_with_rates(open_exams(spark, source)), as_csv=True)
 
     def stage_features(added: str) -> DataFrame:
         return run.table(f"features_{added}", lambda: with_power_features(cleaned, [added]), as_csv=True)

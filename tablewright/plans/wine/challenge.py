@@ -20,7 +20,8 @@ from tablewright.operators.sampling import class_sizes, split_exact
 from tablewright.plans.outcome import Outcome, as_records
 from tablewright.plans.restartable import Run
 from tablewright.plans.wine.samples import KEY, LABEL, SEED, TEST_SHARE, measures_of, read_samples, split_and_scale
-from tablewright.sources.files import scan_csv, sink_parquet
+from tablewright.sources.files import sink_parquet
+from tablewright.sources.keyed import scan_csv_keyed
 from tablewright.sources.tables import Source, inline_table, open_input
 from tablewright.storage import fresh_folder, require_apart, scratch_folder
 
@@ -63,7 +64,7 @@ def challenge_workflow(
     require_apart(spark, source, work_folder)
     run = Run.begin(spark, work_folder, run_id, (source, settings))
     key, label, seed = settings.key, settings.label, settings.seed
-    raw = run.table("raw", lambda: open_input(spark, source, scan_csv))
+    raw = run.table("raw", lambda: open_input(spark, source, partial(scan_csv_keyed, key=key)))
     clean = run.table("clean", lambda: _clean(raw, settings))
     stages = {
         "summary": lambda: as_records(describe(clean.drop(key))),

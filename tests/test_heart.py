@@ -6,9 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tablewright.plans.heart import cleaning, models, selection, smoking, splits, workflow
+from tablewright.plans.heart import cleaning, models, preparation, selection, smoking, splits, workflow
 from tablewright.plans.heart.exams import MEASURES, MODEL_FEATURES, read_exams
-from tablewright.plans.heart.sql import REPAIRED_MEASURES
+from tablewright.plans.heart.sql import HEART_PREPARE_WITH_RATES, REPAIRED_MEASURES
 from tests import brute_force
 from tests.support import assert_rows, rows_of, run_sql, stored
 
@@ -53,6 +53,16 @@ def test_cleaning_reads_csv_with_any_roles_and_replaces_its_output(spark, tmp_pa
     assert_rows(outcome.table.select("column_name", "n", "median"), [("flag", 6, 1.0), ("size (cm)", 6, 11.5)])
 
 
+def test_exports_without_ids_are_prepared_like_the_table(spark, tiny_data, tmp_path):
+    (tmp_path / "in").mkdir()
+    for file_id, exams in stored(tiny_data, "heart_exams").sort_values("row_id").groupby("file_id"):
+        exams.drop(columns=["row_id", "file_id"]).to_csv(tmp_path / f"in/{file_id:04}.csv", index=False)
+    prepared = preparation.prepare_with_rates(spark, f"{tmp_path}/in", f"{tmp_path}/out").table
+    expected = run_sql(f"FROM ({HEART_PREPARE_WITH_RATES}) ORDER BY row_id", tiny_data).to_pandas()
+    found = prepared.orderBy("row_id").toPandas()
+    pd.testing.assert_frame_equal(found.drop(columns="row_id"), expected.drop(columns="row_id"), check_dtype=False)
+
+
 def test_log_normality_equals_numpy(spark, odd_data, tmp_path):
     outcome = cleaning.log_normality_report(spark, read_exams(spark, odd_data), str(tmp_path))
     expected, histograms = [], {}

@@ -3,11 +3,12 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 import tablewright
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, settings
 
 
 def queries_with_sql():
@@ -19,17 +20,29 @@ def queries_with_sql():
         for name, query in inspect.getmembers(module, inspect.isfunction):
             sql = statements.get(module.__package__, {}).get(name.upper())
             if sql and query.__module__ == module.__name__:
-                yield pytest.param(query, sql, id=name)
+                yield name, (query, sql)
 
 
-QUERIES_WITH_SQL = list(queries_with_sql())
+QUERIES_WITH_SQL = dict(queries_with_sql())
 
 
-@pytest.mark.parametrize(("query", "sql"), QUERIES_WITH_SQL)
-def test_on_given_tables(spark, small_data, query, sql):
-    assert_matches_sql(query(spark, small_data), sql, small_data)
+@pytest.fixture(scope="module", params=["small_data", "odd_data"])
+def comparisons(request, spark):
+    """The selected comparisons, started side by side because each alone leaves most cores idle.
 
+    The odd tables are also kept in many slices, as large tables are.
+    """
+    data_dir = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
+    merge_partitions = {"spark.sql.adaptive.coalescePartitions.enabled": str(request.param == "small_data")}
 
-@pytest.mark.parametrize(("query", "sql"), QUERIES_WITH_SQL)
-def test_on_odd_tables_in_many_slices(spark, odd_data, many_slices, query, sql):
-    assert_matches_sql(query(spark, odd_data), sql, odd_data)
+    def compare(query, sql):
+        assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+    with settings(spark, merge_partitions), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, *pair) for name, pair in QUERIES_WITH_SQL.items() if name in selected}
+
+
+@pytest.mark.parametrize("name", QUERIES_WITH_SQL)
+def test_query_equals_its_sql(comparisons, name):
+    comparisons[name].result()

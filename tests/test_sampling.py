@@ -34,6 +34,12 @@ def test_draws_are_uniform_and_ignore_order_and_partitioning(rows, name):
     assert len(drawn(rows, 2) & first) < 100
 
 
+def test_rows_without_a_key_can_be_sampled_and_then_split(rows):
+    sample = sampling.sample_fraction(rows.drop("id"), 0.2, None, 1)
+    sizes = dict(sampling.split_random(sample, 0.2, None, 1).groupBy("split").count().collect())
+    assert sizes == pytest.approx({"train": 800, "test": 200}, rel=0.2)
+
+
 def test_an_exact_split_does_not_shuffle_the_table(rows):
     assert "Exchange" not in plan_of(sampling.split_exact(rows, 0.2, "id", 1))
 

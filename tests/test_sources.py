@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright import storage
 from tablewright.sources import files, jdbc
+from tablewright.sources.keyed import scan_csv_keyed
 from tablewright.sources.merge_table import MergeTable
 from tests.support import assert_rows, settings
 
@@ -59,6 +60,16 @@ def test_columns_are_picked_by_each_deliverys_own_header(spark, tmp_path):
         files.scan_csv_columns(spark, paths, "x INT, extra STRING")
 
 
+def test_rows_without_a_key_are_numbered_in_file_order_across_splits(spark, tmp_path, many_slices):
+    for name, values in {"a.csv": range(30), "b.csv": range(30, 400)}.items():
+        (tmp_path / name).write_text("\n".join(["v.x", *map(str, values)]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        keyed = scan_csv_keyed(spark, str(tmp_path), "id", "file")
+    expected = [(value + 1, "a.csv" if value < 30 else "b.csv", value) for value in range(400)]
+    assert_rows(keyed.withColumn("file", F.substring_index("file", "/", -1)), expected)
+    assert scan_csv_keyed(spark, str(tmp_path), "v.x").columns == ["v.x"]
+
+
 def test_a_bad_field_never_spoils_its_line(table):
     lines = table("line STRING", ["1, a,2.5,extra"], ['x,"b, ""c""", NaN'], ["3"], ["   "], [""], ["\t"], ["4,, 1e1"])
     assert_rows(

@@ -19,6 +19,12 @@ def wines(odd_data):
     return stored(odd_data, "wine_samples").set_index("row_id").sort_index()
 
 
+def test_a_plain_file_with_other_names_is_cleaned_like_the_table(spark, odd_data, wines, tmp_path):
+    wines.rename(columns=lambda name: name.capitalize().replace("_", ".")).to_csv(tmp_path / "in.csv", index=False)
+    cleaned = samples.clean_samples(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out", label="Wine").table
+    assert_rows(cleaned.select("`Malic.acid`"), rows_of(run_sql(WINE_CLEAN_OUTLIERS, odd_data).select(["malic_acid"])))
+
+
 def test_both_parts_are_scaled_by_the_training_rows(spark, odd_data, wines):
     found = samples.wine_split_and_scale(spark, odd_data).toPandas().set_index("row_id").sort_index()
     measures = wines.dropna().drop(columns="wine")
