@@ -57,6 +57,23 @@ def random_odd(seed: int | Sequence[int], shape: int | tuple[int, ...]) -> np.nd
     return np.random.default_rng(seed).integers(0, 2**64, shape, np.uint64) | np.uint64(1)
 
 
+def bytes_for(largest: int) -> int:
+    """How many bytes an unsigned number up to ``largest`` takes."""
+    return max(1, (int(largest).bit_length() + 7) // 8)
+
+
+def pack(numbers: np.ndarray, width: int) -> np.ndarray:
+    """The ``width`` low bytes of each number, little-endian, one matrix row each."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width]
+
+
+def unpack(packed: np.ndarray) -> np.ndarray:
+    """The inverse of :func:`pack`."""
+    padded = np.zeros((len(packed), 8), np.uint8)
+    padded[:, : packed.shape[1]] = packed
+    return padded.view("<i8").ravel()
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str], rows: int) -> Iterator[pa.Table]:
     """Regroup batches that are sorted by ``keys`` into tables of about ``rows`` rows that divide no group."""
     held: list[pa.RecordBatch] = []

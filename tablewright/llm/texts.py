@@ -3,7 +3,6 @@
 import os
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -76,7 +75,6 @@ def characters(texts: pa.Array) -> Ragged:
     return Ragged(code_points(Ragged.from_arrow(texts)), offsets_of(pc.utf8_length(texts).to_numpy()))
 
 
-@cache
 def characters_matching(character_class: str) -> np.ndarray:
     """For every code point, whether it is in a character class of a regular expression."""
     everything = np.arange(CODE_POINTS, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
@@ -86,7 +84,6 @@ def characters_matching(character_class: str) -> np.ndarray:
     return matching
 
 
-@cache
 def folding_table(character_class: str = r"[\p{L}\p{M}\p{N}]") -> np.ndarray:
     """Maps the code points of a character class to their lower case, and all others to zero."""
     table = np.where(characters_matching(character_class), np.arange(CODE_POINTS, dtype=np.uint32), np.uint32(0))
