@@ -6,15 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.execution import spread
+from tablewright.llm.decontamination import flag_leaks
 from tablewright.llm.embeddings import embedding_groups
+from tablewright.llm.language import fit_language_model, identify_languages
+from tablewright.llm.personal_data import find_personal_data
+from tablewright.llm.pieces import compile_pieces, encode_pieces
+from tablewright.llm.repeats import remove_repeats
 from tablewright.llm.secret_scan import BASE_RULES, scan_secrets
 from tablewright.llm.simhash import simhash_groups
 from tablewright.llm.texts import tokenizer_file
 from tablewright.llm.token_counts import count_tokens, read_word_pieces
+from tablewright.llm.token_shards import read_token_documents, write_token_shards
+from tablewright.llm.written_formats import FORMAT_KINDS
 from tablewright.sources.tables import read_table
 from tablewright.storage import fresh_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 1
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,12 +30,48 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(_texts(spark, data_dir), read_word_pieces(tokenizer_file(PIECE_MODEL))).drop("text")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it contains benchmark items, which ones, and with how few edits."""
+    return flag_leaks(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the held-out third of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = _texts(spark, data_dir, "lang").withColumn("held_out", held_out)
+    model = fit_language_model(docs.where("NOT held_out"))
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all 50-byte strings of earlier documents go, and a digest of what it keeps."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in every document, counted by kind and listed as spans, starting from an empty ledger."""
     scanned = scan_secrets(read_table(spark, data_dir, "documents"), fresh_folder(spark, "secret-ledger"))
     return _span_report(scanned, "findings", [rule.kind for rule in BASE_RULES])
 
 
+def token_shard_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ids of all documents as compressed shards, and report each document's place and checksum from those."""
+    folder = fresh_folder(spark, "token-shards")
+    write_token_shards(read_table(spark, data_dir, "documents"), folder, tokenizer_file(WORD_TOKENIZER), END_ID)
+    return read_token_documents(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, and whether decoding them gives its text back."""
+    return encode_pieces(_texts(spark, data_dir), compile_pieces(tokenizer_file(PIECE_MODEL))).drop("text")
+
+
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint over three-word shingles, and its group of fingerprints within three bits."""
     groups = simhash_groups(_texts(spark, data_dir))
@@ -39,6 +83,11 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_groups(read_table(spark, data_dir, "embeddings"))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document, counted by written format and listed as spans."""
+    return _span_report(find_personal_data(_texts(spark, data_dir)), "spans", FORMAT_KINDS)
+
+
 def _texts(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text", *others))
 
