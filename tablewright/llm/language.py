@@ -19,7 +19,7 @@ from tablewright.execution import collect_bounded
 from tablewright.functions.batches import from_matrix, to_matrix
 from tablewright.functions.columns import literal
 from tablewright.llm.ragged import Ragged, offsets_of, ranges, runs
-from tablewright.llm.texts import CHUNK_BYTES, annotate, characters, folding_table, text_chunks, whole_text
+from tablewright.llm.texts import annotate, characters, folding_table, text_chunks, whole_text
 from tablewright.storage import checkpoint
 
 UNDETERMINED = "und"
@@ -38,7 +38,7 @@ class Training:
     """
 
     max_rows: int = 12_000
-    calibration_share: float = 0.2
+    calibrate_every: int = 5
     shard_rows: int = 1_600
     steps: int = 400
     batch_rows: int = 16
@@ -143,16 +143,19 @@ def ngram_counts(texts: pa.Array, folding: np.ndarray) -> tuple[np.ndarray, np.n
 def follow_the_leader(
     texts: pa.Array, labels: np.ndarray, model: LanguageModel, training: Training
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Train on some texts. Returns their features, and per feature and language the two sums that give a weight."""
+    """Train on some texts, drawing every language equally often.
+
+    Returns their features, and per feature and language the two sums from which a weight follows.
+    """
     parts = [(chunk.start, *_tf_idf(texts[chunk], model.folding, model.idf)) for chunk in text_chunks(texts)]
     lengths = np.bincount(np.concatenate([first + rows for first, rows, _, _ in parts]), minlength=len(texts))
     features, columns = np.unique(np.concatenate([part[2] for part in parts]), return_inverse=True)
     values, offsets = np.concatenate([part[3] for part in parts]), offsets_of(lengths)
 
     linear, squares = np.zeros((2, len(features), len(model.languages)), np.float32)
-    random = np.random.default_rng(0)
-    for _ in range(training.steps):
-        batch = random.integers(len(texts), size=training.batch_rows)
+    chances = 1 / np.bincount(labels)[labels]
+    shape = training.steps, training.batch_rows
+    for batch in np.random.default_rng(0).choice(len(texts), shape, p=chances / chances.sum()):
         entries, rows = ranges(offsets[batch], lengths[batch]), np.repeat(np.arange(len(batch)), lengths[batch])
         active, places = np.unique(columns[entries], return_inverse=True)
         weights, inputs = _weights(linear[active], squares[active], training), values[entries, None]
@@ -185,7 +188,7 @@ def _document_frequencies(examples: DataFrame, folding: np.ndarray) -> np.ndarra
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(FEATURES, np.int64)
         for batch in batches:
-            for chunk in text_chunks(batch["text"], CHUNK_BYTES):
+            for chunk in text_chunks(batch["text"]):
                 totals += np.bincount(ngram_counts(batch["text"][chunk], folding)[1], minlength=FEATURES)
         yield pa.record_batch([np.flatnonzero(totals), totals[totals > 0]], ["feature", "docs"])
 
@@ -201,10 +204,7 @@ def _sample(examples: DataFrame, sizes: dict[str, int], training: Training) -> D
     size = literal([sizes[language] for language in languages])[F.col("label")]
     drawn = examples.select(label.alias("label"), "text").where(F.pmod(F.xxhash64("text"), size) < quota).distinct()
     ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text"))))
-    calibrates = F.floor(F.col("rank") * training.calibration_share) > F.floor(
-        (F.col("rank") - 1) * training.calibration_share
-    )
-    return ranked.where(F.col("rank") <= quota).withColumn("calibrates", calibrates)
+    return ranked.where(F.col("rank") <= quota).withColumn("calibrates", F.col("rank") % training.calibrate_every == 0)
 
 
 def _with_weights(model: LanguageModel, sample: DataFrame, training: Training) -> LanguageModel:
@@ -234,12 +234,12 @@ def _with_weights(model: LanguageModel, sample: DataFrame, training: Training) -
 
 
 def _temperature(model: LanguageModel, sample: DataFrame) -> float:
-    """The temperature of least cross-entropy. Platt's smoothed targets keep it finite when every row is right."""
+    """The temperature of least cross-entropy. One row's worth of doubt keeps it above zero if all are right."""
     scored = annotate(sample, lambda texts: [from_matrix(model.logits(texts))], "logits array<double>")
     scored = scored.select("label", "logits").toArrow()
     if not len(scored):
         return 1.0
     logits = to_matrix(scored["logits"].combine_chunks())
-    targets = 1 + len(scored) * np.eye(len(model.languages))[scored["label"].to_numpy()]
+    targets = len(scored) * np.eye(len(model.languages))[scored["label"].to_numpy()] + 1 / len(model.languages)
     losses = [-np.sum(targets * np.log(softmax(logits / temperature) + 1e-300)) for temperature in TEMPERATURES]
     return float(TEMPERATURES[np.argmin(losses)])
