@@ -73,14 +73,17 @@ class PieceTransducer:
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The inverse transducer. Control pieces vanish, and every byte that is not UTF-8 becomes U+FFFD."""
+        surfaces = self.surfaces.take(ids.values)
+        starts = surfaces.offsets[ids.offsets]
+        # The bytes on either side of a control piece do not form a character together.
+        cuts = np.union1d(starts, surfaces.offsets[:-1][surfaces.lengths == 0])
+        parts = [_text_of(part) for part in Ragged(surfaces.values, cuts).to_binary().to_pylist()]
+        texts = ["".join(parts[first:last]) for first, last in pairwise(np.searchsorted(cuts, starts).tolist())]
         if self.normaliser.adds_leading_space or self.normaliser.squeezes_spaces:
-            visible = _filtered(ids, self.surfaces.lengths[ids.values] > 0)
-            first = np.append(visible.values, self.unknown)[visible.offsets[:-1]]
-            skipped = (self.opens_with_space[first] & (visible.lengths > 0)).tolist()
-        else:
-            skipped = [0] * len(ids)
-        contents = self.surfaces.take(ids.values).merge(ids.offsets).to_binary().to_pylist()
-        return pa.array([_text_of(content[skip:]) for content, skip in zip(contents, skipped)], pa.string())
+            filled = np.flatnonzero(np.diff(starts))
+            for row in filled[self.opens_with_space[ids.values[surfaces.rows_at(starts[filled])]]].tolist():
+                texts[row] = texts[row][1:]
+        return pa.array(texts, pa.string())
 
     def _encode_words(self, words: Ragged) -> Ragged:
         starts, ends, pieces = self._shortest_path(len(words.values), *self._compose(words))
