@@ -25,6 +25,7 @@ CUES = {
     "function": "the a an of in on at to and for with from by it this that we i der die das le la les de el y".split(),
 }
 
+PROSE = ("{words}.", "{words} {words}.", "{words}, {words}.", "{words}!", "{words} | {words}.")
 INTRODUCTIONS = (
     "{words} {Title}. {person} {words}.",
     "{words} {Title} {person} {words}.",
@@ -40,6 +41,7 @@ INTRODUCTIONS = (
     "{words} {name} {copula} {person} {words}.",
     "{words} {name} {copula} {person}.",
     "{words} {mailbox} {words}.",
+    "{words} {mailbox} {Word} {words}.",
 )
 MENTIONS = ("{words} {who} {words}.", "{words} {who}.", "{words}, {who} {words}.", "{who} {words}.", "{words} {who}, {words}.")
 DETAILS = (
@@ -60,6 +62,9 @@ DISTRACTIONS = (
     "{words} {number} {Word} {words}.",
     "{Word} {numbered} {number} {words}.",
     "{words} {code} {words}.",
+    "{words} = '{code}' {words}.",
+    "{words}={code}.",
+    "{code} {words}.",
     "{words} {Word} {Body} {words}.",
     "{words} {Word} {Word} {words}.",
     "{words} {Word} {words}.",
@@ -92,10 +97,10 @@ class _Writer:
 
     def document(self) -> tuple[str, list[Span]]:
         choice, randint = self.random.choice, self.random.randint
-        sentences = [("{words}.", {})] * choice([2, 6, 30])
+        sentences = [(choice(PROSE), {}) for _ in range(choice([4, 15, 70]))]
         sentences += [(choice(DISTRACTIONS), {}) for _ in range(randint(1, 6))]
         sentences += [(choice(DETAILS), {}) for _ in range(randint(0, 2))]
-        for is_person in self.random.choices([True, False], k=randint(1, 4)):
+        for is_person in self.random.choices([True, False], [2, 3], k=randint(2, 5)):
             first, last = self._word().title(), self._word().title()
             forms = choice([[last], [f"{first} {last}", first, last], [f"{first} {choice(ascii_uppercase)}. {last}", last]])
             mentions = [pattern.replace("who", "person") for pattern in MENTIONS] if is_person else MENTIONS

@@ -5,7 +5,7 @@ of the ``@`` of an email address. All other words are fixed as outside and serve
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 from math import prod
 
@@ -38,24 +38,30 @@ TEMPLATES = (
 )
 FEATURE_OFFSETS = offsets_of([prod(sizes) for sizes in TEMPLATES])
 SHORTEST_LINKED_WORD = 3
-TRAINING_EXAMPLES = 500
+TRAINING_EXAMPLES = 600
 
 
 @dataclass(frozen=True)
 class Candidates:
-    """The nodes of a batch: their texts, their places in those, whether each may continue the one before, the graph."""
+    """The graph of a batch, and per node its text, its place, whether it may continue a span, and its first mention."""
 
     texts: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     continues: np.ndarray
+    first_mentions: np.ndarray
     graph: Graph
 
 
 class EntityTagger:
-    """A field trained on ``examples``, a bounded list of texts with the spans of their entities."""
+    """A field trained on ``examples``, a bounded list of texts with the spans of their entities.
 
-    def __init__(self, examples: Sequence[tuple[str, Sequence[Span]]]):
+    Entities are rarer in a corpus than in examples, and loops count weak hints twice. So a span is reported only if
+    one of its words reaches ``confidence`` and, somewhere in the text, looks like an entity by its context alone.
+    """
+
+    def __init__(self, examples: Sequence[tuple[str, Sequence[Span]]], confidence: float = 0.8):
+        self.confidence = confidence
         self.folding, self.is_capital = folding_table(), characters_matching(r"[\p{Lu}\p{Lt}]")
         cues = Words.of(characters(pa.array([" ".join(words) for words in CUES.values()])), self.folding).hashes
         order = np.argsort(cues.values)
@@ -73,9 +79,15 @@ class EntityTagger:
     def tag(self, texts: pa.Array, formatted: Sequence[Sequence[Span]]) -> Iterator[tuple[int, Span]]:
         """The number of a text and a span in it, for each entity outside the texts' ``formatted`` spans."""
         nodes = self.candidates(texts, formatted)
-        labels = self.field.marginals(nodes.graph).argmax(axis=0)
+        marginals = self.field.marginals(nodes.graph)
+        labels = marginals.argmax(axis=0)
         opens = run_heads(labels) | ~nodes.continues
-        firsts, lasts = np.flatnonzero(opens & (labels > 0)), np.flatnonzero(np.roll(opens, -1) & (labels > 0))
+        firsts, lasts = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
+        by_context = self.field.marginals(replace(nodes.graph, skips=[])).argmax(axis=0)
+        is_cued = np.bincount(nodes.first_mentions, by_context) > 0
+        is_certain = is_cued[nodes.first_mentions] & (marginals.max(axis=0) >= self.confidence)
+        is_entity = (labels[firsts] > 0) & np.logical_or.reduceat(is_certain, firsts)
+        firsts, lasts = firsts[is_entity], lasts[is_entity]
         columns = nodes.texts[firsts], labels[firsts], nodes.starts[firsts], nodes.ends[lasts]
         for text, label, start, end in zip(*(values.tolist() for values in columns)):
             if not any(low < end and start < high for _, low, high in formatted[text]):
@@ -101,13 +113,14 @@ class EntityTagger:
         adjacent = np.diff(nodes, prepend=-2) == 1
         after_initial = (gap_before == STOP) & (shapes[previous] == INITIAL)
         links = [adjacent & (gap_before == SPACE), adjacent & (gap_before == HYPHEN), adjacent & after_initial]
-        edges = [(later - 1, later) for later in map(np.flatnonzero, links)]
+        chains = [(later - 1, later) for later in map(np.flatnonzero, links)]
 
         skips = self._skip_edges(codes, words, nodes, owners, role)
-        is_repeat = np.zeros(len(nodes), np.int64)
-        is_repeat[skips[0][1]] = 1
+        first_mentions = np.arange(len(nodes))
+        for earlier, later in skips:
+            first_mentions[later] = earlier
         templates = (
-            (shape, role, is_repeat),
+            (shape, role, first_mentions < np.arange(len(nodes))),
             (shape, before, gap_before),
             (shape, after, gap_after),
             (shape, before, neighbour(-2)[2]),
@@ -115,9 +128,9 @@ class EntityTagger:
             (shape, neighbour(2)[1]),
         )
         features = np.array([np.ravel_multi_index(*pair) for pair in zip(templates, TEMPLATES)])
-        graph = Graph(features + FEATURE_OFFSETS[:-1, None], edges + skips)
+        graph = Graph(features + FEATURE_OFFSETS[:-1, None], chains, skips)
         starts, ends = (places[nodes] - codes.offsets[owners] for places in (words.starts, words.ends))
-        return Candidates(owners, starts, ends, np.any(links, axis=0), graph)
+        return Candidates(owners, starts, ends, np.any(links, axis=0), first_mentions, graph)
 
     def _shapes(self, codes: Ragged, words: Words, formatted: Sequence[Sequence[Span]]) -> np.ndarray:
         shapes, first = np.zeros(len(words.starts), np.int64), codes.values[words.starts]

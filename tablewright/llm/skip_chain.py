@@ -13,10 +13,15 @@ SWEEPS = 6
 
 @dataclass(frozen=True)
 class Graph:
-    """``features`` has a row of feature numbers per template. ``edges`` has a pair of node arrays per edge type."""
+    """``features`` has a row of feature numbers per template. Each type of edge is a pair of node arrays."""
 
     features: np.ndarray
-    edges: list[tuple[np.ndarray, np.ndarray]]
+    chains: list[tuple[np.ndarray, np.ndarray]]
+    skips: list[tuple[np.ndarray, np.ndarray]]
+
+    @property
+    def edges(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        return self.chains + self.skips
 
 
 @dataclass(frozen=True)
@@ -28,7 +33,7 @@ class RandomField:
 
     @classmethod
     def fit(
-        cls, graph: Graph, labels: np.ndarray, features: int, steps: int = 90, rate: float = 0.25, l2: float = 0.05
+        cls, graph: Graph, labels: np.ndarray, features: int, steps: int = 80, rate: float = 0.25, l2: float = 0.3
     ) -> "RandomField":
         """Maximise the Bethe approximation of the penalised log likelihood, with Adam."""
         truth = np.eye(labels.max() + 1, dtype=np.float32)[:, labels]
