@@ -32,14 +32,6 @@ def spread(scan: DataFrame, partitions: int | None = None) -> DataFrame:
     return scan.repartition(partitions) if scan.rdd.getNumPartitions() < partitions else scan
 
 
-def spread_by_rows(scan: DataFrame, rows_per_partition: int) -> DataFrame:
-    """:func:`spread` for work in which every partition also has a high fixed cost, so that it needs enough rows."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return spread(scan, min(cores, 1 + scan.count() // rows_per_partition))
-
-
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

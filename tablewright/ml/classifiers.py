@@ -8,9 +8,11 @@ A :class:`Task` says what to learn and a factory such as :func:`logistic` says h
 * or, from a support vector classifier, ``margin``.
 """
 
+import math
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
@@ -31,6 +33,7 @@ from tablewright.ml.stages import (
     FeatureAssembler,
     FourierFeatures,
     FrequencyIndexer,
+    IndicatorEncoder,
     MeanImputer,
     PairwiseProducts,
     Squares,
@@ -38,14 +41,14 @@ from tablewright.ml.stages import (
     param,
 )
 from tablewright.operators.features import product_names, square_names
+from tablewright.operators.sampling import sample_n
+from tablewright.storage import checkpoint
 
 VECTOR, CLASS, RAW, CHOICE, SHARES = "_vector", "_class", "_raw", "_choice", "_shares"
-STANDARDISED, MAPPED = "_standardised", "_mapped"
+STANDARDISED, MAPPED, ROW_KEY = "_standardised", "_mapped", "_row_key"
 MARGIN_COLUMNS = {"featuresCol": VECTOR, "labelCol": CLASS, "rawPredictionCol": RAW, "predictionCol": CHOICE}
 PROBABILITY_COLUMNS = {**MARGIN_COLUMNS, "probabilityCol": SHARES}
 
-# A forest is held and broadcast whole. Left to grow freely, a deep one would be as large as its training data.
-MAX_LEAVES_PER_TREE = 512
 # Every partition reports statistics for every open node of a forest, which only pays off with this many rows.
 FOREST_ROWS_PER_PARTITION = 12_000
 
@@ -54,13 +57,15 @@ FOREST_ROWS_PER_PARTITION = 12_000
 class Task:
     """Predict ``label``, one of ``classes``, from ``features`` as they are after the ``preparation`` stages.
 
-    The stages are fitted anew on the training rows of every fit, so held-out rows never shape them.
+    The stages are fitted anew on the training rows of every fit, so held-out rows never shape them. A unique ``key``
+    is needed only by classifiers that draw a sample of the rows.
     """
 
     features: Sequence[str]
     label: str
     classes: Sequence = (0, 1)
     preparation: Sequence[Estimator | Transformer] = ()
+    key: str | None = None
 
     def __post_init__(self):
         if self.label in self.features:
@@ -74,6 +79,13 @@ class Task:
         stages = [MeanImputer(numbers), PairwiseProducts(inputCols=numbers), Squares(inputCols=numbers)]
         return cls(features, label, preparation=[*stages, FrequencyIndexer(texts)] if texts else stages)
 
+    @classmethod
+    def categorical(cls, df: DataFrame, label: str, classes: Sequence, exclude: Collection[str] = ()) -> "Task":
+        """Use every other column by its type: numbers mean-filled, and text as one indicator per value."""
+        numbers, texts = numeric_columns(df, [label, *exclude]), text_columns(df, [label, *exclude])
+        stages = [stage(names) for stage, names in [(MeanImputer, numbers), (IndicatorEncoder, texts)] if names]
+        return cls([*numbers, *[f"{name}_indicators" for name in texts]], label, classes, stages)
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -96,7 +108,8 @@ def training_set(train: DataFrame, task: Task) -> Iterator[TrainingSet]:
     preparation = Pipeline(stages=[*task.preparation, assembler]).fit(labelled)
     position = F.array_position(F.lit(list(task.classes)), column(task.label)) - 1.0
     numbered = position.alias(CLASS, metadata={"ml_attr": {"type": "nominal", "num_vals": len(task.classes)}})
-    with cached(preparation.transform(labelled).select(VECTOR, numbered)) as vectors:
+    key = [column(task.key).alias(ROW_KEY)] if task.key else []
+    with cached(preparation.transform(labelled).select(VECTOR, numbered, *key)) as vectors:
         yield TrainingSet(task, preparation, vectors)
 
 
@@ -121,18 +134,21 @@ def multinomial(c: float | None = 1.0, max_iter: int = 100, tolerance: float = 1
     return Penalised(softmax, c)
 
 
-def tree(depth: int = 5, seed: int = 0) -> Estimator:
-    """A decision tree grown by Gini impurity."""
-    return DecisionTreeClassifier(maxDepth=depth, seed=seed, **_growth_limits(depth), **PROBABILITY_COLUMNS)
+def tree(depth: int = 5, seed: int = 0, max_rows: int | None = None) -> Estimator:
+    """A decision tree grown by Gini impurity, from all training rows or, see :class:`Sampled`, from ``max_rows``."""
+    grower = DecisionTreeClassifier(maxDepth=depth, seed=seed, **PROBABILITY_COLUMNS)
+    return grower if max_rows is None else Sampled(grower, max_rows, seed)
 
 
-def forest(trees: int = 20, depth: int = 5, seed: int = 0) -> Estimator:
-    """A random forest."""
-    return _Forest(numTrees=trees, maxDepth=depth, seed=seed, **_growth_limits(depth), **PROBABILITY_COLUMNS)
+def forest(trees: int = 20, depth: int = 5, seed: int = 0, max_rows: int | None = None) -> Estimator:
+    """A random forest, grown from all training rows or, see :class:`Sampled`, from ``max_rows``."""
+    # Rows that remember their nodes spare every level of a deep forest a copy of all trees in its tasks.
+    grower = _Forest(numTrees=trees, maxDepth=depth, seed=seed, cacheNodeIds=depth > 8, **PROBABILITY_COLUMNS)
+    return grower if max_rows is None else Sampled(grower, max_rows, seed)
 
 
-def linear_svm(c: float | None = None, max_iter: int = 100, tolerance: float = 1e-3) -> Estimator:
-    """A linear classifier fitted by hinge loss. Every iteration is a pass over the rows, hence the wide tolerance."""
+def linear_svm(c: float | None = None, max_iter: int = 100, tolerance: float = 1e-6) -> Estimator:
+    """A linear classifier fitted by hinge loss."""
     return Penalised(LinearSVC(maxIter=max_iter, tol=tolerance, **MARGIN_COLUMNS), c)
 
 
@@ -141,7 +157,7 @@ def kernel_svm(
     gamma: float | None = None,
     waves: int = 128,
     max_iter: int = 100,
-    tolerance: float = 1e-3,
+    tolerance: float = 1e-6,
     seed: int = 0,
 ) -> Estimator:
     """A Gaussian-kernel support vector classifier on standardised inputs.
@@ -158,6 +174,35 @@ def kernel_svm(
     )
 
 
+def named_classifiers(names: Sequence[str], seed: int = 0) -> dict[str, Estimator]:
+    """Classifiers with their default settings, by the names of their factories."""
+    seeded = {family.__name__: partial(family, seed=seed) for family in (tree, forest, kernel_svm)}
+    families = {family.__name__: family for family in (logistic, multinomial, linear_svm)} | seeded
+    if unknown := set(names) - families.keys():
+        raise ValueError(f"There is no classifier {min(unknown)}; choose from {', '.join(families)}")
+    return {name: families[name]() for name in names}
+
+
+class Sampled(Estimator):
+    """Fits trees to at most ``max_rows`` labelled rows, drawn by the hash of the task's key.
+
+    A deep tree grows with its training rows and is held whole in memory, so this is what bounds it. The rows are also
+    laid out by their key, which gives the same model however the input is divided and on any number of cores.
+    """
+
+    def __init__(self, grower: Estimator, max_rows: int, seed: int):
+        super().__init__()
+        self.grower, self.max_rows, self.seed = grower, max_rows, seed
+
+    def _fit(self, dataset: DataFrame) -> Transformer:
+        if ROW_KEY not in dataset.columns:
+            raise ValueError("Drawing the training rows needs a task with a key")
+        rows = dataset.count()
+        partitions = max(1, math.ceil(min(rows, self.max_rows) / FOREST_ROWS_PER_PARTITION))
+        drawn = sample_n(dataset, self.max_rows, ROW_KEY, self.seed, rows)
+        return self.grower.fit(checkpoint(drawn.repartition(partitions, ROW_KEY).sortWithinPartitions(ROW_KEY)))
+
+
 class Penalised(Estimator):
     """Fits a linear model by minimising ``c`` times the summed loss plus half the squared weights.
 
@@ -207,10 +252,3 @@ class _ForestModel(RandomForestClassificationModel):
 class _Forest(RandomForestClassifier):
     def _create_model(self, java_model) -> _ForestModel:
         return _ForestModel(java_model)
-
-
-def _growth_limits(depth: int) -> dict:
-    """Bound the leaves of a deep tree by giving each a minimum share of the rows."""
-    if 2**depth <= MAX_LEAVES_PER_TREE:
-        return {}
-    return {"minWeightFractionPerNode": 1 / MAX_LEAVES_PER_TREE, "cacheNodeIds": True}

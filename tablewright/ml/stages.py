@@ -1,6 +1,5 @@
 """Feature preparation as MLlib stages, so that it is fitted, stored and reloaded together with a classifier."""
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 
@@ -11,7 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasLabelCol, HasOutputCol, HasSeed
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.batches import from_matrix, to_matrix
@@ -19,7 +18,9 @@ from tablewright.functions.columns import column, quote
 from tablewright.operators.encoding import Extent, Vocabulary, index_by_frequency
 from tablewright.operators.features import pairwise_max, pairwise_products, square_features
 from tablewright.operators.repair import ANY_VALUE, Repair, apply_repairs, fit_means
-from tablewright.storage import write_marker
+
+# The rarer values of a text column with more than this many share one indicator.
+MAX_INDICATORS = 256
 
 
 def param(name: str, doc: str) -> Param:
@@ -33,24 +34,6 @@ class Stage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         super().__init__()
         self._set(**values)
 
-    def write(self) -> DefaultParamsWriter:
-        return _StageWriter(self)
-
-
-class _StageWriter(DefaultParamsWriter):
-    """Writes MLlib's one line of metadata directly. The default writer runs a job on Python workers for it."""
-
-    def saveImpl(self, path: str) -> None:
-        stage = self.instance
-        metadata = {
-            "class": f"{stage.__module__}.{type(stage).__name__}",
-            "sparkVersion": self.sparkSession.version,
-            "uid": stage.uid,
-            "paramMap": {parameter.name: value for parameter, value in stage.extractParamMap().items()},
-            "defaultParamMap": {},
-        }
-        write_marker(self.sparkSession, f"{path}/metadata/part-00000", json.dumps(metadata))
-
 
 class ColumnStage(Stage):
     """Adds columns given as SQL expressions."""
@@ -126,7 +109,7 @@ class FrequencyIndexerModel(Stage, Model):
         return _VocabularyReader(cls)
 
 
-class _VocabularyWriter(_StageWriter):
+class _VocabularyWriter(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
         self.instance.entries.write.parquet(f"{path}/entries")
@@ -142,29 +125,54 @@ class _VocabularyReader(DefaultParamsReader):
 class FrequencyIndexer(Estimator):
     """Learns to number text values by falling training frequency, however many there are."""
 
+    model_class = FrequencyIndexerModel
+
     def __init__(self, columns: Sequence[str]):
         super().__init__()
         self.columns = columns
 
     def _fit(self, dataset: DataFrame) -> FrequencyIndexerModel:
         vocabulary = Vocabulary.fit(dataset, self.columns, "frequency")
-        model = FrequencyIndexerModel(extents=vocabulary.extents)
+        model = self.model_class(extents=vocabulary.extents)
         model.entries = vocabulary.entries
         return model
 
 
+class IndicatorEncoderModel(FrequencyIndexerModel):
+    """Also adds ``<column>_indicators``, an array of zeros with a 1 at the value's index."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        def indicators(name: str, values: int) -> Column:
+            width = max(1, min(values, MAX_INDICATORS))
+            place = f"int(least({quote(f'{name}_index')}, {width - 1}))"
+            one_hot = F.expr(f"array_insert(array_repeat(0D, {width - 1}), {place} + 1, 1D)")
+            return one_hot.alias(f"{name}_indicators", metadata={"width": width})
+
+        added = [indicators(name, Extent(*extent).values) for name, extent in self.getOrDefault("extents").items()]
+        return super()._transform(dataset).select("*", *added)
+
+
+class IndicatorEncoder(FrequencyIndexer):
+    """Learns to treat text as categories without an order."""
+
+    model_class = IndicatorEncoderModel
+
+
 def assemble_features(df: DataFrame, features: Sequence[str], label: str, out: str = "features") -> DataFrame:
-    """Add the vector of some numeric columns. A missing value fails the job, and the label is refused at once.
+    """Add the vector of some numeric columns, followed by that of any indicator arrays among the ``features``.
 
-    Unlike MLlib's ``VectorAssembler``, this accepts names with dots.
+    A missing value fails the job, and the label is refused at once. Unlike MLlib's ``VectorAssembler``, this accepts
+    names with dots.
     """
     if label in features:
         raise ValueError(f"The label {label} cannot be a feature")
-    values = ", ".join(f"double({quote(name)})" for name in features)
+    widths = {name: df.schema[name].metadata.get("width") for name in features}
+    values = ", ".join(f"double({quote(name)})" for name in features if not widths[name])
     # transform() also keeps a hundred derived features out of one generated method, too long for the JVM to compile.
-    checked = F.expr(f"transform(array({values}), x -> ifnull(nanvl(x, NULL), raise_error('A feature is missing')))")
-    assembled = df.withColumn(out, checked).withColumn(out, array_to_vector(column(out)))
-    return assembled.withMetadata(out, {"ml_attr": {"num_attrs": len(features)}})
+    checked = f"transform(array({values}), x -> ifnull(nanvl(x, NULL), raise_error('A feature is missing')))"
+    parts = [checked, *(quote(name) for name in features if widths[name])]
+    assembled = df.withColumn(out, F.concat(*map(F.expr, parts))).withColumn(out, array_to_vector(column(out)))
+    return assembled.withMetadata(out, {"ml_attr": {"num_attrs": sum(widths[name] or 1 for name in features)}})
 
 
 class FeatureAssembler(Stage, HasInputCols, HasLabelCol, HasOutputCol):

@@ -34,9 +34,9 @@ def sample_fraction(df: DataFrame, fraction: float, key: str | None, seed: int)
     return df.where(_independent_draw(key, seed, "sample") < _share(fraction))
 
 
-def sample_n(df: DataFrame, n: int, key: str, seed: int) -> DataFrame:
-    """Exactly ``n`` rows, or all if there are fewer, each equally likely."""
-    rows = df.count()
+def sample_n(df: DataFrame, n: int, key: str, seed: int, rows: int | None = None) -> DataFrame:
+    """Exactly ``n`` rows, or all if there are fewer, each equally likely. Pass the table's ``rows`` if known."""
+    rows = df.count() if rows is None else rows
     if rows <= n:
         return df
     return _deal(df, random_bits(key, seed, "sample"), {None: [n, rows - n]}).where("_part = 0").drop("_part")

@@ -1,21 +1,19 @@
 import math
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from tablewright.ml import classifiers
-from tablewright.ml.classifiers import Task, train_classifier
+from tablewright.ml.classifiers import Task, classifier_of, train_classifier
 from tablewright.ml.feature_sets import validate
-from tablewright.ml.nested_forests import nested_probabilities
 from tablewright.ml.robustness import noise_robustness
 from tablewright.ml.stages import FourierFeatures, MeanImputer, assemble_features, column_stage
-from tablewright.ml.tuning import best_candidate, forest_search, grid_search
+from tablewright.ml.tuning import best_candidate, grid_search
 from tests import brute_force
 from tests.support import assert_rows, rows_of
 
@@ -82,24 +80,28 @@ def test_a_stored_model_scores_unseen_and_missing_values_as_the_original(table,
     assert rows_of(PipelineModel.load(str(tmp_path / "model")).transform(new).select("probability")) == scores
 
 
-def test_cut_off_trees_equal_trees_grown_to_that_depth(disc):
-    vectors = assemble_features(disc, POSITION.features, "inside")
-    plain = RandomForestClassifier(
-        labelCol="inside", leafCol="leaves", numTrees=1, bootstrap=False, featureSubsetStrategy="all"
-    )
-    depths = [0, 1, 2, 4, 7]
-    nested = nested_probabilities(vectors, plain.setMaxDepth(7).fit(vectors), [1], depths, "nested")
-    for position, depth in enumerate(depths):
-        scored = plain.setMaxDepth(depth).fit(vectors).transform(nested)
-        assert scored.where(F.abs(vector_to_array("probability")[1] - F.col("nested")[position]) > 1e-12).isEmpty()
+def test_only_the_row_bound_limits_a_deep_tree(spark):
+    noise = spark.range(6000).selectExpr("id", *[f"rand({seed}) AS v{seed}" for seed in range(4)], "id % 2 AS label")
+    task = Task([f"v{seed}" for seed in range(4)], "label", key="id")
+    free, bounded = (train_classifier(noise, task, classifiers.forest(1, 20, max_rows=rows)) for rows in (None, 100))
+    assert classifier_of(free).totalNumNodes > 2 * 512 and classifier_of(free).trees[0].depth == 20
+    assert classifier_of(bounded).totalNumNodes < 2 * 100
+
+
+def test_a_forest_is_scored_as_it_is_refitted_however_the_rows_are_divided(disc):
+    task, family = replace(POSITION, key="id"), partial(classifiers.forest, max_rows=250)
+    for candidate in grid_search(disc, 2, task, family, {"trees": [2, 5], "depth": [2, 10]}, metric="auc"):
+        model = train_classifier(disc.where("fold = 0").repartition(5), task, candidate.classifier)
+        held_out = model.transform(disc.where("fold = 1")).toPandas()
+        assert candidate.fold_scores[1] == pytest.approx(brute_force.auc(held_out.inside, held_out.probability))
 
 
-def test_smaller_forests_are_the_first_trees_of_the_largest(disc):
-    vectors = assemble_features(disc, POSITION.features, "inside")
-    model = RandomForestClassifier(labelCol="inside", leafCol="leaves", numTrees=4, maxDepth=6, seed=1).fit(vectors)
-    votes = np.array([[row.probability[1] for row in tree.transform(vectors).collect()] for tree in model.trees])
-    nested = [row.nested for row in nested_probabilities(vectors, model, [4, 2], [6], "nested").collect()]
-    np.testing.assert_allclose(nested, np.c_[votes.mean(axis=0), votes[:2].mean(axis=0)])
+def test_categories_have_no_order_and_unknown_ones_take_the_mode(table, tmp_path):
+    rows = table("kind STRING, label STRING", *[("a", "yes")] * 5, *[("b", "no")] * 4, *[("c", "yes")] * 3)
+    model = train_classifier(rows, Task.categorical(rows, "label", ["no", "yes"]), classifiers.logistic(max_iter=5))
+    model.save(str(tmp_path / "model"))
+    scored = PipelineModel.load(str(tmp_path / "model")).transform(table("kind STRING", *"abcz", [None]))
+    assert [row.prediction for row in scored.collect()] == ["yes", "no", "yes", "yes", "yes"]
 
 
 def test_fold_scores_are_those_of_separate_fits(disc):
@@ -111,13 +113,6 @@ def test_fold_scores_are_those_of_separate_fits(disc):
         assert candidate.fold_scores[1] == pytest.approx(brute_force.auc(held_out.inside, held_out.probability))
 
 
-def test_forest_search_agrees_with_a_plain_search_on_the_largest_forest(disc):
-    nested = forest_search(disc, 2, POSITION, trees=[2, 6], depths=[1, 6])
-    (plain,) = grid_search(disc, 2, POSITION, classifiers.forest, {"trees": [6], "depth": [6]})
-    assert (nested[-1].settings, nested[-1].fold_scores) == (plain.settings, plain.fold_scores)
-    assert best_candidate(nested).settings["depth"] == 6
-
-
 def test_noise_lowers_accuracy_as_theory_says(spark):
     rule = column_stage({"prediction": "int(v > 0)"})
     result = noise_robustness(
