@@ -63,9 +63,12 @@ def export_sorted(spark: SparkSession, source: Source, output: str, by: str = "d
 
 
 def export_months(flights: DataFrame, folder: str) -> None:
-    """Write CSV files with headers to one subfolder per month. Every file keeps all the columns."""
+    """Write CSV files with headers to one subfolder per month. Every file keeps all the columns.
+
+    Rebalancing gives a month few files of even size, which also suits readers that cannot split them.
+    """
     month = F.format_string("%04d-%02d", *MONTH)
-    sink_csv(flights.withColumn("delivery", month), folder, folders=["delivery"])
+    sink_csv(flights.withColumn("delivery", month).hint("rebalance", "delivery"), folder, folders=["delivery"])
 
 
 def scan_months(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tablewright.functions.columns import as_schema, column, literal_sql, quote
 from tablewright.functions.text import parse_field
+from tablewright.sources.tables import inline_table
+from tablewright.storage import copy_file, list_files, session_folder
 
 FORMATS = ("csv", "json", "xml")
 BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -28,12 +30,28 @@ CORRUPT = "_corrupt_record"
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty file: ``file_name``, ``body`` and, as ``arrived_at``, its modification time in UTC."""
-    return _decoded(spark.read.format("binaryFile").load(folder))
+    """One row per file: ``file_name``, ``body`` and, as ``arrived_at``, its modification time in UTC.
+
+    Spark's reader skips empty files and names that begin with ``_`` or a dot. The former are added from the folder's
+    listing, and the latter are read from copies under plain names.
+    """
+    files = _decoded(spark.read.format("binaryFile").schema(BINARY_FILE).load(folder))
+    skipped = [file for file in list_files(spark, folder) if file.is_hidden or not file.size]
+    if not skipped:
+        return files
+    listed = [(str(number), file.name, file.modified) for number, file in enumerate(skipped)]
+    added = inline_table(spark, listed, "copy STRING, file_name STRING, arrived_at TIMESTAMP_NTZ")
+    if any(file.size for file in skipped):
+        copies = session_folder(spark, "hidden-files")
+        for number, file in enumerate(skipped):
+            copy_file(spark, file.path, f"{copies}/{number}")
+        bodies = _decoded(spark.read.format("binaryFile").load(copies)).selectExpr("file_name AS copy", "body")
+        added = added.join(bodies, "copy", "left")
+    return files.unionByName(added.drop("copy"), allowMissingColumns=True).fillna({"body": ""})
 
 
 def watch_folder(reader: DataStreamReader, folder: str) -> DataFrame:
-    """:func:`list_folder` as a stream."""
+    """:func:`list_folder` as a stream, but without the empty and hidden files."""
     return _decoded(reader.format("binaryFile").schema(BINARY_FILE).load(folder))
 
 
@@ -94,7 +112,7 @@ def folder_order() -> list[Column]:
 def _decoded(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("arrived_at"),
+        F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time").alias("arrived_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
 

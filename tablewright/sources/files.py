@@ -3,6 +3,7 @@
 Every path can be a file, a folder, a pattern or the address of an object store that the cluster has a connector for.
 """
 
+import csv
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
@@ -15,7 +16,7 @@ from tablewright.execution import concurrently
 from tablewright.functions.columns import as_schema, column, present_sql, quote, require_columns
 from tablewright.functions.text import parse_field
 from tablewright.sources.tables import inline_table
-from tablewright.storage import fresh_folder, require_replaceable
+from tablewright.storage import first_line, list_files, require_replaceable, session_folder
 
 # CSV as in RFC 4180: inner quotes are doubled, and backslashes and outer spaces are ordinary characters.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -43,28 +44,31 @@ def scan_csv(
 def scan_csv_columns(
     spark: SparkSession, deliveries: Sequence[str], schema: StructType | str, multiline: bool = False
 ) -> DataFrame:
-    """The columns of ``schema``, picked by header name from deliveries that may each order them differently.
+    """The columns of ``schema``, picked by header name from files, or folders of them, that may each order them anew.
 
-    Deliveries with the same header are scanned together, and only the wanted columns are parsed.
+    Files with the same header are scanned together, and only the wanted columns are parsed.
     """
     schema = as_schema(schema)
-    scans = concurrently(spark, [partial(scan_csv, spark, path, infer=False) for path in deliveries])
+    files = [file.path for delivery in deliveries for file in list_files(spark, delivery) if not file.is_hidden]
     paths_by_header = defaultdict(list)
-    for path, scan in zip(deliveries, scans):
-        require_columns(scan.columns, schema.names, path)
-        paths_by_header[tuple(scan.columns)].append(path)
+    for path, line in zip(files, concurrently(spark, [partial(first_line, spark, path) for path in files])):
+        if line is not None:
+            (header,) = csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")])
+            require_columns(header, schema.names, path)
+            paths_by_header[tuple(header)].append(path)
 
     def read(header: Sequence[str], paths: list[str]) -> DataFrame:
-        fields = [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
-        reader = spark.read.options(**CSV_DIALECT, header=True, enforceSchema=False, multiLine=multiline)
-        return reader.schema(StructType(fields)).csv(paths).select(*map(column, schema.names))
+        wanted = {header.index(field.name): field for field in schema}
+        fields = [wanted.get(place, StructField(f"_unread_{place}", StringType())) for place in range(len(header))]
+        table = scan_csv_typed(spark, paths, StructType(fields), header=True, multiline=multiline)
+        return table.select(*map(column, schema.names))
 
     tables = [read(header, paths) for header, paths in paths_by_header.items()]
     return reduce(DataFrame.unionByName, tables, inline_table(spark, [], schema))
 
 
 def scan_csv_typed(
-    spark: SparkSession, path: str, schema: StructType | str, header: bool = False, multiline: bool = False
+    spark: SparkSession, path: str | list[str], schema: StructType | str, header: bool = False, multiline: bool = False
 ) -> DataFrame:
     """CSV files whose columns are those of ``schema``, in its order."""
     return spark.read.options(**CSV_DIALECT, header=header, multiLine=multiline).schema(schema).csv(path)
@@ -136,7 +140,7 @@ def sink_parquet(df: DataFrame, path: str) -> DataFrame:
 
 def staged(scan: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
     """A reader that parses raw files once, into Parquet on shared storage, for a job that makes many passes."""
-    return lambda spark, path: sink_parquet(scan(spark, path), fresh_folder(spark, "staged-input"))
+    return lambda spark, path: sink_parquet(scan(spark, path), session_folder(spark, "staged-input"))
 
 
 def _writer(df: DataFrame, path: str, mode: str, files: int | None = None) -> DataFrameWriter:

@@ -9,6 +9,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +19,23 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SPARK_OUTPUT_NAME = re.compile(r"part-.*|_temporary|\.spark-staging.*|.+=.*")
 
 
+class FileInfo(NamedTuple):
+    """``modified`` is in UTC."""
+
+    path: str
+    size: int
+    modified: datetime
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers pass over the file because of its name."""
+        return self.name.startswith(".") or (self.name.startswith("_") and "=" not in self.name)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks run in the application's own JVM, and so see its memory and its disk."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
@@ -40,6 +59,15 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def session_folder(spark: SparkSession, label: str) -> str:
+    """A fresh path for a copy that lazy results may still read. It is removed when the application ends."""
+    parent = fresh_folder(spark, label)
+    file_system, path = _resolve(spark, parent)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return f"{parent}/data"
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A fresh folder that is removed again when the block ends."""
@@ -70,6 +98,38 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def list_files(spark: SparkSession, location: str) -> list[FileInfo]:
+    """The files that a path or pattern names, or that lie directly in the folders it names. None is passed over."""
+    file_system, pattern = _resolve(spark, location)
+    matches = file_system.globStatus(pattern)
+    if not matches:
+        raise FileNotFoundError(f"There is nothing at {location}")
+
+    def described(status) -> FileInfo:
+        modified = datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
+        return FileInfo(status.getPath().toString(), status.getLen(), modified)
+
+    return [described(each) for match in matches for each in file_system.listStatus(match.getPath()) if each.isFile()]
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a path that does not exist yet."""
+    context, delete_source, overwrite = spark.sparkContext, False, False
+    ends = *_resolve(spark, source), *_resolve(spark, target)
+    context._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, delete_source, overwrite, context._jsc.hadoopConfiguration())
+
+
+def first_line(spark: SparkSession, location: str) -> str | None:
+    """The first line that is not blank in a text file, which may be compressed. Nothing more of it is read."""
+    context, (file_system, path) = spark.sparkContext, _resolve(spark, location)
+    codecs = getattr(context._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(context._jsc.hadoopConfiguration()).getCodec(path)
+    with closing(codec.createInputStream(file_system.open(path)) if codec else file_system.open(path)) as stream:
+        decoded = getattr(context._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
+        lines = iter(getattr(context._jvm, "java.io.BufferedReader")(decoded).readLine, None)
+        return next((line for line in lines if line.strip()), None)
+
+
 def holds_parquet(spark: SparkSession, location: str) -> bool:
     """Whether a path is named ``*.parquet`` or is a folder of such files."""
     if location.rstrip("/").endswith(".parquet"):

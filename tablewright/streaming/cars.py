@@ -9,14 +9,17 @@ from tablewright.plans.outcome import Outcome
 from tablewright.sources.drop_folder import watch_folder
 from tablewright.sources.merge_table import MergeTable
 from tablewright.sources.tables import Source, table_path
-from tablewright.storage import fresh_folder, require_apart
+from tablewright.storage import fresh_folder, list_files, require_apart
 from tablewright.streaming.feeds import FILES_PER_BATCH, drain, open_stream, replay
 
 ARRIVAL_ORDER = ("arrived_at", "file_name", "record_no")
 
 
 def keep_catalog(spark: SparkSession, source: Source, output: str, files_per_batch: int = FILES_PER_BATCH) -> Outcome:
-    """Keep the earliest record of every car model. A late file with an earlier arrival replaces the stored one."""
+    """Keep the earliest record of every car model. A late file with an earlier arrival replaces the stored one.
+
+    A stream cannot see files whose names begin with ``_`` or a dot; any such are reported as ``unread_files``.
+    """
     require_apart(spark, source, output)
     files = open_stream(spark, source, watch_folder, files_per_batch)
     catalog = MergeTable(
@@ -31,6 +34,8 @@ def keep_catalog(spark: SparkSession, source: Source, output: str, files_per_bat
         catalog.upsert(dedupe_first(priced_listings(batch), ["car_model"], ARRIVAL_ORDER), batch_id)
 
     report = drain(files.writeStream.foreachBatch(add), output)
+    if isinstance(source, str) and (unread := [file.name for file in list_files(spark, source) if file.is_hidden]):
+        report["unread_files"] = sorted(unread)
     return Outcome(catalog.read().select(*FIELDS, "file_name"), report)
 
 

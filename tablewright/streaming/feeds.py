@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tablewright.functions.columns import column
 from tablewright.sources.tables import Source
-from tablewright.storage import fresh_folder
+from tablewright.storage import session_folder
 
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
@@ -41,7 +41,7 @@ def replay(
     """
     table = spark.read.parquet(path).select(*columns)
     if time is not None or len(table.inputFiles()) < batches:
-        path = fresh_folder(spark, "replay")
+        path = session_folder(spark, "replay")
         _write_deliveries(table, path, batches, time)
     files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)

@@ -1,3 +1,4 @@
+import gzip
 import math
 
 import pytest
@@ -60,6 +61,13 @@ def test_columns_are_picked_by_each_deliverys_own_header(spark, tmp_path):
         files.scan_csv_columns(spark, paths, "x INT, extra STRING")
 
 
+def test_files_of_one_folder_may_order_their_columns_differently(spark, tmp_path):
+    (tmp_path / "1.csv").write_text('\ufeffa,"b",,\n1,one,,\n')
+    (tmp_path / "2.csv.gz").write_bytes(gzip.compress(b"b,a\r\ntwo,2\r\n"))
+    (tmp_path / "3.csv").touch()
+    assert_rows(files.scan_csv_columns(spark, [str(tmp_path)], "a INT, b STRING"), [(1, "one"), (2, "two")])
+
+
 def test_rows_without_a_key_are_numbered_in_file_order_across_splits(spark, tmp_path, many_slices):
     for name, values in {"a.csv": range(30), "b.csv": range(30, 400)}.items():
         (tmp_path / name).write_text("\n".join(["v.x", *map(str, values)]))
