@@ -1,10 +1,12 @@
 """Reading, checking and consolidating price lists."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.execution import spread
-from tablewright.functions.columns import as_schema
+from tablewright.functions.columns import as_schema, column
 from tablewright.functions.scalars import round_half_even
 from tablewright.functions.text import parse_field
 from tablewright.operators.ordering import dedupe_first
@@ -16,6 +18,7 @@ from tablewright.storage import checkpoint, fresh_folder, require_apart
 
 LISTING = "car_model STRING, year_of_manufacture INT, price DOUBLE, fuel STRING"
 FIELDS = ("car_model", "year_of_manufacture", "price", "fuel")
+CENTS = {"price": 2}
 
 
 def read_car_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,14 +30,27 @@ def priced_listings(files: DataFrame) -> DataFrame:
     return read_records(spread(files), LISTING).withColumn("price", round_half_even("price", 2))
 
 
-def consolidate_files(spark: SparkSession, source: Source, staging: str) -> Outcome:
-    """Keep the first record of every car model in a drop folder and stage the result as Parquet."""
+def consolidate_files(
+    spark: SparkSession,
+    source: Source,
+    staging: str,
+    schema: str = LISTING,
+    keys: Sequence[str] = ("car_model",),
+    order: Sequence[str] = (),
+    digits: Mapping[str, int] = CENTS,
+    row_tag: str = "row",
+) -> Outcome:
+    """Keep the first record of every key, by default every car model, in a drop folder and stage those as Parquet.
+
+    Records follow the ``order`` columns, and then their place in the folder. Fields in ``digits`` are rounded.
+    """
     require_apart(spark, source, staging)
-    listings = priced_listings(open_input(spark, source, list_folder).select("file_name", "body"))
-    firsts = dedupe_first(listings, ["car_model"], folder_order(), copies="copies")
-    models = checkpoint(firsts.select(*FIELDS, "copies"))
-    before, after = models.agg(F.zeroifnull(F.sum("copies")), F.count("*")).first()
-    sink_parquet(models.drop("copies"), staging)
+    records = read_records(spread(open_input(spark, source, list_folder).select("file_name", "body")), schema, row_tag)
+    rounded = records.withColumns({name: round_half_even(name, places) for name, places in digits.items()})
+    firsts = dedupe_first(rounded, keys, [*order, *folder_order()], copies="_records")
+    kept = checkpoint(firsts.select(*map(column, as_schema(schema).names), "_records"))
+    before, after = kept.agg(F.zeroifnull(F.sum("_records")), F.count("*")).first()
+    sink_parquet(kept.drop("_records"), staging)
     return Outcome(scan_parquet(spark, staging), {"rows_before": before, "rows_after": after})
 
 

@@ -1,49 +1,53 @@
 """Keeping the table of car models up to date, one month of arrivals at a time."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.ordering import dedupe_first
 from tablewright.plans.cars.listings import FIELDS, LISTING, priced_listings, read_car_files
 from tablewright.plans.outcome import Outcome
 from tablewright.sources.drop_folder import folder_order, list_folder
+from tablewright.sources.files import sink_parquet
 from tablewright.sources.merge_table import MergeTable
 from tablewright.sources.tables import Source, open_input
 from tablewright.storage import fresh_folder, list_names, require_apart, scratch_folder
 
-CATALOG = f"{LISTING}, listings BIGINT, first_month STRING, last_month STRING"
+PLACE = "STRUCT<month: STRING, format: BIGINT, file_name: STRING, record_no: INT>"
+CATALOG = f"{LISTING}, listings BIGINT, first_month STRING, last_month STRING, place {PLACE}"
 
 
 def open_catalog(spark: SparkSession, path: str) -> MergeTable:
-    """One row per model. Its first record never changes; later months add to its listings."""
-    merge = {name: F.min_by(name, "first_month") for name in FIELDS if name != "car_model"}
-    merge |= {"listings": F.sum("listings"), "first_month": F.min("first_month"), "last_month": F.max("last_month")}
+    """One row per model, with the record that has the first ``place``. Every batch adds to its listings."""
+    merge = {name: F.min_by(name, "place") for name in (*FIELDS, "first_month", "place") if name != "car_model"}
+    merge |= {"listings": F.sum("listings"), "last_month": F.max("last_month")}
     return MergeTable(spark, path, CATALOG, ["car_model"], merge)
 
 
 def merge_new_months(spark: SparkSession, source: Source, catalog: str, through: str | None = None) -> Outcome:
-    """Merge every month of arrivals that the catalog does not hold yet into it, oldest first.
+    """Merge every file that the catalog does not hold yet into it, in one batch per month of arrival, oldest first.
 
-    A month is applied once, so give ``through`` (yyyy-MM) to leave out months in which files are still arriving.
-    Files of months that were applied earlier are not read.
+    The names of each batch's files are stored with it, so a later run also takes in files of a month that was begun
+    or that come late, and any sequence of runs gives the same catalog. ``through`` (yyyy-MM) holds later months back.
     """
     require_apart(spark, source, catalog)
     table = open_catalog(spark, catalog)
-    files = open_input(spark, source, list_folder)
-    if (applied := table.last_version()) is not None:
-        files = files.where(F.col("arrived_at") >= _end_of(*divmod(applied, 100)))
+    applied = table.last_version() or 0
+    files = _unapplied(open_input(spark, source, list_folder), f"{catalog}/files", applied)
+    files = files.withColumn("batch", F.format_string("%04d-%02d", F.year("arrived_at"), F.month("arrived_at")))
     if through is not None:
-        files = files.where(F.col("arrived_at") < _end_of(*map(int, through.split("-"))))
+        files = files.where(F.col("batch") <= through)
 
-    batches = _monthly_batches(files)
     # All new files are parsed in one pass, into one folder per month.
     with scratch_folder(spark, "car-batches") as folder:
-        batches.write.partitionBy("batch").parquet(folder)
+        names = files.select("batch", "file_name")
+        staged = _monthly_batches(files).unionByName(names, allowMissingColumns=True)
+        staged.write.partitionBy("batch").parquet(folder)
         pending = [name.removeprefix("batch=") for name in list_names(spark, folder) if name.startswith("batch=")]
-        for month in pending:
-            batch = spark.read.schema(CATALOG).parquet(f"{folder}/batch={month}")
-            table.upsert(batch, int(month.replace("-", "")), compact=month == pending[-1])
-    return Outcome(table.read(), {"months_applied": pending})
+        for version, month in enumerate(pending, applied + 1):
+            batch = spark.read.schema(f"{CATALOG}, file_name STRING").parquet(f"{folder}/batch={month}")
+            sink_parquet(batch.select("file_name").dropna(), f"{catalog}/files/version={version}")
+            table.upsert(batch.where("file_name IS NULL"), version, compact=month == pending[-1])
+    return Outcome(table.read().drop("place"), {"months_applied": pending})
 
 
 def cars_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,13 +55,19 @@ def cars_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_new_months(spark, read_car_files(spark, data_dir), fresh_folder(spark, "car-catalog")).table
 
 
-def _monthly_batches(files: DataFrame) -> DataFrame:
-    """Per ``batch`` and model, the catalog row that the month's files alone would give."""
-    month = F.format_string("%04d-%02d", F.year("arrived_at"), F.month("arrived_at"))
-    listings = priced_listings(files.select("file_name", "body", month.alias("batch")))
-    firsts = dedupe_first(listings, ["batch", "car_model"], folder_order(), copies="listings")
-    return firsts.selectExpr("batch", *FIELDS, "listings", "batch AS first_month", "batch AS last_month")
+def _unapplied(files: DataFrame, register: str, last_version: int) -> DataFrame:
+    """The files that no finished batch lists. Those older than the first such file are not read at all."""
+    if not last_version:
+        return files
+    known = files.sparkSession.read.parquet(register).where(F.col("version") <= last_version)
+    earliest = files.join(known, "file_name", "left_anti").agg(F.min("arrived_at").cast("string")).first()[0]
+    recent = files.where(F.col("arrived_at") >= F.lit(earliest).cast(files.schema["arrived_at"].dataType))
+    return recent.join(known, "file_name", "left_anti")
 
 
-def _end_of(year: int, month: int) -> Column:
-    return F.expr(f"make_timestamp_ntz({year}, {month}, 1, 0, 0, 0) + INTERVAL 1 MONTH")
+def _monthly_batches(files: DataFrame) -> DataFrame:
+    """Per ``batch`` and model, the catalog row that the month's new files alone would give."""
+    listings = priced_listings(files.select("file_name", "body", "batch"))
+    listings = listings.withColumn("place", F.struct("batch", *folder_order()).cast(PLACE))
+    firsts = dedupe_first(listings, ["batch", "car_model"], ["place"], copies="listings")
+    return firsts.selectExpr("batch", *FIELDS, "listings", "batch AS first_month", "batch AS last_month", "place")

@@ -8,7 +8,7 @@ from tablewright.plans.cars.monthly_merge import merge_new_months
 from tablewright.sources.drop_folder import scan_mixed_folder
 from tablewright.sources.merge_table import MergeTable
 from tablewright.streaming.cars import keep_catalog
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 # Price lists made up for these tests, with deliberately corrupted records.
 PRICE_LISTS = {
@@ -91,7 +91,7 @@ def test_monthly_merge_resumes_with_the_first_unfinished_month(spark, tmp_path,
     upsert = MergeTable.upsert
 
     def stop_in_december(self, rows, version, **options):
-        if version == 202312:
+        if version == 3:
             raise KeyboardInterrupt
         upsert(self, rows, version, **options)
 
@@ -113,6 +113,28 @@ def test_monthly_merge_resumes_with_the_first_unfinished_month(spark, tmp_path,
         )
 
 
+def test_runs_within_a_month_and_late_files_equal_one_run(spark, tmp_path):
+    source, catalog = tmp_path / "drop", str(tmp_path / "catalog")
+    drop(source, "march_5.csv", "car_model,price\na,5\nb,5\n", month=3)
+    merge_new_months(spark, str(source), catalog)
+    drop(source, "march_20.csv", "car_model,price\na,20\nnew,20\n", month=3)
+    drop(source, "april.csv", "car_model,price\na,4\n", month=4)
+    merge_new_months(spark, str(source), catalog)
+    drop(source, "_late.csv", "car_model,price\nb,2\n", month=2)
+    at_once = rows_of(merge_new_months(spark, str(source), str(tmp_path / "at_once")).table)
+    assert sorted((row[0], row[2], row[4]) for row in at_once) == [("a", 20.0, 3), ("b", 2.0, 2), ("new", 20.0, 1)]
+    assert_rows(merge_new_months(spark, str(source), catalog).table, at_once)
+
+
+def test_empty_and_hidden_files_are_audited_too(spark, tmp_path):
+    source = tmp_path / "drop"
+    for name, body in {"e.csv": "", "_u.csv": "car_model\nu\n", ".v.json": "{}\n{}", "w.csv": "car_model\nw"}.items():
+        drop(source, name, body)
+    audit = audit_files(spark, str(source), str(tmp_path / "quarantine")).table
+    assert_rows(audit.select("file_name", "records"), [("e.csv", 0), ("_u.csv", 1), (".v.json", 2), ("w.csv", 1)])
+    assert keep_catalog(spark, str(source), str(tmp_path / "out")).report["unread_files"] == [".v.json", "_u.csv"]
+
+
 def test_a_late_file_with_a_much_earlier_arrival_replaces_the_stored_record(spark, tmp_path):
     source, output = tmp_path / "drop", str(tmp_path / "out")
     drop(source, "june.csv", "car_model,price\na,6\nb,6\n", month=6)
