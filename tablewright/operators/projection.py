@@ -50,8 +50,8 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 
 
 def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
-    """Keep the rows that meet a column or SQL predicate. NaN counts as null; to Spark it exceeds every number."""
-    return nan_to_null(df).where(predicate)
+    """Keep, unchanged, the rows that meet a column or SQL predicate. To it NaN is null, not the greatest number."""
+    return nan_to_null(df.withColumn("_unchanged", F.struct("*"))).where(predicate).select("_unchanged.*")
 
 
 def filter_range(df: DataFrame, name: str, lo: float, hi: float) -> DataFrame:

@@ -107,3 +107,9 @@ def test_filters_do_not_take_nan_for_a_large_number(table):
     assert_rows(projection.filter_rows(rows, "v > 4 AND t IN ('a')"), [(5.0, "a")])
     assert_rows(projection.filter_range(rows, "v", 5, 9), [(5.0, "a"), (9.0, None)])
     assert_rows(projection.drop_missing_rows(rows), [(5.0, "a"), (1.0, "b")])
+
+
+def test_filtering_leaves_cells_as_they_are(table):
+    rows = table("`v.x` DOUBLE, other DOUBLE", (5.0, math.nan), (math.nan, 1.0))
+    ((value, other),) = projection.filter_rows(rows, "`v.x` > 4").collect()
+    assert value == 5 and math.isnan(other)
