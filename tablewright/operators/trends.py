@@ -1,23 +1,21 @@
 """Straight and smooth trend lines."""
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 from fractions import Fraction
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.execution import collect_bounded
 from tablewright.functions.columns import as_double, column
 from tablewright.operators.frequencies import Distribution, frequency_table, mean_value, quantile
-from tablewright.operators.joins import join_on
-from tablewright.sources.tables import inline_table
+from tablewright.operators.joins import join_on, lookup, table_bytes
 from tablewright.storage import checkpoint
 
-MAX_CURVE_POINTS = 500_000
-# Local lines are solved in blocks of about this many weights, which fit a processor's cache.
+# A task weighs about this many pairs of x, in pieces that fit a processor's cache.
+PAIRS_PER_TASK = 2**28
 KERNEL_BLOCK_CELLS = 2**14
 
 
@@ -59,54 +57,65 @@ def lowess_trend(
     """Robust locally weighted regression (Cleveland, 1979): ``fitted`` per group, ``column_name`` and distinct ``x``.
 
     Every row takes part. Rows with equal ``x`` enter a local line only through their weighted sums, so the table is
-    scanned once and each iteration works on its frequency table. The curves, one value per distinct ``x``, are the
-    model: they are solved from those sums and broadcast. Put a continuous ``x`` on a grid first.
+    scanned once and each iteration works on its frequency table. Executors solve the lines, one task per curve and
+    block of ``x``. The work grows with the square of a curve's distinct ``x``, which a coarser grid reduces.
     """
     keys = [*by, "column_name"]
     groups = [column(name) for name in keys]
     placed = df.where(as_double(x).isNotNull()).withColumn("_x", column(x))
     cells = checkpoint(frequency_table(placed, columns, [*by, "_x"]).where(F.col("value").isNotNull()))
-    curve_schema = cells.select(*groups, "_x", F.col("value").alias("fitted"), F.col("value").alias("scale")).schema
-
-    def as_table(curves: dict, scales: dict) -> DataFrame:
-        rows = [(*key, *point, scales.get(key)) for key, curve in curves.items() for point in curve]
-        return inline_table(df.sparkSession, rows, curve_schema)
-
-    def against(curves: dict, scales: dict) -> DataFrame:
-        return join_on(cells, F.broadcast(as_table(curves, scales)), [*keys, "_x"])
+    curves = _fit_curves(cells.withColumn("settled", F.lit(None).cast("double")), keys, F.lit(1.0), span)
+    size = curves.agg(table_bytes(curves)).first()[0]
 
     residual = F.abs(F.col("value") - F.col("fitted"))
     bisquare = F.when(residual < 6 * F.col("scale"), (1 - (residual / (6 * F.col("scale"))) ** 2) ** 2).otherwise(0.0)
-    curves = _fit_curves(cells, groups, F.lit(1.0), span)
     for _ in range(robust_iterations):
-        residuals = against(curves, {}).groupBy(*groups, residual.alias("value")).agg(F.sum("n").alias("n"))
-        medians = Distribution.from_frequencies(residuals, by).aggregate(quantile(0.5)).collect()
-        scales = {tuple(key): median for *key, median in medians if median > 0}
-        if not scales:
-            break
-        curves |= _fit_curves(against({key: curves[key] for key in scales}, scales), groups, bisquare, span)
-    return as_table(curves, {}).select(*groups, F.col("_x").alias(x), "fitted")
-
-
-def _fit_curves(cells: DataFrame, groups: list[Column], robustness: Column, span: Fraction | float) -> dict:
-    """Each curve as a list of ``(x, fitted)``."""
-    weight = F.col("n") * robustness
-    sums = cells.groupBy(*groups, "_x").agg(F.sum("n"), mean_value(), F.sum(weight), F.sum(weight * F.col("value")))
-    per_curve = defaultdict(list)
-    for row in collect_bounded(sums, MAX_CURVE_POINTS, "curve points; put x on a coarser grid"):
-        per_curve[row[: len(groups)]].append(row[len(groups) :])
-
-    curves = {}
-    for key, rows in per_curve.items():
-        rows.sort()
-        x, counts, plain_means, weights, weighted_sums = np.array(rows, dtype=float).T
-        radii = _radii(x, counts, max(math.floor(span * int(counts.sum())), 1))
-        blocks = np.array_split(np.arange(len(x)), min(len(x), math.ceil(len(x) ** 2 / KERNEL_BLOCK_CELLS)))
-        lines = np.concatenate(
-            [_local_lines(x - x[at, None], radii[at, None], weights, weighted_sums) for at in blocks]
-        )
-        curves[key] = list(zip([row[0] for row in rows], np.where(np.isnan(lines), plain_means, lines).tolist()))
-    return curves
+        residuals = lookup(cells, curves, [*keys, "_x"], size).groupBy(*groups, residual.alias("value"))
+        scales = Distribution.from_frequencies(residuals.agg(F.sum("n").alias("n")), by)
+        scaled = join_on(curves, scales.aggregate(quantile(0.5).alias("scale")), keys)
+        # A curve that already passes through half of its points stays as it is.
+        scaled = scaled.withColumn("settled", F.when(F.col("scale") == 0, F.col("fitted")))
+        curves = _fit_curves(lookup(cells, scaled, [*keys, "_x"], size), keys, bisquare, span)
+    return curves.select(*groups, F.col("_x").alias(x), "fitted")
+
+
+def _fit_curves(cells: DataFrame, keys: list[str], robustness: Column, span: Fraction | float) -> DataFrame:
+    """``fitted`` for every curve and ``_x``. A long curve's sums go to several tasks, one per block of it."""
+
+    def solve(curve: pa.Table) -> pa.Table:
+        curve = curve.sort_by("_x")
+        own = np.array_split(np.arange(len(curve)), curve["_blocks"][0].as_py())[curve["_block"][0].as_py()]
+        fitted = curve["settled"].take(own)
+        if fitted.null_count:
+            figures = [curve[name].cast(pa.float64(), safe=False).to_numpy() for name in ("_x", *totals)]
+            fitted = pa.array(_smooth(*figures, own, span))
+        return curve.select([*keys, "_x"]).take(own).append_column("fitted", fitted)
+
+    groups, weight = [column(name) for name in keys], F.col("n") * robustness
+    totals = ("_rows", "_mean", "_weight", "_weighted")
+    aggregates = (F.sum("n"), mean_value(), F.sum(weight), F.sum(weight * F.col("value")), F.max("settled"))
+    sums = cells.groupBy(*groups, "_x").agg(*aggregates).toDF(*keys, "_x", *totals, "settled")
+    points = F.count("*").over(Window.partitionBy(*groups))
+    blocks = sums.withColumn("_blocks", F.least(points, F.ceil(points * points / PAIRS_PER_TASK)))
+    tasks = blocks.withColumn("_block", F.expr("explode(sequence(0, _blocks - 1))")).repartition(*groups, "_block")
+    schema = sums.select(*groups, "_x", F.col("settled").alias("fitted")).schema
+    return checkpoint(tasks.groupBy(*groups, "_block").applyInArrow(solve, schema))
+
+
+def _smooth(
+    x: np.ndarray,
+    counts: np.ndarray,
+    plain_means: np.ndarray,
+    weights: np.ndarray,
+    weighted_sums: np.ndarray,
+    wanted: np.ndarray,
+    span: Fraction | float,
+) -> np.ndarray:
+    """A curve's values at the ``wanted`` positions of its sorted ``x``."""
+    radii = _radii(x, counts, max(math.floor(span * int(counts.sum())), 1))
+    pieces = np.array_split(wanted, min(len(wanted), math.ceil(len(wanted) * len(x) / KERNEL_BLOCK_CELLS)))
+    lines = np.concatenate([_local_lines(x - x[at, None], radii[at, None], weights, weighted_sums) for at in pieces])
+    return np.where(np.isnan(lines), plain_means[wanted], lines)
 
 
 def _radii(x: np.ndarray, counts: np.ndarray, neighbours: int) -> np.ndarray:

@@ -61,7 +61,8 @@ def test_degenerate_lines(table):
     )
 
 
-def test_lowess_equals_regressions_over_single_points(table, many_slices):
+def test_lowess_equals_regressions_over_single_points(table, many_slices, monkeypatch):
+    monkeypatch.setattr(trends, "PAIRS_PER_TASK", 1000)
     random = np.random.default_rng(4)
     x = random.integers(0, 60, 400)
     groups = {
@@ -69,6 +70,7 @@ def test_lowess_equals_regressions_over_single_points(table, many_slices):
         "one hot x": (np.where(np.arange(400) < 300, 5, x), random.integers(0, 9, 400).astype(float)),
         "no residuals": (x, np.zeros(400)),
         None: (np.array([3]), np.array([2.0])),
+        **{str(number): (random.random(40).argsort(), random.normal(size=40)) for number in range(50)},
     }
     rows = [(name, *point) for name, (xs, ys) in groups.items() for point in zip(xs.tolist(), ys)]
     found = trends.lowess_trend(
