@@ -5,73 +5,92 @@ from pyspark.sql import functions as F
 
 from tablewright.execution import collect_bounded, concurrently
 from tablewright.functions.columns import as_double, as_schema
-from tablewright.operators.joins import lookup
-from tablewright.operators.ordering import dedupe_first
 from tablewright.plans.flights.reports import DELIVERY_ORDER, FLIGHT, MONTH
 from tablewright.plans.outcome import Outcome
 from tablewright.sources.merge_table import MergeTable
 from tablewright.sources.tables import Source, table_path
-from tablewright.storage import checkpoint, fresh_folder, require_apart
+from tablewright.storage import checkpoint, fresh_folder, list_names, read_marker, require_apart, write_marker
 from tablewright.streaming.feeds import FILES_PER_BATCH, drain, open_stream, replay
 
 REPORT = (
     "row_id BIGINT, loaded_at TIMESTAMP_NTZ, flight_year INT, flight_month INT, day_of_month INT, "
     "reporting_airline STRING, flight_number INT, origin STRING, cancelled DOUBLE, dep_delay DOUBLE"
 )
-MAX_MONTHS = 12_000
+MAX_SLICES_PER_BATCH = 1_000_000
 AIRPORT_DAY = (*MONTH, "day_of_month", "origin")
-DAILY_FIGURES = (
+DAILY_SUMS = (
     "flight_year INT, flight_month INT, day_of_month INT, origin STRING, "
-    "n_flights BIGINT, n_cancelled BIGINT, mean_dep_delay DOUBLE"
+    "n_flights BIGINT, n_cancelled BIGINT, n_delays BIGINT, total_delay DOUBLE"
 )
-
-
-def daily_delays(reports: DataFrame) -> DataFrame:
-    """Flights, cancellations and mean departure delay per day and airport, by each flight's first report."""
-    return (
-        dedupe_first(reports, FLIGHT, DELIVERY_ORDER)
-        .groupBy(*AIRPORT_DAY)
-        .agg(
-            F.count("*").alias("n_flights"),
-            F.expr("count_if(cancelled = 1)").alias("n_cancelled"),
-            F.avg(as_double("dep_delay")).alias("mean_dep_delay"),
-        )
-    )
+# What one report adds to the sums of its day and airport.
+CONTRIBUTIONS = {
+    "n_flights": "1",
+    "n_cancelled": "int(cancelled <=> 1)",
+    "n_delays": "int(dep_delay IS NOT NULL)",
+    "total_delay": "zeroifnull(dep_delay)",
+}
 
 
 def keep_daily_delays(
-    spark: SparkSession, source: Source, output: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: Source, output: str, files_per_batch: int = FILES_PER_BATCH, buckets: int = 1
 ) -> Outcome:
     """Keep daily figures per airport current from Parquet files of reports, however late those come.
 
     A watermark would drop late reports, and remembering every flight in streaming state would grow without end. So
-    reports are archived by month, and each batch recomputes just the days and airports that it touches. A batch
-    that is repeated after a stop archives its reports twice, which changes nothing, since a flight counts once.
+    first reports are archived in slices, by day and by one of ``buckets`` hashes of the flight; choose enough for a
+    slice to stay near the size of one file. A batch reads only the slices of its own flights, and changes the daily
+    sums by the difference that it makes. Repeated after a stop, it ignores what it had archived itself.
     """
     require_apart(spark, source, output)
     reports = open_stream(spark, source, lambda reader, path: reader.schema(REPORT).parquet(path), files_per_batch)
     archive = f"{output}/reports"
-    days = MergeTable(spark, f"{output}/days", DAILY_FIGURES, AIRPORT_DAY)
+    if read_marker(spark, f"{archive}/_BUCKETS") not in (None, "", str(buckets)):
+        raise ValueError(f"{archive} was begun with another number of buckets")
+    write_marker(spark, f"{archive}/_BUCKETS", str(buckets))
+    days = MergeTable(spark, f"{output}/days", DAILY_SUMS, AIRPORT_DAY, {name: F.sum(name) for name in CONTRIBUTIONS})
+    slice_name = F.concat_ws("-", *MONTH, "day_of_month", F.pmod(F.xxhash64(*FLIGHT), F.lit(buckets))).alias("slice")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        touched, _ = concurrently(
+        known = batch.withColumns({"dep_delay": as_double("dep_delay"), "batch": F.lit(batch_id).cast("long")})
+        slices = collect_bounded(batch.select(slice_name).distinct(), MAX_SLICES_PER_BATCH, "slices in one batch")
+        if stored := {f"slice={name}" for (name,) in slices}.intersection(list_names(spark, archive)):
+            earlier = spark.read.schema(known.schema).parquet(*[f"{archive}/{name}" for name in stored])
+            known = known.unionByName(earlier.where(F.col("batch") < batch_id))
+        changes = checkpoint(_new_first_reports(known, batch_id))
+        firsts = changes.select(*FLIGHT, "current.*", slice_name)
+        firsts = firsts.repartition(spark.sparkContext.defaultParallelism, "slice")
+        concurrently(
             spark,
             [
-                lambda: checkpoint(batch.select(*AIRPORT_DAY).distinct().withColumn("touched", F.lit(True))),
-                lambda: batch.write.partitionBy(*MONTH).parquet(archive, mode="append"),
+                lambda: firsts.write.partitionBy("slice").parquet(archive, mode="append"),
+                lambda: days.upsert(_differences(changes), batch_id),
             ],
         )
-        months = collect_bounded(touched.select(*MONTH).distinct(), MAX_MONTHS, "flight months in one batch")
-        folders = [f"{archive}/flight_year={year}/flight_month={month}" for year, month in months]
-        if folders:
-            known = spark.read.schema(batch.schema).option("basePath", archive).parquet(*folders)
-            days.upsert(daily_delays(lookup(known, touched, AIRPORT_DAY).where("touched").drop("touched")), batch_id)
 
     report = drain(reports.writeStream.foreachBatch(update), output)
-    return Outcome(days.read(), report)
+    mean = F.try_divide("total_delay", "n_delays").alias("mean_dep_delay")
+    return Outcome(days.read().select(*AIRPORT_DAY, "n_flights", "n_cancelled", mean), report)
 
 
 def stream_flights_daily_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily figures after all stored reports have passed through :func:`keep_daily_delays` in delivery order."""
     reports = replay(spark, table_path(data_dir, "flights"), as_schema(REPORT).names, time="loaded_at")
     return keep_daily_delays(spark, reports, fresh_folder(spark, "flight-stream")).table
+
+
+def _new_first_reports(reports: DataFrame, batch_id: int) -> DataFrame:
+    """The flights whose ``current`` first report is from this batch, with their ``former`` one if there was any."""
+    report = F.struct(*DELIVERY_ORDER, "batch", "cancelled", "dep_delay")
+    former = F.min(F.when(F.col("batch") < batch_id, report))
+    firsts = reports.groupBy(*FLIGHT).agg(F.min(report).alias("current"), former.alias("former"))
+    return firsts.where(F.col("current.batch") == batch_id)
+
+
+def _differences(changes: DataFrame) -> DataFrame:
+    signed = changes.selectExpr(*AIRPORT_DAY, "stack(2, 1, current, -1, former) AS (sign, report)")
+    return (
+        signed.where("report IS NOT NULL")
+        .select(*AIRPORT_DAY, "sign", "report.*")
+        .groupBy(*AIRPORT_DAY)
+        .agg(*[F.expr(f"sum(sign * {part})").alias(name) for name, part in CONTRIBUTIONS.items()])
+    )

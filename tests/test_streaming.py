@@ -73,6 +73,23 @@ def test_an_earlier_report_takes_over_even_if_it_comes_last(spark, table, tmp_pa
     assert_rows(flights.keep_daily_delays(*arguments).table, [(2023, 1, None, None, 3, 1, 8.0)])
 
 
+def test_a_late_report_reads_no_other_days_files(spark, table, tmp_path):
+    def deliver(*reports):
+        rows = [(key, datetime(2023, 9, 1), 2023, 1, day, "X", number, "AAA", 0.0, 3.0) for key, day, number in reports]
+        table(flights.REPORT, *rows).write.parquet(f"{tmp_path}/in", mode="append")
+        return flights.keep_daily_delays(spark, f"{tmp_path}/in", f"{tmp_path}/out", buckets=2).table
+
+    deliver((1, 1, 100), (2, 2, 100), (3, 2, 200))
+    other_days = list(tmp_path.glob("out/reports/slice=2023-1-2-*/*.parquet"))
+    for path in other_days:
+        # Deliberately corrupted for the test: reading it would fail the batch.
+        path.write_bytes(b"unreadable")
+    assert other_days
+    assert_rows(deliver((4, 1, 100), (5, 1, 300)).select("day_of_month", "n_flights"), [(1, 2), (2, 2)])
+    with pytest.raises(ValueError, match="number of buckets"):
+        flights.keep_daily_delays(spark, f"{tmp_path}/in", f"{tmp_path}/out", buckets=3)
+
+
 def test_exams_are_repaired_once_with_the_stored_statistics(spark, table, tmp_path):
     sound = (1, 0, 4, 2, 120.0, 8.0, 1.0)
     heart.learn_repairs(spark, table(heart.EXAM, (0, *sound)), f"{tmp_path}/statistics")
