@@ -85,8 +85,11 @@ def bin_values(
     return binned.when(number.isNotNull(), above)
 
 
-def equal_width_bin(value: Column | str, lo: Column | str, hi: Column | str, bins: int) -> Column:
-    """The position, from 0, among equal bins from ``lo`` to ``hi``. The last includes ``hi``; equal bounds give 0."""
+def equal_width_bin(value: Column | str, lo: Column | str, hi: Column | str, bins: int, slack: float = 0) -> Column:
+    """The position, from 0, among equal bins from ``lo`` to ``hi``. The last includes ``hi``; equal bounds give 0.
+
+    A value within ``slack`` bin widths below an edge counts as on it, which undoes the rounding of derived values.
+    """
     number, lo, hi = as_double(value), column(lo), column(hi)
-    position = F.least(F.floor(bins * (number - lo) / (hi - lo)), F.lit(bins - 1))
+    position = F.least(F.floor(bins * (number - lo) / (hi - lo) + slack), F.lit(bins - 1))
     return F.when(number.isNull(), None).when(hi > lo, position).otherwise(0).cast("int")

@@ -61,6 +61,13 @@ def box_stats(distribution: Distribution, k: float = 1.5) -> DataFrame:
 
 def joint_density(df: DataFrame, pairs: Sequence[tuple[str, str]], bins: int = 25, by: Sequence[str] = ()) -> DataFrame:
     """Scatter plots as counts ``n`` on a grid, with the points of each cell that lie ``above_diagonal``."""
+    return scatter_grids(df, pairs, bins, by).drop("x_mid", "y_mid")
+
+
+def scatter_grids(
+    df: DataFrame, pairs: Sequence[tuple[str, str]], bins: int = 25, by: Sequence[str] = (), slack: float = 0
+) -> DataFrame:
+    """:func:`joint_density` with each cell's centre, ``x_mid`` and ``y_mid``. For ``slack`` see ``equal_width_bin``."""
     keys = [*by, "x_column", "y_column"]
     groups = [column(name) for name in keys]
     per_pair = [
@@ -71,11 +78,13 @@ def joint_density(df: DataFrame, pairs: Sequence[tuple[str, str]], bins: int = 2
     ]
     points = df.select(*map(column, by), F.inline(F.array(*per_pair))).where("x IS NOT NULL AND y IS NOT NULL")
     ends = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in "xy" for end in ("min", "max")]
-    cell = [equal_width_bin(axis, f"min_{axis}", f"max_{axis}", bins).alias(f"{axis}_bin") for axis in "xy"]
+    cell = [equal_width_bin(axis, f"min_{axis}", f"max_{axis}", bins, slack).alias(f"{axis}_bin") for axis in "xy"]
+    centres = [f"min_{axis} + ({axis}_bin + 0.5D) * (max_{axis} - min_{axis}) / {bins} AS {axis}_mid" for axis in "xy"]
     return (
         lookup(points, checkpoint(points.groupBy(*groups).agg(*ends)), keys)
-        .groupBy(*groups, *cell)
+        .groupBy(*groups, "min_x", "max_x", "min_y", "max_y", *cell)
         .agg(F.count("*").alias("n"), F.expr("count_if(y > x)").alias("above_diagonal"))
+        .select(*groups, "x_bin", "y_bin", *map(F.expr, centres), "n", "above_diagonal")
     )
 
 

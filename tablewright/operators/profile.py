@@ -77,8 +77,13 @@ def missing_counts(df: DataFrame, columns: Sequence[str] | None = None, by: Sequ
 
 def missing_shares(df: DataFrame, by: Sequence[str] = (), digits: int = 2) -> DataFrame:
     """The columns whose missing share is still above 0 after rounding."""
-    share = round_half_even("missing_share", digits).alias("missing_share")
-    return missing_counts(df, by=by).select(*map(column, by), "column_name", share).where("missing_share > 0")
+    return _noticeable(missing_counts(df, by=by), by, digits)
+
+
+def missing_shares_from(frequencies: DataFrame, by: Sequence[str] = (), digits: int = 2) -> DataFrame:
+    """:func:`missing_shares` for callers that have the frequency table already."""
+    share = F.expr("try_divide(sum(if(value IS NULL, n, 0)), sum(n)) AS missing_share")
+    return _noticeable(frequencies.groupBy(*map(column, by), "column_name").agg(share), by, digits)
 
 
 def column_moments(df: DataFrame, columns: Sequence[str], where: Column | None = None) -> DataFrame:
@@ -214,3 +219,8 @@ def approximate_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         }
 
     return aggregate_columns(df.withColumns({name: as_double(name) for name in columns}), columns, figures)
+
+
+def _noticeable(shares: DataFrame, by: Sequence[str], digits: int) -> DataFrame:
+    share = round_half_even("missing_share", digits).alias("missing_share")
+    return shares.select(*map(column, by), "column_name", share).where("missing_share > 0")

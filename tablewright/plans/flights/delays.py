@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import as_double_sql
-from tablewright.functions.scalars import clamp, hhmm_to_minutes, log1p_nonnegative
-from tablewright.operators.charts import qq_normal
+from tablewright.functions.scalars import clamp, hhmm_to_hours, hhmm_to_minutes, log1p_nonnegative
+from tablewright.operators.charts import qq_normal, scatter_grids
 from tablewright.operators.frequencies import Distribution
 from tablewright.operators.ordering import sort_rows
 from tablewright.operators.profile import approximate_distinct_sql, approximate_quartiles_sql, group_mean, quantiles
 from tablewright.operators.trends import linear_trend, lowess_trend
+from tablewright.plans.flights.profiles import BINS
 from tablewright.plans.flights.reports import DELAYS, MONTH, read_flights, with_speed
 
+# Minutes are not exact as fractions of an hour, so a time on the edge of a bin could fall just short of it.
+EDGE_SLACK = 1e-9
+
 
 def delay_by_origin(flights: DataFrame) -> DataFrame:
     """Airports numbered by rising mean departure delay."""
@@ -32,6 +36,14 @@ def delay_over_the_day(flights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return lowess_trend(points, "dep_minute", ["delay", "log_delay"], by).withColumnRenamed("column_name", "series")
 
 
+def delay_time_grids(flights: DataFrame) -> DataFrame:
+    """The monthly point clouds under those curves, over the decimal hour of departure, as counts on a grid."""
+    series = {"delay": clamp("arr_delay", lo=0), "log_delay": log1p_nonnegative("arr_delay")}
+    points = flights.withColumns(series | {"hour": hhmm_to_hours("crs_dep_time")})
+    grids = scatter_grids(points, [("hour", name) for name in series], BINS, MONTH, EDGE_SLACK)
+    return grids.withColumnRenamed("y_column", "series").drop("x_column", "above_diagonal")
+
+
 def airtime_trend(flights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return linear_trend(flights, "distance", "air_time", by).drop("r")
 
@@ -71,6 +83,11 @@ def flights_delay_lowess(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_over_the_day(read_flights(spark, data_dir))
 
 
+def flights_delay_time_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`delay_time_grids` of all reports."""
+    return delay_time_grids(read_flights(spark, data_dir))
+
+
 def flights_airtime_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The straight line of air time against distance, with its standard errors."""
     return airtime_trend(read_flights(spark, data_dir))

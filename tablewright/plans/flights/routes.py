@@ -1,59 +1,125 @@
-"""Traffic and delays per route."""
+"""Traffic and delays per route, or per any other segment of a table of trips."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.execution import concurrently
+from tablewright.functions.columns import column, literal_sql, quote
 from tablewright.functions.scalars import clamp, equal_width_bin
+from tablewright.operators.charts import scatter_grids
 from tablewright.operators.joins import join_on, lookup
 from tablewright.plans.flights.profiles import BINS
-from tablewright.plans.flights.reports import DELAYS, MONTH, read_flights
-from tablewright.storage import checkpoint
+from tablewright.plans.flights.reports import MONTH, read_flights
+from tablewright.plans.outcome import Outcome
+from tablewright.sources.files import scan_csv, sink_parquet
+from tablewright.sources.tables import Source, open_input
+from tablewright.storage import checkpoint, require_apart
+
+
+@dataclass(frozen=True)
+class SegmentRoles:
+    """The columns that name a trip's period and segment, its day, and its delays at the start and at the end."""
+
+    period: Sequence[str] = MONTH
+    segment: Sequence[str] = ("origin", "dest")
+    weekday: str = "day_of_week"
+    day: str = "day_of_month"
+    start_delay: str = "dep_delay"
+    end_delay: str = "arr_delay"
+
+    @property
+    def keys(self) -> list[str]:
+        return [*self.period, *self.segment]
 
-ROUTE_MONTH = (*MONTH, "origin", "dest")
+    @property
+    def delays(self) -> tuple[str, str]:
+        return self.start_delay, self.end_delay
 
 
-def route_report(flights: DataFrame) -> DataFrame:
-    """Per month and route: flights by weekday and day, mean delays, delay histograms and flights that lost time.
+def in_segments(trips: DataFrame, chosen: Sequence[Sequence], roles: SegmentRoles = SegmentRoles()) -> DataFrame:
+    """The trips of the chosen segments, such as ``(origin, dest)`` pairs; all trips if none is chosen."""
+    if not chosen:
+        return trips
+    # A scan can skip data by the values of single columns, but not by their combinations.
+    by_column = [column(name).isin(*values) for name, values in zip(roles.segment, zip(*chosen), strict=True)]
+    combinations = ", ".join(literal_sql([str(part) for part in segment]) for segment in chosen)
+    names = ", ".join(f"string({quote(name)})" for name in roles.segment)
+    return trips.where(reduce(and_, by_column)).where(f"array({names}) IN ({combinations})")
 
-    Early flights count as on time. Each route has its own bin edges, so a first pass finds its extremes and a
-    second fills the bins. Both are aggregates, which a busy route does not unbalance.
+
+def segment_report(trips: DataFrame, roles: SegmentRoles = SegmentRoles()) -> DataFrame:
+    """Per period and segment: trips by weekday and day, mean delays, delay histograms and trips that lost time.
+
+    Early trips count as on time. Each segment has its own bin edges, so a first pass finds its extremes and a
+    second fills the bins. Both are aggregates, which a busy segment does not unbalance.
     """
-    flown = flights.where("origin IS NOT NULL AND dest IS NOT NULL")
-    flown = flown.withColumns({name: clamp(name, lo=0) for name in DELAYS})
-    extremes = {f"{end}_{name}": F.expr(f"{end}({name})") for name in DELAYS for end in ("min", "max")}
+    placed, groups = _placed(trips, roles), [column(name) for name in roles.keys]
+    extremes = {f"{end}_{name}": F.expr(f"{end}({quote(name)})") for name in roles.delays for end in ("min", "max")}
+    means, bins = [f"mean_{name}" for name in roles.delays], [f"{name}_bins" for name in roles.delays]
     traffic = checkpoint(
-        flown.groupBy(*ROUTE_MONTH).agg(
+        placed.groupBy(*groups).agg(
             F.count("*").alias("n_flights"),
-            _tally("day_of_week", range(1, 8)).alias("weekday_counts"),
-            _tally("day_of_month", range(1, 32)).alias("day_counts"),
-            *[F.avg(name).alias(f"mean_{name}") for name in DELAYS],
-            F.expr("count_if(arr_delay > dep_delay)").alias("lost_time"),
+            _tally(roles.weekday, range(1, 8)).alias("weekday_counts"),
+            _tally(roles.day, range(1, 32)).alias("day_counts"),
+            *[F.avg(column(name)).alias(mean) for name, mean in zip(roles.delays, means)],
+            F.count_if(column(roles.end_delay) > column(roles.start_delay)).alias("lost_time"),
             *[extreme.alias(name) for name, extreme in extremes.items()],
         )
     )
-    bins = [equal_width_bin(name, f"min_{name}", f"max_{name}", BINS).alias(name) for name in DELAYS]
+    tallies = [F.when(F.count(column(name)) > 0, _tally(name, range(BINS))) for name in roles.delays]
     histograms = (
-        lookup(flown, traffic.select(*ROUTE_MONTH, *extremes), ROUTE_MONTH)
-        .select(*ROUTE_MONTH, *bins)
-        .groupBy(*ROUTE_MONTH)
-        .agg(*[F.when(F.count(name) > 0, _tally(name, range(BINS))).alias(f"{name}_bins") for name in DELAYS])
-    )
-    return join_on(traffic, histograms, ROUTE_MONTH).select(
-        *ROUTE_MONTH,
-        "n_flights",
-        "weekday_counts",
-        "day_counts",
-        *[f"mean_{name}" for name in DELAYS],
-        *[f"{name}_bins" for name in DELAYS],
-        "lost_time",
+        lookup(placed, traffic.select(*groups, *map(column, extremes)), roles.keys)
+        .withColumns({name: equal_width_bin(name, f"min_{name}", f"max_{name}", BINS) for name in roles.delays})
+        .groupBy(*groups)
+        .agg(*[tally.alias(name) for tally, name in zip(tallies, bins)])
     )
+    shown = "n_flights", "weekday_counts", "day_counts", *means, *bins, "lost_time"
+    return join_on(traffic, histograms, roles.keys).select(*groups, *map(column, shown))
+
+
+def segment_grids(trips: DataFrame, roles: SegmentRoles = SegmentRoles()) -> DataFrame:
+    """Per period and segment, the delay at the start against that at the end, as counts on a grid."""
+    return scatter_grids(_placed(trips, roles), [roles.delays], BINS, roles.keys).drop("x_column", "y_column")
+
+
+def compare_segments(
+    spark: SparkSession, source: Source, output: str, chosen: Sequence[str] = (), roles: SegmentRoles = SegmentRoles()
+) -> Outcome:
+    """Publish traffic, delay histograms and delay grids of all routes, or of those chosen as ``origin/dest``.
+
+    They go to ``<output>/traffic`` and ``<output>/grids``; the grids are also the result.
+    """
+    require_apart(spark, source, output)
+    trips = in_segments(open_input(spark, source, scan_csv), [segment.split("/") for segment in chosen], roles)
+
+    def publish(name: str, build) -> DataFrame:
+        return sink_parquet(build(trips, roles), f"{output}/{name}")
+
+    tables = {"grids": segment_grids, "traffic": segment_report}
+    return Outcome(concurrently(spark, [partial(publish, *table) for table in tables.items()])[0])
 
 
 def flights_route_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`route_report` of all reports."""
-    return route_report(read_flights(spark, data_dir))
+    """The :func:`segment_report` of every route and month."""
+    return segment_report(read_flights(spark, data_dir))
+
+
+def flights_route_delay_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`segment_grids` of every route and month."""
+    return segment_grids(read_flights(spark, data_dir))
+
+
+def _placed(trips: DataFrame, roles: SegmentRoles) -> DataFrame:
+    """The trips whose segment is known, with early ones as on time."""
+    known = trips.where(reduce(and_, [column(name).isNotNull() for name in roles.segment]))
+    return known.withColumns({name: clamp(name, lo=0) for name in roles.delays})
 
 
 def _tally(name: str, values: range) -> Column:
     """Aggregate: an array with the number of rows that have each of the values."""
-    return F.expr(f"array({', '.join(f'count_if({name} = {value})' for value in values)})")
+    return F.expr(f"array({', '.join(f'count_if({quote(name)} = {value})' for value in values)})")

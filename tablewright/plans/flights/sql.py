@@ -9,6 +9,7 @@ from tablewright.plans.sql_parts import (
     bin_of,
     box_plots,
     cells,
+    grid_cells,
     half_even,
     histograms,
     numbers,
@@ -126,6 +127,28 @@ SELECT x_column, y_column, x_bin, y_bin, count(*) AS n, count(*) FILTER (y > x)
 FROM placed GROUP BY ALL
 """
 
+_TIMED_DELAYS = """
+SELECT flight_year, flight_month, floor(crs_dep_time / 100) + crs_dep_time % 100 / 100 AS x,
+       unnest(['delay', 'log_delay']) AS series, unnest([greatest(arr_delay, 0), ln(1 + greatest(arr_delay, 0))]) AS y
+FROM reports WHERE arr_delay IS NOT NULL
+"""
+FLIGHTS_DELAY_TIME_GRIDS = f"""
+WITH {REPORTS}
+SELECT flight_year, flight_month, series, x_bin, y_bin, x_mid, y_mid, count(*) AS n
+FROM ({grid_cells(_TIMED_DELAYS, "flight_year, flight_month, series", slack=1e-9)}) GROUP BY ALL
+"""
+
+_ROUTE_DELAYS = """
+SELECT flight_year, flight_month, origin, dest, greatest(dep_delay, 0) AS x, greatest(arr_delay, 0) AS y
+FROM reports WHERE origin IS NOT NULL AND dest IS NOT NULL AND dep_delay IS NOT NULL AND arr_delay IS NOT NULL
+"""
+FLIGHTS_ROUTE_DELAY_GRIDS = f"""
+WITH {REPORTS}
+SELECT flight_year, flight_month, origin, dest, x_bin, y_bin, x_mid, y_mid, count(*) AS n,
+       count(*) FILTER (y > x) AS above_diagonal
+FROM ({grid_cells(_ROUTE_DELAYS, "flight_year, flight_month, origin, dest")}) GROUP BY ALL
+"""
+
 FLIGHTS_DELAY_BY_ORIGIN = f"""
 WITH {REPORTS}
 SELECT origin, count(*) AS n_flights, avg(dep_delay) AS mean_dep_delay,

@@ -6,17 +6,18 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tablewright.execution import concurrently
-from tablewright.functions.columns import as_schema, numeric_columns
+from tablewright.functions.columns import as_schema, columns_of_type, numeric_columns, text_columns
 from tablewright.functions.scalars import hhmm_to_hours, log1p_nonnegative
 from tablewright.operators.charts import histogram_from, joint_density
-from tablewright.operators.frequencies import melt
+from tablewright.operators.frequencies import Distribution, melt
 from tablewright.operators.ordering import union_all
-from tablewright.operators.profile import category_counts, missing_shares, profile
+from tablewright.operators.profile import category_counts, missing_shares, missing_shares_from, profile
 from tablewright.operators.projection import rename_columns, select_columns
 from tablewright.operators.sampling import sample_n
-from tablewright.plans.flights.delays import airtime_trend, delay_by_origin, delay_over_the_day
+from tablewright.plans.flights.delays import airtime_trend, delay_by_origin, delay_over_the_day, delay_time_grids
 from tablewright.plans.flights.exports import (
     EXPLORATION_ROWS,
     EXPLORATION_SEED,
@@ -40,7 +41,7 @@ from tablewright.plans.flights.reports import (
     with_derived_features,
     with_speed,
 )
-from tablewright.plans.flights.routes import route_report
+from tablewright.plans.flights.routes import in_segments, segment_grids, segment_report
 from tablewright.plans.outcome import Outcome
 from tablewright.sources.files import sink_parquet, staged
 from tablewright.sources.tables import Source, open_input
@@ -56,13 +57,18 @@ class Chart(NamedTuple):
 
 
 def run_study(
-    spark: SparkSession, source: Source, output: str, sample_rows: int = EXPLORATION_ROWS, seed: int = EXPLORATION_SEED
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    sample_rows: int = EXPLORATION_ROWS,
+    seed: int = EXPLORATION_SEED,
+    routes: Sequence[str] = (),
 ) -> Outcome:
     """Profile every month of flights, fit delay trends, compare routes and publish the numbers behind each chart.
 
     Every chart is computed from all reports and stored as Parquet under its name. A random sample with derived
     features and the suspect reports are stored beside them, for looking at single flights. The result lists the
-    charts' numbers in one long table.
+    charts' numbers in one long table. ``routes``, written as ``origin/dest``, narrow the route charts.
     """
     require_apart(spark, source, output)
     wanted = select_columns(open_input(spark, source, staged(scan_months)), as_schema(STUDY_COLUMNS).names)
@@ -70,11 +76,14 @@ def run_study(
     derived = {f"log_{name}": log1p_nonnegative(name) for name in DELAYS}
     derived["decimal_dep_time"] = hhmm_to_hours("crs_dep_time")
     monthly = monthly_distribution(with_speed(flights).withColumns(derived))
+    on_routes = in_segments(flights, [route.split("/") for route in routes])
     charts = {
         "delay_trend": Chart(lambda: delay_over_the_day(flights, MONTH), ["series"], ["dep_minute"]),
-        "routes": Chart(lambda: route_report(flights), ["origin", "dest"]),
+        "delay_time_grids": Chart(lambda: delay_time_grids(flights), ["series"], ["x_bin", "y_bin"]),
+        "routes": Chart(lambda: segment_report(on_routes), ["origin", "dest"]),
+        "route_grids": Chart(lambda: segment_grids(on_routes), ["origin", "dest"], ["x_bin", "y_bin"]),
         "profile": Chart(lambda: profile(monthly)),
-        "missing_shares": Chart(lambda: missing_shares(flights, MONTH)),
+        "missing_shares": Chart(lambda: _missing_shares(flights, monthly)),
         "category_counts": Chart(lambda: category_counts(monthly.frequencies, MONTH), point=["category"]),
         "box_plots": Chart(lambda: continuous_boxes(monthly)),
         "histograms": Chart(
@@ -87,7 +96,7 @@ def run_study(
         "delay_by_origin": Chart(lambda: delay_by_origin(flights), ["origin"]),
     }
     listings = {
-        "sample": lambda: with_derived_features(sample_n(flights, sample_rows, KEY, seed)),
+        "sample": lambda: with_derived_features(sample_n(flights, sample_rows, KEY, seed, _reports(monthly))),
         "suspect_records": lambda: suspect_records(flights),
     }
 
@@ -105,9 +114,24 @@ def flights_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_study(spark, read_flights(spark, data_dir), fresh_folder(spark, "flight-study")).table
 
 
+def _reports(monthly: Distribution) -> int:
+    return monthly.only(["distance"]).frequencies.agg(F.zeroifnull(F.sum("n"))).first()[0]
+
+
+def _missing_shares(flights: DataFrame, monthly: Distribution) -> DataFrame:
+    """The numbers are counted already, so only the text columns are read for this."""
+    of_numbers = missing_shares_from(monthly.only(flights.columns).frequencies, MONTH)
+    return of_numbers.unionByName(missing_shares(flights.select(*MONTH, *text_columns(flights)), MONTH))
+
+
 def _long_form(name: str, chart: Chart, table: DataFrame) -> DataFrame:
+    """One row per number. The ``point`` of a number in an array is its position, from 0."""
     month = [part for part in MONTH if part in table.columns]
     statistics = numeric_columns(table, exclude=[*month, *chart.series, *chart.point])
     labels = {"chart": F.lit(name), "series": F.concat_ws("/", *chart.series), "point": F.concat_ws("/", *chart.point)}
-    figures = melt(table.withColumns(labels), statistics, keep=["chart", *month, "series", "point"])
-    return figures.withColumnRenamed("column_name", "statistic")
+    labelled, keys = table.withColumns(labels), ["chart", *month, "series"]
+    figures = [melt(labelled, statistics, keep=[*keys, "point"])]
+    for array in columns_of_type(table, ArrayType):
+        elements = labelled.select(*keys, F.posexplode(array).alias("point", array))
+        figures.append(melt(elements.withColumn("point", F.col("point").cast("string")), [array], [*keys, "point"]))
+    return union_all(figures).withColumnRenamed("column_name", "statistic")

@@ -29,11 +29,20 @@ def half_even(expression: str, digits: int) -> str:
     return f"round_even(({expression}) * {10**digits}, 0) / {10**digits}"
 
 
-def bin_of(value: str, lo: str, hi: str, bins: int = 25) -> str:
-    position = f"least({bins - 1}, floor({bins} * ({value} - {lo}) / ({hi} - {lo})))"
+def bin_of(value: str, lo: str, hi: str, bins: int = 25, slack: float = 0) -> str:
+    position = f"least({bins - 1}, floor({bins} * ({value} - {lo}) / ({hi} - {lo}) + {slack}))"
     return f"CAST(CASE WHEN {value} IS NULL THEN NULL WHEN {hi} = {lo} THEN 0 ELSE {position} END AS INTEGER)"
 
 
+def grid_cells(points: str, by: str, slack: float = 0) -> str:
+    """A query that places the complete ``x`` and ``y`` of each group on its own grid, with the cells' centres."""
+    ends = {axis: (f"min({axis}) OVER w", f"max({axis}) OVER w") for axis in "xy"}
+    bins = [f"{bin_of(axis, lo, hi, slack=slack)} AS {axis}_bin" for axis, (lo, hi) in ends.items()]
+    centres = [f"{lo} + ({axis}_bin + 0.5) * ({hi} - {lo}) / 25 AS {axis}_mid" for axis, (lo, hi) in ends.items()]
+    complete = f"({points}) WHERE x IS NOT NULL AND y IS NOT NULL"
+    return f"SELECT *, {', '.join(bins + centres)} FROM {complete} WINDOW w AS (PARTITION BY {by})"
+
+
 def tally(value: str, values: range) -> str:
     """An aggregate: the list of how many rows have each of the values."""
     return f"[{', '.join(f'count(*) FILTER ({value} = {each})' for each in values)}]"

@@ -117,3 +117,11 @@ def test_the_study_publishes_every_chart_from_monthly_files(spark, odd_data, fli
     assert totals["histograms", "dep_delay", "n"] == march.dep_delay.count()
     assert totals["category_counts", "day_of_week", "n"] == march.day_of_week.count()
     assert totals["routes", :, "n_flights"].sum() == len(march.dropna(subset=["origin", "dest"]))
+    routed = march.dropna(subset=["origin", "dest"])
+    weekdays = shown[shown.statistic == "weekday_counts"].groupby("point").value.sum()
+    assert weekdays.tolist() == [(routed.day_of_week == day).sum() for day in range(1, 8)]
+    assert totals["routes", :, "arr_delay_bins"].sum() == routed.arr_delay.count()
+    assert totals["route_grids", :, "above_diagonal"].sum() == (routed.arr_delay > routed.dep_delay.clip(0)).sum()
+    assert totals["delay_time_grids", "log_delay", "n"] == len(march.dropna(subset=["crs_dep_time", "arr_delay"]))
+    for name in ("nas_delay", "cancellation_code"):
+        assert totals["missing_shares", name, "missing_share"] == round(march[name].isna().mean(), 2)

@@ -7,14 +7,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import tablewright
+from tablewright import plans, streaming
 from tests.support import assert_matches_sql, settings
 
 
 def queries_with_sql():
     """A query's SQL is the constant of the same name, in capitals, in the ``sql`` module of its package."""
-    packages = pkgutil.walk_packages(tablewright.__path__, "tablewright.")
-    modules = [importlib.import_module(found.name) for found in packages]
+    walks = [pkgutil.walk_packages(package.__path__, f"{package.__name__}.") for package in (plans, streaming)]
+    modules = [importlib.import_module(found.name) for walk in walks for found in walk]
     statements = {module.__package__: vars(module) for module in modules if module.__name__.endswith(".sql")}
     for module in modules:
         for name, query in inspect.getmembers(module, inspect.isfunction):
