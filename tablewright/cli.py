@@ -10,9 +10,10 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass
 from typing import Any, get_args, get_origin
 
+from tablewright.plans import contest
 from tablewright.plans.cars import listings, monthly_merge
 from tablewright.plans.census import people
-from tablewright.plans.flights import exports, study
+from tablewright.plans.flights import exports, routes, study
 from tablewright.plans.heart import cleaning, preparation, selection, workflow
 from tablewright.plans.outcome import Outcome
 from tablewright.plans.passengers import features, survival
@@ -22,6 +23,7 @@ from tablewright.session import start_session
 from tablewright.streaming import cars, flights, heart, passengers, words
 
 JOBS: dict[str, Callable[..., Outcome]] = {
+    "best-classifier": contest.best_classifier,
     "heart-clean": cleaning.clean_and_profile,
     "heart-log-normality": cleaning.log_normality_report,
     "heart-prepare": preparation.prepare_with_rates,
@@ -33,6 +35,7 @@ JOBS: dict[str, Callable[..., Outcome]] = {
     "flights-sample": exports.export_sample,
     "flights-sort": exports.export_sorted,
     "flights-study": study.run_study,
+    "flights-routes": routes.compare_segments,
     "wine-clean": samples.clean_samples,
     "wine-split": samples.split_and_scale,
     "wine-load-database": samples.load_database,
@@ -53,10 +56,10 @@ JOBS: dict[str, Callable[..., Outcome]] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tablewright", description="Run a job and print its report as JSON.")
+def build_parser(jobs: Mapping[str, Callable] = JOBS, program: str = "tablewright") -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run a job and print its report as JSON.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_options(command, job)
@@ -76,9 +79,11 @@ def job_arguments(function: Callable, options: argparse.Namespace) -> dict[str,
     return arguments
 
 
-def main(command_line: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(command_line)
-    job = JOBS[options.job]
+def main(
+    command_line: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS, program: str = "tablewright"
+) -> None:
+    options = build_parser(jobs, program).parse_args(command_line)
+    job = jobs[options.job]
     outcome = job(start_session(f"tablewright {options.job}"), **job_arguments(job, options))
     print(json.dumps(outcome.report, indent=2))
     if options.save_result:

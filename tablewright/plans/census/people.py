@@ -1,6 +1,7 @@
 """Parsing census files, expanding their numbers and checking them for bias."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tablewright.execution import concurrently, spread
@@ -9,10 +10,11 @@ from tablewright.operators.features import pairwise_products
 from tablewright.operators.joins import join_full_outer
 from tablewright.operators.profile import describe, group_mean, missing_counts
 from tablewright.operators.projection import cast_by_type, drop_missing_rows, filter_range, trim_strings
+from tablewright.plans.contest import CANDIDATES, best_classifier
 from tablewright.plans.outcome import Outcome
-from tablewright.sources.files import parse_csv_lines, scan_text, sink_csv, sink_parquet
+from tablewright.sources.files import parse_csv_lines, scan_csv, scan_text, sink_csv, sink_parquet
 from tablewright.sources.tables import Source, inline_table, open_input, read_table
-from tablewright.storage import fresh_folder, require_apart
+from tablewright.storage import fresh_folder, require_apart, session_folder
 
 # The fields of a line, in order.
 FIELDS = (
@@ -27,19 +29,21 @@ MARITAL_STATISTICS = (
     ("Widowed", 3.58, 11.61),
     ("Divorced", 10.82, 15.09),
 )
+STATISTICS_FIELDS = "marital_status_statistics STRING, male DOUBLE, female DOUBLE"
+INCOMES = ("<=50K", ">50K")
 MIN_PARTITIONS = 8
 SUMMARY_AGES = (30, 50)
 
 
-def read_people(spark: SparkSession, source: Source, partitions: int | None = None) -> DataFrame:
+def read_people(spark: SparkSession, source: Source, partitions: int | None = None, fields: str = FIELDS) -> DataFrame:
     """One row per non-blank line, with decimals truncated to integers and text trimmed.
 
     The rows are spread over ``partitions`` partitions. The default is 8, or as many as a larger input has already.
     """
     lines = open_input(spark, source, scan_text)
     lines = spread(lines, MIN_PARTITIONS) if partitions is None else lines.repartition(partitions)
-    people = parse_csv_lines(lines, "line_text", FIELDS)
-    return trim_strings(cast_by_type(people, DoubleType, "int"), exclude=["file_name"])
+    people = parse_csv_lines(lines, "line_text", fields)
+    return trim_strings(cast_by_type(people, DoubleType, "int"), exclude=lines.columns)
 
 
 def complete_people(people: DataFrame) -> DataFrame:
@@ -50,26 +54,39 @@ def with_products(people: DataFrame) -> DataFrame:
     return pairwise_products(people, numeric_columns(people), with_self=True)
 
 
-def gain_by_marital_status(complete: DataFrame) -> DataFrame:
-    return group_mean(complete, ["marital_status"], "capital_gain", count="people", mean="average_capital_gain")
+def mean_by_group(complete: DataFrame, group: str = "marital_status", measure: str = "capital_gain") -> DataFrame:
+    return group_mean(complete, [group], measure, count="people", mean=f"average_{measure}")
 
 
-def expand_and_enrich(spark: SparkSession, source: Source, output: str, partitions: int | None = None) -> Outcome:
-    """Drop incomplete people, add the products of their numbers, join marital statistics and write CSV.
+def expand_and_enrich(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    partitions: int | None = None,
+    fields: str = FIELDS,
+    key: str = "marital_status",
+    measure: str = "capital_gain",
+    dimension: Source | None = None,
+    dimension_key: str = "marital_status_statistics",
+) -> Outcome:
+    """Drop incomplete people, add the products of their numbers, outer-join a dimension table and write CSV.
 
-    The result goes to ``<output>/people`` and the mean capital gain per marital status to ``<output>/capital_gain``.
-    The lines are parsed once, into a staged table that the audit, the means and the result all read.
+    The default dimension holds national statistics by marital status. The result goes to ``<output>/people`` and the
+    mean of ``measure`` per ``key`` to ``<output>/<measure>``. The lines are parsed once, under the schema ``fields``,
+    into a staged table that the audit, the means and the result all read.
     """
     require_apart(spark, source, output)
-    people = sink_parquet(read_people(spark, source, partitions).drop("file_name"), fresh_folder(spark, "census"))
+    parsed = read_people(spark, source, partitions, fields).drop("file_name")
+    people = sink_parquet(parsed, session_folder(spark, "census"))
     complete = complete_people(people)
-    statistics = inline_table(spark, MARITAL_STATISTICS, "marital_status_statistics STRING, male DOUBLE, female DOUBLE")
-    enriched = join_full_outer(with_products(complete), statistics, "marital_status", "marital_status_statistics")
+    if dimension is None:
+        dimension = inline_table(spark, MARITAL_STATISTICS, STATISTICS_FIELDS)
+    enriched = join_full_outer(with_products(complete), open_input(spark, dimension, scan_csv), key, dimension_key)
     audit, _, _ = concurrently(
         spark,
         [
             missing_counts(people).collect,
-            lambda: sink_csv(gain_by_marital_status(complete), f"{output}/capital_gain"),
+            lambda: sink_csv(mean_by_group(complete, key, measure), f"{output}/{measure}"),
             lambda: sink_csv(enriched, f"{output}/people"),
         ],
     )
@@ -88,10 +105,19 @@ def census_expand_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def census_gain_by_marital_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """A check for bias: the mean capital gain of complete records per marital status."""
-    return gain_by_marital_status(complete_people(census_typed_scan(spark, data_dir)))
+    return mean_by_group(complete_people(census_typed_scan(spark, data_dir)))
 
 
 def census_age_range_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A description of the numbers and their products among complete records of people aged 30 to 50."""
     middle_aged = filter_range(complete_people(census_typed_scan(spark, data_dir)), "age", *SUMMARY_AGES)
     return describe(with_products(middle_aged))
+
+
+def census_income_model_contest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record with a known income, its cross-validated predictions, and that of the best of three classifiers."""
+    lines = read_table(spark, data_dir, "census_lines").selectExpr("line_text", "line_text AS line")
+    people = read_people(spark, lines).where(F.col("income").isin(*INCOMES))
+    scored = best_classifier(spark, people, "income", exclude=["line"]).table
+    findings = "fold", *[f"{name}_prediction" for name in CANDIDATES], "best_model", "prediction", "test_accuracy"
+    return scored.selectExpr("line AS line_text", "income", *findings)

@@ -83,14 +83,7 @@ def log_normality_report(
     table = _with_numeric_roles(open_input(spark, source, scan_csv), measures)
     raw = Distribution.of(table, measures)
     repairs = fit_fences(raw)
-    repaired = repaired_frequencies(raw.frequencies, repairs)
-    signs = dict(repaired.groupBy("column_name").agg(F.expr("every(n = 0 OR zeroifnull(value) > 0)")).collect())
-    positive = [name for name in measures if signs[name]]
-    logs = Distribution.from_frequencies(
-        repaired.where(F.col("column_name").isin(positive))
-        .groupBy("column_name", F.log("value").alias("value"))
-        .agg(F.sum("n").alias("n"))
-    )
+    positive, logs = _logarithms(repaired_frequencies(raw.frequencies, repairs), measures)
     _, histograms, boxes = concurrently(
         spark,
         [
@@ -136,6 +129,12 @@ def heart_measure_qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return qq_normal(_repaired_measures(read_exams(spark, data_dir)))
 
 
+def heart_log_qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The normal probability plot of the logarithm of every measure that allows one after outlier repair."""
+    raw = Distribution.of(read_exams(spark, data_dir), MEASURES)
+    return qq_normal(_logarithms(repaired_frequencies(raw.frequencies, fit_fences(raw)), MEASURES)[1])
+
+
 def heart_repaired_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell that code and outlier repair changes, with the reason and its old and new value."""
     exams = read_exams(spark, data_dir)
@@ -159,6 +158,17 @@ def _repaired_measures(exams: DataFrame) -> Distribution:
     return Distribution.from_frequencies(repaired_frequencies(raw.frequencies, fit_fences(raw)))
 
 
+def _logarithms(frequencies: DataFrame, measures: Sequence[str]) -> tuple[list[str], Distribution]:
+    """The measures whose values are all above 0, and the distribution of their logarithms."""
+    signs = dict(frequencies.groupBy("column_name").agg(F.expr("every(n = 0 OR zeroifnull(value) > 0)")).collect())
+    positive = [name for name in measures if signs[name]]
+    return positive, Distribution.from_frequencies(
+        frequencies.where(F.col("column_name").isin(positive))
+        .groupBy("column_name", F.log("value").alias("value"))
+        .agg(F.sum("n").alias("n"))
+    )
+
+
 def _fit(raw: Distribution, domains: Mapping[str, Collection[int]], measures: Sequence[str]) -> list[Repair]:
     valid = {name: Valid(tuple(codes)) for name, codes in domains.items()}
     modes, fences = concurrently(

@@ -1,10 +1,13 @@
 """The exam table: the roles of its columns, and the rows that jobs start from."""
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tablewright.functions.columns import column
 from tablewright.operators.ordering import drop_last_rows
 from tablewright.operators.projection import select_columns
 from tablewright.operators.repair import Valid
@@ -43,25 +46,79 @@ MODEL_FEATURES = (
     "nitr", "pro", "diuretic", "thaldur", "thalach", "exang", "oldpeak", "slope",
 )
 
-# Plausible readings of resting blood pressure and of ST depression under load.
-PLAUSIBLE = {"trestbps": Valid(lo=100), "oldpeak": Valid(lo=0, hi=4)}
+# Plausible readings of resting blood pressure and of ST depression under load, as lowest and highest.
+PLAUSIBLE = {"trestbps": (100, None), "oldpeak": (0, 4)}
+# Blood sugar and drug flags, in which anything above 1 is a keying error, and the measures of the exercise itself.
+CAPPED_FLAGS = ("fbs", "prop", "nitr", "pro", "diuretic")
+EXERCISE_MEASURES = ("thaldur", "thalach")
+# Derived features, each with its source column and exponent.
+POWER_FEATURES = {"age_squared": ("age", 2), "trestbps_sqrt": ("trestbps", 0.5)}
+
+
+@dataclass(frozen=True)
+class Roles:
+    """Which column is what. The defaults describe the exams; with other names the same jobs work on any table.
+
+    The last ``trailer_rows`` of each ``file`` are no records. ``flag`` is a mostly unknown 0/1 feature that can be
+    filled from population rates by ``age`` and ``sex``.
+    """
+
+    key: str = KEY
+    file: str = FILE
+    trailer_rows: int = TRAILER_ROWS
+    label: str = LABEL
+    features: Sequence[str] = MODEL_FEATURES
+    flag: str = "smoke"
+    age: str = "age"
+    sex: str = "sex"
+
+
+@dataclass(frozen=True)
+class ModelRoles(Roles):
+    """``measures`` take their mean if missing or outside their ``ranges``, other features their mode if not one of
+    their ``codes``, which are 0 and 1 unless listed.
+    """
+
+    measures: Sequence[str] = MEASURES
+    ranges: Mapping[str, Sequence] = MappingProxyType({"oldpeak": PLAUSIBLE["oldpeak"]})
+    codes: Mapping[str, Sequence[int]] = MappingProxyType(CODES)
+
+
+@dataclass(frozen=True)
+class PreparationRoles(Roles):
+    """``clamped`` columns are held within their bounds and filled by mean or median, as their skew suggests.
+
+    ``mode_filled`` and ``mean_filled`` ones are only filled; ``capped`` ones also take their mode above 1.
+    """
+
+    clamped: Mapping[str, Sequence] = MappingProxyType(PLAUSIBLE)
+    mode_filled: Sequence[str] = ("painloc", "painexer", "slope")
+    capped: Sequence[str] = (*CAPPED_FLAGS, "exang")
+    mean_filled: Sequence[str] = EXERCISE_MEASURES
+    powers: Mapping[str, Sequence] = MappingProxyType(POWER_FEATURES)
+
+
+def valid_ranges(bounds: Mapping[str, Sequence]) -> dict[str, Valid]:
+    return {name: Valid(lo=lo, hi=hi) for name, (lo, hi) in bounds.items()}
 
 
 def read_exams(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "heart_exams")
 
 
-def open_exams(spark: SparkSession, source: Source) -> DataFrame:
+def open_exams(spark: SparkSession, source: Source, roles: Roles = Roles()) -> DataFrame:
     """Exams from a table or from CSV exports. Exports without ids get them from their files and row order."""
-    return open_input(spark, source, staged(partial(scan_csv_keyed, key=KEY, file_key=FILE)))
+    return open_input(spark, source, staged(partial(scan_csv_keyed, key=roles.key, file_key=roles.file)))
 
 
-def model_rows(exams: DataFrame) -> DataFrame:
+def model_rows(exams: DataFrame, roles: Roles = Roles()) -> DataFrame:
     """The key, model features and label of all exams but the trailer rows that end each export file."""
-    wanted = select_columns(exams, [KEY, FILE, *MODEL_FEATURES, LABEL])
-    return drop_last_rows(wanted, TRAILER_ROWS, KEY, by=[FILE]).drop(FILE)
+    if not roles.trailer_rows:
+        return select_columns(exams, [roles.key, *roles.features, roles.label])
+    wanted = select_columns(exams, [roles.key, roles.file, *roles.features, roles.label])
+    return drop_last_rows(wanted, roles.trailer_rows, roles.key, by=[roles.file]).drop(roles.file)
 
 
-def diagnosed(exams: DataFrame) -> DataFrame:
+def diagnosed(exams: DataFrame, label: str = LABEL) -> DataFrame:
     """The exams with a valid diagnosis."""
-    return exams.where(F.col(LABEL).isin(0, 1))
+    return exams.where(column(label).isin(0, 1))

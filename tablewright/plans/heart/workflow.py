@@ -11,8 +11,17 @@ from tablewright.ml.classifiers import Task, kernel_svm, linear_svm, logistic, t
 from tablewright.ml.stages import MeanImputer
 from tablewright.operators.metrics import accuracy
 from tablewright.operators.sampling import split_random
-from tablewright.plans.heart.exams import KEY, LABEL, SEED, TEST_SHARE, diagnosed, open_exams, read_exams
-from tablewright.plans.heart.preparation import POWER_FEATURES, clean_with_rates, with_power_features
+from tablewright.plans.heart.exams import (
+    KEY,
+    LABEL,
+    POWER_FEATURES,
+    SEED,
+    TEST_SHARE,
+    diagnosed,
+    open_exams,
+    read_exams,
+)
+from tablewright.plans.heart.preparation import clean_with_rates, with_power_features
 from tablewright.plans.outcome import Outcome
 from tablewright.plans.restartable import Run
 from tablewright.sources.tables import Source
@@ -37,7 +46,8 @@ def daily_workflow(
     cleaned = run.table("cleaned", lambda: clean_with_rates(open_exams(spark, source)), as_csv=True)
 
     def stage_features(added: str) -> DataFrame:
-        return run.table(f"features_{added}", lambda: with_power_features(cleaned, [added]), as_csv=True)
+        power = {added: POWER_FEATURES[added]}
+        return run.table(f"features_{added}", lambda: with_power_features(cleaned, power), as_csv=True)
 
     written = concurrently(spark, [partial(stage_features, added) for added in POWER_FEATURES])
     feature_tables = dict(zip(POWER_FEATURES, written))

@@ -5,7 +5,10 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from tablewright.ml.classifiers import Task, forest
+from tablewright.ml.tuning import Candidate
 from tablewright.plans.heart import cleaning, models, preparation, selection, smoking, splits, workflow
 from tablewright.plans.heart.exams import MEASURES, MODEL_FEATURES, read_exams
 from tablewright.plans.heart.sql import HEART_PREPARE_WITH_RATES, REPAIRED_MEASURES
@@ -90,6 +93,13 @@ def test_probability_plots_of_all_measures(spark, odd_data):
     assert_rows(cleaning.heart_measure_qq_points(spark, odd_data), expected)
 
 
+def test_probability_plots_of_the_logarithms(spark, tiny_data):
+    repaired = run_sql(REPAIRED_MEASURES, tiny_data).to_pandas().dropna().groupby("column_name").v
+    logs = {name: np.log(values) for name, values in repaired if (values > 0).all()}
+    expected = [(name, *point) for name in logs for point in brute_force.probability_plot(logs[name])]
+    assert_rows(cleaning.heart_log_qq_points(spark, tiny_data), expected)
+
+
 def test_splits_and_flips_cover_their_rows(spark, odd_data):
     exams = stored(odd_data, "heart_exams")
     labelled = exams.target.count()
@@ -177,6 +187,18 @@ def test_tuning_keeps_the_family_with_the_higher_cross_validated_accuracy(spark,
     assert reported["accuracy"] == pytest.approx(accuracy_on_test_rows(scored))
 
 
+def test_labels_of_test_rows_never_influence_the_tuned_model(spark, tiny_data):
+    exams = read_exams(spark, tiny_data).where("target IN (0, 1)").select("row_id", "age", "cp", "target").dropna()
+    rows = exams.withColumn("split", F.expr("if(row_id % 3 = 0, 'test', 'train')"))
+    task = Task(["age", "cp"], "target", key="row_id")
+    families = {"forest": [Candidate({"depth": depth}, forest(3, depth, max_rows=150)) for depth in (1, 6)]}
+    honest, flipped = (
+        selection.tune_families(table, task, families, folds=2, seed=1).table.drop("target")
+        for table in (rows, rows.withColumn("target", F.expr("if(split = 'test', 1 - target, target)")))
+    )
+    assert_rows(flipped, rows_of(honest))
+
+
 def test_a_resumed_daily_run_skips_finished_stages_and_equals_an_unbroken_one(spark, small_data, tmp_path, monkeypatch):
     def stop(*arguments):
         raise KeyboardInterrupt
