@@ -76,7 +76,8 @@ class EditIndex:
         highs = np.minimum(starts + self.items.lengths[items] + margins, words.offsets[texts + 1])
         opens = run_heads(texts, items)
         opens[1:] |= lows[1:] > highs[:-1]
-        return zip(*(values.tolist() for values in (texts[opens], items[opens], lows[opens], highs[np.roll(opens, -1)])))
+        columns = texts[opens], items[opens], lows[opens], highs[np.roll(opens, -1)]
+        return zip(*(values.tolist() for values in columns))
 
 
 class WalkTables:

@@ -43,7 +43,13 @@ INTRODUCTIONS = (
     "{words} {mailbox} {words}.",
     "{words} {mailbox} {Word} {words}.",
 )
-MENTIONS = ("{words} {who} {words}.", "{words} {who}.", "{words}, {who} {words}.", "{who} {words}.", "{words} {who}, {words}.")
+MENTIONS = (
+    "{words} {who} {words}.",
+    "{words} {who}.",
+    "{words}, {who} {words}.",
+    "{who} {words}.",
+    "{words} {who}, {words}.",
+)
 DETAILS = (
     "{words} {address} {words}.",
     "{words} {address}, {Word}.",
@@ -102,7 +108,8 @@ class _Writer:
         sentences += [(choice(DETAILS), {}) for _ in range(randint(0, 2))]
         for is_person in self.random.choices([True, False], [2, 3], k=randint(2, 5)):
             first, last = self._word().title(), self._word().title()
-            forms = choice([[last], [f"{first} {last}", first, last], [f"{first} {choice(ascii_uppercase)}. {last}", last]])
+            with_initial = f"{first} {choice(ascii_uppercase)}. {last}"
+            forms = choice([[last], [f"{first} {last}", first, last], [with_initial, last]])
             mentions = [pattern.replace("who", "person") for pattern in MENTIONS] if is_person else MENTIONS
             if is_person:
                 mailbox = f"{first}.{last}@{self._word()}.example".lower()
@@ -132,8 +139,8 @@ class _Writer:
         choice, randint = self.random.choice, self.random.randint
         match slot:
             case "words":
-                pools = self.random.choices([self.vocabulary, CUES["function"], CUES["copula"]], [12, 7, 1], k=randint(1, 5))
-                return " ".join(map(choice, pools))
+                pools = self.vocabulary, CUES["function"], CUES["copula"]
+                return " ".join(map(choice, self.random.choices(pools, [12, 7, 1], k=randint(1, 5))))
             case "word":
                 return self._word()
             case "number":
@@ -143,8 +150,9 @@ class _Writer:
             case "address":
                 house, street = randint(1, choice([20, 300, 3000])), self._word().title()
                 before, after = choice(CUES["street_before"]).title(), choice(CUES["street_after"]).title()
-                orders = [house, street, after], [house, before, street], [street, after, house], [before, street, house]
-                return " ".join(map(str, choice([*orders, [house, street, self._word().title(), after]])))
+                streets = f"{street} {after}", f"{before} {street}"
+                forms = [*(f"{house} {name}" for name in streets), *(f"{name} {house}" for name in streets)]
+                return choice([*forms, f"{house} {street} {self._word().title()} {after}"])
         return choice(CUES[slot])
 
     def _word(self) -> str:

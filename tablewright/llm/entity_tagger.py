@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from tablewright.llm.entity_examples import CUES, Span, made_up_examples
-from tablewright.llm.ragged import Ragged, offsets_of, ranges, run_heads
+from tablewright.llm.ragged import Ragged, offsets_of, run_heads
 from tablewright.llm.skip_chain import Graph, RandomField
 from tablewright.llm.texts import POSITION_MULTIPLIERS, Words, characters, characters_matching, folding_table
 from tablewright.llm.written_formats import formatted_spans

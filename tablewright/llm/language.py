@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tablewright.execution import collect_bounded
 from tablewright.functions.batches import from_matrix, to_matrix
 from tablewright.functions.columns import literal
-from tablewright.llm.ragged import Ragged, offsets_of, ranges, runs
+from tablewright.llm.ragged import offsets_of, ranges, runs
 from tablewright.llm.texts import annotate, characters, folding_table, text_chunks, whole_text
 from tablewright.storage import checkpoint
 

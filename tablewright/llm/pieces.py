@@ -33,7 +33,7 @@ def encode_pieces(docs: DataFrame, transducer: PieceTransducer) -> DataFrame:
 
 
 def decode_pieces(encoded: DataFrame, transducer: PieceTransducer) -> DataFrame:
-    """Add the ``text`` that each row's ``ids`` stand for. No ids give an empty text; a null or foreign id is unknown."""
+    """Add the ``text`` of each row's ``ids``. No ids give an empty text, and a null or foreign id is unknown."""
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:

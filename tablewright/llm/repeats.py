@@ -21,8 +21,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.ragged import Ragged, bounded_slices, bytes_for, offsets_of, pack, random_odd, ranges, run_heads
-from tablewright.llm.ragged import runs, true_runs, unpack
+from tablewright.llm.ragged import (
+    Ragged,
+    bounded_slices,
+    bytes_for,
+    offsets_of,
+    pack,
+    random_odd,
+    ranges,
+    run_heads,
+    runs,
+    true_runs,
+    unpack,
+)
 from tablewright.llm.run_length_index import RunLengthIndex
 from tablewright.operators.joins import lookup
 from tablewright.storage import checkpoint

@@ -54,7 +54,7 @@ BASE_RULES = (
 )
 # Credentials that their published formats give away.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(-----END [A-Z ]+-----)?", "-----BEGIN"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(-----END [A-Z ]+-----)?", "-----BEGIN"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}", ".eyJ"),
     Rule("url_password", r"(?<=://)[^\s:/@]++:[^\s/@]++(?=@)", "://"),
     Rule("bearer", r"Bearer [A-Za-z0-9._~+/-]{20,}=*", "Bearer "),

@@ -59,7 +59,8 @@ def test_leaks_among_odd_documents(corpus, table, odd_rows, search):
 
 
 def test_flagging_and_removing(corpus, table):
-    rows, benchmark = [(1, QUESTION), (1, QUESTION), (2, "clean"), (3, None), (None, QUESTION)], table(BENCHMARK, *ITEMS)
+    rows = [(1, QUESTION), (1, QUESTION), (2, "clean"), (3, None), (None, QUESTION)]
+    benchmark = table(BENCHMARK, *ITEMS)
     flags = [(1, True, [1], 0), (2, False, [], None), (3, False, [], None), (None, True, [1], 0)]
     assert_rows(flag_leaks(corpus(rows), benchmark), flags)
     assert_rows(decontaminate(corpus(rows), benchmark), rows_of(corpus(rows[2:4])))

@@ -13,7 +13,8 @@ HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
 
 @pytest.fixture(scope="module")
 def model(spark, small_data):
-    return fit_language_model(read_table(spark, small_data, "documents").where(f"NOT {HELD_OUT}"), Training(shard_rows=200))
+    labelled = read_table(spark, small_data, "documents").where(f"NOT {HELD_OUT}")
+    return fit_language_model(labelled, Training(shard_rows=200))
 
 
 def test_held_out_accuracy_and_calibration(spark, small_data, model):

@@ -37,7 +37,8 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(transducer, library,
 def test_decoding_any_ids(table, transducer, library):
     random = Random(5)
     lists = [random.choices([0, 1, 2, 35, 198, 172, 243, 259, 272, 28705, 31999], k=6) for _ in range(300)]
-    rows = [*[(ids, library.decode(ids)) for ids in lists], (None, ""), ([], ""), ([None, 32_000], library.decode([0, 0]))]
+    rows = [(ids, library.decode(ids)) for ids in lists]
+    rows += [(None, ""), ([], ""), ([None, 32_000], library.decode([0, 0]))]
     decoded = decode_pieces(table("ids array<int>, expected string", *rows), transducer)
     assert_rows(decoded.where("text IS DISTINCT FROM expected"), [])
 
@@ -47,13 +48,15 @@ def test_a_unigram_model_with_rewrite_rules(tmp_path, byte_fallback):
     def field(number: int, body: bytes) -> bytes:
         return bytes([number << 3 | 2, len(body) & 0x7F | 0x80, len(body) >> 7]) + body
 
+    def entry(text: str, kind: int) -> bytes:
+        score = struct.pack("<Bf", 2 << 3 | 5, -random.randint(64, 640) / 64)
+        return field(1, field(1, text.encode()) + score + bytes([3 << 3, kind]))
+
+    # A model file made up for the test, written field by field.
     random = Random(6)
     ordinary = {"".join(random.choices("abc▁", k=random.randint(1, 4))) for _ in range(80)} | set("ab▁")
     pieces = [("<unk>", 2), *[(f"<0x{byte:02X}>", 6) for byte in range(256 * byte_fallback)]]
-    entries = [
-        field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", -random.randint(64, 640) / 64) + bytes([24, kind]))
-        for text, kind in pieces + [(text, 1) for text in sorted(ordinary)]
-    ]
+    entries = [entry(*piece) for piece in pieces + [(text, 1) for text in sorted(ordinary)]]
     rules = [("A", "a"), ("AB", "c c"), ("\t", " "), ("é", ""), ("ß", "bb")]
     flags = {"add_dummy_prefix": True, "escape_whitespaces": True, "remove_extra_whitespaces": True}
     normaliser = SentencePieceNormalizer(norm_map=rules, **flags).serialized_normalizer_spec()

@@ -12,7 +12,10 @@ from tests.support import assert_rows, rows_of
 
 @pytest.mark.parametrize(
     "query, statement",
-    [(queries.repeated_passages, sql.REPEATED_PASSAGES), (queries.embedding_near_duplicates, sql.EMBEDDING_NEAR_DUPLICATES)],
+    [
+        (queries.repeated_passages, sql.REPEATED_PASSAGES),
+        (queries.embedding_near_duplicates, sql.EMBEDDING_NEAR_DUPLICATES),
+    ],
     ids=["repeated_passages", "embedding_near_duplicates"],
 )
 def test_queries_equal_their_sql(spark, tiny_data, query, statement):

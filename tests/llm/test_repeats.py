@@ -35,8 +35,8 @@ def test_copies_add_almost_no_runs(stored_texts):
 
 def test_odd_documents(corpus, odd_rows, stored_texts):
     shared = "é" * 10 + "0123456789" * 3
-    edges = [(500, f"<{shared}>"), (501, f"[{shared}]"), (502, f"({shared[:-1]})"), (503, shared[:20]), (504, shared[20:])]
-    rows = [*odd_rows, *edges, (505, shared * 2), (506, "a" * 70), (507, stored_texts[150])]
+    edges = [f"<{shared}>", f"[{shared}]", f"({shared[:-1]})", shared[:20], shared[20:], shared * 2, "a" * 70]
+    rows = [*odd_rows, *enumerate([*edges, stored_texts[150]], 500)]
     assert_rows(remove_repeats(corpus(rows)), brute_force.without_repeats(rows, 50))
 
 
@@ -44,7 +44,7 @@ def tangled_rows() -> list[tuple]:
     """Texts over two letters, in which most anchors are shared by chance, and a third of which hold one passage."""
     random = Random(4)
     texts = ["".join(random.choices("ab", k=random.randint(0, 250))) for _ in range(45)]
-    return list(zip(random.sample(range(-(2**62), 2**62 - 1), 44), [text + texts[-1] * (len(text) % 3 == 0) for text in texts]))
+    return [(random.randint(-(2**63), 2**63 - 1), text + texts[-1] * (len(text) % 3 == 0)) for text in texts]
 
 
 def test_small_shards_and_a_hot_passage_change_nothing(corpus, many_slices):
