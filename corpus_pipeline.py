@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 the columns they were given. Any column may hold nulls, and an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tablewright.llm.pieces import compile_pieces, encode_pieces
 from tablewright.llm.queries import PIECE_MODEL
 from tablewright.llm.simhash import drop_near_duplicates
 from tablewright.llm.texts import tokenizer_file
+from tablewright.session import start_session
 from tablewright.sources.tables import read_table
 from tablewright.storage import fresh_folder
 
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with the tables documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    options = parser.parse_args()
+    run(start_session("corpus pipeline"), options.data).write.parquet(options.output)
