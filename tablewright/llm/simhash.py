@@ -91,8 +91,9 @@ def near_links(nodes: DataFrame, max_distance: int, bucket_rows: int) -> DataFra
             for left, right in near_pairs(prints, buckets, max_distance):
                 yield pa.record_batch(list(stars(ids[left], ids[right])), ["node", "parent"])
 
-    bucketed = _small_buckets(nodes, max_distance, bucket_rows)
-    return bucketed.repartition("mask", "bits").sortWithinPartitions("mask", "bits").mapInArrow(search, LINKS)
+    # A total order makes a retried task choose the same links, so that its readers never mix two spanning forests.
+    bucketed = _small_buckets(nodes, max_distance, bucket_rows).repartition("mask", "bits")
+    return bucketed.sortWithinPartitions("mask", "bits", "fingerprint").mapInArrow(search, LINKS)
 
 
 def near_pairs(prints: np.ndarray, buckets: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
