@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.batches import from_matrix, to_matrix
-from tablewright.llm.graph import connected_components, join_skewed, stars
+from tablewright.llm.graph import connected_components, stars
 from tablewright.llm.ragged import ranges
+from tablewright.llm.skew import join_skewed
 from tablewright.storage import checkpoint
 
 PRODUCTS_AT_ONCE = 2**20

@@ -1,4 +1,4 @@
-"""Connected components of links between ids, and the join that carries a result back to all rows of a key."""
+"""Connected components of links between ids."""
 
 from collections.abc import Iterator
 
@@ -7,26 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import one_of_sql
 from tablewright.llm.ragged import whole_groups
+from tablewright.llm.skew import join_skewed
 from tablewright.storage import checkpoint
 
 # Each link points from a node to one with a smaller id.
 LINKS = "node long, parent long"
 LINKS_AT_ONCE = 500_000
-HOT_KEY_SHARE = 0.001
-
-
-def join_skewed(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left-join a table with one row per key to rows among which some keys are very frequent.
-
-    The rows of frequent keys stay where they are, and the table's rows for them, at most ``1 / HOT_KEY_SHARE``, are
-    broadcast. Only the others are shuffled. Both sides are read more than once, so checkpoint costly ones.
-    """
-    frequent = [value for value in rows.freqItems([key], HOT_KEY_SHARE).first()[0] if value is not None]
-    is_hot = F.col(key).isNull() | F.expr(one_of_sql(key, frequent))
-    hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, "left")
-    return hot.unionByName(rows.where(~is_hot).join(table.hint("merge"), key, "left"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:

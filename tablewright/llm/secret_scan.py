@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import as_schema, column
-from tablewright.llm.graph import join_skewed
+from tablewright.llm.skew import join_skewed
 from tablewright.llm.texts import whole_text
+from tablewright.operators.joins import fits_broadcast
 from tablewright.storage import checkpoint, exists
 
 FINDINGS = "array<struct<rule: long, start: int, end: int>>"
@@ -71,16 +72,21 @@ def scan_secrets(
     The folder ``ledger`` is created or appended to; it holds positions but never the secrets themselves. A null text
     is empty and has no findings. Repeated rows and rows with null keys are answered like any other.
     """
+    spark = versions.sparkSession
     addressed = versions.select(
         F.struct(*map(column, keys)).alias("path"), F.sha2(whole_text(), 256).alias("blob"), whole_text().alias("text")
     )
     manifest = checkpoint(addressed.select("path", "blob"))
-    pending = _unseen(manifest, read_ledger(versions.sparkSession, ledger), rules)
+    pending = _unseen(manifest, read_ledger(spark, ledger), rules)
+    if exists(spark, ledger):
+        # After the first run the work list is usually short, and then no text has to move.
+        pending = checkpoint(pending)
+        pending = F.broadcast(pending) if fits_broadcast(pending) else pending
     # Texts meet the work list on a hash of their path, so the copies of a popular blob stay spread out.
     work = addressed.withColumn("holder", F.xxhash64("path")).join(pending, ["holder", "blob"])
     _scan(work, rules).write.mode("append").parquet(ledger)
 
-    found = checkpoint(_current_findings(read_ledger(versions.sparkSession, ledger), rules))
+    found = checkpoint(_current_findings(read_ledger(spark, ledger), rules))
     answered = join_skewed(manifest, found, "blob")
     return answered.select("path.*", "blob", F.coalesce("findings", F.array()).alias("findings"))
 

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import literal
-from tablewright.llm.graph import LINKS, connected_components, join_skewed, stars
+from tablewright.llm.graph import LINKS, connected_components, stars
 from tablewright.llm.ragged import bounded_slices, random_odd, ranges, run_heads, whole_groups
+from tablewright.llm.skew import join_skewed
 from tablewright.llm.texts import whole_text
 from tablewright.operators.joins import lookup
 from tablewright.storage import checkpoint
