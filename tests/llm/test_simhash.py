@@ -3,8 +3,9 @@ from random import Random
 
 import pytest
 
-from tablewright.llm.graph import connected_components, join_skewed
+from tablewright.llm.graph import connected_components
 from tablewright.llm.simhash import drop_near_duplicates, near_links, simhash_groups
+from tablewright.llm.skew import join_skewed
 from tests.llm import brute_force
 from tests.support import assert_rows, rows_of
 
