@@ -60,6 +60,11 @@ def as_double_sql(name: str) -> str:
     return f"nanvl(CAST({quote(name)} AS DOUBLE), NULL)"
 
 
+def rows_counted(weight: str | None) -> Column:
+    """How many rows a row stands for: one, or in a table of counted combinations the ``weight`` column."""
+    return F.lit(1) if weight is None else column(weight)
+
+
 def present(df: DataFrame, name: str) -> Column:
     """A column in its own type, with NaN as null."""
     return F.expr(present_sql(df, name))

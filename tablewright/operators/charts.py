@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import as_double, column
+from tablewright.functions.columns import as_double, column, rows_counted
 from tablewright.functions.normal import normal_quantile, plotting_position
 from tablewright.functions.scalars import equal_width_bin
 from tablewright.operators.frequencies import QUARTILES, Distribution, melt
@@ -65,7 +65,12 @@ def joint_density(df: DataFrame, pairs: Sequence[tuple[str, str]], bins: int = 2
 
 
 def scatter_grids(
-    df: DataFrame, pairs: Sequence[tuple[str, str]], bins: int = 25, by: Sequence[str] = (), slack: float = 0
+    df: DataFrame,
+    pairs: Sequence[tuple[str, str]],
+    bins: int = 25,
+    by: Sequence[str] = (),
+    slack: float = 0,
+    weight: str | None = None,
 ) -> DataFrame:
     """:func:`joint_density` with each cell's centre, ``x_mid`` and ``y_mid``. For ``slack`` see ``equal_width_bin``."""
     keys = [*by, "x_column", "y_column"]
@@ -76,14 +81,15 @@ def scatter_grids(
         )
         for x, y in pairs
     ]
-    points = df.select(*map(column, by), F.inline(F.array(*per_pair))).where("x IS NOT NULL AND y IS NOT NULL")
+    points = df.select(*map(column, by), F.inline(F.array(*per_pair)), rows_counted(weight).alias("n"))
+    points = points.where("x IS NOT NULL AND y IS NOT NULL")
     ends = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in "xy" for end in ("min", "max")]
     cell = [equal_width_bin(axis, f"min_{axis}", f"max_{axis}", bins, slack).alias(f"{axis}_bin") for axis in "xy"]
     centres = [f"min_{axis} + ({axis}_bin + 0.5D) * (max_{axis} - min_{axis}) / {bins} AS {axis}_mid" for axis in "xy"]
     return (
         lookup(points, checkpoint(points.groupBy(*groups).agg(*ends)), keys)
         .groupBy(*groups, "min_x", "max_x", "min_y", "max_y", *cell)
-        .agg(F.count("*").alias("n"), F.expr("count_if(y > x)").alias("above_diagonal"))
+        .agg(F.sum("n").alias("n"), F.expr("sum(if(y > x, n, 0))").alias("above_diagonal"))
         .select(*groups, "x_bin", "y_bin", *map(F.expr, centres), "n", "above_diagonal")
     )
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import column, literal_sql, one_of_sql, present_sql
+from tablewright.functions.columns import column, literal_sql, one_of_sql, present_sql, rows_counted
 from tablewright.operators.ranks import SLICE, range_slices, running_totals
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -24,10 +24,14 @@ def melt(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), value_
 
 
 def frequency_table(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), value_type: str = "double"
+    df: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    value_type: str = "double",
+    weight: str | None = None,
 ) -> DataFrame:
     """The number ``n`` of cells per group, ``column_name`` and ``value``. Missing cells count under a null value."""
-    cells = _cells(df, columns, by, value_type).withColumn("n", F.lit(1))
+    cells = _cells(df, columns, by, value_type, rows_counted(weight).alias("n"))
     if not by:
         # One weightless cell per column keeps every column in the reports of an empty table.
         cells = cells.union(df.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id)", "NULL", "0"))
@@ -114,10 +118,10 @@ class Distribution:
         return self.summary().select(*map(column, self.keys), *DESCRIPTION)
 
 
-def _cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str], value_type: str) -> DataFrame:
+def _cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str], value_type: str, *more: Column) -> DataFrame:
     values = ", ".join(f"CAST({present_sql(df, name)} AS {value_type})" for name in columns)
     cells = F.expr(f"posexplode(CAST(array({values}) AS array<{value_type}>)) AS (_position, value)")
-    return df.select(*map(column, keep), cells)
+    return df.select(*map(column, keep), cells, *more)
 
 
 def _name_of(columns: Sequence[str]) -> Column:

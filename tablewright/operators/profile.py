@@ -18,6 +18,7 @@ from tablewright.functions.columns import (
     present,
     present_sql,
     quote,
+    rows_counted,
 )
 from tablewright.functions.scalars import round_half_even
 from tablewright.functions.text import tokenize
@@ -109,9 +110,13 @@ def all_positive(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return aggregate_columns(df, columns, lambda name: {"all_positive": f"every(({as_double_sql(name)} > 0) IS TRUE)"})
 
 
-def group_mean(df: DataFrame, keys: Sequence[str], value: str, count: str = "n", mean: str = "mean") -> DataFrame:
+def group_mean(
+    df: DataFrame, keys: Sequence[str], value: str, count: str = "n", mean: str = "mean", weight: str | None = None
+) -> DataFrame:
     """Each group's number of rows and the mean of its present values. Null keys form a group."""
-    return df.groupBy(*map(column, keys)).agg(F.count("*").alias(count), F.avg(as_double(value)).alias(mean))
+    rows, number = rows_counted(weight), as_double(value)
+    average = F.sum(rows * number) / F.sum(F.when(number.isNotNull(), rows))
+    return df.groupBy(*map(column, keys)).agg(F.sum(rows).alias(count), average.alias(mean))
 
 
 def value_counts(df: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:

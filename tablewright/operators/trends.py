@@ -53,6 +53,7 @@ def lowess_trend(
     by: Sequence[str] = (),
     span: Fraction | float = Fraction(2, 3),
     robust_iterations: int = 3,
+    weight: str | None = None,
 ) -> DataFrame:
     """Robust locally weighted regression (Cleveland, 1979): ``fitted`` per group, ``column_name`` and distinct ``x``.
 
@@ -63,7 +64,7 @@ def lowess_trend(
     keys = [*by, "column_name"]
     groups = [column(name) for name in keys]
     placed = df.where(as_double(x).isNotNull()).withColumn("_x", column(x))
-    cells = checkpoint(frequency_table(placed, columns, [*by, "_x"]).where(F.col("value").isNotNull()))
+    cells = checkpoint(frequency_table(placed, columns, [*by, "_x"], weight=weight).where(F.col("value").isNotNull()))
     curves = _fit_curves(cells.withColumn("settled", F.lit(None).cast("double")), keys, F.lit(1.0), span)
     size = curves.agg(table_bytes(curves)).first()[0]
 

@@ -17,30 +17,26 @@ from tablewright.plans.flights.reports import DELAYS, MONTH, read_flights, with_
 
 # Minutes are not exact as fractions of an hour, so a time on the edge of a bin could fall just short of it.
 EDGE_SLACK = 1e-9
+DELAY_SERIES = ("delay", "log_delay")
 
 
-def delay_by_origin(flights: DataFrame) -> DataFrame:
+def delay_by_origin(flights: DataFrame, weight: str | None = None) -> DataFrame:
     """Airports numbered by rising mean departure delay."""
-    means = group_mean(flights, ["origin"], "dep_delay", count="n_flights", mean="mean_dep_delay")
+    means = group_mean(flights, ["origin"], "dep_delay", count="n_flights", mean="mean_dep_delay", weight=weight)
     return sort_rows(means, ["mean_dep_delay", "origin"])
 
 
-def delay_over_the_day(flights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def delay_over_the_day(flights: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Smooth curves of arrival delay ('delay') and its logarithm ('log_delay') over the scheduled ``dep_minute``."""
-    points = flights.select(
-        *by,
-        hhmm_to_minutes("crs_dep_time").cast("int").alias("dep_minute"),
-        clamp("arr_delay", lo=0).alias("delay"),
-        log1p_nonnegative("arr_delay").alias("log_delay"),
-    )
-    return lowess_trend(points, "dep_minute", ["delay", "log_delay"], by).withColumnRenamed("column_name", "series")
+    points = _with_delay_series(flights).withColumn("dep_minute", hhmm_to_minutes("crs_dep_time").cast("int"))
+    curves = lowess_trend(points, "dep_minute", DELAY_SERIES, by, weight=weight)
+    return curves.withColumnRenamed("column_name", "series")
 
 
-def delay_time_grids(flights: DataFrame) -> DataFrame:
+def delay_time_grids(flights: DataFrame, weight: str | None = None) -> DataFrame:
     """The monthly point clouds under those curves, over the decimal hour of departure, as counts on a grid."""
-    series = {"delay": clamp("arr_delay", lo=0), "log_delay": log1p_nonnegative("arr_delay")}
-    points = flights.withColumns(series | {"hour": hhmm_to_hours("crs_dep_time")})
-    grids = scatter_grids(points, [("hour", name) for name in series], BINS, MONTH, EDGE_SLACK)
+    points = _with_delay_series(flights).withColumn("hour", hhmm_to_hours("crs_dep_time"))
+    grids = scatter_grids(points, [("hour", name) for name in DELAY_SERIES], BINS, MONTH, EDGE_SLACK, weight)
     return grids.withColumnRenamed("y_column", "series").drop("x_column", "above_diagonal")
 
 
@@ -91,3 +87,7 @@ def flights_delay_time_grids(spark: SparkSession, data_dir: str) -> DataFrame:
 def flights_airtime_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The straight line of air time against distance, with its standard errors."""
     return airtime_trend(read_flights(spark, data_dir))
+
+
+def _with_delay_series(flights: DataFrame) -> DataFrame:
+    return flights.withColumns(dict(zip(DELAY_SERIES, [clamp("arr_delay", lo=0), log1p_nonnegative("arr_delay")])))

@@ -82,9 +82,10 @@ def segment_report(trips: DataFrame, roles: SegmentRoles = SegmentRoles()) -> Da
     return join_on(traffic, histograms, roles.keys).select(*groups, *map(column, shown))
 
 
-def segment_grids(trips: DataFrame, roles: SegmentRoles = SegmentRoles()) -> DataFrame:
+def segment_grids(trips: DataFrame, roles: SegmentRoles = SegmentRoles(), weight: str | None = None) -> DataFrame:
     """Per period and segment, the delay at the start against that at the end, as counts on a grid."""
-    return scatter_grids(_placed(trips, roles), [roles.delays], BINS, roles.keys).drop("x_column", "y_column")
+    grids = scatter_grids(_placed(trips, roles), [roles.delays], BINS, roles.keys, weight=weight)
+    return grids.drop("x_column", "y_column")
 
 
 def compare_segments(

@@ -128,7 +128,7 @@ FROM placed GROUP BY ALL
 """
 
 _TIMED_DELAYS = """
-SELECT flight_year, flight_month, floor(crs_dep_time / 100) + crs_dep_time % 100 / 100 AS x,
+SELECT flight_year, flight_month, floor(crs_dep_time / 100) + crs_dep_time % 100 / 60 AS x,
        unnest(['delay', 'log_delay']) AS series, unnest([greatest(arr_delay, 0), ln(1 + greatest(arr_delay, 0))]) AS y
 FROM reports WHERE arr_delay IS NOT NULL
 """

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType
 from tablewright.execution import concurrently
 from tablewright.functions.columns import as_schema, columns_of_type, numeric_columns, text_columns
 from tablewright.functions.scalars import hhmm_to_hours, log1p_nonnegative
-from tablewright.operators.charts import histogram_from, joint_density
+from tablewright.operators.charts import histogram_from, scatter_grids
 from tablewright.operators.frequencies import Distribution, melt
 from tablewright.operators.ordering import union_all
 from tablewright.operators.profile import category_counts, missing_shares, missing_shares_from, profile
@@ -45,7 +45,9 @@ from tablewright.plans.flights.routes import in_segments, segment_grids, segment
 from tablewright.plans.outcome import Outcome
 from tablewright.sources.files import sink_parquet, staged
 from tablewright.sources.tables import Source, open_input
-from tablewright.storage import fresh_folder, require_apart
+from tablewright.storage import checkpoint, fresh_folder, require_apart
+
+ROUTE, AXES, CELL = ("origin", "dest"), ("x_column", "y_column"), ("x_bin", "y_bin")
 
 
 class Chart(NamedTuple):
@@ -75,13 +77,18 @@ def run_study(
     flights = rename_columns(wanted, SHORT_NAMES)
     derived = {f"log_{name}": log1p_nonnegative(name) for name in DELAYS}
     derived["decimal_dep_time"] = hhmm_to_hours("crs_dep_time")
-    monthly = monthly_distribution(with_speed(flights).withColumns(derived))
-    on_routes = in_segments(flights, [route.split("/") for route in routes])
+    # Nearly all charts follow from the values of single columns or from these counted combinations.
+    combinations = [("origin", "dest", *DELAYS), ("crs_dep_time", "arr_delay"), ("distance", "air_time")]
+    scans = [partial(monthly_distribution, with_speed(flights).withColumns(derived))]
+    scans += [partial(checkpoint, flights.groupBy(*MONTH, *columns).count()) for columns in combinations]
+    monthly, by_route, by_time, by_distance = concurrently(spark, scans)
+
+    chosen = [route.split("/") for route in routes]
     charts = {
-        "delay_trend": Chart(lambda: delay_over_the_day(flights, MONTH), ["series"], ["dep_minute"]),
-        "delay_time_grids": Chart(lambda: delay_time_grids(flights), ["series"], ["x_bin", "y_bin"]),
-        "routes": Chart(lambda: segment_report(on_routes), ["origin", "dest"]),
-        "route_grids": Chart(lambda: segment_grids(on_routes), ["origin", "dest"], ["x_bin", "y_bin"]),
+        "delay_trend": Chart(lambda: delay_over_the_day(by_time, MONTH, "count"), ["series"], ["dep_minute"]),
+        "delay_time_grids": Chart(lambda: delay_time_grids(by_time, "count"), ["series"], CELL),
+        "routes": Chart(lambda: segment_report(in_segments(flights, chosen)), ROUTE),
+        "route_grids": Chart(lambda: segment_grids(in_segments(by_route, chosen), weight="count"), ROUTE, CELL),
         "profile": Chart(lambda: profile(monthly)),
         "missing_shares": Chart(lambda: _missing_shares(flights, monthly)),
         "category_counts": Chart(lambda: category_counts(monthly.frequencies, MONTH), point=["category"]),
@@ -89,11 +96,9 @@ def run_study(
         "histograms": Chart(
             lambda: histogram_from(monthly.only(HISTOGRAM_COLUMNS).frequencies, BINS, MONTH), point=["bin"]
         ),
-        "scatter_density": Chart(
-            lambda: joint_density(flights, SCATTER_PAIRS, BINS, MONTH), ["x_column", "y_column"], ["x_bin", "y_bin"]
-        ),
+        "scatter_density": Chart(lambda: _scatter_plots(by_route, by_time, by_distance), AXES, CELL),
         "airtime_trend": Chart(lambda: airtime_trend(flights, MONTH), series=()),
-        "delay_by_origin": Chart(lambda: delay_by_origin(flights), ["origin"]),
+        "delay_by_origin": Chart(lambda: delay_by_origin(by_route, "count"), ["origin"]),
     }
     listings = {
         "sample": lambda: with_derived_features(sample_n(flights, sample_rows, KEY, seed, _reports(monthly))),
@@ -118,6 +123,11 @@ def _reports(monthly: Distribution) -> int:
     return monthly.only(["distance"]).frequencies.agg(F.zeroifnull(F.sum("n"))).first()[0]
 
 
+def _scatter_plots(*counted: DataFrame) -> DataFrame:
+    grids = [scatter_grids(table, [pair], BINS, MONTH, weight="count") for table, pair in zip(counted, SCATTER_PAIRS)]
+    return union_all(grids)
+
+
 def _missing_shares(flights: DataFrame, monthly: Distribution) -> DataFrame:
     """The numbers are counted already, so only the text columns are read for this."""
     of_numbers = missing_shares_from(monthly.only(flights.columns).frequencies, MONTH)

@@ -125,3 +125,10 @@ def test_the_study_publishes_every_chart_from_monthly_files(spark, odd_data, fli
     assert totals["delay_time_grids", "log_delay", "n"] == len(march.dropna(subset=["crs_dep_time", "arr_delay"]))
     for name in ("nas_delay", "cancellation_code"):
         assert totals["missing_shares", name, "missing_share"] == round(march[name].isna().mean(), 2)
+    assert totals["scatter_density", "distance/air_time", "n"] == len(march.dropna(subset=["distance", "air_time"]))
+    airports = pd.read_parquet(tmp_path / "study/delay_by_origin").dropna().set_index("origin").mean_dep_delay
+    assert airports.to_dict() == pytest.approx(flights.groupby("origin").dep_delay.mean().dropna().to_dict())
+    timed = march.dropna(subset=["crs_dep_time", "arr_delay"])
+    minutes = (60 * (timed.crs_dep_time // 100) + timed.crs_dep_time % 100).to_numpy(int)
+    curve = brute_force.lowess(minutes, timed.arr_delay.clip(0).to_numpy())
+    assert totals["delay_trend", "delay", "fitted"] == pytest.approx(sum(curve.values()))
