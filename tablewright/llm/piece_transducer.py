@@ -77,7 +77,7 @@ class PieceTransducer:
         starts = surfaces.offsets[ids.offsets]
         # The bytes on either side of a control piece do not form a character together.
         cuts = np.union1d(starts, surfaces.offsets[:-1][surfaces.lengths == 0])
-        parts = [_text_of(part) for part in Ragged(surfaces.values, cuts).to_binary().to_pylist()]
+        parts = [_text_of(part) for part in Ragged(surfaces.values, cuts).to_bytes()]
         texts = ["".join(parts[first:last]) for first, last in pairwise(np.searchsorted(cuts, starts).tolist())]
         if self.normaliser.adds_leading_space or self.normaliser.squeezes_spaces:
             filled = np.flatnonzero(np.diff(starts))

@@ -148,5 +148,8 @@ class Ragged:
         buffers = [self.offsets * self.values.itemsize, np.ascontiguousarray(self.values)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), [None, *map(pa.py_buffer, buffers)])
 
+    def to_bytes(self) -> list[bytes]:
+        return self.to_binary().to_numpy(zero_copy_only=False).tolist()
+
     def to_lists(self) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)

@@ -92,7 +92,7 @@ def folding_table(character_class: str = r"[\p{L}\p{M}\p{N}]") -> np.ndarray:
     return table
 
 
-def split_at_spaces(texts: Ragged) -> tuple[Ragged, Ragged]:
+def split_at_spaces(texts: Ragged, also_at: Sequence[int] | np.ndarray = range(0)) -> tuple[Ragged, Ragged]:
     """Cut texts in front of every run of spaces. Returns the different parts, and each text as their numbers.
 
     Most parts of a batch are repeats, so tokenizers that never merge across such a cut do far less work this way.
@@ -100,7 +100,7 @@ def split_at_spaces(texts: Ragged) -> tuple[Ragged, Ragged]:
     is_space = texts.values == SPACE
     is_cut = np.zeros(len(is_space) + 1, bool)
     is_cut[1:-1] = is_space[1:] > is_space[:-1]
-    is_cut[texts.offsets] = True
+    is_cut[texts.offsets] = is_cut[also_at] = True
     cuts = np.flatnonzero(is_cut)
     parts, numbers = Ragged(texts.values, cuts).distinct()
     return parts, Ragged(numbers, np.searchsorted(cuts, texts.offsets))

@@ -10,7 +10,7 @@ A store is a folder with two Parquet tables, so it can live on any storage that
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, batched
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -19,12 +19,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from tokenizers import Tokenizer
 
 from tablewright.functions.columns import as_schema
 from tablewright.llm.grammar import Grammar
 from tablewright.llm.ragged import Ragged, bounded_slices, offsets_of
-from tablewright.llm.texts import split_at_spaces, text_chunks, whole_text
+from tablewright.llm.texts import text_chunks, whole_text
+from tablewright.llm.token_ids import TextEncoder
 from tablewright.sources.tables import inline_table
 
 SHARDS = (
@@ -35,26 +35,26 @@ PARTS = "part int, part_start long, part_end long"
 # A reader holds one row group in memory. Shards are large rows, so the writer has to check sizes after each.
 WRITE_OPTIONS = {"compression": "zstd", "parquet.block.size": 2**23, "parquet.page.size.row.check.min": 1}
 CHUNK_BYTES = 2**22
-REMEMBERED_WORDS, REMEMBERED_WORD_BYTES, WORDS_PER_CALL = 400_000, 64, 200
-# A word of one character that stands between others when they are encoded in one call.
-DIVIDER = "\x01"
 
 
-def write_token_shards(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, shard_ids: int = 2**19
-) -> None:
+def write_token_shards(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, shard_ids: int = 2**19) -> None:
     """Encode every text with a ``tokenizers`` file, append ``end_id``, and write a store to the new ``folder``.
 
     Null and empty texts hold just the end id. Rows without an id come first, and rows with the same id all appear, in
     a repeatable order. A shard has at most ``shard_ids`` ids, unless it is a single longer document.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    spark = docs.sparkSession
+    # A Python worker keeps its copy of a broadcast between tasks, and with it the words that its encoder has seen.
+    per_worker = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
     schema = to_arrow_schema(as_schema(SHARDS))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, offset = _Encoder(definition, end_id), TaskContext.get().partitionId(), 0
+        if "encoder" not in per_worker.value:
+            per_worker.value["encoder"] = TextEncoder(per_worker.value["definition"])
+        encoder, part, offset = per_worker.value["encoder"], TaskContext.get().partitionId(), 0
         for rows in (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"], CHUNK_BYTES)):
             encoded = encoder.encode(rows["text"])
+            encoded = Ragged(np.insert(encoded.values, encoded.offsets[1:], end_id), offsets_of(encoded.lengths + 1))
             for shard in bounded_slices(encoded.lengths, shard_ids):
                 ids = encoded[shard]
                 place = {"part": part, "offset": offset, "n_ids": len(ids.values)}
@@ -67,7 +67,6 @@ def write_token_shards(
     shards = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compress, SHARDS)
     shards.write.options(**WRITE_OPTIONS).parquet(f"{folder}/shards")
 
-    spark = docs.sparkSession
     sizes = sorted(spark.read.schema(SHARDS).parquet(f"{folder}/shards").groupBy("part").sum("n_ids").collect())
     ends = accumulate(size for _, size in sizes)
     parts = [(part, end - size, end) for (part, size), end in zip(sizes, ends)]
@@ -113,46 +112,3 @@ def _placed_shards(spark: SparkSession, folder: str, parts: DataFrame) -> DataFr
 
 def _one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
-
-
-class _Encoder:
-    """A tokenizer that, if it drops white space, is asked only once for each of a task's frequent words."""
-
-    def __init__(self, definition: str, end_id: int):
-        self.tokenizer, self.end_id = Tokenizer.from_str(definition), end_id
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
-        self.divider = self._ids(DIVIDER)
-        words = ["a", "b.", "(c", "1", "2", DIVIDER]
-        separately = [number for word in words for number in self._ids(word)]
-        spaced = [" ".join(words), " " + " \n ".join(words) + " "]
-        self.by_words = len(self.divider) == 1 and all(self._ids(text).tolist() == separately for text in spaced)
-
-    def encode(self, texts: pa.Array) -> Ragged:
-        if self.by_words:
-            words, occurrences = split_at_spaces(Ragged.from_arrow(texts))
-            ids = self._of_words(words.to_binary().to_pylist()).take(occurrences.values).merge(occurrences.offsets)
-        else:
-            ids = Ragged.from_bytes([self._ids(text).tobytes() for text in texts.to_pylist()], np.uint32)
-        return Ragged(np.insert(ids.values, ids.offsets[1:], self.end_id), offsets_of(ids.lengths + 1))
-
-    def _of_words(self, words: list[bytes]) -> Ragged:
-        fresh = {}
-        for group in batched([word for word in words if word not in self.known], WORDS_PER_CALL):
-            fresh.update(zip(group, self._of_new_words([word.decode() for word in group]), strict=True))
-        ids = Ragged.from_bytes([fresh[word] if word in fresh else self.known[word] for word in words], np.uint32)
-        if len(self.known) < REMEMBERED_WORDS:
-            self.known.update(entry for entry in fresh.items() if len(entry[0]) <= REMEMBERED_WORD_BYTES)
-        return ids
-
-    def _of_new_words(self, words: list[str]) -> list[bytes]:
-        ids = self._ids(f" {DIVIDER} ".join(words))
-        cuts = (np.flatnonzero(ids == self.divider[0]) * ids.itemsize).tolist()
-        if len(cuts) != len(words) - 1:
-            return [self._ids(word).tobytes() for word in words]
-        packed, starts = ids.tobytes(), [0, *(cut + ids.itemsize for cut in cuts)]
-        return [packed[start:end] for start, end in zip(starts, [*cuts, len(packed)])]
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)

@@ -1,4 +1,7 @@
+from random import Random
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,6 +10,7 @@ from tokenizers import Tokenizer
 from tablewright.llm.grammar import Grammar
 from tablewright.llm.queries import WORD_TOKENIZER
 from tablewright.llm.texts import tokenizer_file
+from tablewright.llm.token_ids import TextEncoder
 from tablewright.llm.token_shards import read_token_documents, read_token_range, write_token_shards
 from tests.support import assert_rows, rows_of
 
@@ -25,6 +29,16 @@ def test_repeats_are_stored_about_once():
     assert len(grammar.rules) <= 1100 and len(grammar.sequence) <= 100
 
 
+def test_remembering_words_changes_no_id():
+    random, tokenizer = Random(8), Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    fragments = [*"   \n\t.,'!=<|_1Jas\x01\u030c\u0338\u00a0İΣé", "The", "ll", "<|endoftext|>", "<|EndOfText|>"]
+    texts = ["".join(random.choices(fragments, k=random.randint(0, 30))) for _ in range(5000)]
+    encoder = TextEncoder(tokenizer.to_str())
+    assert encoder.by_words and encoder.ignores_case and encoder.ends_word.any()
+    for _ in range(2):
+        assert encoder.encode(pa.array(texts)).to_lists().to_pylist() == [tokenizer.encode(text).ids for text in texts]
+
+
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_the_store_holds_the_ids_of_the_library(spark, corpus, odd_rows, tmp_path, many_slices, name):
     rows, folder = [*odd_rows, (700, "It's <|endoftext|> a \x01 b ́c"), (701, "last")], str(tmp_path / "store")
