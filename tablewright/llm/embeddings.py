@@ -29,12 +29,13 @@ class CellIndex:
     There are about twice the square root of their number of cells, whose centres are fitted in ``iterations`` steps on
     a sample of at most ``sample_values`` components in all. Every vector then joins its ``probes`` nearest cells. A
     cell with more than ``block_rows`` members is cut into blocks, and each pair of blocks is its own unit of work.
+    Larger blocks take more memory in a task, and need fewer copies of each vector in the shuffle.
     """
 
     probes: int = 5
-    sample_values: int = 2**23
+    sample_values: int = 2**24
     iterations: int = 8
-    block_rows: int = 1024
+    block_rows: int = 8192
 
 
 def embedding_groups(vectors: DataFrame, threshold: float = 0.9, index: CellIndex = CellIndex()) -> DataFrame:
@@ -128,26 +129,31 @@ def _compare_in_cells(distinct: DataFrame, centres: np.ndarray, threshold: float
 
 def _link_blocks(rows: pa.RecordBatch, cell: int, low: int, high: int, threshold: float) -> pa.Table:
     rows = rows.sort_by("node")
-    vectors = _rescaled(to_matrix(rows["embedding"]).astype(np.float64))
-    norms, blocks = np.linalg.norm(vectors, axis=1), rows["block"].to_numpy()
-    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    linked = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= threshold
-    pairs = np.nonzero(np.triu(linked, 1) if low == high else linked)
-    left, right = left[pairs[0]], right[pairs[1]]
-
-    cells = to_matrix(rows["cells"])
-    for own in cells.T:
-        met_earlier = (own[left] < cell) & (cells[right] == own[left, None]).any(axis=1)
-        left, right = left[~met_earlier], right[~met_earlier]
-
-    nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-    links = np.bincount(left, copies[right], len(rows)) + np.bincount(right, copies[left], len(rows))
+    nodes, copies, cells = rows["node"].to_numpy(), rows["copies"].to_numpy(), to_matrix(rows["cells"])
+    links, (hanging, roots) = np.zeros(len(rows)), np.empty((2, 0), np.int64)
+    for left, right in _close_pairs(rows, low, high, threshold):
+        for own in cells.T:
+            met_earlier = (own[left] < cell) & (cells[right] == own[left, None]).any(axis=1)
+            left, right = left[~met_earlier], right[~met_earlier]
+        links += np.bincount(left, copies[right], len(rows)) + np.bincount(right, copies[left], len(rows))
+        hanging, roots = stars(np.append(hanging, left), np.append(roots, right))
     parents = nodes.copy()
-    hanging, roots = stars(left, right)
     parents[hanging] = nodes[roots]
     return pa.table({"node": nodes, "links": links.astype(np.int64), "parent": parents}).filter(links > 0)
 
 
+def _close_pairs(rows: pa.RecordBatch, low: int, high: int, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """The positions of the pairs between two blocks, or within one, that reach the threshold, a slab at a time."""
+    vectors = _rescaled(to_matrix(rows["embedding"]).astype(np.float64))
+    norms, blocks = np.linalg.norm(vectors, axis=1), rows["block"].to_numpy()
+    first, second = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+    others, step = vectors[second].T, max(1, PRODUCTS_AT_ONCE // max(1, len(second)))
+    for slab in np.split(first, range(step, len(first), step)):
+        close = vectors[slab] @ others / np.outer(norms[slab], norms[second]) >= threshold
+        left, right = np.nonzero(close & (slab[:, None] < second) if low == high else close)
+        yield slab[left], second[right]
+
+
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
     """Each row times a power of two, which changes no cosine and keeps its squares from overflowing."""
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])

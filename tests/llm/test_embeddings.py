@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 
+from tablewright.llm import embeddings
 from tablewright.llm.embeddings import CellIndex, embedding_groups
 from tests.llm import brute_force
 from tests.support import assert_rows
@@ -17,7 +18,8 @@ def as_rows(vectors: np.ndarray) -> list[tuple]:
     return [(number, vector, "extra") for number, vector in enumerate(vectors.tolist())]
 
 
-def test_a_hot_group_in_small_blocks_equals_all_pairs(table, many_slices):
+def test_a_hot_group_in_small_blocks_equals_all_pairs(table, many_slices, monkeypatch):
+    monkeypatch.setattr(embeddings, "PRODUCTS_AT_ONCE", 300)
     random = np.random.default_rng(0)
     centres = random.normal(size=(60, 16))
     vectors = centres[np.maximum(0, random.integers(-30, 60, 400))] + random.normal(0, 0.2, (400, 16))
