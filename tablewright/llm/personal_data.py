@@ -4,6 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import column
 from tablewright.llm.entity_examples import Span
 from tablewright.llm.entity_tagger import LABELS, EntityTagger, default_tagger
 from tablewright.llm.texts import annotate
@@ -24,8 +25,11 @@ def find_personal_data(docs: DataFrame, tagger: EntityTagger | None = None) -> D
     return annotate(docs, lambda texts: [pa.array(personal_spans(texts, tagger), SPANS)], schema)
 
 
-def redact_personal_data(docs: DataFrame, tagger: EntityTagger | None = None) -> DataFrame:
-    """Replace every span in ``text`` by its kind, as in ``[EMAIL]``; overlapping ones go together. Null stays null."""
+def redact_personal_data(docs: DataFrame, tagger: EntityTagger | None = None, length: str = "n_chars") -> DataFrame:
+    """Replace every span in ``text`` by its kind, as in ``[EMAIL]``; overlapping ones go together.
+
+    If there is a ``length`` column, it is brought up to date. Rows without spans, null texts too, stay as they are.
+    """
     tagger = tagger or default_tagger()
 
     def redact(texts: pa.Array) -> list[pa.Array]:
@@ -35,7 +39,10 @@ def redact_personal_data(docs: DataFrame, tagger: EntityTagger | None = None) ->
     # Only changed texts come back, under a name that is too long to be one of the table's.
     changed = "redacted" + "_" * max(map(len, docs.columns))
     redacted = annotate(docs, redact, f"{changed} string")
-    return redacted.withColumn("text", F.coalesce(changed, "text")).drop(changed)
+    updates = {"text": F.coalesce(changed, "text")}
+    if length in docs.columns:
+        updates[length] = F.coalesce(F.length(changed).cast(docs.schema[length].dataType), column(length))
+    return redacted.withColumns(updates).drop(changed)
 
 
 def personal_spans(texts: pa.Array, tagger: EntityTagger) -> list[list[Span]]:

@@ -59,12 +59,14 @@ class TextEncoder:
         return split_at_spaces(Ragged(data, texts.offsets), after_letters[self.ends_word[data[after_letters]]])
 
     def _of_words(self, words: list[bytes]) -> Ragged:
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
         ids = list(map(self.known.get, words))
         for places in batched([place for place, found in enumerate(ids) if found is None], WORDS_PER_CALL):
             unseen = [words[place] for place in places]
             for place, word, found in zip(places, unseen, self._of_unseen_words(unseen), strict=True):
                 ids[place] = found
-                if len(word) <= REMEMBERED_WORD_BYTES and len(self.known) < REMEMBERED_WORDS:
+                if len(word) <= REMEMBERED_WORD_BYTES:
                     self.known[word] = found
         return Ragged.from_bytes(ids, np.uint32)
 

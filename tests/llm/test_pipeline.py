@@ -15,7 +15,8 @@ def test_every_stage_takes_effect(spark, table, tiny_data, tmp_path, transducer)
     prose = [" ".join(filter(str.isalpha, words[start:3000:7])) for start in range(3)]
     # The address is made up for the test.
     added = [None, "12 34", prose[0], prose[0].upper(), f"{prose[1]} {item}", f"{prose[2]} someone@mail.example"]
-    docs = table(DOCUMENTS, *stored, *[(1000 + number, text, None, None, None) for number, text in enumerate(added)])
+    planted = [(doc_id, text, None, None, text and len(text)) for doc_id, text in enumerate(added, 1000)]
+    docs = table(DOCUMENTS, *stored, *planted)
     docs.selectExpr("*", "'own' AS score", "'own' AS fingerprint").write.parquet(f"{tmp_path}/documents.parquet")
     read_table(spark, tiny_data, "benchmark").write.parquet(f"{tmp_path}/benchmark.parquet")
 
