@@ -7,7 +7,6 @@ the columns they were given. Any column may hold nulls, and an empty table passe
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewright.llm.decontamination import decontaminate
 from tablewright.llm.language import fit_language_model, keep_identified
