@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import as_double, column
 from tablewright.operators.frequencies import Distribution, frequency_table, mean_value, quantile
-from tablewright.operators.joins import join_on, lookup, table_bytes
+from tablewright.operators.joins import lookup, table_bytes
 from tablewright.storage import checkpoint
 
 # A task weighs about this many pairs of x, in pieces that fit a processor's cache.
 PAIRS_PER_TASK = 2**28
 KERNEL_BLOCK_CELLS = 2**14
+SUMS = ("_rows", "_mean", "_weight", "_weighted")
 
 
 def linear_trend(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
@@ -65,42 +66,46 @@ def lowess_trend(
     groups = [column(name) for name in keys]
     placed = df.where(as_double(x).isNotNull()).withColumn("_x", column(x))
     cells = checkpoint(frequency_table(placed, columns, [*by, "_x"], weight=weight).where(F.col("value").isNotNull()))
-    curves = _fit_curves(cells.withColumn("settled", F.lit(None).cast("double")), keys, F.lit(1.0), span)
+    points = F.count("*").over(Window.partitionBy(*groups))
+    start = {"_blocks": F.least(points, F.ceil(points * points / PAIRS_PER_TASK)), "_final": F.lit(None).cast("double")}
+    curves = _fit_curves(_sums(cells, [*keys, "_x"], F.lit(1.0)).withColumns(start), keys, span)
     size = curves.agg(table_bytes(curves)).first()[0]
 
     residual = F.abs(F.col("value") - F.col("fitted"))
     bisquare = F.when(residual < 6 * F.col("scale"), (1 - (residual / (6 * F.col("scale"))) ** 2) ** 2).otherwise(0.0)
+    # A curve that already passes through half of its points stays as it is.
+    final = F.when(F.col("scale") == 0, F.col("fitted")).alias("_final")
     for _ in range(robust_iterations):
-        residuals = lookup(cells, curves, [*keys, "_x"], size).groupBy(*groups, residual.alias("value"))
-        scales = Distribution.from_frequencies(residuals.agg(F.sum("n").alias("n")), by)
-        scaled = join_on(curves, scales.aggregate(quantile(0.5).alias("scale")), keys)
-        # A curve that already passes through half of its points stays as it is.
-        scaled = scaled.withColumn("settled", F.when(F.col("scale") == 0, F.col("fitted")))
-        curves = _fit_curves(lookup(cells, scaled, [*keys, "_x"], size), keys, bisquare, span)
+        against = lookup(cells, curves, [*keys, "_x"], size)
+        residuals = against.groupBy(*groups, residual.alias("value")).agg(F.sum("n").alias("n"))
+        scales = Distribution.from_frequencies(residuals, by).aggregate(quantile(0.5).alias("scale"))
+        sums = _sums(lookup(against, scales, keys, size), [*keys, "_x", "_blocks", final], bisquare)
+        curves = _fit_curves(sums, keys, span)
     return curves.select(*groups, F.col("_x").alias(x), "fitted")
 
 
-def _fit_curves(cells: DataFrame, keys: list[str], robustness: Column, span: Fraction | float) -> DataFrame:
-    """``fitted`` for every curve and ``_x``. A long curve's sums go to several tasks, one per block of it."""
+def _sums(cells: DataFrame, keys: list[Column | str], robustness: Column) -> DataFrame:
+    weight = F.col("n") * robustness
+    aggregates = F.sum("n"), mean_value(), F.sum(weight), F.sum(weight * F.col("value"))
+    return cells.groupBy(*map(column, keys)).agg(*[total.alias(name) for total, name in zip(aggregates, SUMS)])
+
+
+def _fit_curves(sums: DataFrame, keys: list[str], span: Fraction | float) -> DataFrame:
+    """``fitted`` for every curve and ``_x``. A curve's sums go to as many tasks as it has ``_blocks``."""
+    carried = [*keys, "_x", "_blocks"]
 
     def solve(curve: pa.Table) -> pa.Table:
         curve = curve.sort_by("_x")
         own = np.array_split(np.arange(len(curve)), curve["_blocks"][0].as_py())[curve["_block"][0].as_py()]
-        fitted = curve["settled"].take(own)
+        fitted = curve["_final"].take(own)
         if fitted.null_count:
-            figures = [curve[name].cast(pa.float64(), safe=False).to_numpy() for name in ("_x", *totals)]
+            figures = [curve[name].cast(pa.float64(), safe=False).to_numpy() for name in ("_x", *SUMS)]
             fitted = pa.array(_smooth(*figures, own, span))
-        return curve.select([*keys, "_x"]).take(own).append_column("fitted", fitted)
+        return curve.select(carried).take(own).append_column("fitted", fitted)
 
-    groups, weight = [column(name) for name in keys], F.col("n") * robustness
-    totals = ("_rows", "_mean", "_weight", "_weighted")
-    aggregates = (F.sum("n"), mean_value(), F.sum(weight), F.sum(weight * F.col("value")), F.max("settled"))
-    sums = cells.groupBy(*groups, "_x").agg(*aggregates).toDF(*keys, "_x", *totals, "settled")
-    points = F.count("*").over(Window.partitionBy(*groups))
-    blocks = sums.withColumn("_blocks", F.least(points, F.ceil(points * points / PAIRS_PER_TASK)))
-    tasks = blocks.withColumn("_block", F.expr("explode(sequence(0, _blocks - 1))")).repartition(*groups, "_block")
-    schema = sums.select(*groups, "_x", F.col("settled").alias("fitted")).schema
-    return checkpoint(tasks.groupBy(*groups, "_block").applyInArrow(solve, schema))
+    tasks = sums.withColumn("_block", F.expr("explode(sequence(0, _blocks - 1))"))
+    schema = sums.select(*map(column, carried), F.col("_final").alias("fitted")).schema
+    return checkpoint(tasks.groupBy(*map(column, keys), "_block").applyInArrow(solve, schema))
 
 
 def _smooth(

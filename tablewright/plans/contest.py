@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column, quote, require_columns
-from tablewright.ml.classifiers import VECTOR, Task, named_classifiers, train_classifier
+from tablewright.ml.classifiers import FOREST_ROWS_PER_PARTITION, VECTOR, Task, named_classifiers, train_classifier
 from tablewright.ml.tuning import Candidate, best_candidate, cross_validate
 from tablewright.operators.metrics import accuracy, confusion_matrix
 from tablewright.operators.ordering import union_all
@@ -44,7 +44,10 @@ def best_classifier(
     labelled = checkpoint(table.dropna(subset=[quote(label)]).withColumn("_row", identity))
     rows = split_random(labelled, test_share, "_row", seed)
     folded = checkpoint(assign_folds(rows.where("split = 'train'"), folds, "_row", seed))
-    task = Task.categorical(table, label, list(class_sizes(folded, label)), [*exclude, key])
+    sizes = class_sizes(folded, label)
+    # Hundreds of short passes follow, in which nearly empty partitions would only cost time.
+    folded = folded.coalesce(1 + sum(sizes.values()) // FOREST_ROWS_PER_PARTITION)
+    task = Task.categorical(table, label, list(sizes), [*exclude, key])
 
     entrants = [Candidate({"model": name}, each) for name, each in named_classifiers(candidates, seed).items()]
     results = cross_validate(folded, folds, task, entrants, keep_models=True)
