@@ -64,6 +64,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, sizes: ShardSizes = Sha
     documents, and repeats within one document stay. Rows with the same id must be copies and get the same answer; a
     row without an id neither loses bytes nor takes any from others.
     """
+    if min_bytes < 2:
+        raise ValueError("A repeated passage has at least two bytes")
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("content"),
