@@ -1,10 +1,15 @@
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, settings
 
 from tablewright.llm.pieces import compile_pieces
 from tablewright.llm.queries import PIECE_MODEL
 from tablewright.llm.texts import tokenizer_file
 
+# The same examples on every run, however busy the machine is.
+settings.register_profile("steady", derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("steady")
+
 # Names that the operators use for their results or along the way.
 CLASHING = ("score", "ids", "spans", "n_tokens", "fingerprint", "content", "start", "blob", "rank", "a.b")
 

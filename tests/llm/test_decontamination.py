@@ -2,7 +2,7 @@ from random import Random
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from tablewright.llm.decontamination import LeakSearch, decontaminate, find_leaks, flag_leaks
@@ -16,7 +16,6 @@ QUESTION = "Which planet of the solar system has the largest number of moons, an
 ITEMS = [(1, QUESTION), (2, "首都是哪一个城市呢"), (3, None), (4, "?!"), (5, "Name four prime numbers")]
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 3), min_size=1, max_size=12), st.lists(st.integers(1, 4), max_size=25))
 def test_bit_parallel_distance_equals_the_table(item, text):
     assert fewest_edits(item, text) == brute_force.fewest_edits(item, text)

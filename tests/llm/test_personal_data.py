@@ -27,7 +27,7 @@ REDACTED = (
 FRAGMENTS = [*"@.-+ (é𝔘a0", "x.y", "@b.c", "1.2", ".255", ".256", "4111 1111", "11111111", "+49 30", "0000"]
 
 
-@settings(max_examples=500, deadline=None, database=None)
+@settings(max_examples=500)
 @given(st.lists(st.sampled_from(FRAGMENTS), min_size=10, max_size=60).map("".join))
 def test_formats_equal_a_plain_search(text):
     assert formatted_spans(text) == brute_force.formatted_personal_data(text)

@@ -26,7 +26,7 @@ def test_ids_equal_those_of_the_library(corpus, odd_rows, transducer, library):
     assert "Exchange" not in plan_of(encoded)
 
 
-@settings(max_examples=100, deadline=None, database=None)
+@settings(max_examples=100)
 @given(st.lists(st.text() | st.text("aeinst ▁.=-\r\n", max_size=200), min_size=1, max_size=5))
 def test_any_text_is_encoded_and_decoded_as_by_the_library(transducer, library, texts):
     ids = transducer.encode(pa.array(texts))

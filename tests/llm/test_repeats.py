@@ -17,7 +17,7 @@ def passages(alphabet: str):
     return st.lists(st.text(alphabet, max_size=60).map(str.encode), min_size=1, max_size=5)
 
 
-@settings(max_examples=150, deadline=None, database=None)
+@settings(max_examples=150)
 @given(passages("ab\x00"), passages("ab\x00é"), st.integers(1, 9))
 def test_matching_statistics_equal_a_plain_search(references, queries, limit):
     index = RunLengthIndex(Ragged.from_bytes(references), limit)

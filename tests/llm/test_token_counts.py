@@ -29,7 +29,7 @@ def test_counts_equal_those_of_building_the_pieces(corpus, odd_rows):
     assert "Exchange" not in plan_of(counted)
 
 
-@settings(max_examples=40, deadline=None, database=None)
+@settings(max_examples=40)
 @given(st.sets(st.from_regex(r"(##)?[abé]{1,5}", fullmatch=True), max_size=25), st.lists(st.text("abé ,"), min_size=8))
 def test_failure_links_agree_with_backtracking(vocabulary, texts):
     texts = [*texts, *(text.replace(" ", "").replace(",", "") * 50 for text in texts[:3])]

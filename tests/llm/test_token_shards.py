@@ -15,7 +15,7 @@ from tablewright.llm.token_shards import read_token_documents, read_token_range,
 from tests.support import assert_rows, rows_of
 
 
-@settings(max_examples=200, deadline=None, database=None)
+@settings(max_examples=200)
 @given(st.lists(st.sampled_from([0, 1, 2, 70_000]), max_size=60), st.integers(1, 9), st.data())
 def test_any_range_of_a_stored_grammar_decodes(phrase, copies, data):
     ids = np.array(phrase * copies, np.uint32)
