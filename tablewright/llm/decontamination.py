@@ -1,21 +1,20 @@
 """Find and remove documents that contain a benchmark item, verbatim or with a few words changed."""
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.edit_index import EditIndex
-from tablewright.llm.texts import text_chunks, whole_text
-from tablewright.operators.joins import fits_broadcast
+from tablewright.llm.texts import annotate, spare_name, text_version, whole_text, without_versions
 from tablewright.storage import checkpoint
 
 CHUNK_BYTES = 2**20
+LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32()}))
 
 
 @dataclass(frozen=True)
@@ -37,15 +36,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     found, and every pair is verified. Null texts and items without words match nothing. Repeated rows repeat their
     pairs. The documents are not shuffled.
     """
-    if not 0 <= search.edit_share < 0.5 or not 0 < search.recall <= 1:
-        raise ValueError("The share of edits must be below one half, and the recall between 0 and 1")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text().alias("text"))
-    passes = ceil(items.agg(F.zeroifnull(F.sum(F.octet_length("text") + 8))).first()[0] / search.index_bytes)
-    if passes <= 1:
-        return _search(texts, items.toArrow(), search)
-    parts = [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number) for number in range(passes)]
-    return reduce(DataFrame.unionByName, [checkpoint(_search(texts, part.toArrow(), search)) for part in parts])
+    return _leaks(docs, _parts(benchmark, search), search).drop("version")
 
 
 def flag_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -59,20 +50,42 @@ def flag_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """The rows, with all their columns, of the documents that contain no item. Rows without an id are one document."""
-    leaked = checkpoint(find_leaks(docs, benchmark, search).select("doc_id").distinct())
-    leaked = F.broadcast(leaked) if fits_broadcast(leaked) else leaked
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
+    """The rows, with all their columns, whose own text contains no item, whatever their ids. Null texts stay.
+
+    With a benchmark that fits one index this is a filter: the corpus is read once and never joined or shuffled.
+    """
+    parts = _parts(benchmark, search)
+    if len(parts) > 1:
+        return without_versions(docs, _leaks(docs, parts, search))
+    leaks = spare_name(docs, "leaks")
+    return _with_leaks(docs, parts[0], search, leaks).where(F.size(leaks) == 0).drop(leaks)
+
+
+def _parts(benchmark: DataFrame, search: LeakSearch) -> list[DataFrame]:
+    """The items, divided into as many parts as it takes for each to fit one index."""
+    if not 0 <= search.edit_share < 0.5 or not 0 < search.recall <= 1:
+        raise ValueError("The share of edits must be below one half, and the recall between 0 and 1")
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text().alias("text"))
+    count = ceil(items.agg(F.zeroifnull(F.sum(F.octet_length("text") + 8))).first()[0] / search.index_bytes) or 1
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number) for number in range(count)]
+
+
+def _leaks(docs: DataFrame, parts: Sequence[DataFrame], search: LeakSearch) -> DataFrame:
+    """The leaks of each version of a document. Of several passes, each is stored before the next index is built."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_version().alias("version"), "text")
+    found = (_with_leaks(texts, part, search, "leaks").select("doc_id", "version", F.inline("leaks")) for part in parts)
+    return next(found) if len(parts) == 1 else reduce(DataFrame.unionByName, map(checkpoint, found))
 
 
-def _search(texts: DataFrame, items: pa.Table, search: LeakSearch) -> DataFrame:
+def _with_leaks(docs: DataFrame, part: DataFrame, search: LeakSearch, name: str) -> DataFrame:
+    items = part.toArrow()
     index = EditIndex(items["text"].combine_chunks(), search.edit_share, search.recall)
-    item_ids = items["item_id"].combine_chunks()
+    item_ids = items["item_id"].to_pylist()
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"], CHUNK_BYTES)):
-            numbers, found, edits = np.array(list(index.search(rows["text"])), np.int32).reshape(-1, 3).T
-            columns = [rows["doc_id"].take(numbers), item_ids.take(found), edits]
-            yield pa.record_batch(columns, ["doc_id", "item_id", "edits"])
+    def look_up(texts: pa.Array) -> list[pa.Array]:
+        leaks = [[] for _ in range(len(texts))]
+        for text, item, edits in index.search(texts):
+            leaks[text].append((item_ids[item], edits))
+        return [pa.array(leaks, LEAKS)]
 
-    return texts.mapInArrow(look_up, "doc_id long, item_id long, edits int")
+    return annotate(docs, look_up, f"{name} array<struct<item_id: long, edits: int>>", CHUNK_BYTES)

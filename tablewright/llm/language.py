@@ -19,7 +19,7 @@ from tablewright.execution import collect_bounded
 from tablewright.functions.batches import from_matrix, to_matrix
 from tablewright.functions.columns import literal
 from tablewright.llm.ragged import offsets_of, ranges, runs
-from tablewright.llm.texts import annotate, characters, folding_table, text_chunks, whole_text
+from tablewright.llm.texts import annotate, characters, folding_table, spare_name, text_chunks, whole_text
 from tablewright.storage import checkpoint
 
 UNDETERMINED = "und"
@@ -107,8 +107,7 @@ def keep_identified(
     """
     if not model.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))
-    # Names longer than any of the table's cannot replace one of its columns.
-    language, score = (name + "_" * max(map(len, docs.columns)) for name in ("language", "score"))
+    language, score = spare_name(docs, "language"), spare_name(docs, "score")
     accepted = F.col(language).isin(*(languages or model.languages)) & (F.col(score) >= min_score)
     return identify_languages(docs, model, (language, score)).where(accepted).drop(language, score)
 

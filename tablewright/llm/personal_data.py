@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import column
 from tablewright.llm.entity_examples import Span
 from tablewright.llm.entity_tagger import LABELS, EntityTagger, default_tagger
-from tablewright.llm.texts import annotate
+from tablewright.llm.texts import annotate, spare_name
 from tablewright.llm.written_formats import FORMAT_KINDS, formatted_spans
 
 KINDS = FORMAT_KINDS + LABELS[1:]
@@ -36,8 +36,8 @@ def redact_personal_data(docs: DataFrame, tagger: EntityTagger | None = None, le
         found = zip(texts, personal_spans(texts, tagger))
         return [pa.array([_redacted(text.as_py(), spans) if spans else None for text, spans in found], pa.string())]
 
-    # Only changed texts come back, under a name that is too long to be one of the table's.
-    changed = "redacted" + "_" * max(map(len, docs.columns))
+    # Only changed texts come back from Python.
+    changed = spare_name(docs, "redacted")
     redacted = annotate(docs, redact, f"{changed} string")
     updates = {"text": F.coalesce(changed, "text")}
     if length in docs.columns:

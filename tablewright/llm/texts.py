@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import as_schema, column
 from tablewright.llm.ragged import Ragged, bounded_slices, offsets_of, random_odd, ranges
+from tablewright.operators.joins import fits_broadcast
+from tablewright.storage import checkpoint
 
 # A task works on this much text at a time, which bounds its memory. A longer document is taken whole, by itself.
 CHUNK_BYTES = 2**19
@@ -37,6 +39,24 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def text_version() -> Column:
+    """A hash that tells apart the different texts of rows with the same ``doc_id``, or with none."""
+    return F.xxhash64("text")
+
+
+def without_versions(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """Drop the rows that ``unwanted`` names by ``doc_id`` and ``version``. If they are few, no text is shuffled."""
+    doc_id, version = spare_name(docs, "doc_id"), spare_name(docs, "version")
+    keys = checkpoint(unwanted.select("doc_id", "version").toDF(doc_id, version))
+    is_named = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (text_version() == F.col(version))
+    return docs.join(F.broadcast(keys) if fits_broadcast(keys) else keys.hint("merge"), is_named, "left_anti")
+
+
+def spare_name(docs: DataFrame, stem: str) -> str:
+    """A name for a working column. It is longer than all of the table's, and so replaces none of them."""
+    return stem + "_" * max(map(len, docs.columns))
+
+
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).to_numpy(), limit)
 

@@ -65,6 +65,11 @@ def test_flagging_and_removing(corpus, table):
     assert_rows(decontaminate(corpus(rows), benchmark), rows_of(corpus(rows[2:4])))
 
 
+def test_removing_searches_once_and_joins_nothing(corpus, table):
+    plan = plan_of(decontaminate(corpus([(1, QUESTION)]), table(BENCHMARK, *ITEMS)))
+    assert plan.count("ArrowEvalPython") == 1 and "Join" not in plan and "Exchange" not in plan
+
+
 def test_empty_tables(corpus, table):
     assert_rows(decontaminate(corpus([]), table(BENCHMARK, *ITEMS)), [])
     assert decontaminate(corpus([(1, QUESTION)]), table(BENCHMARK)).count() == 1
