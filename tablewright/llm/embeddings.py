@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.batches import from_matrix, to_matrix
-from tablewright.llm.graph import connected_components, stars
+from tablewright.llm.graph import name_components, stars
 from tablewright.llm.ragged import ranges
 from tablewright.llm.skew import join_skewed
 from tablewright.storage import checkpoint
@@ -43,26 +43,28 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.9, index: CellInde
 
     Vectors that share a cell link if their cosine, in double precision, is at least ``threshold``. The smallest id of
     each connected group names it and is kept. Equal vectors always link, also in repeated rows. Vectors of different
-    lengths never do, nor do those that are null, zero, hold a null or non-finite component, or have no id.
+    lengths never do, nor do those that are null, zero, hold a null or non-finite component, or have no id. Different
+    vectors with one id are grouped each by itself.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     rows = rows.withColumn("content", F.when(_can_link(), _content_address()))
     members = checkpoint(rows.select("vec_id", "content"))
+    # The checkpoint fixes the node numbers before anything reads them, and no result depends on their order.
     distinct = checkpoint(
         rows.where("content IS NOT NULL")
         .groupBy("content")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
+        .agg(F.min("vec_id").alias("name"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
     found = checkpoint(_compare_in_cells(distinct, fit_centres(distinct, index), threshold, index))
-    components = connected_components(found.where("parent < node").select("node", "parent"))
-    verdicts = (
-        distinct.select("node", "content", (F.col("copies") - 1).alias("links"))
+    nodes = (
+        distinct.select("node", "name", "content", (F.col("copies") - 1).alias("links"))
         .unionByName(found.select("node", "links"), allowMissingColumns=True)
-        .unionByName(components, allowMissingColumns=True)
         .groupBy("node")
-        .agg(F.max("content").alias("content"), F.sum("links").alias("links"), F.min("component_id").alias("root"))
+        .agg(F.max("name").alias("name"), F.max("content").alias("content"), F.sum("links").alias("links"))
     )
-    component = F.coalesce("root", "node", "vec_id")
+    verdicts = name_components(nodes, found.where("parent < node").select("node", "parent"))
+    component = F.coalesce("component_id", "vec_id")
     return join_skewed(members, checkpoint(verdicts), "content").select(
         "vec_id",
         F.zeroifnull("links").alias("n_links"),
@@ -111,7 +113,7 @@ def _compare_in_cells(distinct: DataFrame, centres: np.ndarray, threshold: float
         cell, _, low, high = (part.as_py() for part in key)
         return _link_blocks(rows.combine_chunks().to_batches()[0], cell, low, high, threshold)
 
-    placed = checkpoint(distinct.drop("content").withColumn("cells", nearest_cells("embedding")))
+    placed = checkpoint(distinct.drop("content", "name").withColumn("cells", nearest_cells("embedding")))
     members = placed.withColumn("cell", F.explode("cells"))
     # At most one row per centre.
     sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / index.block_rows).alias("blocks")).where("blocks > 1")

@@ -16,6 +16,18 @@ LINKS = "node long, parent long"
 LINKS_AT_ONCE = 500_000
 
 
+def name_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add to each distinct ``node`` the smallest ``name`` that it reaches as ``component_id``.
+
+    Names may be null or belong to several nodes, which does not connect them.
+    """
+    roots = connected_components(links).withColumnRenamed("component_id", "root")
+    rooted = checkpoint(nodes.join(roots.hint("merge"), "node", "left").withColumn("root", F.coalesce("root", "node")))
+    least = rooted.groupBy("root").agg(F.min("name").alias("least"), F.count("*").alias("members"))
+    named = join_skewed(rooted, checkpoint(least.where("members > 1").drop("members")), "root")
+    return named.select(*nodes.columns, F.coalesce("least", "name").alias("component_id"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component_id``, the smallest id that it reaches, for all nodes but those smallest ones.
 

@@ -15,52 +15,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import literal
-from tablewright.llm.graph import LINKS, connected_components, stars
+from tablewright.llm.graph import LINKS, name_components, stars
 from tablewright.llm.ragged import bounded_slices, random_odd, ranges, run_heads, whole_groups
 from tablewright.llm.skew import join_skewed
-from tablewright.llm.texts import whole_text
+from tablewright.llm.texts import text_version, whole_text, without_versions
 from tablewright.operators.joins import lookup
 from tablewright.storage import checkpoint
 
 BITS = 64
 CAPITALS, WHITE_SPACE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "\t\n\v\f\r"
 PIVOTS = random_odd(8, 32)
+BUCKET_ROWS = 2048
 ROWS_AT_ONCE, PAIRS_AT_ONCE = 200_000, 500_000
 
 
 def simhash_groups(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, bucket_rows: int = 2048
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, bucket_rows: int = BUCKET_ROWS
 ) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the smallest id reachable over near fingerprints.
 
     Fingerprints link when they differ in at most ``max_distance`` bits, and every such link is found. Documents
     without words, null texts among them, have fingerprint zero and link like any other. A repeated row is reported
-    once. A row without an id joins a group but cannot name one. ``bucket_rows`` affects only the plan.
+    once, and different texts with one id are grouped each by itself. A row without an id joins a group but cannot
+    name one. ``bucket_rows`` affects only the plan.
     """
-    prints = checkpoint(fingerprints(docs, shingle_words))
-    nodes = checkpoint(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).dropna())
-    components = connected_components(near_links(nodes, max_distance, bucket_rows))
-    labels = nodes.join(components.hint("merge"), "node", "left").select(
-        "fingerprint", F.coalesce("component_id", "node").alias("component_id")
-    )
-    return join_skewed(prints, checkpoint(labels), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(fingerprints(docs, shingle_words), max_distance, bucket_rows).drop("version")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Keep the smallest ``doc_id`` of each of the :func:`simhash_groups`, with all its rows, and rows without an id."""
-    copies = simhash_groups(docs, shingle_words, max_distance).where("doc_id != component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti")
+    """Of each of the :func:`simhash_groups`, keep the rows with its smallest ``doc_id``, and those without an id."""
+    groups = _grouped(fingerprints(docs, shingle_words), max_distance, BUCKET_ROWS)
+    return without_versions(docs, groups.where("doc_id != component_id"))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and a 64-bit ``fingerprint`` with the bits that are set in over half of the shingles' XXH64 hashes.
+    """Per ``doc_id`` and ``version`` a ``fingerprint``: the bits set in over half of the shingles' XXH64 hashes.
 
     Words are separated by ASCII white space, and only A to Z are lower-cased. A text with too few words is one shingle.
     """
     plain = F.translate(whole_text(), CAPITALS + WHITE_SPACE, CAPITALS.lower() + " " * len(WHITE_SPACE))
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64("text").alias("version"),
+        text_version().alias("version"),
         F.array_remove(F.split(plain, " "), "").alias("words"),
     )
     count = F.greatest(F.size("words") - shingle_words + 1, F.lit(1))
@@ -79,18 +75,18 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     votes += [f"shiftright(tally_{bit}, {half})" for bit in range(half)]
     majority = " | ".join(f"shiftleft(bigint(2 * {vote} > shingles), {bit})" for bit, vote in enumerate(votes))
     counted = hashes.groupBy("doc_id", "version").agg(F.count("*").alias("shingles"), *tallies)
-    return counted.select("doc_id", F.expr(majority).alias("fingerprint"))
+    return counted.select("doc_id", "version", F.expr(majority).alias("fingerprint"))
 
 
 def near_links(nodes: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
-    """Links that connect exactly those of the distinct fingerprints that pairs within ``max_distance`` connect."""
+    """Links between distinct fingerprints that connect exactly those that pairs within ``max_distance`` connect."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, ["mask", "bits"], ROWS_AT_ONCE):
             buckets = np.cumsum(run_heads(rows["mask"].to_numpy(), rows["bits"].to_numpy()))
-            ids, prints = rows["node"].to_numpy(), rows["fingerprint"].to_numpy().view(np.uint64)
-            for left, right in near_pairs(prints, buckets, max_distance):
-                yield pa.record_batch(list(stars(ids[left], ids[right])), ["node", "parent"])
+            prints = rows["fingerprint"].to_numpy()
+            for left, right in near_pairs(prints.view(np.uint64), buckets, max_distance):
+                yield pa.record_batch(list(stars(prints[left], prints[right])), ["node", "parent"])
 
     # A total order makes a retried task choose the same links, so that its readers never mix two spanning forests.
     bucketed = _small_buckets(nodes, max_distance, bucket_rows).repartition("mask", "bits")
@@ -115,6 +111,16 @@ def near_pairs(prints: np.ndarray, buckets: np.ndarray, max_distance: int) -> It
         yield order[left[near]], order[right[near]]
 
 
+def _grouped(prints: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
+    """Add ``component_id``. The graph has one node per distinct fingerprint, so copies add nothing to it."""
+    prints = checkpoint(prints)
+    distinct = checkpoint(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("name")))
+    links = near_links(distinct, max_distance, bucket_rows)
+    named = name_components(distinct.withColumnRenamed("fingerprint", "node"), links)
+    labels = checkpoint(named.select(F.col("node").alias("fingerprint"), "component_id"))
+    return join_skewed(prints, labels, "fingerprint").select(*prints.columns, "component_id")
+
+
 def _small_buckets(nodes: DataFrame, max_distance: int, bucket_rows: int) -> DataFrame:
     """Copy fingerprints into buckets, named by a ``mask`` and their ``bits`` under it, of at most ``bucket_rows``.
 
@@ -127,7 +133,7 @@ def _small_buckets(nodes: DataFrame, max_distance: int, bucket_rows: int) -> Dat
     while True:
         finer = {mask: _finer_masks(mask, max_distance + 1) for mask in masks}
         choices = F.map_from_arrays(literal(list(finer)), literal(list(finer.values()))).cast("map<long, array<long>>")
-        rows = rows.select("node", "fingerprint", F.explode(choices[F.col("mask")]).alias("mask"))
+        rows = rows.select("fingerprint", F.explode(choices[F.col("mask")]).alias("mask"))
         rows = rows.withColumn("bits", F.expr("fingerprint & mask"))
         crowded = checkpoint(rows.groupBy("mask", "bits").count().where(F.col("count") > bucket_rows))
         masks = crowded.agg(F.collect_set("mask")).first()[0]

@@ -32,8 +32,8 @@ def test_crowded_buckets_are_divided_without_losing_a_link(table, many_slices):
     random, values = Random(1), set()
     for centre in (random.getrandbits(64) for _ in range(3)):
         values |= {centre ^ sum(1 << bit for bit in random.sample(range(64), random.randint(2, 5))) for _ in range(150)}
-    prints = dict(enumerate(values))
-    nodes = table("node long, fingerprint long", *[(node, signed(value)) for node, value in prints.items()])
+    prints = {signed(value): value for value in values}
+    nodes = table("fingerprint long", *zip(prints))
     expected = [(node, root) for node, root in near(prints).items() if node != root]
     assert_rows(connected_components(near_links(nodes, max_distance=3, bucket_rows=40)), expected)
 
