@@ -42,6 +42,8 @@ ANCHOR_SHARE = 0.64
 ANCHORS_PER_BLOCK_BYTE = 1 / 8
 HASHED_AT_ONCE = 2**17
 INDEX_BYTES, STREAMED_AT_ONCE = 2**19, 2**21
+# Positions in a text count from its *origin*, a hash of it above these bits, so texts with one id never overlap.
+POSITION_BITS = 32
 
 ROUTED = "doc_id long, start long, content binary, home long, home_block long, is_home boolean"
 # A marked stretch of a document, or with ``content`` a passage that is still undecided.
@@ -61,8 +63,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, sizes: ShardSizes = Sha
 
     Returns for every row ``doc_id``, ``n_bytes``, the maximal ``removed`` spans ``(start, end)`` and the ``kept``
     bytes, which may begin or end inside a character. Texts are UTF-8, and null is empty. Matches never cross
-    documents, and repeats within one document stay. Rows with the same id must be copies and get the same answer; a
-    row without an id neither loses bytes nor takes any from others.
+    documents, and repeats within one document stay. Rows with the same id take nothing from each other and are
+    answered each by its own text; a row without an id neither loses bytes nor takes any from others.
     """
     if min_bytes < 2:
         raise ValueError("A repeated passage has at least two bytes")
@@ -70,7 +72,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, sizes: ShardSizes = Sha
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("content"),
     )
-    joined = texts.join(_merged_spans(_marks(texts, min_bytes, sizes)), "doc_id", "left")
+    origin = F.shiftleft(F.shiftrightunsigned(F.xxhash64("content"), POSITION_BITS + 1), POSITION_BITS)
+    texts = texts.withColumn("origin", origin)
+    joined = texts.join(_merged_spans(_marks(texts, min_bytes, sizes)), ["doc_id", "origin"], "left")
     return joined.select(
         "doc_id",
         F.length("content").cast("long").alias("n_bytes"),
@@ -81,10 +85,12 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, sizes: ShardSizes = Sha
 
 def _marks(texts: DataFrame, window: int, sizes: ShardSizes) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of stretches that repeat an earlier document. They may overlap."""
-    starts = F.sequence(F.lit(0).cast("long"), F.length("content") - window, F.lit(sizes.stretch_bytes))
-    stretch = F.substring("content", (F.col("start") + 1).cast("int"), sizes.stretch_bytes + window - 1)
+    offsets = F.sequence(F.lit(0).cast("long"), F.length("content") - window, F.lit(sizes.stretch_bytes))
+    stretch = F.substring("content", (F.col("offset") + 1).cast("int"), sizes.stretch_bytes + window - 1)
     long_enough = texts.where(F.col("doc_id").isNotNull() & (F.length("content") >= window))
-    passages = long_enough.withColumn("start", F.explode(starts)).select("doc_id", "start", stretch.alias("content"))
+    passages = long_enough.withColumn("offset", F.explode(offsets)).select(
+        "doc_id", (F.col("origin") + F.col("offset")).alias("start"), stretch.alias("content")
+    )
 
     marks = [passages.select("doc_id", "start", F.col("start").alias("end")).limit(0)]
     for attempt in count():
@@ -302,15 +308,17 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _merged_spans(marks: DataFrame) -> DataFrame:
-    """Per document, the maximal runs of marked bytes in order."""
-    ordered = Window.partitionBy("doc_id").orderBy("start", "end")
+    """Per ``doc_id`` and ``origin``, the maximal runs of marked bytes in order, counted from the text's first byte."""
+    origin = F.shiftleft(F.shiftright("start", POSITION_BITS), POSITION_BITS)
+    ordered = Window.partitionBy("doc_id", "origin").orderBy("start", "end")
     reached = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        marks.withColumn("opens", F.col("start") > reached)
+        marks.withColumns({"origin": origin, "start": F.col("start") - origin, "end": F.col("end") - origin})
+        .withColumn("opens", F.col("start") > reached)
         .withColumn("span", F.count_if("opens").over(ordered))
-        .groupBy("doc_id", "span")
+        .groupBy("doc_id", "origin", "span")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .groupBy("doc_id")
+        .groupBy("doc_id", "origin")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
     )
 
