@@ -50,8 +50,15 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 
 
 def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
-    """Keep, unchanged, the rows that meet a column or SQL predicate. To it NaN is null, not the greatest number."""
-    return nan_to_null(df.withColumn("_unchanged", F.struct("*"))).where(predicate).select("_unchanged.*")
+    """Keep, unchanged, the rows that meet a column or SQL predicate. To it NaN is null, not the greatest number.
+
+    Where a null could not pass, rows with NaN are dropped beforehand and the plain comparison reaches the scan.
+    """
+    floating = columns_of_type(df, FLOATING)
+    strict = [name for name in floating if name in str(predicate) and _rejects_null(df, name, predicate)]
+    rows = drop_missing_rows(df, strict).withColumn("_unchanged", F.struct("*"))
+    as_nulls = {name: present(df, name) for name in floating if name not in strict}
+    return rows.withColumns(as_nulls).where(predicate).select("_unchanged.*")
 
 
 def filter_range(df: DataFrame, name: str, lo: float, hi: float) -> DataFrame:
@@ -77,3 +84,9 @@ def drop_sparse_columns(
         return df
     sparse = missing_counts(df, columns).where(F.col("missing_share") > threshold)
     return df.drop(*[row.column_name for row in sparse.collect()])
+
+
+def _rejects_null(df: DataFrame, name: str, predicate: Column | str) -> bool:
+    """Whether the optimizer can tell, without running a job, that no row passes with a null in this column."""
+    passing = nan_to_null(df).withColumn(name, F.lit(None).cast(df.schema[name].dataType)).where(predicate)
+    return not df.isStreaming and passing._jdf.queryExecution().optimizedPlan().maxRows().contains(0)

@@ -113,3 +113,22 @@ def test_filtering_leaves_cells_as_they_are(table):
     rows = table("`v.x` DOUBLE, other DOUBLE", (5.0, math.nan), (math.nan, 1.0))
     ((value, other),) = projection.filter_rows(rows, "`v.x` > 4").collect()
     assert value == 5 and math.isnan(other)
+
+
+@pytest.mark.parametrize(
+    "predicate, kept, pushed",
+    [
+        ("v > 4", [1, 4], "GreaterThan(v,4.0)"),
+        ("NOT v = 5 AND w IS NULL", [5], "Not(EqualTo(v,5.0))"),
+        ("v > 4 OR w > 4", [1, 2, 4], ""),
+        ("v IS NULL AND w IS NULL", [3, 6], ""),
+    ],
+)
+def test_comparisons_of_doubles_reach_the_scan(spark, table, tmp_path, predicate, kept, pushed):
+    cells = [(1, 5.0, 1.0), (2, NAN, 5.0), (3, NAN, NAN), (4, 5.0, NAN), (5, 1.0, NAN), (6, None, None)]
+    rows = table("id INT, v DOUBLE, w DOUBLE", *cells)
+    rows.write.parquet(f"{tmp_path}/rows")
+    for source in (rows, spark.read.parquet(f"{tmp_path}/rows")):
+        passing = projection.filter_rows(source, predicate)
+        assert_rows(passing.select("id"), list(zip(kept)))
+    assert pushed in plan_of(passing)
