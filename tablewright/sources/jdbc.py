@@ -1,9 +1,11 @@
 """Tables in relational databases. Connection details are settings; none lives in code."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tablewright.functions.columns import present
@@ -12,6 +14,8 @@ from tablewright.storage import runs_in_one_process
 SETTINGS_PREFIX = "spark.tablewright.jdbc."
 DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
 LOAD_ATTEMPTS = 3
+# Derby reports that it has dropped a database by an exception with this SQL state.
+DROPPED = "08006"
 
 
 @dataclass(frozen=True)
@@ -48,6 +52,21 @@ class Database:
         return {**DEFAULT_OPTIONS, **self.options, "url": self.url}
 
 
+@contextmanager
+def scratch_database(spark: SparkSession) -> Iterator[Database]:
+    """A new embedded database whose memory is given back when the block ends."""
+    database, drivers = Database.embedded(spark), spark.sparkContext._jvm.java.sql.DriverManager
+    drivers.getConnection(database.url).close()
+    try:
+        yield database
+    finally:
+        try:
+            drivers.getConnection(database.url.replace(";create=", ";drop="))
+        except Py4JJavaError as error:
+            if error.java_exception.getSQLState() != DROPPED:
+                raise
+
+
 def sink_jdbc(df: DataFrame, database: Database, table: str) -> None:
     """Create or replace a database table with matching column types. NaN is stored as null.
 

@@ -166,3 +166,11 @@ def test_scratch_folders_lie_on_shared_storage_and_are_removed(spark):
         storage.write_marker(spark, f"{folder}/marker", "é")
         assert storage.read_marker(spark, f"{folder}/marker") == "é"
     assert folder.startswith(storage.shared_folder(spark)) and not storage.exists(spark, folder)
+
+
+def test_a_scratch_database_is_gone_after_its_block(spark):
+    with jdbc.scratch_database(spark) as database:
+        jdbc.sink_jdbc(spark.range(3), database, "numbers")
+        assert jdbc.scan_jdbc(spark, database, "numbers").count() == 3
+    with pytest.raises(Exception, match="NUMBERS' does not exist"):
+        jdbc.scan_jdbc(spark, database, "numbers")
