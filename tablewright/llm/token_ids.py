@@ -1,16 +1,22 @@
 """Encoding batches of texts with the ``tokenizers`` library, which is asked only once for each frequent word."""
 
-from itertools import batched
+from array import array
+from collections.abc import Sequence
+from itertools import batched, chain
 from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tablewright.llm.ragged import Ragged
 from tablewright.llm.texts import SPACE, split_at_spaces
 
-REMEMBERED_WORDS, REMEMBERED_WORD_BYTES = 1_000_000, 48
+REMEMBERED_BYTES, REMEMBERED_CHUNKS = 2**26, 256
+REMEMBERED = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
+# Latin, Greek and Cyrillic letters. No Unicode normal form joins two of them.
+LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
 WORDS_PER_CALL = 100
 # A word of one character that stands between others when they are encoded in one call.
 DIVIDER = "\x01"
@@ -21,13 +27,14 @@ class TextEncoder:
 
     Probes tell what a tokenizer ignores. If it drops white space, a text's ids are those of its words. If it also
     ignores case or splits off punctuation, then "Word" and "word," need not be encoded after "word" either.
+    A word of letters that its normaliser and pre-tokenizer only respell, one by one, goes straight to its model.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
+        self.known = REMEMBERED.empty_table()
         self.divider = self._ids(DIVIDER)
 
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
@@ -41,12 +48,15 @@ class TextEncoder:
         self.ends_word = np.zeros(256, bool)
         for mark in set(punctuation).difference(*added):
             self.ends_word[ord(mark)] = self._splits_into(f"the{mark} it{mark}s", ["the", mark, "it", f"{mark}s"])
+        spelled = {letter: "".join(self._pre_tokens(letter)) for letter in LETTERS}
+        self.letters = {old for old, new in spelled.items() if self._pre_tokens(f"{old}a{old}") == [f"{new}a{new}"]}
+        self.spellings = str.maketrans(spelled)
 
     def encode(self, texts: pa.Array) -> Ragged:
         if not self.by_words:
             return Ragged.from_bytes([self._ids(text).tobytes() for text in texts.to_pylist()], np.uint32)
         words, occurrences = self._words(Ragged.from_arrow(texts))
-        return self._of_words(words.to_bytes()).take(occurrences.values).merge(occurrences.offsets)
+        return self._of_words(words.to_binary()).take(occurrences.values).merge(occurrences.offsets)
 
     def _words(self, texts: Ragged) -> tuple[Ragged, Ragged]:
         data = texts.values.copy()
@@ -58,26 +68,48 @@ class TextEncoder:
         after_letters = np.flatnonzero(is_letter[:-1] > (is_letter[1:] | (data[1:] == SPACE))) + 1
         return split_at_spaces(Ragged(data, texts.offsets), after_letters[self.ends_word[data[after_letters]]])
 
-    def _of_words(self, words: list[bytes]) -> Ragged:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        ids = list(map(self.known.get, words))
-        for places in batched([place for place, found in enumerate(ids) if found is None], WORDS_PER_CALL):
-            unseen = [words[place] for place in places]
-            for place, word, found in zip(places, unseen, self._of_unseen_words(unseen), strict=True):
-                ids[place] = found
-                if len(word) <= REMEMBERED_WORD_BYTES:
-                    self.known[word] = found
-        return Ragged.from_bytes(ids, np.uint32)
-
-    def _of_unseen_words(self, words: list[bytes]) -> list[bytes]:
-        ids = self._ids(f" {DIVIDER} ".encode().join(words).decode())
+    def _of_words(self, words: pa.Array) -> Ragged:
+        """The ids of some distinct words. The memory streams past them, since only their table fits a CPU's cache."""
+        known = self.known if self.known.nbytes <= REMEMBERED_BYTES else REMEMBERED.empty_table()
+        places = pc.index_in(known["word"], words)
+        seen = places.drop_null().to_numpy()
+        unseen = np.delete(np.arange(len(words)), seen)
+        fresh = words.take(unseen)
+        bare = pc.ascii_ltrim(fresh.cast(pa.large_string()), " ").to_numpy(zero_copy_only=False).tolist()
+        learned = pa.table([fresh, self._of_unseen_words(bare)], schema=REMEMBERED)
+        self.known = pa.concat_tables([known, learned])
+        if self.known["word"].num_chunks > REMEMBERED_CHUNKS:
+            self.known = self.known.combine_chunks()
+
+        ids = pa.chunked_array(known["ids"].filter(places.is_valid()).chunks + learned["ids"].chunks)
+        order = np.empty(len(words), np.int64)
+        order[np.append(seen, unseen)] = np.arange(len(words))
+        return Ragged.from_arrow(ids, np.uint32).take(order)
+
+    def _of_unseen_words(self, words: list[str]) -> list[bytes]:
+        mixed = [word for word in words if not (word and self.letters.issuperset(word))]
+        of_mixed = dict(zip(mixed, chain.from_iterable(map(self._in_one_call, batched(mixed, WORDS_PER_CALL)))))
+        tokenize = self.tokenizer.model.tokenize
+
+        def of_letters(word: str) -> bytes:
+            return array("I", [token.id for token in tokenize(word.translate(self.spellings))]).tobytes()
+
+        return [of_mixed[word] if word in of_mixed else of_letters(word) for word in words]
+
+    def _in_one_call(self, words: Sequence[str]) -> list[bytes]:
+        ids = self._ids(f" {DIVIDER} ".join(words))
         cuts = (np.flatnonzero(ids == self.divider[0]) * ids.itemsize).tolist()
         if len(cuts) != len(words) - 1:
-            return [self._ids(word.decode()).tobytes() for word in words]
+            return [self._ids(word).tobytes() for word in words]
         packed, starts = ids.tobytes(), [0, *(cut + ids.itemsize for cut in cuts)]
         return [packed[start:end] for start, end in zip(starts, [*cuts, len(packed)])]
 
+    def _pre_tokens(self, text: str) -> list[str]:
+        """What the model is given for a text."""
+        normaliser, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = text if normaliser is None else normaliser.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
+
     def _splits_into(self, text: str, parts: list[str]) -> bool:
         return np.array_equal(self._ids(text), np.concatenate([self._ids(part) for part in parts]))
 

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tablewright.llm import token_ids
 from tablewright.llm.grammar import Grammar
 from tablewright.llm.queries import WORD_TOKENIZER
 from tablewright.llm.texts import tokenizer_file
@@ -39,6 +40,17 @@ def test_remembering_words_changes_no_id():
         assert encoder.encode(pa.array(texts)).to_lists().to_pylist() == [tokenizer.encode(text).ids for text in texts]
 
 
+def test_words_of_any_letters_and_a_full_memory_change_no_id(monkeypatch):
+    monkeypatch.setattr(token_ids, "REMEMBERED_BYTES", 200_000)
+    random, tokenizer = Random(9), Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    words = ["".join(random.choices(token_ids.LETTERS + "aeEΣİ" * 99, k=random.randint(1, 6))) for _ in range(9000)]
+    encoder = TextEncoder(tokenizer.to_str())
+    assert encoder.letters >= set("azéßя")
+    for texts in [[""], *([" ".join(random.choices(words, k=20)) for _ in range(100)] for _ in range(10)), [""]]:
+        assert encoder.encode(pa.array(texts)).to_lists().to_pylist() == [tokenizer.encode(text).ids for text in texts]
+        assert encoder.known.nbytes < 2 * token_ids.REMEMBERED_BYTES
+
+
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_the_store_holds_the_ids_of_the_library(spark, corpus, odd_rows, tmp_path, many_slices, name):
     rows, folder = [*odd_rows, (700, "It's <|endoftext|> a \x01 b ́c"), (701, "last")], str(tmp_path / "store")
