@@ -1,7 +1,8 @@
-"""Near-duplicate embeddings: spherical k-means cells, and blocked cosine products within each cell.
+"""Near-duplicate embeddings: spherical k-means cells, and blocked cosine products within and between them.
 
-This follows Abbas et al. 2023, "SemDeDup". A vector joins several of its nearest cells, so that pairs on either side
-of a border are found too, and a pair is counted only in the first cell that it shares.
+The cells follow Abbas et al. 2023, "SemDeDup". A vector belongs to its nearest cell and also meets every other cell,
+unless a bound proves that none of its members is close enough. So the cells decide the work and never the result.
+Where the vectors form no separate clusters, little can be ruled out and the work grows with the square of their number.
 """
 
 from collections.abc import Iterator
@@ -13,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.batches import from_matrix, to_matrix
+from tablewright.functions.batches import to_matrix
 from tablewright.llm.graph import name_components, stars
-from tablewright.llm.ragged import ranges
+from tablewright.llm.ragged import Ragged, bounded_slices, offsets_of, ranges
 from tablewright.llm.skew import join_skewed
 from tablewright.storage import checkpoint
 
@@ -27,9 +28,10 @@ class CellIndex:
     """How vectors are divided.
 
     There are about twice the square root of their number of cells, whose centres are fitted in ``iterations`` steps on
-    a sample of at most ``sample_values`` components in all. Every vector then joins its ``probes`` nearest cells. A
-    cell with more than ``block_rows`` members is cut into blocks, and each pair of blocks is its own unit of work.
-    Larger blocks take more memory in a task, and need fewer copies of each vector in the shuffle.
+    a sample of at most ``sample_values`` components in all. A vector rules out other cells by their radius and by
+    their borders with its ``probes`` nearest ones. Small cells are packed, and large ones cut, into blocks of up to
+    about ``block_rows`` members, and each pair of blocks is its own unit of work. Larger blocks take more memory in a
+    task, and need fewer copies of each vector in the shuffle. No setting changes which vectors link.
     """
 
     probes: int = 5
@@ -41,7 +43,7 @@ class CellIndex:
 def embedding_groups(vectors: DataFrame, threshold: float = 0.9, index: CellIndex = CellIndex()) -> DataFrame:
     """For every row's ``vec_id`` and ``embedding``: ``n_links``, ``component_id`` and whether it is ``kept``.
 
-    Vectors that share a cell link if their cosine, in double precision, is at least ``threshold``. The smallest id of
+    Any two vectors link if their cosine, in double precision, is at least ``threshold``. The smallest id of
     each connected group names it and is kept. Equal vectors always link, also in repeated rows. Vectors of different
     lengths never do, nor do those that are null, zero, hold a null or non-finite component, or have no id. Different
     vectors with one id are grouped each by itself.
@@ -102,58 +104,125 @@ def _content_address() -> Column:
 
 def _compare_in_cells(distinct: DataFrame, centres: np.ndarray, threshold: float, index: CellIndex) -> DataFrame:
     """Per pair of blocks and linked vector: its ``links`` there, and as ``parent`` the smallest id it reaches there."""
-    probes = min(index.probes, len(centres))
-
-    @F.arrow_udf("array<long>")
-    def nearest_cells(embeddings: pa.Array) -> pa.Array:
-        products = _products(_directions(embeddings, centres.shape[1]), centres)
-        return from_matrix(np.concatenate([np.sort(np.argpartition(part, -probes)[:, -probes:]) for part in products]))
 
     def compare(key: tuple, rows: pa.Table) -> pa.Table:
-        cell, _, low, high = (part.as_py() for part in key)
-        return _link_blocks(rows.combine_chunks().to_batches()[0], cell, low, high, threshold)
+        _, low, high = (part.as_py() for part in key)
+        return _link_blocks(rows.combine_chunks().to_batches()[0], low, high, threshold)
 
-    placed = checkpoint(distinct.drop("content", "name").withColumn("cells", nearest_cells("embedding")))
-    members = placed.withColumn("cell", F.explode("cells"))
-    # At most one row per centre.
-    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / index.block_rows).alias("blocks")).where("blocks > 1")
-    blocks = F.coalesce("blocks", F.lit(1))
     return (
-        members.join(F.broadcast(sizes), "cell", "left")
-        .withColumns({"block": F.pmod(F.xxhash64("node"), blocks), "width": F.size("embedding")})
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        _deal_to_blocks(distinct, centres, threshold, index)
+        # No list is empty, but a plain explode would route every vector a second time to check that.
+        .withColumns({"other": F.explode_outer("others"), "width": F.size("embedding")})
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
-        .groupBy("cell", "width", "low", "high")
+        .drop("others", "other")
+        .groupBy("width", "low", "high")
         .applyInArrow(compare, "node long, links long, parent long")
     )
 
 
-def _link_blocks(rows: pa.RecordBatch, cell: int, low: int, high: int, threshold: float) -> pa.Table:
+def _deal_to_blocks(distinct: DataFrame, centres: np.ndarray, threshold: float, index: CellIndex) -> DataFrame:
+    """Each vector with its one ``block``, and as ``others`` all blocks, its own too, in which it may have a link."""
+
+    @F.arrow_udf("cell long, cosine float")
+    def nearest_cell(embeddings: pa.Array) -> pa.Array:
+        products = _products(_directions(embeddings, centres.shape[1]), centres)
+        columns = zip(*[(part.argmax(axis=1), part.max(axis=1)) for part in products])
+        return pa.StructArray.from_arrays([np.concatenate(column) for column in columns], ["cell", "cosine"])
+
+    placed = checkpoint(distinct.select("node", "copies", "embedding", nearest_cell("embedding").alias("home")))
+    sizes, rims = np.zeros(len(centres), np.int64), np.ones(len(centres))
+    # At most one row per centre.
+    for cell, size, rim in placed.groupBy("home.cell").agg(F.count("*"), F.min("home.cosine")).collect():
+        sizes[cell], rims[cell] = size, rim
+    # A small table gets smaller blocks, so that there is about a pair of them for every partition.
+    fewest = isqrt(2 * int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    packs, blocks = _pack_cells(centres, sizes, min(index.block_rows, sizes.sum() // fewest + 1))
+    first_blocks, block_packs = offsets_of(blocks), np.repeat(np.arange(len(blocks)), blocks)
+    by_pack, pack_starts = np.argsort(packs), offsets_of(np.bincount(packs))[:-1]
+
+    @F.arrow_udf("block long, others array<long>")
+    def route(embeddings: pa.Array, cells: pa.Array, draws: pa.Array) -> pa.Array:
+        own, others = packs[cells.to_numpy()], []
+        for cosines in _products(_directions(embeddings, centres.shape[1]), centres):
+            near = _cells_in_reach(cosines, centres, rims, threshold, index.probes)
+            met = np.logical_or.reduceat(near[:, by_pack], pack_starts, axis=1)[:, block_packs]
+            others.append(Ragged(np.nonzero(met)[1], offsets_of(met.sum(axis=1))).to_lists())
+        block = first_blocks[own] + draws.to_numpy() % blocks[own]
+        return pa.StructArray.from_arrays([block, pa.concat_arrays(others)], ["block", "others"])
+
+    routed = placed.withColumn("route", route("embedding", "home.cell", F.xxhash64("node")))
+    return routed.select("node", "copies", "embedding", "route.*")
+
+
+def _pack_cells(centres: np.ndarray, sizes: np.ndarray, block_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each cell's pack, and each pack's number of blocks. A pack is one large cell, or neighbours that fit a block."""
+    packs, blocks, loose = np.empty(len(centres), np.int64), [], np.arange(len(centres))
+    while len(loose):
+        loose = loose[np.argsort(centres[loose] @ -centres[loose[0]])]
+        packed, loose = np.split(loose, [next(bounded_slices(sizes[loose], block_rows)).stop])
+        packs[packed] = len(blocks)
+        blocks.append(-(-sizes[packed].sum() // block_rows))
+    return packs, np.array(blocks)
+
+
+def _cells_in_reach(
+    cosines: np.ndarray, centres: np.ndarray, rims: np.ndarray, threshold: float, probes: int
+) -> np.ndarray:
+    """Whether a vector with these ``cosines`` to the centres may have a link in each cell.
+
+    A cell's members have at least the cosine in ``rims`` to its centre, and lie on its side of the border with any
+    other cell. A vector that is further than the threshold allows from either region links to none of them.
+    """
+    slack = _rounding_slack(centres.shape[1])
+    angle = np.arccos(np.clip(threshold - slack, -1, 1))
+    chord, radii = float(2 * np.sin(angle / 2)), np.arccos(np.clip(rims - slack, -1, 1))
+    near = cosines >= np.cos(np.minimum(radii + angle, np.pi)) - slack
+    probes = min(probes, len(centres))
+    for probe in np.argpartition(cosines, -probes)[:, len(centres) - probes :].T:
+        lead = np.take_along_axis(cosines, probe[:, None], axis=1) - cosines
+        near &= lead <= chord * np.sqrt(2 + slack - 2 * centres[probe] @ centres.T) + slack
+    return near
+
+
+def _link_blocks(rows: pa.RecordBatch, low: int, high: int, threshold: float) -> pa.Table:
     rows = rows.sort_by("node")
-    nodes, copies, cells = rows["node"].to_numpy(), rows["copies"].to_numpy(), to_matrix(rows["cells"])
-    links, (hanging, roots) = np.zeros(len(rows)), np.empty((2, 0), np.int64)
-    for left, right in _close_pairs(rows, low, high, threshold):
-        for own in cells.T:
-            met_earlier = (own[left] < cell) & (cells[right] == own[left, None]).any(axis=1)
-            left, right = left[~met_earlier], right[~met_earlier]
-        links += np.bincount(left, copies[right], len(rows)) + np.bincount(right, copies[left], len(rows))
-        hanging, roots = stars(np.append(hanging, left), np.append(roots, right))
-    parents = nodes.copy()
-    parents[hanging] = nodes[roots]
-    return pa.table({"node": nodes, "links": links.astype(np.int64), "parent": parents}).filter(links > 0)
+    nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy().astype(np.float64)
+    links, parents = np.zeros(len(rows)), np.arange(len(rows))
+    for left, right, close in _close_pairs(rows, low, high, threshold):
+        links[left] += close @ copies[right]
+        links[right] += copies[left] @ close
+        # In a dense group almost every link joins vectors that are connected already.
+        down, across = np.nonzero(close & (parents[left, None] != parents[right]))
+        hanging, roots = stars(parents[left[down]], parents[right[across]])
+        parents[hanging] = roots
+        parents = parents[parents]
+    return pa.table({"node": nodes, "links": links.astype(np.int64), "parent": nodes[parents]}).filter(links > 0)
 
 
 def _close_pairs(rows: pa.RecordBatch, low: int, high: int, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """The positions of the pairs between two blocks, or within one, that reach the threshold, a slab at a time."""
+    """Positions in two blocks, or twice in one, and a matrix of which pairs reach the threshold, a slab at a time.
+
+    Single precision sets aside the vectors that surely have no link in a slab, and double precision decides the rest.
+    """
     vectors = _rescaled(to_matrix(rows["embedding"]).astype(np.float64))
     norms, blocks = np.linalg.norm(vectors, axis=1), rows["block"].to_numpy()
+    directions, least = (vectors / norms[:, None]).astype(np.float32), threshold - _rounding_slack(vectors.shape[1])
     first, second = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    others, step = vectors[second].T, max(1, PRODUCTS_AT_ONCE // max(1, len(second)))
-    for slab in np.split(first, range(step, len(first), step)):
-        close = vectors[slab] @ others / np.outer(norms[slab], norms[second]) >= threshold
-        left, right = np.nonzero(close & (slab[:, None] < second) if low == high else close)
-        yield slab[left], second[right]
+    others, step = directions[second], max(1, PRODUCTS_AT_ONCE // max(1, len(second)))
+    for start in range(0, len(first), step):
+        slab, skipped = first[start : start + step], start if low == high else 0
+        maybe = directions[slab] @ others[skipped:].T >= least
+        if low == high:
+            maybe[:, : len(slab)] &= slab[:, None] < slab
+        left, right = slab[maybe.any(axis=1)], second[skipped:][maybe.any(axis=0)]
+        if len(left):
+            close = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= threshold
+            yield left, right, close & (left[:, None] < right) if low == high else close
+
+
+def _rounding_slack(width: int) -> float:
+    """Eight times the most that a single-precision product of two unit vectors can be off."""
+    return (width + 2) * 2.0**-21
 
 
 def _rescaled(vectors: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from tablewright.llm import embeddings
 from tablewright.llm.embeddings import CellIndex, embedding_groups
@@ -41,6 +42,26 @@ def test_recall_of_pairs_just_above_the_threshold(table):
     assert links[:1500].mean() >= 0.97 and not links[1500:3000].any()
 
 
+def test_a_large_group_of_near_copies_keeps_every_link(table):
+    random = np.random.default_rng(2)
+    vectors = unit(random.normal(size=(12_000, 64)))
+    vectors[:4000] = unit(vectors[0] + 0.1 * unit(random.normal(size=(4000, 64))))
+    expected = np.concatenate([(part @ vectors.T >= 0.9).sum(axis=1) - 1 for part in np.split(vectors, 12)])
+    groups = embedding_groups(table(SCHEMA, *as_rows(vectors))).orderBy("vec_id").toArrow()
+    np.testing.assert_array_equal(groups["n_links"], expected)
+    np.testing.assert_array_equal(groups["component_id"], [0] * 4000 + list(range(4000, 12_000)))
+
+
+@pytest.mark.parametrize("width, threshold", [(3, 0.99), (64, 0.4), (8, -0.5)])
+def test_links_across_cell_borders_equal_all_pairs(table, width, threshold):
+    vectors = unit(np.random.default_rng(3).normal(size=(800, width)))
+    linked = vectors @ vectors.T >= threshold
+    groups = brute_force.components(range(len(vectors)), np.argwhere(linked).tolist())
+    expected = [(node, int(linked[node].sum()) - 1, root, node == root) for node, root in groups.items()]
+    index = CellIndex(probes=1, block_rows=24)
+    assert_rows(embedding_groups(table(SCHEMA, *as_rows(vectors)), threshold, index), expected)
+
+
 def test_odd_vectors(table):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [math.inf, 1.0]]
     usable = {20: [1e300, 1e300], 21: [1e-300, 1.1e-300], 22: [1.0, 1.0, 0.0], 23: [-1.0, -1.0], None: [1.0, 1.0]}
