@@ -1,6 +1,7 @@
 import math
 from dataclasses import replace
 from functools import partial
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -96,6 +97,14 @@ def test_a_forest_is_scored_as_it_is_refitted_however_the_rows_are_divided(disc)
         assert candidate.fold_scores[1] == pytest.approx(brute_force.auc(held_out.inside, held_out.probability))
 
 
+def test_the_forests_of_a_fold_share_one_draw_of_its_rows(disc, monkeypatch):
+    drawing = Mock(wraps=classifiers.sample_n)
+    monkeypatch.setattr(classifiers, "sample_n", drawing)
+    grid = {"trees": [2, 3], "max_rows": [100, 250]}
+    grid_search(disc, 2, replace(POSITION, key="id"), partial(classifiers.forest, depth=2), grid)
+    assert sorted(call.args[1] for call in drawing.call_args_list) == [100, 100, 250, 250]
+
+
 def test_categories_have_no_order_and_unknown_ones_take_the_mode(table, tmp_path):
     rows = table("kind STRING, label STRING", *[("a", "yes")] * 5, *[("b", "no")] * 4, *[("c", "yes")] * 3)
     model = train_classifier(rows, Task.categorical(rows, "label", ["no", "yes"]), classifiers.logistic(max_iter=5))
