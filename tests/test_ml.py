@@ -105,6 +105,16 @@ def test_the_forests_of_a_fold_share_one_draw_of_its_rows(disc, monkeypatch):
     assert sorted(call.args[1] for call in drawing.call_args_list) == [100, 100, 250, 250]
 
 
+def test_a_large_training_set_fills_its_partitions_instead_of_adding_more(spark):
+    def drawn(rows: int):
+        return classifiers.forest(max_rows=rows).draw(spark.range(rows).toDF(classifiers.ROW_KEY))
+
+    large = drawn(600_000)
+    assert (large.count(), large.rdd.getNumPartitions()) == (600_000, 24)
+    assert drawn(30_000).rdd.getNumPartitions() == 3
+    assert classifiers.forest_partitions(10_000_000) == 40
+
+
 def test_categories_have_no_order_and_unknown_ones_take_the_mode(table, tmp_path):
     rows = table("kind STRING, label STRING", *[("a", "yes")] * 5, *[("b", "no")] * 4, *[("c", "yes")] * 3)
     model = train_classifier(rows, Task.categorical(rows, "label", ["no", "yes"]), classifiers.logistic(max_iter=5))
