@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.execution import cached
 from tablewright.functions.columns import column, quote, require_columns
 from tablewright.ml.classifiers import FOREST_ROWS_PER_PARTITION, VECTOR, Task, named_classifiers, train_classifier
 from tablewright.ml.tuning import Candidate, best_candidate, cross_validate
@@ -50,9 +51,11 @@ def best_classifier(
     task = Task.categorical(table, label, list(sizes), [*exclude, key])
 
     entrants = [Candidate({"model": name}, each) for name, each in named_classifiers(candidates, seed).items()]
-    results = cross_validate(folded, folds, task, entrants, keep_models=True)
-    best = best_candidate(results)
-    model = train_classifier(folded, task, best.classifier)
+    # A checkpoint is read in whole rows; from the cache, each pass takes only the columns it needs.
+    with cached(folded.drop("_row", *[name for name in exclude if name not in (label, "fold")])) as inputs:
+        results = cross_validate(inputs, folds, task, entrants, keep_models=True)
+        best = best_candidate(results)
+        model = train_classifier(inputs, task, best.classifier)
 
     predictions = [f"{name}_prediction" for name in candidates]
     parts = [_predict_fold(folded, fold, dict(zip(predictions, results))) for fold in range(folds)]

@@ -8,12 +8,13 @@ import pandas as pd
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import SparseVector
 
-from tablewright.ml import classifiers
+from tablewright.ml import classifiers, tuning
 from tablewright.ml.classifiers import Task, classifier_of, train_classifier
 from tablewright.ml.feature_sets import validate
 from tablewright.ml.robustness import noise_robustness
-from tablewright.ml.stages import FourierFeatures, MeanImputer, assemble_features, column_stage
+from tablewright.ml.stages import FourierFeatures, IndicatorEncoder, MeanImputer, assemble_features, column_stage
 from tablewright.ml.tuning import best_candidate, grid_search
 from tests import brute_force
 from tests.support import assert_rows, rows_of
@@ -123,6 +124,26 @@ def test_categories_have_no_order_and_unknown_ones_take_the_mode(table, tmp_path
     assert [row.prediction for row in scored.collect()] == ["yes", "no", "yes", "yes", "yes"]
 
 
+def test_indicators_are_stored_without_their_zeros(table):
+    rows = table("n INT, `kind.x` STRING, void STRING", *[(n + 1, f"{n:02}", None) for n in range(20)])
+    encoded = IndicatorEncoder(["kind.x", "void"]).fit(rows).transform(rows)
+    assembled = assemble_features(encoded, ["kind.x_indicators", "n", "void_indicators"], "label")
+    assert assembled.columns == [*encoded.columns, "features"]
+    for row in assembled.collect():
+        assert isinstance(row.features, SparseVector)
+        assert row.features == SparseVector(22, {0: row.n, row.n: 1, 21: 1})
+
+
+def test_large_fits_run_two_at_a_time_and_score_alike(disc, monkeypatch):
+    def scores() -> list[tuple]:
+        return [each.fold_scores for each in grid_search(disc, 2, POSITION, classifiers.tree, {"depth": [1, 3]})]
+
+    side_by_side, pool = scores(), Mock(wraps=tuning.concurrently)
+    monkeypatch.setattr(tuning, "concurrently", pool)
+    monkeypatch.setattr(tuning, "FITTED_ROWS_PER_CORE", 1)
+    assert scores() == side_by_side and pool.call_args.args[2] == 2
+
+
 def test_fold_scores_are_those_of_separate_fits(disc):
     candidates = grid_search(disc, 2, POSITION, classifiers.tree, {"depth": [1, 6]}, metric="auc")
     assert best_candidate(candidates).settings == {"depth": 6}
