@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.ml import classifiers
 from tablewright.ml.classifiers import Task, forest
 from tablewright.ml.tuning import Candidate
 from tablewright.plans.heart import cleaning, models, preparation, selection, smoking, splits, workflow
@@ -218,3 +219,24 @@ def test_a_resumed_daily_run_skips_finished_stages_and_equals_an_unbroken_one(sp
     assert resumed.report["test_accuracy"] == {
         name: accuracy_on_test_rows(scored, f"{name}_prediction") for name in names
     }
+
+
+@pytest.fixture
+def kernel_partitions(monkeypatch) -> list[int]:
+    """The rows in each partition that a kernel SVM is fitted on, when a task has room for 500."""
+    sizes, fit = [], classifiers.Penalised._fit
+
+    def measured(self, dataset):
+        if classifiers.MAPPED in dataset.columns:
+            sizes.extend(row["count"] for row in dataset.groupBy(F.spark_partition_id()).count().collect())
+        return fit(self, dataset)
+
+    monkeypatch.setattr(classifiers.Penalised, "_fit", measured)
+    monkeypatch.setattr(classifiers, "KERNEL_PARTITION_BYTES", 500 * 256 * 8)
+    return sizes
+
+
+def test_the_daily_kernel_svm_trains_on_bounded_partitions(spark, small_data, kernel_partitions):
+    scored = workflow.heart_daily_workflow(spark, small_data).toPandas()
+    assert max(kernel_partitions) <= 500 and sum(kernel_partitions) == (scored.split == "train").sum()
+    accuracy_on_test_rows(scored, "kernel_svm_prediction")
