@@ -240,3 +240,11 @@ def test_the_daily_kernel_svm_trains_on_bounded_partitions(spark, small_data, ke
     scored = workflow.heart_daily_workflow(spark, small_data).toPandas()
     assert max(kernel_partitions) <= 500 and sum(kernel_partitions) == (scored.split == "train").sum()
     accuracy_on_test_rows(scored, "kernel_svm_prediction")
+
+
+def test_dividing_the_training_rows_leaves_the_kernel_margins_alone(spark, small_data, kernel_partitions, monkeypatch):
+    divided = models.heart_kernel_svm(spark, small_data).orderBy("row_id").toPandas()
+    assert max(kernel_partitions) <= 500 and sum(kernel_partitions) == (divided.split == "train").sum()
+    monkeypatch.undo()
+    whole = models.heart_kernel_svm(spark, small_data).orderBy("row_id").toPandas()
+    assert list(divided.margin) == pytest.approx(list(whole.margin), abs=1e-6)
