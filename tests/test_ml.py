@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import SparseVector
+from pyspark.sql import functions as F
 
 from tablewright.ml import classifiers, tuning
 from tablewright.ml.classifiers import Task, classifier_of, train_classifier
@@ -60,6 +61,30 @@ def test_only_the_kernel_svm_learns_a_curved_boundary(disc):
     assert validate(disc, POSITION, classifiers.linear_svm(max_iter=5))[1] < 0.75
 
 
+def test_the_kernel_svm_caches_its_rows_once_and_only_in_bounded_partitions(disc, monkeypatch):
+    sizes, cached = [], classifiers.cached
+
+    def measured(rows):
+        sizes.extend(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+        return cached(rows)
+
+    monkeypatch.setattr(classifiers, "cached", measured)
+    monkeypatch.setattr(classifiers, "KERNEL_PARTITION_BYTES", 100 * 64 * 8)
+    train_classifier(disc.coalesce(1), POSITION, classifiers.kernel_svm(waves=32, max_iter=2))
+    assert sizes == [100] * 6
+
+
+@pytest.mark.parametrize("partition_rows", [100, 600])
+def test_the_kernel_svm_learns_the_same_from_shared_rows_and_leaves_them_cached(disc, monkeypatch, partition_rows):
+    monkeypatch.setattr(classifiers, "KERNEL_PARTITION_BYTES", partition_rows * 64 * 8)
+    svm = classifiers.kernel_svm(waves=32, max_iter=2)
+    with classifiers.training_set(disc, POSITION) as prepared:
+        shared = prepared.fit(svm).transform(disc).orderBy("id").toPandas()
+        assert prepared.vectors.storageLevel.useMemory
+    alone = train_classifier(disc, POSITION, svm).transform(disc).orderBy("id").toPandas()
+    assert list(alone.margin) == pytest.approx(list(shared.margin), abs=1e-9)
+
+
 def test_classes_can_be_any_values(table):
     rows = table("v DOUBLE, kind STRING", *[(float(v), "abc"[v // 10]) for v in range(30)], (5.0, "?"), (25.0, None))
     model = train_classifier(rows, Task(["v"], "kind", ["c", "a", "b"]), classifiers.multinomial())
